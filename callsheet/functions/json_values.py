@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "callsheet:end-of-document"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON may repeat a key, and the last one counts. Unless told so, Spark rejects the whole document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The JSON value that makes up the whole text, else null.
 

@@ -17,7 +17,8 @@ _LAST_SPACE = 0x3000
 WHITE_SPACE = "".join(char for char in map(chr, range(_LAST_SPACE + 1)) if char.isspace())
 SPACE_SEPARATORS = "".join(char for char in WHITE_SPACE if unicodedata.category(char) == "Zs")
 
-_WORD = r"[\p{L}\p{N}_]"
+# Java looks behind by whole code points only if the pattern holds one beyond 16 bits, hence the redundant letter.
+_WORD = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
 _SHORTHANDS = {
     r"\d": "[0-9]",
     r"\w": _WORD,

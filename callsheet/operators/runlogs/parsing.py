@@ -42,6 +42,7 @@ def file_stem() -> Column:
 
 
 def _documents(log: DataFrame) -> DataFrame:
+    J.allow_repeated_keys(log.sparkSession)
     return computed_once(log, "content", J.parse_document(F.col("content")))
 
 

@@ -7,19 +7,30 @@ tables by their names, and the results of other files that its ``-- uses:`` line
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _FOLDER = files(__name__)
 
+# Shorthands for typing a raw column, written instant(column) and whole_number(column). Times are UTC without a zone.
+_MACROS = {
+    "instant": r"""make_timestamp(epoch_us(try_cast(CASE
+        WHEN regexp_full_match(@, ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)? *')
+        THEN trim(@) || if(regexp_matches(@, '(Z|[+-]\d\d:\d\d) *$'), '', 'Z') END AS TIMESTAMPTZ)))""",
+    "whole_number": r"try_cast(CASE WHEN regexp_full_match(@, ' *[+-]?\d+ *') THEN @ END AS INT)",
+}
+
 
 def names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
 
 
+@cache
 def _text(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
+@cache
 def _steps(text: str) -> dict[str, str]:
     """The files that a statement builds on, each after those that it builds on itself."""
     steps: dict[str, str] = {}
@@ -32,7 +43,8 @@ def _steps(text: str) -> dict[str, str]:
 def expand(text: str) -> str:
     """A statement with everything it uses in front of it, so that it runs on the input tables alone."""
     steps = ",\n".join(f"{name} AS (\n{body})" for name, body in _steps(text).items())
-    return f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text
+    whole = f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text
+    return re.sub(rf"\b({'|'.join(_MACROS)})\((\w+)\)", lambda call: _MACROS[call[1]].replace("@", call[2]), whole)
 
 
 def statement(name: str) -> str:
