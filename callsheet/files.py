@@ -52,3 +52,9 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch table that this application just wrote removed when the application ends."""
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table that this application wrote and no longer needs."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -15,6 +17,8 @@ from callsheet import files
 from callsheet.errors import CheckFailed
 from callsheet.session import scratch_folder
 
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that neither many readers nor a lost executor repeat the work.
@@ -24,10 +28,31 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
     df.write.parquet(path)
-    files.delete_on_exit(spark, path)
+    if (made := _scoped_tables.get()) is None:
+        files.delete_on_exit(spark, path)
+    else:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, not when the application does. For streams that never end."""
+    made: list[str] = []
+    outer = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for path in made:
+            files.delete_scratch(spark, path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess at a frame's size, from file sizes. Good for choosing between exact routes, no more."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan with few splits out to all cores before costly work per row. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

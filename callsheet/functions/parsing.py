@@ -20,7 +20,8 @@ def _is_exactly(text: Column, pattern: str) -> Column:
 def parse_instant(raw: Column) -> Column:
     """An ISO date and time. Without an offset it is UTC, whatever the session's time zone."""
     text = F.trim(raw)
-    zoned = F.when(_is_exactly(text, _DATE + _CLOCK + _OFFSET), text)
+    # Spark resolves Z faster than the same offset in digits.
+    zoned = F.when(_is_exactly(text, _DATE + _CLOCK + _OFFSET), F.replace(text, F.lit("+00:00"), F.lit("Z")))
     return zoned.when(_is_exactly(text, _DATE + _CLOCK), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 

@@ -42,9 +42,10 @@ def running_totals(
 def with_standings(
     df: DataFrame, values: Mapping[str, str], partition_by: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """For each (name, non-null numeric column), add a struct: ``below`` rows are smaller, out ``of`` the group.
+    """For each (name, numeric column), add a struct: ``below`` rows are strictly smaller, out ``of`` the group.
 
-    In hot groups, rows are first counted per distinct value, so a value that most rows share is ranked only once.
+    Neither values nor group keys may be null. In hot groups, rows are first counted per distinct value, so a value
+    that most rows share is ranked only once.
     """
     if _hot(df, partition_by, sized_by) is None:
         group = f"PARTITION BY {', '.join(partition_by)}"
@@ -53,12 +54,7 @@ def with_standings(
 
     ranked = df
     for name, value in values.items():
-        counts = materialize(df.groupBy(*partition_by, value).agg(F.count("*").alias("_rows")))
-        standings = (
-            _sum_across_slices(counts, {"_up_to": F.col("_rows")}, partition_by, [value], value_slice(F.col(value)))
-            .join(counts.groupBy(*partition_by).agg(F.sum("_rows").alias("of")), list(partition_by))
-            .select(*partition_by, value, F.expr(f"struct(_up_to - _rows AS below, of) AS {name}"))
-        )
+        standings = _standings_of_values(df, value, partition_by).withColumnRenamed("standing", name)
         ranked = lookup(ranked, standings, [*partition_by, value], sized_by=df)
     return ranked.select(*df.columns, *values)
 
@@ -130,6 +126,23 @@ def _sum_across_slices(
     )
 
 
+def _standings_of_values(df: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:
+    """The ``standing`` of each distinct value of each group."""
+    keys = [*partition_by, "_slice"]
+    counts = df.groupBy(*partition_by, value).agg(F.count("*").alias("rows"))
+    counts = materialize(counts.withColumn("_slice", value_slice(F.col(value))))
+    around = {
+        "carry": F.sum("rows").over(_earlier_slices(partition_by)),
+        "of": F.sum("rows").over(Window.partitionBy(*partition_by)),
+    }
+    slices = counts.groupBy(*keys).agg(F.sum("rows").alias("rows")).withColumns(around).drop("rows")
+    return (
+        _sum_so_far(counts, {"up_to": F.col("rows")}, keys, [value])
+        .join(slices, keys)
+        .selectExpr(*partition_by, value, "struct(coalesce(carry, 0) + up_to - rows AS below, of) AS standing")
+    )
+
+
 def _number_across_ranges(
     df: DataFrame, name: str, partition_by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:

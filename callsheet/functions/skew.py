@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import estimated_bytes
+
 HOT_GROUP_ROWS_SETTING = "spark.callsheet.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 256
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_LEAST_BYTES_PER_ROW = 2
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -21,15 +24,18 @@ def shuffle_partitions(df: DataFrame) -> int:
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the largest groups, or None if no group is hot.
 
-    Groups are sized from a sample, and only a hash per hot group is fetched. The answer steers how rows are spread
-    and never what is computed: a group that is missed takes the ordinary, equally exact route.
+    Unless the frame is too small to hold one, groups are sized from a sample, and a hash per hot group is fetched.
+    The answer steers how rows are spread and never what is computed: a group that is missed takes the ordinary,
+    equally exact route.
     """
     hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    grouped = df.select(*keys)
+    if estimated_bytes(grouped) < hot_rows * _LEAST_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
     group = F.xxhash64(*keys)
     largest = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
+        grouped.sample(fraction, seed=0)
         .groupBy(group.alias("group"))
         .count()
         .where(F.col("count") > hot_rows * fraction)

@@ -23,7 +23,9 @@ _HOLDOUT_BUCKETS = 10_000
 def crm_account_fields(org_scores: DataFrame, reasons: DataFrame, run_date: date) -> DataFrame:
     """The fields that the CRM shows on each scored account of a run, rounded and labelled for people."""
     in_run = F.col("run_date") == run_date
-    slots = {f"reason_{rank}": f"max(if(reason_rank = {rank}, reason_text, NULL))" for rank in range(1, MAX_REASONS + 1)}
+    slots = {
+        f"reason_{rank}": f"max(if(reason_rank = {rank}, reason_text, NULL))" for rank in range(1, MAX_REASONS + 1)
+    }
     reason_columns = (
         reasons.where(in_run & F.col("is_reason"))
         .groupBy(*ACCOUNT_RUN)
@@ -130,7 +132,9 @@ def user_cohorts(properties: DataFrame, holdout: float = HOLDOUT_SHARE) -> DataF
 def holdout_readout(cohorts: DataFrame, events: DataFrame, formed_on: date, feature: str, days: int) -> DataFrame:
     """Per nudged cohort, how much more often nudged users took up a feature than held-out ones."""
     afterwards = RunWindows((formed_on + days * ONE_DAY,), days).spans("event_timestamp")
-    uses = events.where(afterwards & (F.col("event_name") == feature)).groupBy("user_id").agg(F.count("*").alias("uses"))
+    uses = events.where(afterwards & (F.col("event_name") == feature)).groupBy("user_id").agg(
+        F.count("*").alias("uses")
+    )
     counts = (
         cohorts.where("nudged")
         .join(uses, "user_id", "left")

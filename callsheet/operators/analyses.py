@@ -39,7 +39,9 @@ def rank_correlations(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) ->
     ranked = with_standings(materialize(rows.select(sides)), {"x_rank": "x", "y_rank": "y"}, ["pair"])
     covariance = F.covar_pop("x_rank.below", "y_rank.below")
     correlation = F.try_divide(covariance, F.stddev_pop("x_rank.below") * F.stddev_pop("y_rank.below"))
-    found = ranked.groupBy("pair").agg(*named(x_total=F.sum("x"), y_total=F.sum("y"), rank_corr=F.round(correlation, 2)))
+    found = ranked.groupBy("pair").agg(
+        *named(x_total=F.sum("x"), y_total=F.sum("y"), rank_corr=F.round(correlation, 2))
+    )
     names = small_frame(rows.sparkSession, [{"pair": name} for name in pairs], "pair string")
     return names.join(found, "pair", "left").fillna(0, ["x_total", "y_total"])
 
@@ -64,7 +66,7 @@ def headcount_bias(scores: DataFrame) -> DataFrame:
 
 
 def event_ci_corr(org_behavior: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Across organizations, whether event volume follows headcount, and whether CI-like events follow real CI records."""
+    """Across organizations, whether event volume follows headcount and CI-like events follow real CI records."""
     compared = org_behavior
     for table, rows in staged.items():
         counts = [
@@ -174,6 +176,8 @@ def quadrant_forecast(org_scores: DataFrame, run_date: date, weeks: int = FORECA
 
     start = F.array("today").cast("array<array<double>>")
     forecast = F.aggregate(F.array_repeat(F.lit(0), weeks), start, one_week_on)
-    boxes = F.explode(F.map_from_arrays(literal(QUADRANTS, "array<string>"), "sizes")).alias("quadrant", "expected_orgs")
+    boxes = F.explode(F.map_from_arrays(literal(QUADRANTS, "array<string>"), "sizes")).alias(
+        "quadrant", "expected_orgs"
+    )
     weekly = plans.select("plan_type", F.posexplode(forecast).alias("weeks_ahead", "sizes"))
     return weekly.select("plan_type", "weeks_ahead", boxes)

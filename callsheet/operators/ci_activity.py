@@ -39,7 +39,10 @@ def ci_activity_rollup(
     per_organization = (
         per_project.join(projects.select("project_id"), "project_id", "left_semi")
         .groupBy("organization_id")
-        .agg(F.expr("count(*) AS active_projects"), *_sums("runs", "passed", "decided", "workflows", "jobs", "job_seconds"))
+        .agg(
+            F.expr("count(*) AS active_projects"),
+            *_sums("runs", "passed", "decided", "workflows", "jobs", "job_seconds"),
+        )
     )
     return (
         organizations.select("organization_id")

@@ -39,7 +39,10 @@ def _lacks_organization() -> Column:
 
 def _take_organization_from_user(events: DataFrame, users: DataFrame) -> DataFrame:
     homes = users.select("user_id", F.col("organization_id").alias("home"))
-    filled = {"organization_was_filled": _lacks_organization(), "organization_id": F.coalesce("organization_id", "home")}
+    filled = {
+        "organization_was_filled": _lacks_organization(),
+        "organization_id": F.coalesce("organization_id", "home"),
+    }
     return events.join(homes, "user_id", "left").withColumns(filled).drop("home")
 
 

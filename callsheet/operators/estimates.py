@@ -56,7 +56,10 @@ def job_duration_percentiles(jobs: DataFrame) -> DataFrame:
         .groupBy("job_name", F.trunc(utc_day("started_at"), "month").alias("month_start"))
         .agg(
             *named(job_count=F.count("*"), max_seconds=F.max("duration_seconds")),
-            *[quantiles[index].alias(f"p{percentile}_seconds") for index, percentile in enumerate(DURATION_PERCENTILES)],
+            *[
+                quantiles[index].alias(f"p{percentile}_seconds")
+                for index, percentile in enumerate(DURATION_PERCENTILES)
+            ],
         )
     )
 

@@ -20,7 +20,9 @@ from callsheet.vocabulary import ACCOUNT_RUN
 
 # The loss is mean log loss plus this times the sum of squared coefficients.
 RIDGE_PENALTY = 0.005
-_TERM_SCHEMA = "term string, coefficient double, live_weight int, training_rows bigint, meetings bigint, objective double"
+_TERM_SCHEMA = (
+    "term string, coefficient double, live_weight int, training_rows bigint, meetings bigint, objective double"
+)
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,9 @@ def learn_signal_weights(training: TrainingSet, weights: Weights) -> DataFrame:
     if training.has_both_labels:
         vectors = VectorAssembler(inputCols=_signal_features(weights), outputCol="features").transform(training.rows)
         # Spark halves the penalty that it is given.
-        model = LogisticRegression(regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-9, maxIter=200).fit(vectors)
+        model = LogisticRegression(
+            regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-9, maxIter=200
+        ).fit(vectors)
         fit = {"training_rows": training.size, "meetings": training.meetings}
         fit["objective"] = model.summary.objectiveHistory[-1]
         terms = [

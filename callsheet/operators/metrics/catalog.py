@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from difflib import get_close_matches
+from typing import Literal
 
 from callsheet.errors import Refused
 
@@ -38,15 +39,14 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Subject:
-    """One mart as the metrics see it. Subjects that share the account grain can be used in one request."""
+    """One mart as the metrics see it. Subjects that state their ``rows_per_account`` can be used in one request."""
 
     name: str
     mart: str
     measures: tuple[Measure, ...]
     dimensions: tuple[Dimension, ...]
     is_snapshot: bool = True
-    joins_on_account: bool = False
-    rows_per_account_vary: bool = False
+    rows_per_account: Literal["one", "few", "many"] | None = None
 
 
 _ORGANIZATION = Dimension("organization_id", "string", "The organization.")
@@ -59,7 +59,7 @@ _IS_PQA = Dimension("is_pqa", "boolean", "Whether the organization is in the top
 ORG_SCORES = Subject(
     name="org_scores",
     mart="org_scores",
-    joins_on_account=True,
+    rows_per_account="one",
     measures=(
         Measure("eligible_orgs", "count(*)", "Scored organizations: active and below the enterprise plan."),
         Measure("pqa_count", "count_if(is_pqa)", "Product-qualified accounts."),
@@ -90,8 +90,7 @@ ORG_SCORES = Subject(
 USER_SCORES = Subject(
     name="user_scores",
     mart="user_scores",
-    joins_on_account=True,
-    rows_per_account_vary=True,
+    rows_per_account="many",
     measures=(
         Measure("user_count", "count(*)", "Scored users, whatever their organization."),
         Measure("contact_count", "count_if(is_contact)", "Users who are their organization's contact."),
@@ -114,8 +113,7 @@ USER_SCORES = Subject(
 SIGNAL_REASONS = Subject(
     name="signal_reasons",
     mart="signal_reasons",
-    joins_on_account=True,
-    rows_per_account_vary=True,
+    rows_per_account="few",
     measures=(
         Measure("signal_rows", "count(*)", "Pairs of organization and signal, zeros included."),
         Measure("reason_count", "count_if(is_reason)", "Signals given to Sales as a reason."),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
-from callsheet.functions.frames import all_of, record, rows_of, small_frame, total, union_all
+from callsheet.functions.frames import all_of, record, rows_of, small_frame, union_all
+from callsheet.functions.skew import lookup
 from callsheet.functions.times import utc_day
 from callsheet.operators.metrics import catalog
 from callsheet.operators.metrics.catalog import Subject
@@ -65,15 +66,14 @@ class MetricLayer:
             .agg(*map(_measure, measures))
         )
         wanted = small_frame(rows.sparkSession, [{"segment": label} for label in segments], "segment string")
-        counts = [_slot(name) for name in measures if catalog.member(name).is_count]
-        return self._presented(wanted.join(found, "segment", "left").fillna(0, counts), request)
+        return self._presented(_zero_counts(wanted.join(found, "segment", "left"), measures), request)
 
     def query_grains(self, measures: Sequence[str], time_dimension: str, granularities: Sequence[str]) -> DataFrame:
         """The same time series of one subject at several granularities, in a single pass."""
         request = MetricRequest(measures, time_dimension=time_dimension)
         series = [replace(request, granularity=granularity) for granularity in granularities]
-        periods = rows_of(record(granularity=one.granularity, period_start=_group(time_dimension, one)) for one in series)
-        rows = self._sole_mart(request).select("*", periods)
+        periods = [record(granularity=one.granularity, period_start=_group(time_dimension, one)) for one in series]
+        rows = self._sole_mart(request).select("*", rows_of(periods))
         return self._presented(rows.groupBy("granularity", "period_start").agg(*map(_measure, measures)), request)
 
     def _mart(self, subject: Subject, request: MetricRequest) -> DataFrame:
@@ -89,7 +89,7 @@ class MetricLayer:
         """Each mart is aggregated at its own grain before the results meet, so no join can inflate a measure."""
         groups = list(map(_slot, request.groups))
         if not measures:
-            finest = max(request.subjects, key=lambda subject: subject.rows_per_account_vary)
+            finest = max(request.subjects, key=lambda subject: subject.rows_per_account != "one")
             return self._rows(finest, request).select(*groups).distinct()
         parts = [
             self._rows(subject, request).groupBy(*groups).agg(*map(_measure, own))
@@ -98,8 +98,8 @@ class MetricLayer:
         ]
         if len(parts) == 1:
             return parts[0]
-        merged = [(total if catalog.member(name).is_count else F.max)(_slot(name)).alias(_slot(name)) for name in measures]
-        return union_all(parts).groupBy(*groups).agg(*merged)
+        merged = union_all(parts).groupBy(*groups).agg(*[F.max(slot).alias(slot) for slot in map(_slot, measures)])
+        return _zero_counts(merged, measures)
 
     def _rows(self, subject: Subject, request: MetricRequest) -> DataFrame:
         """A mart's rows that pass all filters, once for each group they belong to."""
@@ -109,10 +109,13 @@ class MetricLayer:
             groups, tests = _used_from(other, request)
             if other is subject or not (groups or tests):
                 continue
-            side = self._mart(other, request).select(*ACCOUNT_RUN, *groups, _passes(tests).eqNullSafe(True).alias("_ok"))
-            side = side.distinct() if other.rows_per_account_vary else side
+            passes = _passes(tests).eqNullSafe(True).alias("_passes")
+            side = self._mart(other, request).select(*ACCOUNT_RUN, *groups, passes)
+            side = side if other.rows_per_account == "one" else side.distinct()
+            is_crowded = subject.rows_per_account == "many"
+            rows = lookup(rows, side, ACCOUNT_RUN) if is_crowded else rows.join(side, ACCOUNT_RUN, "left")
             unmatched_passes = F.lit(all(test.passes_null for test in tests))
-            rows = rows.join(side, ACCOUNT_RUN, "left").where(F.coalesce("_ok", unmatched_passes)).drop("_ok")
+            rows = rows.where(F.coalesce("_passes", unmatched_passes)).drop("_passes")
         return rows
 
     def _presented(self, answer: DataFrame, request: MetricRequest) -> DataFrame:
@@ -135,6 +138,10 @@ def _measure(name: str) -> Column:
     return F.expr(catalog.member(name).sql).alias(_slot(name))
 
 
+def _zero_counts(answer: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return answer.fillna(0, [_slot(name) for name in measures if catalog.member(name).is_count])
+
+
 def _field(name: str) -> Column:
     dimension = catalog.member(name)
     return F.expr(dimension.sql or dimension.name)

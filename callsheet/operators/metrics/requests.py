@@ -160,7 +160,7 @@ class MetricRequest:
             raise Refused("only requested members can order the result")
         if self.limit is not None and self.limit not in range(1, MAX_LIMIT + 1):
             raise Refused(f"the limit is a whole number from 1 to {MAX_LIMIT}")
-        if len(self.subjects) > 1 and not all(subject.joins_on_account for subject in self.subjects):
+        if len(self.subjects) > 1 and not all(subject.rows_per_account for subject in self.subjects):
             raise Refused(f"{' and '.join(subject.name for subject in self.subjects)} cannot be combined")
 
     @property

@@ -94,7 +94,9 @@ def event_field_reliability(staged: DataFrame, users: DataFrame, organizations:
         .join(users.select("user_id", F.struct(*USER_FIELDS).alias("recorded")), "user_id", "left")
         .groupBy("organization_id", "plan_type")
         .agg(F.sum("events").alias("events"), *events_where(user_verdicts))
-        .join(organizations.select("organization_id", F.struct("plan_type").alias("recorded")), "organization_id", "left")
+        .join(
+            organizations.select("organization_id", F.struct("plan_type").alias("recorded")), "organization_id", "left"
+        )
         .agg(
             total("events").alias("event_count"),
             *[total(name).alias(name) for name in user_verdicts],
@@ -123,7 +125,9 @@ def _contradictions(rows: DataFrame, **rules: str) -> DataFrame:
 
 def consistency_profile(staged: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
     """Count records that contradict each other across the seven staged tables."""
-    users, projects, workflows, jobs = (staged[name] for name in ("org_users", "ci_projects", "ci_workflows", "ci_jobs"))
+    users, projects, workflows, jobs = (
+        staged[name] for name in ("org_users", "ci_projects", "ci_workflows", "ci_jobs")
+    )
     deduplicated = [staged["product_events"].drop("event_id"), staged["ci_pipelines"]]
     events, runs = concurrently(users.sparkSession, materialize, deduplicated)
 

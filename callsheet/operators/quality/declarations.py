@@ -74,7 +74,9 @@ def source_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
         References("ci_workflows", "pipeline_id", "ci_pipelines", severity="warn"),
         References("ci_workflows", "project_id", "ci_projects"),
         References("ci_workflows", "organization_id", "organizations"),
-        *_required("ci_jobs", "workflow_id", "project_id", "organization_id", "status", "started_at", "duration_seconds"),
+        *_required(
+            "ci_jobs", "workflow_id", "project_id", "organization_id", "status", "started_at", "duration_seconds"
+        ),
         AcceptedValues("ci_jobs", "job_name", JOB_NAMES),
         AcceptedValues("ci_jobs", "status", STEP_STATUSES),
         InRange("ci_jobs", "duration_seconds", at_least=0),
@@ -100,7 +102,9 @@ def mart_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
         *_required("signal_weights", "behavior", "source", "family", "weight", "in_org_score", "in_user_score"),
         AcceptedValues("signal_weights", "source", ("event", "ci")),
         AcceptedValues("signal_weights", "family", ("setup", "usage", "buying")),
-        References("signal_weights", "behavior", "clean_events", "event_name", where="source = 'event'", severity="warn"),
+        References(
+            "signal_weights", "behavior", "clean_events", "event_name", where="source = 'event'", severity="warn"
+        ),
         Unique("organization_dimension", "organization_id"),
         AcceptedValues("organization_dimension", "plan_type", PLANS, severity="warn"),
         Unique("user_dimension", "user_id"),

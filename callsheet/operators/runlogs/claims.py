@@ -74,12 +74,16 @@ def returned_values(steps: DataFrame) -> DataFrame:
         .when(F.col("role") == "key", find_all(text, DAYS_IN_KEY, 1))
         .otherwise(F.array(text))
     )
-    found = rows_of([record(is_date=False, found=numbers), record(is_date=True, found=F.when(is_prose, stated_dates(text)))])
+    found = rows_of(
+        [record(is_date=False, found=numbers), record(is_date=True, found=F.when(is_prose, stated_dates(text)))]
+    )
     return (
         pieces.select(*RUN, role.alias("role"), unquoted.alias("text"))
         .select(*RUN, found)
         .select(*RUN, "is_date", F.explode("found").alias("value"))
-        .selectExpr(*RUN, "if(is_date, NULL, try_cast(value AS double) + 0D) AS number", "if(is_date, value, NULL) AS date")
+        .selectExpr(
+            *RUN, "if(is_date, NULL, try_cast(value AS double) + 0D) AS number", "if(is_date, value, NULL) AS date"
+        )
     )
 
 

@@ -42,7 +42,9 @@ class HouseRules:
 
     def opener_faults(self, opener: Column) -> Column:
         """The labels of the patterns that an opening question matches."""
-        return F.array_compact(F.array(*[F.when(mentions(opener, rule), label) for label, rule in self.opener_patterns]))
+        return F.array_compact(
+            F.array(*[F.when(mentions(opener, rule), label) for label, rule in self.opener_patterns])
+        )
 
     def is_score_tool(self, name: Column) -> Column:
         return name.startswith(self.score_tool_prefix)

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, total
+from callsheet.functions.frames import computed_once, named, total
 from callsheet.functions.ranking import running_totals
-from callsheet.functions.text import or_else, strip
+from callsheet.functions.text import strip
 from callsheet.functions.times import elapsed_seconds
 from callsheet.operators.runlogs.parsing import RUN, TOKEN_COUNTERS, file_stem
 
@@ -23,10 +23,9 @@ def _line_slice() -> Column:
 
 
 def prompts(lines: DataFrame) -> DataFrame:
-    """What people asked. Exploding, unlike a filter, does not make the optimizer parse each prompt twice."""
-    return lines.selectExpr("file_name", "line_no", "at AS asked_at", "explode(array(prompt)) AS prompt").dropna(
-        subset="prompt"
-    )
+    """What people asked."""
+    asked = computed_once(lines, "prompt", F.col("prompt")).where("prompt IS NOT NULL")
+    return asked.selectExpr("file_name", "line_no", "at AS asked_at", "prompt")
 
 
 def sessionize(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
@@ -38,32 +37,38 @@ def sessionize(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame
 def agent_runs(run_lines: DataFrame) -> DataFrame:
     """One row per run of sessionized lines. The answer is what the assistant wrote after its last tool call.
 
-    Only the texts of the answer itself are ever gathered, however long the run is.
+    Lines are summed up per slice first, so a long run is spread over many tasks and little more than its answer
+    reaches the last one.
     """
-    outline = run_lines.groupBy(*RUN).agg(
+    slices = run_lines.groupBy(*RUN, _line_slice()).agg(
         F.expr("min(struct(line_no, at, prompt)) AS first"),
-        F.expr("max_by(at, line_no) FILTER (WHERE is_assistant AND at IS NOT NULL) AS last_at"),
-        F.expr("sort_array(collect_set(model)) AS models"),
-        total("thinking_blocks").alias("thinking_blocks"),
+        F.expr("max(struct(line_no, at)) FILTER (WHERE is_assistant AND at IS NOT NULL) AS last"),
+        F.expr("collect_set(model) AS models"),
+        F.expr("sum(thinking_blocks) AS thinking_blocks"),
+        F.expr("max(line_no) FILTER (WHERE size(calls) > 0) AS last_call"),
+        F.expr("collect_list(struct(line_no, closing_texts)) FILTER (WHERE size(closing_texts) > 0) AS texts"),
     )
-    last_calls = run_lines.where("size(calls) > 0").groupBy(*RUN).agg(F.max("line_no").alias("last_call"))
-    answers = (
-        run_lines.where("size(closing_texts) > 0")
-        .join(last_calls, RUN, "left")
-        .where("last_call IS NULL OR line_no >= last_call")
+    since_last_call = F.expr("filter(texts, text -> last_call IS NULL OR text.line_no >= last_call)")
+    whole = (
+        slices.withColumn("texts", since_last_call)
         .groupBy(*RUN)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(line_no, closing_texts))).closing_texts) AS texts"))
+        .agg(
+            *named(first=F.min("first"), last=F.max("last"), last_call=F.max("last_call")),
+            F.expr("sort_array(array_distinct(flatten(collect_set(models)))) AS models"),
+            total("thinking_blocks").alias("thinking_blocks"),
+            F.expr("sort_array(flatten(collect_list(texts))) AS texts"),
+        )
     )
-    return outline.join(answers, RUN, "left").select(
+    return whole.select(
         *RUN,
         *named(
             run_id=F.format_string("%s-%02d", F.substring(file_stem(), 1, RUN_ID_CHARACTERS), "run_no"),
             question=F.col("first.prompt"),
             started_at=F.col("first.at"),
-            ended_at=F.coalesce("last_at", "first.at"),
+            ended_at=F.coalesce("last.at", "first.at"),
             models=F.col("models"),
             thinking_blocks=F.col("thinking_blocks"),
-            answer=or_else(strip(F.array_join("texts", "\n\n")), ""),
+            answer=strip(F.array_join(F.flatten(since_last_call["closing_texts"]), "\n\n")),
             kind="agent",
             session=file_stem(),
             prompt_line_no=F.col("first.line_no"),

@@ -60,11 +60,15 @@ def account_segments(profiles: DataFrame, segments: int = SEGMENTS) -> tuple[Dat
     assigned = profiles.withColumn("cluster", F.array_position(distances, F.array_min(distances)).cast("int"))
 
     mean = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(len(COUNT_COLUMNS))])
-    clusters = assigned.groupBy("cluster").agg(*named(accounts=F.count("*"), first=F.min("organization_id"), centre=mean))
+    clusters = assigned.groupBy("cluster").agg(
+        *named(accounts=F.count("*"), first=F.min("organization_id"), centre=mean)
+    )
     by_size = sorted(collect_at_most(clusters, segments, "the segments"), key=lambda row: (-row.accounts, row.first))
     numbered = [{"segment": number, **row.asDict()} for number, row in enumerate(by_size, start=1)]
     centres = small_frame(profiles.sparkSession, numbered, _CENTRE_SCHEMA)
 
     distance = _distance(F.col("profile"), F.col("centre")).alias("distance")
-    members = assigned.join(F.broadcast(centres), "cluster").select("organization_id", "total_events", "segment", distance)
+    members = assigned.join(F.broadcast(centres), "cluster").select(
+        "organization_id", "total_events", "segment", distance
+    )
     return members, centres.drop("cluster")

@@ -115,7 +115,9 @@ def staging_summary(table: str, raw: DataFrame) -> DataFrame:
     """One row on what staging does to a table: rows in and out, cells it cannot read, and the time span."""
     kept = drop_copies(table, raw)
     parsers = TYPED_COLUMNS[table]
-    unreadable = [(F.col(name).isNotNull() & parse(F.col(name)).isNull()).cast("int") for name, parse in parsers.items()]
+    unreadable = [
+        (F.col(name).isNotNull() & parse(F.col(name)).isNull()).cast("int") for name, parse in parsers.items()
+    ]
     time = parse_instant(F.col(record_time(table)))
     rows = kept.select(named(raw_row=int(kept is raw), staged_row=1, unreadable=sum(unreadable), time=time))
     if kept is not raw:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from callsheet.operators.runlogs import grading, runs
 from callsheet.operators.runlogs.parsing import run_records
 from callsheet.plans.marts import Marts, StoredMarts
 from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, previous_run, with_previous_run
-from callsheet.session import concurrently
+from callsheet.session import side_by_side
 from callsheet.sources.log_files import read_run_records, write_run_records
 from callsheet.sources.tables import SCHEMAS
 from callsheet.sources.warehouse import Warehouse
@@ -48,7 +47,7 @@ def publish_brief(
 ) -> DataFrame:
     """Publish a run's brief, replacing an earlier one, and return its lines.
 
-    The lines and the movement are stored as tables, and the pages as text under ``briefs/<run date>``. Each page also
+    The lines and the movement are stored as tables, and the pages as text under ``pages/<run date>``. Each page also
     leaves a run record, which is graded at once.
     """
     spark, started = warehouse.spark, datetime.now(UTC)
@@ -57,25 +56,19 @@ def publish_brief(
         drafts = drafting.draft_sentences(lines, model)
         lines = brief.with_checked_text(lines, _check_and_store(marts, lines, drafts, run_date, warehouse))
     outcomes = marts.org_outcomes
-    lines, facts = concurrently(
+    lines, facts = side_by_side(
         spark,
-        call,
-        [
-            lambda: warehouse.replace_run("brief_lines", brief.with_logged_outcomes(lines, outcomes), run_date),
-            lambda: list_facts(outcomes, run_date, previous_run(run_date, marts.run_dates)),
-        ],
+        lambda: warehouse.replace_run("brief_lines", brief.with_logged_outcomes(lines, outcomes), run_date),
+        lambda: list_facts(outcomes, run_date, previous_run(run_date, marts.run_dates)),
     )
     pages = brief.brief_pages(lines, facts)
     records = brief.page_records(pages, facts, "model" if model else "template", started, datetime.now(UTC))
     page_texts = pages.orderBy("page").select(F.concat("text", F.lit("\n")))
-    concurrently(
+    side_by_side(
         spark,
-        call,
-        [
-            lambda: page_texts.write.mode("overwrite").text(f"{warehouse.root}/briefs/{run_date}"),
-            lambda: warehouse.replace_run("brief_movement", list_movement(outcomes, facts), run_date),
-            lambda: _record_and_grade(records, facts, warehouse),
-        ],
+        lambda: page_texts.write.mode("overwrite").text(f"{warehouse.root}/pages/{run_date}"),
+        lambda: warehouse.replace_run("brief_movement", list_movement(outcomes, facts), run_date),
+        lambda: _record_and_grade(records, facts, warehouse),
     )
     return lines
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from functools import cached_property, partial
-from operator import call
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from callsheet.functions.frames import literal, materialize
 from callsheet.operators import behavior, cleaning, outcomes, reasons, scoring, staging
 from callsheet.operators.run_windows import ONE_DAY, RunWindows
 from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN, WINDOW_DAYS, DateLike, as_date
-from callsheet.session import concurrently
+from callsheet.session import concurrently, side_by_side
 from callsheet.sources.tables import read_table
 from callsheet.sources.warehouse import Warehouse
 from callsheet.sources.weights import Weights
 
+log = logging.getLogger(__name__)
+
 SCORE_MARTS = ("user_scores", "org_scores", "signal_reasons")
 SNAPSHOT_MARTS = (*SCORE_MARTS, "org_outcomes")
 EXPORTED_MARTS = ("clean_events", *SNAPSHOT_MARTS)
@@ -112,9 +114,16 @@ class Marts(Inputs):
 
     @cached_property
     def recent_events(self) -> DataFrame:
-        recent = self.trusted_events.where(self.windows.spans("event_timestamp"))
+        """The events that can score in some run, which both user and account scores are summed from."""
+        names = [rule.behavior for rule in self.weights.events if rule.in_org_score or rule.in_user_score]
+        recent = self.trusted_events.where(self.windows.spans("event_timestamp") & F.col("event_name").isin(names))
         return materialize(recent.select("user_id", "organization_id", "event_name", "event_timestamp"))
 
+    @cached_property
+    def recent_runs(self) -> DataFrame:
+        recent = self.staged_core("ci_pipelines").where(self.windows.spans("created_at"))
+        return materialize(recent.select("organization_id", "created_at"))
+
     @cached_property
     def user_points(self) -> DataFrame:
         scored = scoring.scored_events(self.recent_events, self.weights, self.windows)
@@ -136,7 +145,9 @@ class Marts(Inputs):
 
     @cached_property
     def account_activity(self) -> DataFrame:
-        actions = scoring.account_actions(self.recent_events, self.staged_core("ci_pipelines"))
+        log.info("Scoring %d runs with %d points per CI run", len(self.run_dates), self.weights.pipelines.weight)
+        events, runs = side_by_side(self.spark, lambda: self.recent_events, lambda: self.recent_runs)
+        actions = scoring.account_actions(events, runs)
         return materialize(scoring.account_activity(self.eligible_accounts, actions, self.weights, self.windows))
 
     @cached_property
@@ -177,13 +188,16 @@ class StoredMarts:
         listed = [set(self.warehouse.runs(name)) for name in self.names if name in SNAPSHOT_MARTS]
         return sorted(set.intersection(*listed))
 
-    def save(self, marts: Marts | StoredMarts, run_dates: Sequence[date]) -> None:
+    def save(self, marts: Marts | StoredMarts, run_dates: Collection[date]) -> None:
         """Replace these runs of the snapshot marts, and the other marts whole. Nothing is written if one is missing."""
         tables = {name: getattr(marts, name) for name in self.names}
         in_runs = F.col("run_date").isin(list(run_dates))
         snapshots = {name: tables.pop(name).where(in_runs) for name in self.names if name in SNAPSHOT_MARTS}
-        writes = [partial(self.warehouse.replace_all, tables), partial(self.warehouse.replace_runs, snapshots, run_dates)]
-        concurrently(self.warehouse.spark, call, writes)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.warehouse.replace_all(tables),
+            lambda: self.warehouse.replace_runs(snapshots, run_dates),
+        )
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in self.names:

@@ -51,7 +51,9 @@ def _layer(spark: SparkSession, data_dir: str, request: MetricRequest, run_dates
 
 
 def metric_query(
-    spark: SparkSession, data_dir: str, request: MetricRequest = PQAS_BY_PLAN, run_dates: Sequence[DateLike] = SCORED_RUNS
+    spark: SparkSession, data_dir: str, request: MetricRequest = PQAS_BY_PLAN, run_dates: Sequence[
+        DateLike
+    ] = SCORED_RUNS
 ) -> DataFrame:
     """Answer any request for named measures. By default: this week's PQAs, their CI runs and their users, by plan."""
     if not request.measures:
@@ -135,7 +137,7 @@ def metric_top_rows(spark: SparkSession, data_dir: str, min_users: int = 3, limi
 
 
 def metric_fanout_safe(spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS) -> DataFrame:
-    """The latest PQAs by the family of their reasons, and in all. An account counts once however many reasons it has."""
+    """The latest PQAs by the family of their reasons, and in all. An account with several reasons counts once."""
     overall = MetricRequest(
         [
             "signal_reasons.reason_count",

@@ -74,7 +74,9 @@ def source_quality_report(
     Once all have been evaluated, errors are logged, or raised with ``fail_on_error``.
     """
     inputs = Inputs(spark, data_dir)
-    tables = {table: inputs.staged(table) for table in declarations.CHECKED_SOURCES} if rules else staged_sources(inputs)
+    tables = {
+        table: inputs.staged(table) for table in declarations.CHECKED_SOURCES
+    } if rules else staged_sources(inputs)
     report = materialize(checks.quality_report(tables, rules or declarations.source_rules()))
     if errors := checks.blocking(report).count():
         if fail_on_error:
@@ -146,8 +148,10 @@ def _must_pass(results: DataFrame, name: str, run_date: date, warehouse: Warehou
 
 def verify_metrics(built: Marts | StoredMarts, export: StoredMarts, warehouse: Warehouse) -> DataFrame:
     """Compare named metrics over the export with direct aggregates of the built marts. Any difference is an error."""
-    run_date = built.run_dates[-1]
-    direct = reconcile.direct_metrics(built.clean_events, built.user_scores, built.org_scores, built.signal_reasons, run_date)
+    run_date = export.run_dates[-1]
+    direct = reconcile.direct_metrics(
+        built.clean_events, built.user_scores, built.org_scores, built.signal_reasons, run_date
+    )
     compared = reconcile.compare_figures(reconcile.served_metrics(MetricLayer(export)), direct)
     return _must_pass(compared, "metric_reconciliation", run_date, warehouse)
 
@@ -156,7 +160,7 @@ def verify_outcomes(
     built: Marts | StoredMarts, served: Marts | StoredMarts, outcome_log: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Check that the outcome mart conserves the log and that its named metrics match it. Any difference is an error."""
-    run_date = built.run_dates[-1]
+    run_date = served.run_dates[-1]
     direct = reconcile.direct_outcomes(built.org_outcomes, run_date)
     compared = reconcile.compare_figures(reconcile.served_outcomes(MetricLayer(served)), direct)
     conserved = reconcile.outcome_conservation(outcome_log, built.org_scores, built.org_outcomes)

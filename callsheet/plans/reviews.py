@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import count
+from urllib.parse import quote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +16,7 @@ from callsheet import files
 from callsheet.errors import Refused
 from callsheet.functions.frames import literal, materialize, small_frame
 from callsheet.operators import learning, review, what_if
-from callsheet.plans.marts import Marts
+from callsheet.plans.marts import Marts, StoredMarts
 from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, as_date, review_period
 from callsheet.sources.csv_files import write_csv
 from callsheet.sources.warehouse import Warehouse
@@ -31,17 +33,23 @@ _PROPOSAL_FACTS = "signal string, old_weight int, new_weight int, rate_with doub
 class Review:
     """The scored runs between two dates, and the calls made from their lists."""
 
-    def __init__(
-        self,
+    def __init__(self, marts: Marts | StoredMarts, since: DateLike | None, until: DateLike | None) -> None:
+        self.marts = marts
+        self.since, self.until = review_period(since, until, marts.run_dates)
+
+    @classmethod
+    def of_inputs(
+        cls,
         spark: SparkSession,
         data_dir: str,
+        run_dates: Sequence[DateLike],
         since: DateLike | None = None,
         until: DateLike | None = None,
-        run_dates: Sequence[DateLike] = SCORED_RUNS,
-    ) -> None:
-        self.since, self.until = review_period(since, until, run_dates)
-        inside = [day for day in map(as_date, run_dates) if self.since <= day <= self.until]
-        self.marts = Marts(spark, data_dir, inside or run_dates[:1])
+    ) -> Review:
+        """A review that scores just the runs inside its period."""
+        since, until = review_period(since, until, run_dates)
+        inside = [day for day in map(as_date, run_dates) if since <= day <= until]
+        return cls(Marts(spark, data_dir, inside or run_dates[:1]), since, until)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -55,11 +63,18 @@ class Review:
     def lift(self) -> DataFrame:
         return review.signal_lift(self.called, self.marts.signal_reasons)
 
+    def store(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+        """Store totals, breakdown and lift under the period's dates, and return them by name."""
+        parts = {"totals": self.totals, "breakdown": review.review_breakdown(self.called), "signal_lift": self.lift}
+        return warehouse.folder(f"reviews/{self.since}_{self.until}").replace_all(parts)
+
     def evidence(self) -> Row:
         """The period's totals. Refuses to go on if too few accounts were called to learn anything from them."""
         totals = self.totals.first()
         if not totals.enough_evidence:
-            raise Refused(f"only {totals.called_orgs} accounts were called; changing a weight takes {review.MIN_CALLED}")
+            raise Refused(
+                f"only {totals.called_orgs} accounts were called; changing a weight takes {review.MIN_CALLED}"
+            )
         return totals
 
 
@@ -72,13 +87,7 @@ def monthly_review(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Review a month of lists against logged outcomes. Returns the totals, and stores breakdown and lift with them."""
-    month = Review(spark, data_dir, since, until, run_dates)
-    parts = {
-        "review_totals": month.totals,
-        "review_breakdown": review.review_breakdown(month.called),
-        "signal_lift": month.lift,
-    }
-    return Warehouse(spark, out_dir).folder(f"reviews/{month.since}_{month.until}").replace_all(parts)["review_totals"]
+    return Review.of_inputs(spark, data_dir, run_dates, since, until).store(Warehouse(spark, out_dir))["totals"]
 
 
 def review_breakdown(
@@ -89,7 +98,7 @@ def review_breakdown(
     run_dates: Sequence[DateLike] = SCORED_RUNS,
 ) -> DataFrame:
     """The month's called accounts by PQA flag, by box and by outcome."""
-    return review.review_breakdown(Review(spark, data_dir, since, until, run_dates).called)
+    return review.review_breakdown(Review.of_inputs(spark, data_dir, run_dates, since, until).called)
 
 
 def signal_lift(
@@ -100,7 +109,7 @@ def signal_lift(
     run_dates: Sequence[DateLike] = SCORED_RUNS,
 ) -> DataFrame:
     """The month's meeting rate with and without each signal as a reason."""
-    return Review(spark, data_dir, since, until, run_dates).lift
+    return Review.of_inputs(spark, data_dir, run_dates, since, until).lift
 
 
 def signal_lift_intervals(
@@ -111,7 +120,7 @@ def signal_lift_intervals(
     run_dates: Sequence[DateLike] = SCORED_RUNS,
 ) -> DataFrame:
     """Each signal's lift with a 95% interval, so that noise is not taken for evidence."""
-    return review.signal_lift_intervals(Review(spark, data_dir, since, until, run_dates).lift)
+    return review.signal_lift_intervals(Review.of_inputs(spark, data_dir, run_dates, since, until).lift)
 
 
 def score_backtest(spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS) -> DataFrame:
@@ -126,9 +135,10 @@ def weight_sensitivity(spark: SparkSession, data_dir: str, run_date: DateLike =
 
 
 def _write_proposal(warehouse: Warehouse, name: str, weights: Weights, note: Sequence[str]) -> None:
-    """Leave a complete weights table and a note for a person to approve. The live weights are never written."""
-    folder = f"{warehouse.root}/proposals/{name}"
-    write_csv(weights.to_frame(warehouse.spark), f"{folder}/signal_weights.csv")
+    """Leave a complete weights table and a note in a new folder, for a person to approve."""
+    folders = (f"{warehouse.root}/proposals/{name}-{number}" for number in count(1))
+    folder = next(folder for folder in folders if not files.exists(warehouse.spark, folder))
+    write_csv(weights.to_frame(warehouse.spark), f"{folder}/signal_weights.csv", mode="error")
     files.write_text(warehouse.spark, f"{folder}/note.md", "\n\n".join(note) + "\n")
     log.info("Wrote a weight proposal to %s", folder)
 
@@ -140,26 +150,13 @@ def _calls_sentence(totals: Row) -> str:
     )
 
 
-def propose_weight_change(
-    spark: SparkSession,
-    data_dir: str,
-    proposal: what_if.Proposal = DOCS_PROPOSAL,
-    run_dates: Sequence[DateLike] = SCORED_RUNS,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Write up a proposal to change one weight, and return how accounts would move between boxes.
+def propose(month: Review, proposal: what_if.Proposal, warehouse: Warehouse) -> DataFrame:
+    """Write up a proposal with the review's evidence, and return how the latest run's accounts would change boxes.
 
-    With too little evidence, an unknown signal or an unchanged weight, the refusal is logged, nothing is written and
-    there are no rows.
+    Too little evidence, an unknown signal and an unchanged weight are refused before anything is written.
     """
-    month = Review(spark, data_dir, run_dates=run_dates)
     live = month.marts.weights
-    try:
-        proposed, totals = proposal.applied_to(live), month.evidence()
-    except Refused as refusal:
-        log.warning("Proposal refused: %s", refusal)
-        return small_frame(spark, [], f"old_quadrant string, new_quadrant string, orgs bigint, {_PROPOSAL_FACTS}")
-
+    proposed, totals = proposal.applied_to(live), month.evidence()
     lift = month.lift.where(F.col("signal") == proposal.signal).first()
     facts = {**(lift.asDict() if lift else {}), **vars(proposal), "old_weight": live.weight_of(proposal.signal)}
     evidence = (
@@ -170,13 +167,29 @@ def propose_weight_change(
     )
     title = "# Change the weight of {signal} from {old_weight} to {new_weight}"
     note = [title.format(**facts), proposal.rationale, _calls_sentence(totals), evidence.format(**facts)]
-    _write_proposal(Warehouse(spark, out_dir), f"{month.until}-{proposal.signal}", proposed, note)
+    _write_proposal(warehouse, f"{month.until}-{quote(proposal.signal, safe='')}", proposed, note)
 
-    activity = month.marts.account_activity.where(F.col("run_date") == month.until)
+    activity = month.marts.account_activity.where(F.col("run_date") == month.marts.latest_run)
     moves = what_if.box_moves(activity, live, [proposed]).withColumn("facts", literal(facts, _PROPOSAL_FACTS))
     return moves.select("old_quadrant", "new_quadrant", "orgs", "facts.*")
 
 
+def propose_weight_change(
+    spark: SparkSession,
+    data_dir: str,
+    proposal: what_if.Proposal = DOCS_PROPOSAL,
+    run_dates: Sequence[DateLike] = SCORED_RUNS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Propose one weight change on this month's evidence. A refusal is logged, writes nothing and gives no rows."""
+    month, warehouse = Review.of_inputs(spark, data_dir, run_dates), Warehouse(spark, out_dir)
+    try:
+        return propose(month, proposal, warehouse)
+    except Refused as refusal:
+        log.warning("Proposal refused: %s", refusal)
+        return small_frame(spark, [], f"old_quadrant string, new_quadrant string, orgs bigint, {_PROPOSAL_FACTS}")
+
+
 def tune_weights(
     spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS, out_dir: str | None = None
 ) -> DataFrame:
@@ -185,7 +198,7 @@ def tune_weights(
     Returns each step of the search with the area under the ROC curve after it; no rows with too little evidence.
     """
     schema = "round_no int, signal string, old_weight int, new_weight int, auc double"
-    month = Review(spark, data_dir, run_dates=run_dates)
+    month = Review.of_inputs(spark, data_dir, run_dates)
     try:
         totals = month.evidence()
     except Refused as refusal:
@@ -197,7 +210,9 @@ def tune_weights(
         gain = f"They move the area under the ROC curve from {float(steps[0].auc):.3f} to {float(steps[-1].auc):.3f}."
         note = ["# Weights tuned on this month's calls", gain, _calls_sentence(totals)]
         _write_proposal(Warehouse(spark, out_dir), f"{month.until}-tuned", steps[-1].weights, note)
-    rows = [{**vars(step), "weights": None, "round_no": number, "auc": float(step.auc)} for number, step in enumerate(steps)]
+    rows = [
+        {**vars(step), "weights": None, "round_no": number, "auc": float(step.auc)} for number, step in enumerate(steps)
+    ]
     return small_frame(spark, rows, schema)
 
 

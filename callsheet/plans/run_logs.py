@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from functools import cached_property
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.functions.frames import materialize, union_all
 from callsheet.operators.runlogs import claims, grading, grounding, openers, parsing, runs
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, HouseRules
-from callsheet.session import concurrently
+from callsheet.session import concurrently, side_by_side
 from callsheet.sources.csv_files import write_csv
 from callsheet.sources.tables import read_table
 from callsheet.sources.warehouse import Warehouse
@@ -23,11 +22,11 @@ class RunLogs:
     """Runs, steps and model turns of both kinds of log. The JSON is parsed once, when this is created."""
 
     def __init__(self, raw: DataFrame) -> None:
-        parses = [
+        self.lines, self.records = side_by_side(
+            raw.sparkSession,
             lambda: materialize(runs.sessionize(parsing.session_lines(raw), sized_by=raw)),
             lambda: materialize(parsing.run_records(raw)),
-        ]
-        self.lines, self.records = concurrently(raw.sparkSession, call, parses)
+        )
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -119,7 +118,9 @@ def run_checks(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_R
     return grading.check_results(RunLogs(_raw(spark, data_dir)).checked(rules))
 
 
-def grade_logs(raw: DataFrame, warehouse: Warehouse, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+def grade_logs(
+    raw: DataFrame, warehouse: Warehouse, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES
+) -> DataFrame:
     """Grade the runs in a table of log lines, write the grades to ``scorecard.csv``, and return them."""
     logs = RunLogs(raw)
     checked = materialize(logs.checked(rules))
@@ -130,12 +131,18 @@ def grade_logs(raw: DataFrame, warehouse: Warehouse, grade_all: bool = False, ru
 
 
 def run_scorecard(
-    spark: SparkSession, data_dir: str, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    grade_all: bool = False,
+    rules: HouseRules = DEFAULT_RULES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Grade every brief run and every assistant run that used the scores, or with ``grade_all`` every run."""
     return grade_logs(_raw(spark, data_dir), Warehouse(spark, out_dir), grade_all, rules)
 
 
-def run_summary(spark: SparkSession, data_dir: str, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
+def run_summary(
+    spark: SparkSession, data_dir: str, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES
+) -> DataFrame:
     """One row over all graded runs, with the checks that fail most often."""
     return grading.summary(RunLogs(_raw(spark, data_dir)).checked(rules), grade_all)

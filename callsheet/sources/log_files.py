@@ -25,7 +25,9 @@ def _numbered_lines(spark: SparkSession, folder: str, ending: str) -> DataFrame:
         F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("content"),
     )
-    numbered = running_totals(materialize(lines), {"line_no": F.lit(1)}, ["file_name"], ["order"], F.col("split"))
+    numbered = running_totals(
+        materialize(lines), {"line_no": F.lit(1)}, ["file_name"], ["split", "order"], F.col("split")
+    )
     return numbered.select("file_name", "line_no", "content")
 
 

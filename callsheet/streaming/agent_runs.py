@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import materialize
 from callsheet.operators.runlogs import runs
 from callsheet.operators.runlogs.parsing import RUN, session_lines
 from callsheet.sources.keyed_table import KeyedTable
@@ -53,13 +54,7 @@ class LiveRuns(FeedJob):
             .agg(F.max("line_no").alias("restart"))
         )
         affected = known.join(restarts, "file_name", "left").where("restart IS NULL OR line_no >= restart")
-        self.table.upsert(version, _progress(self._work_table(runs.sessionize(affected, sized_by=known))))
-
-    def _work_table(self, rows: DataFrame) -> DataFrame:
-        """Fix rows for one batch. Reusing the folder keeps a long-lived stream from piling up scratch tables."""
-        path = f"{self.folder}/work"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.table.upsert(version, _progress(materialize(runs.sessionize(affected, sized_by=known))))
 
 
 def _progress(run_lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _TALLY_SCHEMA = "user_id string, first_event_at timestamp, last_event_at timesta
 
 
 class IncrementalBehavior:
-    """The user behaviour mart in ``folder``. The order of deliveries, and how rows are split among them, don't matter."""
+    """The user behaviour mart in ``folder``. Neither the order of deliveries nor their split matters."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, cutoff: date = DATA_CUTOFF) -> None:
         self.spark = spark

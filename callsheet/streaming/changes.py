@@ -47,7 +47,9 @@ class PreferredCopies:
         return staging.apply_types(self.source, self.stored.upsert(version, changes))
 
 
-def clean_event_changes(copies: PreferredCopies, raw: DataFrame, version: int, users: DataFrame, cutoff: date) -> DataFrame:
+def clean_event_changes(
+    copies: PreferredCopies, raw: DataFrame, version: int, users: DataFrame, cutoff: date
+) -> DataFrame:
     """Take in raw events and return how the trusted events change.
 
     The batch rules are applied before and after, to the changed events and to their rivals for a one-time event. An

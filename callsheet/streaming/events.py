@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, record, rows_of, union_all
+from callsheet.functions.frames import named, record, rows_of
 from callsheet.functions.text import or_else
 from callsheet.functions.times import utc_day
 from callsheet.operators.cleaning import fill_organization, has_valid_name, is_before

@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callsheet.functions.frames import materialize, scratch_scope
 from callsheet.sources.keyed_table import KeyedTable
 from callsheet.sources.tables import SCHEMAS
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files with the columns of an input table keep arriving."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**batching).parquet(folder)
 
 
 def add_onto(table: KeyedTable, version: int, increments: DataFrame) -> None:
     """Add counts to a table of counts, touching only the keys that occur in ``increments``."""
+    increments = materialize(increments)
     stored = table.read(before=version, matching=increments.select(*table.keys))
     sums = [F.sum(column).alias(column) for column in table.columns if column not in table.keys]
     table.upsert(version, increments.unionByName(stored).groupBy(*table.keys).agg(*sums))
@@ -50,7 +53,7 @@ class FeedJob:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, say '5 minutes'. Without that, stop once all present files are done."""
-        writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self.merge)
+        writer = self.transform(feed).writeStream.outputMode("update").foreachBatch(self._merge_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -58,3 +61,7 @@ class FeedJob:
         """Process what has arrived since the last time, and return the table as stored."""
         self.start(feed).awaitTermination()
         return self.table.read()
+
+    def _merge_and_tidy(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope(self.spark):
+            self.merge(batch, version)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +12,14 @@ from callsheet.functions.times import midnight
 from callsheet.operators import scoring
 from callsheet.operators.run_windows import RunWindows
 from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN
-from callsheet.session import concurrently
+from callsheet.session import side_by_side
 from callsheet.sources.keyed_table import DELETED, KeyedTable
 from callsheet.sources.weights import Weights
 from callsheet.streaming.changes import PreferredCopies, clean_event_changes
 from callsheet.streaming.feeds import FeedJob, add_onto
 
+_COUNT_SCHEMA = "organization_id string, behavior string, times bigint"
+
 
 def both_feeds(events: DataFrame, pipelines: DataFrame) -> DataFrame:
     """One stream of both feeds, so that they share a checkpoint and either may run ahead."""
@@ -58,24 +58,23 @@ class LiveScores(FeedJob):
         self.windows = RunWindows((run_date,))
         self.events = PreferredCopies(spark, folder, "product_events")
         self.pipelines = PreferredCopies(spark, folder, "ci_pipelines")
-        self.counts = KeyedTable(
-            spark, f"{folder}/counts", "organization_id string, behavior string, times bigint", ["organization_id", "behavior"]
-        )
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["organization_id", "behavior"])
 
     def merge(self, batch: DataFrame, version: int) -> None:
         add_onto(self.counts, version, self._count_changes(batch, version))
         actions = self.counts.read(before=version + 1).withColumn("occurred_at", midnight(self.run_date))
         activity = scoring.account_activity(self.accounts, actions, self.weights, self.windows)
+        scores = scoring.score_accounts(activity, self.weights)
         sized_by = self.accounts.withColumn("run_date", F.lit(self.run_date))
-        self.table.replace(version, scoring.rank_accounts(scoring.score_accounts(activity, self.weights), sized_by=sized_by))
+        self.table.replace(version, scoring.rank_accounts(scores, sized_by=sized_by))
 
     def _count_changes(self, batch: DataFrame, version: int) -> DataFrame:
         raw_events, raw_runs = batch.where("event_id IS NOT NULL"), batch.where("pipeline_id IS NOT NULL")
-        merges = [
-            partial(clean_event_changes, self.events, raw_events, version, self.users, self.cutoff),
-            partial(self.pipelines.merge, raw_runs, version),
-        ]
-        events, runs = concurrently(self.spark, call, merges)
+        events, runs = side_by_side(
+            self.spark,
+            lambda: clean_event_changes(self.events, raw_events, version, self.users, self.cutoff),
+            lambda: self.pipelines.merge(raw_runs, version),
+        )
         return (
             scoring.account_actions(events, runs, times=f"if({DELETED}, -1, 1)")
             .where(self.windows.spans("occurred_at"))

@@ -37,7 +37,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 @contextmanager
 def run_selected(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
     """Start the ``job`` of every selected test that uses the requesting fixture."""
-    selected = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [
+        item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
     yield {job: pool.submit(lambda name: rows(JOBS[name](spark, data_dir)), job) for job in selected}
     pool.shutdown(cancel_futures=True)

@@ -52,7 +52,9 @@ def user(user_id: str, organization_id: str | None) -> dict:
     return dict(user_id=user_id, organization_id=organization_id, created_at="2026-01-02 00:00:00")
 
 
-def event(user_id: str | None, organization_id: str | None, name: str | None, at: str | None = IN_WINDOW, **more) -> dict:
+def event(
+    user_id: str | None, organization_id: str | None, name: str | None, at: str | None = IN_WINDOW, **more
+) -> dict:
     fields = dict(user_id=user_id, organization_id=organization_id, event_name=name, event_timestamp=at)
     return {"event_id": f"evt_{next(_serial):06d}", **fields, **more}
 
@@ -63,7 +65,9 @@ def ci_run(organization_id: str | None, at: str | None = IN_WINDOW, **more) -> d
 
 
 def outcome(organization_id: str | None, result: str | None, run_date: str | None = "2026-08-31", **more) -> dict:
-    fields = dict(logged_at_utc="2026-09-01 09:00:00", organization_id=organization_id, run_date=run_date, outcome=result)
+    fields = dict(
+        logged_at_utc="2026-09-01 09:00:00", organization_id=organization_id, run_date=run_date, outcome=result
+    )
     return {"outcome_id": f"{next(_serial):08x}", **fields, "is_test": "false", **more}
 
 
@@ -105,8 +109,22 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 # Four eligible accounts, so that ranks land exactly on 2/3, and two busy ones that must not count.
 A, B, C, D, ENTERPRISE, INACTIVE = (f"org_000{number}" for number in range(1, 7))
 EXAMPLE = {
-    "organizations": [org(A), org(B, "scale"), org(C), org(D), org(ENTERPRISE, "enterprise"), org(INACTIVE, active="False")],
-    "org_users": [user("u1", A), user("u2", A), user("u3", B), user("u4", C), user("u5", ENTERPRISE), user("u6", INACTIVE)],
+    "organizations": [
+        org(A),
+        org(B, "scale"),
+        org(C),
+        org(D),
+        org(ENTERPRISE, "enterprise"),
+        org(INACTIVE, active="False"),
+    ],
+    "org_users": [
+        user("u1", A),
+        user("u2", A),
+        user("u3", B),
+        user("u4", C),
+        user("u5", ENTERPRISE),
+        user("u6", INACTIVE),
+    ],
     "product_events": [
         *(event("u1", A, name) for name in ("use_parallelism", "start_trial", "start_trial")),
         *(event("u2", A, name) for name in ("view_docs", "visit_pricing")),

@@ -57,8 +57,12 @@ SENTENCES = (
 )
 RESULTS = (
     json.dumps({"run_date": "2026-08-31", "pqa_count": 12, "eligible_orgs": 1234.5, "events_90d": True, "7": None}),
-    json.dumps({"organization_id": "org_0057", "box": "pqa", "signals": [{"share": 3.14159, "note": 'a "4" \\ 6\n- 8'}]}),
-    json.dumps({"scored": False, "pinned_run_date": "2026-08-24T00:00:00", "deep": [[[[{"x": [-7, 1e3, -0.0]}]]]]}, indent=1),
+    json.dumps(
+        {"organization_id": "org_0057", "box": "pqa", "signals": [{"share": 3.14159, "note": 'a "4" \\ 6\n- 8'}]}
+    ),
+    json.dumps(
+        {"scored": False, "pinned_run_date": "2026-08-24T00:00:00", "deep": [[[[{"x": [-7, 1e3, -0.0]}]]]]}, indent=1
+    ),
     json.dumps({"row_count": 5, "cubes": {"a": 1, "b_7d": "é 4.45 on 2026-08-30"}}),
     '{"row_count": 3, "row_count": 3}',
     '{"row_count": 3} and then some',
@@ -72,7 +76,9 @@ RESULTS = (
     "🙂" * 100,
     "",
 )
-TOOLS = (*(f"mcp__scores__{name}" for name in ("list_pqas", "explain_account", "query_metric", "list_metrics")), "ToolSearch")
+TOOLS = (
+    *(f"mcp__scores__{name}" for name in ("list_pqas", "explain_account", "query_metric", "list_metrics")), "ToolSearch"
+)
 WRONG_TYPES = (None, 7, True, "true", [], {})
 
 
@@ -128,11 +134,20 @@ def _ci_tables(dice: _Dice) -> dict[str, list[dict]]:
 
     jobs = ["unit-tests", "integration-tests", "lint"]
     return {
-        "ci_projects": [{**timed("created_at"), "project_id": key, "repo_provider": dice.mostly(["github"])} for key in PROJECTS],
+        "ci_projects": [
+            {**timed("created_at"), "project_id": key, "repo_provider": dice.mostly(["github"])} for key in PROJECTS
+        ],
         "ci_pipelines": [{**timed("created_at", "updated_at"), "pipeline_id": dice.choice(RUNS)} for _ in range(450)],
-        "ci_workflows": [{**timed("created_at"), "workflow_id": key, "pipeline_id": dice.skewed(RUNS)} for key in WORKFLOWS],
+        "ci_workflows": [
+            {**timed("created_at"), "workflow_id": key, "pipeline_id": dice.skewed(RUNS)} for key in WORKFLOWS
+        ],
         "ci_jobs": [
-            dict(timed("started_at", "stopped_at"), job_id=f"job_{n}", workflow_id=dice.skewed(WORKFLOWS), job_name=dice.mostly(jobs))
+            dict(
+                timed("started_at", "stopped_at"),
+                job_id=f"job_{n}",
+                workflow_id=dice.skewed(WORKFLOWS),
+                job_name=dice.mostly(jobs),
+            )
             for n in range(300)
         ],
     }
@@ -142,9 +157,13 @@ def _sales_tables(dice: _Dice) -> dict[str, list[dict]]:
     notes = (None, "", " \u00a0", 'said "no", then\r\nyes \\', "x" * 300, "é" * 301, "\ttabbed\u2003 note ")
     calls = [
         made_up.outcome(
-            dice.mostly(ORGS, (None, "", " ", f"\u00a0{ORGS[1]} ", f"\t{ORGS[2]}", "ORG_0000003", "org_12", "org_9999")),
+            dice.mostly(
+                ORGS, (None, "", " ", f"\u00a0{ORGS[1]} ", f"\t{ORGS[2]}", "ORG_0000003", "org_12", "org_9999")
+            ),
             dice.mostly((*CALL_OUTCOMES, "meeting_booked"), (None, "", " ", " Meeting_Booked", "not_called", "maybe")),
-            dice.mostly(list(map(str, SCORED_RUNS)), (None, "2026-08-25", "31.08.26", "2026-08-31\u00a0", "2026-02-30")),
+            dice.mostly(
+                list(map(str, SCORED_RUNS)), (None, "2026-08-25", "31.08.26", "2026-08-31\u00a0", "2026-02-30")
+            ),
             logged_at_utc=dice.mostly(["2026-09-01 09:00:00", "2026-09-02 09:00:00"]),
             note=dice.choice(notes),
             is_test=dice.mostly(["false"], (None, "", "yes", " TRUE ", "true"), 0.2),
@@ -187,7 +206,13 @@ def _session_line(dice: _Dice) -> dict | str | None:
             tool_reply(dice.loose("a", "b", "c"), content, is_error=dice.mostly([False], (True, *WRONG_TYPES), 0.3)),
         )
 
-    asked = ("Whom do I call?", "<note a='1'>x\n</note> And why? <b>y</b>", "<open", "Caveat: none", "[Request interrupted]")
+    asked = (
+        "Whom do I call?",
+        "<note a='1'>x\n</note> And why? <b>y</b>",
+        "<open",
+        "Caveat: none",
+        "[Request interrupted]",
+    )
     flags = {name: dice.loose(False) for name in ("isSidechain", "isMeta", "isCompactSummary")}
     message = {"id": dice.loose("m1", "m2", ""), "model": dice.loose("lm-1", "lm-2", ""), "usage": dice.usage()}
     blocks = [block() for _ in range(dice.randint(0, 4))]
@@ -196,14 +221,18 @@ def _session_line(dice: _Dice) -> dict | str | None:
         blocks.append(tool_reply(dice.choice("abc"), dice.choice(RESULTS)))
     content = dice.loose(blocks, blocks, blocks, dice.choice(asked) if role == "user" else dice.prose())
     line = said(role, content, dice.time(), message, uuid=dice.loose("x", "y"), **flags)
-    return dice.mostly([line], (None, "", "[1]", '{"type": "user", "message": "hi"}', json.dumps(line) + "}", json.dumps(line)[:-1]))
+    return dice.mostly(
+        [line], (None, "", "[1]", '{"type": "user", "message": "hi"}', json.dumps(line) + "}", json.dumps(line)[:-1])
+    )
 
 
 def _run_record(dice: _Dice) -> dict | str:
     def step():
         times = {"start": dice.time(), "end": dice.time()}
         summary = dice.mostly([None], ("", "noted", 5), 0.3)
-        return dice.loose(dict(times, name=dice.loose(*TOOLS), result=dice.loose(*RESULTS), error=dice.loose(False), summary=summary))
+        return dice.loose(
+            dict(times, name=dice.loose(*TOOLS), result=dice.loose(*RESULTS), error=dice.loose(False), summary=summary)
+        )
 
     fields = {
         "name": dice.loose("monday-brief", ""),
@@ -226,7 +255,9 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
     plans = ["free", "free", "Free", "scale", "performance"]
     organizations = [
         dict(
-            made_up.org(key, dice.mostly(plans, (None, "ENTERPRISE")), dice.mostly(["True", " true "], (None, "False", "yes"))),
+            made_up.org(
+                key, dice.mostly(plans, (None, "ENTERPRISE")), dice.mostly(["True", " true "], (None, "False", "yes"))
+            ),
             organization_name=dice.choice(['A, "B"\nC\\', " 名前 ", "", "#1"]),
             country=dice.mostly(["DE", "US"]),
             created_at=dice.time(),
@@ -234,7 +265,12 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
         for key in ORGS
     ]
     users = [
-        dict(made_up.user(key, dice.skewed(ORGS[:34])), country=dice.mostly(["DE"]), source="docs", created_at=dice.time())
+        dict(
+            made_up.user(key, dice.skewed(ORGS[:34])),
+            country=dice.mostly(["DE"]),
+            source="docs",
+            created_at=dice.time(),
+        )
         for key in USERS
     ]
     unusual_weights = [
@@ -243,7 +279,9 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
         made_up.weight("run_test", "usage", 0, True, False),
     ]
     replaced = {"signup", *(rule["behavior"] for rule in unusual_weights)}
-    logs = [log_file(f"session-é{n}.x.jsonl", *[_session_line(dice) for _ in range(120 if n else 700)]) for n in range(12)]
+    logs = [
+        log_file(f"session-é{n}.x.jsonl", *[_session_line(dice) for _ in range(120 if n else 700)]) for n in range(12)
+    ]
     logs += [log_file(f"brief-{n}.json", _run_record(dice)) for n in range(50)]
     spread_lines = [{**row, "line_no": row["line_no"] * 97} for rows in logs for row in rows]
     return made_up.write_tables(

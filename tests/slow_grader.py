@@ -44,7 +44,9 @@ def pick(holder, key: str, *types: type, default=None):
 
 
 def instant(holder, key: str) -> datetime | None:
-    written = re.fullmatch(r" *(.{10}[ T]\d\d:\d\d:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)? *", pick(holder, key, str, default=""))
+    written = re.fullmatch(
+        r" *(.{10}[ T]\d\d:\d\d:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)? *", pick(holder, key, str, default="")
+    )
     try:
         return datetime.fromisoformat(written[1] + (written[3] or "Z")).astimezone(UTC).replace(tzinfo=None)
     except (TypeError, ValueError):
@@ -146,7 +148,9 @@ class Step:
         fields = defaultdict(lambda: None, body) | {key: len(body.get(key, "")) for key in ("signals", "cubes")}
         templates = {
             "list_pqas": "{pqa_count} PQAs of {eligible_orgs} eligible, run {run_date}",
-            "explain_account": "not scored" if fields["scored"] is False else "{organization_id}: box {box}, {signals} signals",
+            "explain_account": "not scored" if fields[
+                "scored"
+            ] is False else "{organization_id}: box {box}, {signals} signals",
             "query_metric": "{row_count} rows",
             "list_metrics": "{cubes} cubes on the menu",
         }
@@ -158,7 +162,9 @@ class Step:
         while pending:
             match pending.pop():
                 case dict() as members:
-                    pending += [*members.values(), *(int(n) for key in members for n in regex(claims.DAYS_IN_KEY).findall(key))]
+                    pending += [
+                        *members.values(), *(int(n) for key in members for n in regex(claims.DAYS_IN_KEY).findall(key))
+                    ]
                 case list() as items:
                     pending += items
                 case str() as words:
@@ -203,13 +209,17 @@ class Run:
     @cached_property
     def pool(self) -> dict:
         leaves = {leaf for step in self.steps for leaf in step.leaves()}
-        return {name: sorted(x for x in leaves if type(x) is kind) for name, kind in (("numbers", float), ("dates", str))}
+        return {
+            name: sorted(x for x in leaves if type(x) is kind) for name, kind in (("numbers", float), ("dates", str))
+        }
 
     @cached_property
     def grounding(self) -> dict:
         claimed, missing = sum(map(len, stated(self.answer).values())), unsupported(self.answer, **self.pool)
         share = round(100 - Fraction(100 * len(missing), claimed or 1), 1)
-        return dict(total_claims=claimed, found_claims=claimed - len(missing), missing=missing, evidence_pct=float(share))
+        return dict(
+            total_claims=claimed, found_claims=claimed - len(missing), missing=missing, evidence_pct=float(share)
+        )
 
     @cached_property
     def openers(self) -> list[str]:
@@ -218,7 +228,9 @@ class Run:
         from_the_end = takewhile(lambda line: "opener" not in line.lower(), reversed(self.answer.splitlines()))
         below = dropwhile(lambda line: not line, map(str.strip, reversed(list(from_the_end))))
         marker = regex(openers.BULLET)
-        per_bullet = [regex(openers.QUOTED).findall(line) or [marker.sub("", line)] for line in takewhile(marker.match, below)]
+        per_bullet = [
+            regex(openers.QUOTED).findall(line) or [marker.sub("", line)] for line in takewhile(marker.match, below)
+        ]
         return sum(per_bullet, [])
 
     @property
@@ -280,7 +292,9 @@ def _agent_step(line: Line, call: dict, lines: list[Line]) -> Step:
 
 
 def _agent_run(file_name: str, run_no: int, lines: list[Line]) -> Run:
-    first, spoken, session = lines[0], [line for line in lines if line.by("assistant")], file_name.removesuffix(".jsonl")
+    first, spoken, session = lines[0], [line for line in lines if line.by("assistant")], file_name.removesuffix(
+        ".jsonl"
+    )
     blocks = [block for line in spoken for block in line.blocks("text", "tool_use")]
     closing = [words_of(block) for block in takewhile(lambda block: block["type"] == "text", reversed(blocks))]
     turns = defaultdict(list)
@@ -320,7 +334,9 @@ def _workflow_run(file_name: str, line: Line) -> Run:
         steps=steps,
         turns=[[record["usage"]]] if pick(record, "usage", dict) else [],
         listed_openers=strings("openers"),
-        extra=dict(step_count=len(steps), writer=pick(record, "writer", str), cost_usd=None if cost is None else float(cost)),
+        extra=dict(
+            step_count=len(steps), writer=pick(record, "writer", str), cost_usd=None if cost is None else float(cost)
+        ),
     )
 
 
@@ -346,31 +362,55 @@ def expected_log_results(data_dir: str) -> dict[str, list[dict]]:
     step_fields = ("name", "started_at", "ended_at", "seconds", "result", "failed")
     return {
         "session_prompts": [
-            dict(file_name=run.file_name, line_no=run.extra["prompt_line_no"], asked_at=run.started_at, prompt=run.question)
+            dict(
+                file_name=run.file_name,
+                line_no=run.extra["prompt_line_no"],
+                asked_at=run.started_at,
+                prompt=run.question,
+            )
             for run in agents
         ],
         "agent_runs": [
-            run.row("run_id", "question", "started_at", "ended_at", "models", "thinking_blocks", "answer") for run in agents
+            run.row(
+                "run_id", "question", "started_at", "ended_at", "models", "thinking_blocks", "answer"
+            ) for run in agents
         ],
         "workflow_runs": [
-            run.row("run_id", "session", "question", "started_at", "ended_at", "step_count", "answer", openers=run.listed_openers)
+            run.row(
+                "run_id",
+                "session",
+                "question",
+                "started_at",
+                "ended_at",
+                "step_count",
+                "answer",
+                openers=run.listed_openers,
+            )
             | run.row("models", "writer", "cost_usd")
             for run in workflows
         ],
-        "tool_calls": [run.row(step_no=n, **{name: getattr(step, name) for name in step_fields}) for run, n, step in steps],
+        "tool_calls": [
+            run.row(step_no=n, **{name: getattr(step, name) for name in step_fields}) for run, n, step in steps
+        ],
         "step_summaries": [run.row(step_no=n, tool=step.tool, summary=step.summary) for run, n, step in steps],
         "token_usage": [run.row(**run.tokens) for run in runs],
         "answer_claims": [
-            run.row(kind=kind, claim=claim) for run in runs for kind, found in stated(run.answer).items() for claim in found
+            run.row(
+                kind=kind, claim=claim
+            ) for run in runs for kind, found in stated(run.answer).items() for claim in found
         ],
         "evidence_pool": [run.row(**run.pool) for run in runs],
         "grounding_scores": [run.row(**run.grounding) for run in runs],
         "answer_openers": [run.row(opener_no=n, opener=opener) for run, n, opener in questions],
         "opener_violations": [
-            run.row(opener_no=n, label=label, opener=opener) for run, n, opener in questions for label in opener_faults(opener)
+            run.row(opener_no=n, label=label, opener=opener) for run, n, opener in questions for label in opener_faults(
+                opener
+            )
         ],
         "run_checks": [
-            run.row(check_no=n, check_name=name, passed=run.checks[name]) for run in runs for n, name in enumerate(run.checks, 1)
+            run.row(check_no=n, check_name=name, passed=run.checks[name]) for run in runs for n, name in enumerate(
+                run.checks, 1
+            )
         ],
         "run_scorecard": [run.card() for run in graded],
         "run_summary": [_summary(graded, skipped=len(runs) - len(graded))],
