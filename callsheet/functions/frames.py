@@ -17,6 +17,7 @@ from callsheet import files
 from callsheet.errors import CheckFailed
 from callsheet.session import scratch_folder
 
+_BYTES_PER_SPLIT = 128 * 2**20
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -53,10 +54,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Deal a scan with few splits out to all cores before costly work per row. A large scan is left as it is."""
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan that is too small to fill the cluster out to all cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if estimated_bytes(scan) < cores * _BYTES_PER_SPLIT else scan
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

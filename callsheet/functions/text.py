@@ -25,14 +25,22 @@ _SHORTHANDS = {
     r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
     r"\b": rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))",
 }
+_WORD_START = re.compile(r"(?<!\\)\\b(\\d|[a-z])(?![?*]|\{0)")
 _LINE_BREAK = r"\R|[\x1c-\x1e]"
 
 
 def java_regex(pattern: str) -> str:
     """Spell out the shorthands of a pattern. Only a line feed starts a line for ``^``."""
+    # Boundaries are slow to test, so where the next character is known, that is tested first.
+    pattern = _WORD_START.sub(lambda start: rf"(?={start[1]})(?<!\w){start[1]}", pattern)
     return "(?d)" + re.sub(r"\\.", lambda escape: _SHORTHANDS.get(escape[0], escape[0]), pattern)
 
 
+def only_at(start: str, pattern: str) -> str:
+    """The same pattern, tried only where a cheap one holds with which all its matches start. Several times faster."""
+    return f"(?={start})(?:{pattern})"
+
+
 def mentions(text: Column, pattern: str) -> Column:
     """Whether the pattern matches anywhere, ignoring case."""
     return text.rlike("(?iu)" + java_regex(pattern))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.vocabulary import EVENT_NAMES
@@ -23,6 +23,15 @@ def tally_events(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def merged_tallies() -> list[Column]:
+    """The aggregates that combine several tallies into one."""
+    return [
+        F.min("first_event_at").alias("first_event_at"),
+        F.max("last_event_at").alias("last_event_at"),
+        *[F.expr(f"sum({count}) AS {count}") for count in COUNT_COLUMNS],
+    ]
+
+
 def _behavior_columns(tallies: DataFrame, *leading: str) -> DataFrame:
     """Totals follow from the counts, which spares a distinct aggregation."""
     return tallies.fillna(0).selectExpr(
@@ -51,12 +60,7 @@ def org_behavior(organizations: DataFrame, users: DataFrame, events: DataFrame)
     tallies = (
         tally_events(events, "organization_id", "user_id")
         .groupBy("organization_id")
-        .agg(
-            F.count("user_id").alias("users_with_events"),
-            F.min("first_event_at").alias("first_event_at"),
-            F.max("last_event_at").alias("last_event_at"),
-            *[F.expr(f"sum({count}) AS {count}") for count in COUNT_COLUMNS],
-        )
+        .agg(F.count("user_id").alias("users_with_events"), *merged_tallies())
     )
     everyone = (
         organizations.select("organization_id")

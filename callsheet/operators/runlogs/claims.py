@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.frames import computed_once, record, rows_of
 from callsheet.functions.json_values import parse_document
-from callsheet.functions.text import find_all, replace_all
+from callsheet.functions.text import find_all, only_at, replace_all
 from callsheet.operators.runlogs.parsing import RUN
 
 # What counts as a claim, and what merely contains digits.
@@ -41,7 +41,8 @@ def stated_short_dates(text: Column) -> Column:
 
 def stated_numbers(text: Column) -> Column:
     """Numbers as written, without thousands commas. Their decimals matter, so 5 and 5.0 are two claims."""
-    written = find_all(_without(text, TIMESTAMP, DATE, SHORT_DATE, IDENTIFIER, LIST_MARKER), NUMBER)
+    identifier = only_at(r"#|(?<![A-Za-z])[A-Za-z]++_?\d", IDENTIFIER)
+    written = find_all(_without(text, TIMESTAMP, DATE, SHORT_DATE, identifier, LIST_MARKER), only_at(r"\d", NUMBER))
     return F.array_distinct(F.transform(written, lambda number: F.translate(number, ",", "")))
 
 

@@ -41,9 +41,11 @@ def file_stem() -> Column:
     return F.regexp_replace("file_name", r"\.[^.]*\z", "")
 
 
-def _documents(log: DataFrame) -> DataFrame:
+def _documents(log: DataFrame, ending: str) -> DataFrame:
+    """The rows of one kind of file, with their content parsed."""
     J.allow_repeated_keys(log.sparkSession)
-    return computed_once(log, "content", J.parse_document(F.col("content")))
+    rows = spread_over_cores(log.where(F.col("file_name").endswith(ending)), "file_name", "line_no")
+    return computed_once(rows, "content", J.parse_document(F.col("content")))
 
 
 def _of_type(blocks: Column | str, block_type: str) -> Column:
@@ -99,7 +101,7 @@ def session_lines(log: DataFrame) -> DataFrame:
     line, content, blocks = F.col("content"), F.col("said"), F.col("blocks")
     role = _text(line, "type")
     spoken = (
-        _documents(spread_over_cores(log.where(F.col("file_name").endswith(SESSION_ENDING))))
+        _documents(log, SESSION_ENDING)
         .where(role.isin("user", "assistant") & ~_flag(line, "isSidechain"))
         .withColumns(
             {
@@ -146,7 +148,7 @@ def run_records(log: DataFrame) -> DataFrame:
     """One typed row per record that a brief run left behind, with its ``steps`` and token ``usage`` nested."""
     document = F.col("content")
     usage = J.member(document, "usage")
-    records = _documents(log.where(F.col("file_name").endswith(RECORD_ENDING))).where(J.is_object(document))
+    records = _documents(log, RECORD_ENDING).where(J.is_object(document))
     return records.select(
         "file_name",
         *named(

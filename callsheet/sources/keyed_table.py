@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsheet import files
-from callsheet.functions.frames import join_null_safe, small_frame
+from callsheet.functions.frames import small_frame
+from callsheet.functions.skew import lookup
 
 DELETED = "_deleted"
 COMPACT_EVERY = 32
@@ -37,16 +38,21 @@ class KeyedTable:
     def next_version(self) -> int:
         return max((version for version, _ in self._folders()), default=-1) + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None, crowded: bool = False) -> DataFrame:
         """The current rows, or those as of just before a version.
 
-        ``matching`` holds some of the key columns. Only rows with those values are merged and returned.
+        ``matching`` holds some of the key columns. Only rows with those values are merged and returned. Say that the
+        search is ``crowded`` if one such value may hold a large share of the table.
         """
         folders = [(version, kind) for version, kind in self._folders() if before is None or version < before]
         start = max((index for index, (_, kind) in enumerate(folders) if kind == "whole"), default=0)
         rows = self._scan(folders[start:])
         if matching is not None:
-            rows = join_null_safe(rows, matching.distinct(), matching.columns, "left_semi")
+            # Inside a struct, null matches null.
+            wanted = F.struct(*matching.columns).alias("_wanted")
+            search = (matching.distinct().select(wanted), ["_wanted"], "left_semi")
+            rows = rows.select("*", wanted)
+            rows = lookup(rows, *search) if crowded else rows.join(*search)
         has_changes = any(kind == "changes" for _, kind in folders[start:])
         return self._newest(rows) if has_changes else rows.select(*self.columns)
 

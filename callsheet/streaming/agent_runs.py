@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
+from callsheet.functions.skew import lookup
 from callsheet.operators.runlogs import runs
 from callsheet.operators.runlogs.parsing import RUN, session_lines
 from callsheet.sources.keyed_table import KeyedTable
@@ -45,15 +46,13 @@ class LiveRuns(FeedJob):
     def merge(self, batch: DataFrame, version: int) -> None:
         marked = session_lines(batch).withColumns({name: F.expr(mark) for name, mark in _MARKS.items()})
         touched = self.lines.upsert(version, marked).groupBy("file_name").agg(F.min("line_no").alias("first_new"))
-        known = self.lines.read(before=version + 1, matching=touched.select("file_name"))
+        known = materialize(self.lines.read(version + 1, matching=touched.select("file_name"), crowded=True))
         restarts = (
-            known.where("prompt IS NOT NULL")
-            .join(touched, "file_name")
-            .where("line_no < first_new")
+            lookup(known.where("prompt IS NOT NULL").select("file_name", "line_no"), touched, ["file_name"])
             .groupBy("file_name")
-            .agg(F.max("line_no").alias("restart"))
+            .agg(F.expr("coalesce(max(line_no) FILTER (WHERE line_no < first_new), min(line_no)) AS restart"))
         )
-        affected = known.join(restarts, "file_name", "left").where("restart IS NULL OR line_no >= restart")
+        affected = lookup(known, restarts, ["file_name"]).where("line_no >= restart")
         self.table.upsert(version, _progress(materialize(runs.sessionize(affected, sized_by=known))))
 
 

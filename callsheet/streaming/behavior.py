@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet import files
-from callsheet.functions.frames import union_all
-from callsheet.operators.behavior import COUNT_COLUMNS, tally_events, users_with_tallies
+from callsheet.functions.frames import materialize, scratch_scope, union_all
+from callsheet.operators.behavior import COUNT_COLUMNS, merged_tallies, tally_events, users_with_tallies
 from callsheet.operators.cleaning import trusted_events
 from callsheet.run_calendar import DATA_CUTOFF
 from callsheet.sources.keyed_table import DELETED, KeyedTable
-from callsheet.streaming.changes import PreferredCopies
+from callsheet.streaming.changes import PreferredCopies, clean_event_changes
+from callsheet.vocabulary import EVENT_NAMES
 
 _TALLY_SCHEMA = "user_id string, first_event_at timestamp, last_event_at timestamp, " + ", ".join(
     f"{count} bigint" for count in COUNT_COLUMNS
@@ -34,19 +35,47 @@ class IncrementalBehavior:
         self.tallies = KeyedTable(spark, f"{folder}/table", _TALLY_SCHEMA, ["user_id"])
 
     def apply(self, delivery: DataFrame) -> None:
-        """Merge raw events. Only users with a changed event are counted again, so a repeat changes nothing."""
+        """Merge raw events, writing only the users they affect. Rows that were delivered before change nothing."""
         version = self.tallies.next_version()
-        affected = self.copies.merge(delivery, version).select("user_id").dropna().distinct()
-        events = trusted_events(self.copies.staged(version + 1, affected), self.users, self.cutoff)
-        # A user whose last event was displaced has no new row, and the deletion stands.
-        self.tallies.upsert(
-            version,
-            union_all(
-                [
-                    affected.withColumn(DELETED, F.lit(True)),
-                    tally_events(events, "user_id").withColumn(DELETED, F.lit(False)),
-                ]
-            ),
+        with scratch_scope(self.spark):
+            changes = clean_event_changes(self.copies, delivery, version, self.users, self.cutoff)
+            merged = materialize(self._add_changes(changes, version))
+            # A count can be taken back, but a first or last time cannot. Those few users are counted anew.
+            stale = merged.where("is_stale").select("user_id")
+            updates = [merged.withColumnRenamed("is_stale", DELETED)]
+            if not stale.isEmpty():
+                history = trusted_events(self.copies.staged(version + 1, stale), self.users, self.cutoff)
+                updates.append(tally_events(history, "user_id").withColumn(DELETED, F.lit(False)))
+            self.tallies.upsert(version, union_all(updates))
+
+    def _add_changes(self, changes: DataFrame, version: int) -> DataFrame:
+        """The stored tallies of affected users plus their changes; ``is_stale`` if they lost a first or last event."""
+        # An event that counted before and still does cancels out here.
+        net = (
+            changes.where("user_id IS NOT NULL")
+            .groupBy("user_id", "event_name", "event_timestamp")
+            .agg(F.expr(f"sum(if({DELETED}, -1, 1)) AS times"))
+            .where("times <> 0")
+        )
+        increments = materialize(
+            net.groupBy("user_id").agg(
+                F.expr("min(event_timestamp) AS first_event_at"),
+                F.expr("max(event_timestamp) AS last_event_at"),
+                F.expr("min(event_timestamp) FILTER (WHERE times < 0) AS first_lost"),
+                F.expr("max(event_timestamp) FILTER (WHERE times < 0) AS last_lost"),
+                *[F.expr(f"sum(if(event_name = '{name}', times, 0)) AS {name}_count") for name in EVENT_NAMES],
+            )
+        )
+        stored = self.tallies.read(version, matching=increments.select("user_id"))
+        return (
+            union_all([increments, stored])
+            .groupBy("user_id")
+            .agg(
+                *merged_tallies(),
+                F.expr(
+                    "(min(first_lost) = min(first_event_at) OR max(last_lost) = max(last_event_at)) IS TRUE AS is_stale"
+                ),
+            )
         )
 
     def catch_up(self, deliveries: Mapping[str, DataFrame]) -> DataFrame:

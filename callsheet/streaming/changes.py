@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, record, rows_of, union_all
+from callsheet.functions.frames import materialize, named, record, rows_of, union_all
 from callsheet.operators import staging
 from callsheet.operators.cleaning import USER_BEHAVIOR, is_one_time, trusted_events
 from callsheet.sources.keyed_table import DELETED, KeyedTable
@@ -30,7 +30,7 @@ class PreferredCopies:
         self.stored = KeyedTable(spark, f"{folder}/{table}", text_schema(self.columns), self.columns)
 
     def staged(self, before: int, matching: DataFrame) -> DataFrame:
-        return staging.apply_types(self.source, self.stored.read(before, matching))
+        return staging.apply_types(self.source, self.stored.read(before, matching, crowded=True))
 
     def merge(self, raw: DataFrame, version: int) -> DataFrame:
         """Take in raw rows and return the typed changes. Rows that were seen before change nothing."""
@@ -57,10 +57,14 @@ def clean_event_changes(
     """
     changed = copies.merge(raw, version)
     contested = changed.where(is_one_time()).select(*USER_BEHAVIOR)
+    one_time = union_all([copies.staged(version, contested), changed]).where(is_one_time())
+    # A rival that this batch did not touch has no sign: it is there both before and after.
+    contest = materialize(one_time.groupBy(*copies.columns).agg(F.collect_set(DELETED).alias("signs")))
 
     def trusted(as_before: bool) -> DataFrame:
+        is_present = (F.size("signs") == 0) | F.array_contains("signs", as_before)
         repeatable = changed.where(~is_one_time() & (F.col(DELETED) == as_before)).drop(DELETED)
-        rivals = copies.staged(version if as_before else version + 1, contested).where(is_one_time())
-        return trusted_events(repeatable.unionByName(rivals), users, cutoff).withColumn(DELETED, F.lit(as_before))
+        events = repeatable.unionByName(contest.where(is_present).drop("signs"))
+        return trusted_events(events, users, cutoff).withColumn(DELETED, F.lit(as_before))
 
     return trusted(as_before=True).unionByName(trusted(as_before=False))
