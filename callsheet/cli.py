@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsheet.errors import CheckFailed, Refused
 from callsheet.functions.frames import small_frame, union_all
-from callsheet.operators.call_list import call_list, explain_accounts, run_totals
+from callsheet.operators.call_list import call_list, explain_accounts
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT
 from callsheet.operators.what_if import Proposal
-from callsheet.plans import ingest, refresh, reviews, run_logs, sales, scores
+from callsheet.plans import ingest, refresh, reviews, run_logs, sales
 from callsheet.plans.marts import StoredMarts
-from callsheet.run_calendar import LATEST_RUN, as_date, pick_run
+from callsheet.run_calendar import HISTORY_WEEKS, LATEST_RUN, as_date, pick_run
 from callsheet.session import build_session
 from callsheet.sources.log_files import read_run_records, read_session_logs
 from callsheet.sources.tables import text_schema
@@ -38,23 +38,20 @@ def _load(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     return [ingest.load_raw_files(spark, options.csv, options.data).select("table_name", "row_count").distinct()]
 
 
+def _load_weights(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Make a CSV of weights, such as an approved proposal, the live weights."""
+    return [ingest.load_weights(spark, options.csv, options.data)]
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Build, check and publish a weekly run, and write its call brief."""
-    accounts = refresh.weekly_refresh(
-        spark, options.data, options.run_date, options.allowance, options.out, options.outcome_log, options.weights
-    )
+    settings = {name: getattr(options, name) for name in ("run_date", "allowance", "outcome_log", "weeks", "strict")}
+    accounts = refresh.weekly_refresh(spark, options.data, out_dir=options.out, **settings)
     if not accounts.where("NOT published").isEmpty():
         raise CheckFailed(f"run {options.run_date} was built but not published; see {options.out}/checks")
     return [accounts.groupBy("run_date", "quadrant").count().orderBy("quadrant")]
 
 
-def _backfill(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    """Score earlier run dates. The next refresh publishes them."""
-    folder = f"{options.out}/{refresh.MARTS_FOLDER}"
-    history = scores.score_history(spark, options.data, options.run_dates, folder, options.resume)
-    return [run_totals(history).orderBy("run_date", ascending=False)]
-
-
 def _call_list(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Show whom to call, best first."""
     export = _export(spark, options)
@@ -114,6 +111,8 @@ def _propose(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Write up a change to one weight for a person to approve."""
     proposal = Proposal(options.signal, options.weight, options.rationale)
     month = reviews.Review.of_inputs(spark, options.data, _export(spark, options).run_dates)
+    built = Warehouse(spark, options.out).folder(refresh.MARTS_FOLDER)
+    month.marts.build_on({name: built.read(name) for name in ("outcome_log", "clean_events")})
     return [reviews.propose(month, proposal, Warehouse(spark, options.out))]
 
 
@@ -144,15 +143,14 @@ def _parser() -> ArgumentParser:
     option = add("load", _load, "data")
     option("--csv", required=True, help="folder with one <table>.csv file or folder per table")
 
+    add("load-weights", _load_weights, "data")("csv")
+
     option = add("refresh", _refresh, "data", "out")
     option("--run-date", default=LATEST_RUN)
     option("--allowance", type=float, default=refresh.DEFAULT_ALLOWANCE, help="share of rows that may break a rule")
     option("--outcome-log", help="CSV outcome log; by default the call_outcomes table")
-    option("--weights", help="CSV weights; by default the signal_weights table")
-
-    option = add("backfill", _backfill, "data", "out")
-    option("run_dates", nargs="+")
-    option("--resume", action="store_true", help="skip runs that are already complete")
+    option("--weeks", type=int, default=HISTORY_WEEKS, help="also build unpublished runs of this many weeks")
+    option("--strict", action="store_true", help="also check the declared rules on every mart")
 
     add("call-list", _call_list, "out")("--run-date")
 

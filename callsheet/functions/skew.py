@@ -7,42 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import estimated_bytes
+from callsheet.functions.frames import estimated_bytes, literal
 
 HOT_GROUP_ROWS_SETTING = "spark.callsheet.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+DEFAULT_HOT_GROUP_ROWS = 200_000
 MAX_HOT_GROUPS = 10_000
-MAX_SALTS = 256
+_SALTS_PER_HOT_GROUP = 8
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
-_LEAST_BYTES_PER_ROW = 2
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the largest groups, or None if no group is hot.
+def _heat(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """For the hash of each hot group's keys, largest group first, how many times over it exceeds the limit.
 
-    Unless the frame is too small to hold one, groups are sized from a sample, and a hash per hot group is fetched.
-    The answer steers how rows are spread and never what is computed: a group that is missed takes the ordinary,
-    equally exact route.
+    A frame with fewer bytes than a hot group has rows is taken to have none. Otherwise groups are sized from a sample.
+    The answer steers how rows are spread and never what is computed: a group that is missed, or that is not among the
+    largest, takes the ordinary and equally exact route.
     """
     hot_rows = int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     grouped = df.select(*keys)
-    if estimated_bytes(grouped) < hot_rows * _LEAST_BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    group = F.xxhash64(*keys)
+    if estimated_bytes(grouped) < hot_rows:
+        return {}
+    sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_GROUP)
     largest = (
-        grouped.sample(fraction, seed=0)
-        .groupBy(group.alias("group"))
+        grouped.sample(sampled_limit / hot_rows, seed=0)
+        .groupBy(F.xxhash64(*keys))
         .count()
-        .where(F.col("count") > hot_rows * fraction)
+        .where(F.col("count") > sampled_limit)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_GROUPS)
     )
-    return group.isin([row.group for row in largest]) if largest else None
+    return {group: sampled_rows / sampled_limit for group, sampled_rows in largest}
+
+
+def hot_groups(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that holds for the groups that are too large for one task, or None if there are none."""
+    heat = _heat(df, keys)
+    return F.xxhash64(*keys).isin(list(heat)) if heat else None
 
 
 def lookup(
@@ -54,13 +58,17 @@ def lookup(
 ) -> DataFrame:
     """Join many fact rows to one dimension row each, spreading the rows of hot keys over many tasks.
 
-    ``how`` is inner, left, left_semi or left_anti. Only the dimension rows of hot keys are repeated. ``sized_by`` is
-    a cheaper frame with about the same keys, such as the raw table that ``facts`` is derived from.
+    ``how`` is inner, left, left_semi or left_anti. A hot key gets salts in proportion to its rows, and only its
+    dimension row is repeated. ``sized_by`` is a cheaper frame with about the same keys, such as the raw table that
+    ``facts`` is derived from.
     """
-    is_hot = hot_groups(facts if sized_by is None else sized_by, keys)
-    if is_hot is None:
+    heat = _heat(facts if sized_by is None else sized_by, keys)
+    if not heat:
         return facts.join(dimension, list(keys), how)
-    salts = F.when(is_hot, min(MAX_SALTS, 4 * shuffle_partitions(facts))).otherwise(1)
+    group = F.xxhash64(*keys)
+    salt_counts = [round(times * _SALTS_PER_HOT_GROUP) for times in heat.values()]
+    salts_of = F.map_from_arrays(literal(list(heat), "array<bigint>"), literal(salt_counts, "array<int>"))
+    salts = F.when(group.isin(list(heat)), salts_of[group]).otherwise(1)
     spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -132,9 +132,8 @@ def user_cohorts(properties: DataFrame, holdout: float = HOLDOUT_SHARE) -> DataF
 def holdout_readout(cohorts: DataFrame, events: DataFrame, formed_on: date, feature: str, days: int) -> DataFrame:
     """Per nudged cohort, how much more often nudged users took up a feature than held-out ones."""
     afterwards = RunWindows((formed_on + days * ONE_DAY,), days).spans("event_timestamp")
-    uses = events.where(afterwards & (F.col("event_name") == feature)).groupBy("user_id").agg(
-        F.count("*").alias("uses")
-    )
+    feature_events = events.where(afterwards & (F.col("event_name") == feature))
+    uses = feature_events.groupBy("user_id").agg(F.count("*").alias("uses"))
     counts = (
         cohorts.where("nudged")
         .join(uses, "user_id", "left")

@@ -92,9 +92,9 @@ def plan_crosscheck(organizations: DataFrame, users: DataFrame, recent: DataFram
         .join(recent.groupBy("organization_id").agg(counts), "organization_id", "left")
     )
     each_rule = literal([vars(rule) for rule in rules], "array<struct<behavior string, family string, weight int>>")
-    grid = active.select(
-        F.lower("plan_type").eqNullSafe("free").alias("is_free"), "n_users", "events", F.posexplode(each_rule)
-    ).select("is_free", "n_users", "col.*", F.get("events", "pos").alias("events"))
+    is_free = F.lower("plan_type").eqNullSafe("free").alias("is_free")
+    per_rule = active.select(is_free, "n_users", "events", F.posexplode(each_rule).alias("rule_no", "rule"))
+    grid = per_rule.select("is_free", "n_users", "rule.*", F.get("events", "rule_no").alias("events"))
 
     groups = {"paid": ~F.col("is_free"), "free": F.col("is_free")}
     shares = {
@@ -176,8 +176,6 @@ def quadrant_forecast(org_scores: DataFrame, run_date: date, weeks: int = FORECA
 
     start = F.array("today").cast("array<array<double>>")
     forecast = F.aggregate(F.array_repeat(F.lit(0), weeks), start, one_week_on)
-    boxes = F.explode(F.map_from_arrays(literal(QUADRANTS, "array<string>"), "sizes")).alias(
-        "quadrant", "expected_orgs"
-    )
     weekly = plans.select("plan_type", F.posexplode(forecast).alias("weeks_ahead", "sizes"))
-    return weekly.select("plan_type", "weeks_ahead", boxes)
+    size_of_box = F.map_from_arrays(literal(QUADRANTS, "array<string>"), "sizes")
+    return weekly.select("plan_type", "weeks_ahead", F.explode(size_of_box).alias("quadrant", "expected_orgs"))

@@ -6,6 +6,7 @@ one-time event of the same user. Repeats are judged over all history, so nothing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,27 +34,30 @@ def is_before(cutoff: date) -> Column:
     return F.col("event_timestamp") < midnight(cutoff)
 
 
-def _lacks_organization() -> Column:
-    return F.col("organization_id").isNull()
+def _needs_lookup() -> Column:
+    """Events without a user stay out of the join, where they would all share one key."""
+    return F.col("organization_id").isNull() & F.col("user_id").isNotNull()
 
 
-def _take_organization_from_user(events: DataFrame, users: DataFrame) -> DataFrame:
-    homes = users.select("user_id", F.col("organization_id").alias("home"))
-    filled = {
-        "organization_was_filled": _lacks_organization(),
-        "organization_id": F.coalesce("organization_id", "home"),
-    }
-    return events.join(homes, "user_id", "left").withColumns(filled).drop("home")
+def _needs_work() -> Column:
+    return is_one_time() | _needs_lookup()
+
 
+def _mark_unassigned(events: DataFrame) -> DataFrame:
+    return events.withColumn("organization_was_filled", F.isnull("organization_id"))
 
-def _keep_organization(events: DataFrame) -> DataFrame:
-    return events.withColumn("organization_was_filled", F.lit(False))
+
+def _take_organization_from_user(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Should one user dominate these few events, adaptive execution splits that partition of the join."""
+    homes = users.select("user_id", F.col("organization_id").alias("home"))
+    joined = _mark_unassigned(events).join(homes, "user_id", "left")
+    return joined.withColumn("organization_id", F.coalesce("organization_id", "home")).drop("home")
 
 
 def fill_organization(events: DataFrame, users: DataFrame) -> DataFrame:
     """Give an event without an organization its user's. Only those events are shuffled for the join."""
-    filled = _take_organization_from_user(events.where(_lacks_organization()), users)
-    return _keep_organization(events.where(~_lacks_organization())).unionByName(filled)
+    filled = _take_organization_from_user(events.where(_needs_lookup()), users)
+    return _mark_unassigned(events.where(~_needs_lookup())).unionByName(filled)
 
 
 def trusted_events(events: DataFrame, users: DataFrame, cutoff: date = DATA_CUTOFF) -> DataFrame:
@@ -63,21 +67,30 @@ def trusted_events(events: DataFrame, users: DataFrame, cutoff: date = DATA_CUTO
     rest, an aggregate keeps each user's first one-time event, so no user's history is ever sorted.
     """
     countable = events.where(has_valid_name() & is_before(cutoff))
-    needs_work = is_one_time() | _lacks_organization()
     own_group = F.when(~is_one_time(), F.col("event_id")).alias("own_group")
     firsts = (
-        countable.where(needs_work)
+        countable.where(_needs_work())
         .groupBy(*USER_BEHAVIOR, own_group)
         .agg(F.expr("min(struct(event_timestamp, event_id, organization_id)) AS first"))
         .select(*USER_BEHAVIOR, "first.*")
     )
     return (
-        _keep_organization(countable.where(~needs_work))
+        _mark_unassigned(countable.where(~_needs_work()))
         .select(*TRUSTED_COLUMNS)
         .unionByName(_take_organization_from_user(firsts, users))
     )
 
 
+def bearing_on(events: DataFrame, names: Sequence[str], period: Column) -> DataFrame:
+    """Just the staged events and columns from which ``trusted_events`` can tell what counts in a period.
+
+    One-time events are kept from all history. Ids, which are most of the bytes, are kept only where they break ties.
+    """
+    relevant = events.where(F.col("event_name").isin(*names) & (period | is_one_time()))
+    tie_breaker = F.when(_needs_work(), F.col("event_id")).alias("event_id")
+    return relevant.select(tie_breaker, "user_id", "organization_id", "event_name", "event_timestamp")
+
+
 def number_occurrences(events: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``user_event_occurrence``: 1 for the first time a user did something, 2 for the second, and so on."""
     order = [F.asc_nulls_last("event_timestamp"), "event_id"]

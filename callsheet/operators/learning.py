@@ -62,9 +62,8 @@ def learn_signal_weights(training: TrainingSet, weights: Weights) -> DataFrame:
     if training.has_both_labels:
         vectors = VectorAssembler(inputCols=_signal_features(weights), outputCol="features").transform(training.rows)
         # Spark halves the penalty that it is given.
-        model = LogisticRegression(
-            regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-9, maxIter=200
-        ).fit(vectors)
+        regression = LogisticRegression(regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-9, maxIter=200)
+        model = regression.fit(vectors)
         fit = {"training_rows": training.size, "meetings": training.meetings}
         fit["objective"] = model.summary.objectiveHistory[-1]
         terms = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from difflib import get_close_matches
 from typing import Literal
@@ -22,6 +23,12 @@ class Measure:
         """Counts are 0 over no rows; other measures are null."""
         return self.sql.startswith("count")
 
+    @property
+    def distinct_column(self) -> str | None:
+        """The column whose distinct values this counts, if that is what it does."""
+        counted = re.fullmatch(r"count\(DISTINCT (\w+)\)", self.sql)
+        return counted and counted[1]
+
 
 @dataclass(frozen=True)
 class Dimension:

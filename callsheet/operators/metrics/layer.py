@@ -55,35 +55,31 @@ class MetricLayer:
         return self._presented(answer, request)
 
     def query_segments(self, measures: Sequence[str], segments: Mapping[str, Sequence[Filter]]) -> DataFrame:
-        """The same measures under several named lists of filters on one subject, in a single pass."""
+        """Event measures under several named lists of filters, in a single pass over the events."""
         request = MetricRequest(measures, filters=[test for tests in segments.values() for test in tests])
-        rows = self._sole_mart(request)
-        labels = [F.when(_passes(tests), label) for label, tests in segments.items()]
-        found = (
-            rows.withColumn("segment", F.explode(F.array(*labels)))
-            .where("segment IS NOT NULL")
-            .groupBy("segment")
-            .agg(*map(_measure, measures))
-        )
-        wanted = small_frame(rows.sparkSession, [{"segment": label} for label in segments], "segment string")
-        return self._presented(_zero_counts(wanted.join(found, "segment", "left"), measures), request)
+        passed = F.concat(*[F.when(_passes(tests), "1").otherwise("0") for tests in segments.values()])
+        labels = [F.when(F.substring("cell", place, 1) == "1", label) for place, label in enumerate(segments, 1)]
+        found = _count_overlapping(self._events(request), measures, passed, labels)
+        wanted = small_frame(found.sparkSession, [{"label": label} for label in segments], "label string")
+        answer = _zero_counts(wanted.join(found, "label", "left"), measures)
+        return self._presented(answer.withColumnRenamed("label", "segment"), request)
 
     def query_grains(self, measures: Sequence[str], time_dimension: str, granularities: Sequence[str]) -> DataFrame:
-        """The same time series of one subject at several granularities, in a single pass."""
-        request = MetricRequest(measures, time_dimension=time_dimension)
+        """Event measures as a time series at several granularities, in a single pass over the events."""
+        request = MetricRequest(measures, time_dimension=time_dimension, granularity="day")
         series = [replace(request, granularity=granularity) for granularity in granularities]
-        periods = [record(granularity=one.granularity, period_start=_group(time_dimension, one)) for one in series]
-        rows = self._sole_mart(request).select("*", rows_of(periods))
-        return self._presented(rows.groupBy("granularity", "period_start").agg(*map(_measure, measures)), request)
+        periods = [record(granularity=one.granularity, period_start=_period(F.col("cell"), one)) for one in series]
+        found = _count_overlapping(self._events(request), measures, _group(time_dimension, request), periods)
+        return self._presented(found.select("label.*", *map(_slot, measures)), request)
 
     def _mart(self, subject: Subject, request: MetricRequest) -> DataFrame:
         rows = getattr(self.marts, subject.mart)
         return rows.where(F.col("run_date") == self.latest_run) if request.is_pinned else rows
 
-    def _sole_mart(self, request: MetricRequest) -> DataFrame:
-        if len(request.subjects) > 1 or any(catalog.is_measure(test.member) for test in request.filters):
-            raise Refused("a batch takes the measures of one subject, and filters on that subject's dimensions")
-        return self._mart(request.subjects[0], request)
+    def _events(self, request: MetricRequest) -> DataFrame:
+        if request.subjects != [catalog.EVENTS] or any(catalog.is_measure(test.member) for test in request.filters):
+            raise Refused("a batch takes event measures, and filters on event dimensions")
+        return self._mart(catalog.EVENTS, request)
 
     def _aggregate(self, request: MetricRequest, measures: Sequence[str]) -> DataFrame:
         """Each mart is aggregated at its own grain before the results meet, so no join can inflate a measure."""
@@ -151,7 +147,10 @@ def _group(name: str, request: MetricRequest) -> Column:
     """A dimension's value, or for the time dimension the first UTC day of its period. Weeks start on Monday."""
     if name != request.time_dimension:
         return _field(name)
-    day = utc_day(_field(name)) if catalog.member(name).data_type == "timestamp" else _field(name)
+    return _period(utc_day(_field(name)) if catalog.member(name).data_type == "timestamp" else _field(name), request)
+
+
+def _period(day: Column, request: MetricRequest) -> Column:
     granularity = request.granularity or DEFAULT_GRANULARITY
     return day if granularity == "day" else F.trunc(day, granularity)
 
@@ -167,6 +166,33 @@ def _used_from(subject: Subject, request: MetricRequest) -> tuple[list[Column],
     return groups, [test for test in request.filters if test.member in fields]
 
 
+def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, labels: Sequence[Column]) -> DataFrame:
+    """Count rows and distinct values per ``label``, where a row has several labels that all follow from its ``cell``.
+
+    Rows are reduced to one per cell and counted value before they are repeated per label. All cells of a value then
+    meet in one task, so the repeated rows are never shuffled.
+    """
+    columns = {name: catalog.member(name).distinct_column for name in measures}
+    values = [F.expr(f"string({column or 'NULL'})") for column in columns.values()]
+    counted = rows_of(record(counter=number, value=value) for number, value in enumerate(values))
+    per_value = (
+        rows.select(cell.alias("cell"), *filter(None, columns.values()))
+        .select("cell", counted)
+        .groupBy("counter", "value", "cell")
+        .agg(F.count("*").alias("rows"))
+        .repartition("counter", "value")
+        .withColumn("label", F.explode(F.array(*labels)))
+        .where("label IS NOT NULL")
+        .groupBy("counter", "value", "label")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    counts = [
+        F.expr(f"{'count(value)' if column else 'sum(rows)'} FILTER (WHERE counter = {number})").alias(_slot(name))
+        for number, (name, column) in enumerate(columns.items())
+    ]
+    return per_value.groupBy("label").agg(*counts)
+
+
 def _first_rows(answer: DataFrame, request: MetricRequest) -> DataFrame:
     """The top of the answer, with ties broken by the groups. The limit bounds what is gathered to number the rows."""
     default = [request.time_dimension] if request.time_dimension else [f"-{name}" for name in request.measures[:1]]

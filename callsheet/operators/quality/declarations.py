@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from callsheet.operators.quality.rules import AcceptedValues, InRange, NotNull, References, Rule, Unique
+from callsheet.operators.quality.rules import AcceptedValues, ForeignKey, InRange, NotNull, Rule, Unique
 from callsheet.run_calendar import DATA_CUTOFF
 from callsheet.sources.tables import RAW_COLUMNS, key_of
 from callsheet.vocabulary import CALL_OUTCOMES, EVENT_NAMES, NOT_CALLED, QUADRANT_LABELS, QUADRANTS
@@ -45,6 +45,15 @@ def _required(table: str, *columns: str) -> list[Rule]:
     return [NotNull(table, column) for column in columns]
 
 
+WEIGHT_RULES = (
+    Unique("signal_weights", "behavior"),
+    *_required("signal_weights", "behavior", "source", "family", "weight", "in_org_score", "in_user_score"),
+    AcceptedValues("signal_weights", "source", ("event", "ci")),
+    AcceptedValues("signal_weights", "family", ("setup", "usage", "buying")),
+    InRange("signal_weights", "weight", at_least=0),
+)
+
+
 def source_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
     """Rules on the staged sources. Known faults that cleaning repairs or scoring ignores only warn."""
     return [
@@ -56,40 +65,40 @@ def source_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
         AcceptedValues("org_users", "country", COUNTRIES),
         AcceptedValues("org_users", "device_type", DEVICE_TYPES),
         AcceptedValues("org_users", "source", SIGNUP_SOURCES),
-        References("org_users", "organization_id", "organizations"),
+        ForeignKey("org_users", "organization_id", "organizations"),
         *_required("ci_projects", "organization_id"),
         AcceptedValues("ci_projects", "repo_provider", REPO_PROVIDERS),
         AcceptedValues("ci_projects", "default_branch", DEFAULT_BRANCHES),
-        References("ci_projects", "organization_id", "organizations"),
+        ForeignKey("ci_projects", "organization_id", "organizations"),
         *_required("ci_pipelines", "project_id", "organization_id", "created_at", "status"),
         AcceptedValues("ci_pipelines", "status", RUN_STATUSES, severity="warn"),
         AcceptedValues("ci_pipelines", "branch", RUN_BRANCHES),
         AcceptedValues("ci_pipelines", "trigger_type", TRIGGER_TYPES),
-        References("ci_pipelines", "project_id", "ci_projects", severity="warn"),
-        References("ci_pipelines", "organization_id", "organizations"),
+        ForeignKey("ci_pipelines", "project_id", "ci_projects", severity="warn"),
+        ForeignKey("ci_pipelines", "organization_id", "organizations"),
         *_required("ci_workflows", "pipeline_id", "project_id", "organization_id", "status", "duration_seconds"),
         AcceptedValues("ci_workflows", "workflow_name", WORKFLOW_NAMES),
         AcceptedValues("ci_workflows", "status", STEP_STATUSES),
         InRange("ci_workflows", "duration_seconds", at_least=0),
-        References("ci_workflows", "pipeline_id", "ci_pipelines", severity="warn"),
-        References("ci_workflows", "project_id", "ci_projects"),
-        References("ci_workflows", "organization_id", "organizations"),
+        ForeignKey("ci_workflows", "pipeline_id", "ci_pipelines", severity="warn"),
+        ForeignKey("ci_workflows", "project_id", "ci_projects"),
+        ForeignKey("ci_workflows", "organization_id", "organizations"),
         *_required(
             "ci_jobs", "workflow_id", "project_id", "organization_id", "status", "started_at", "duration_seconds"
         ),
         AcceptedValues("ci_jobs", "job_name", JOB_NAMES),
         AcceptedValues("ci_jobs", "status", STEP_STATUSES),
         InRange("ci_jobs", "duration_seconds", at_least=0),
-        References("ci_jobs", "workflow_id", "ci_workflows"),
-        References("ci_jobs", "project_id", "ci_projects"),
-        References("ci_jobs", "organization_id", "organizations"),
+        ForeignKey("ci_jobs", "workflow_id", "ci_workflows"),
+        ForeignKey("ci_jobs", "project_id", "ci_projects"),
+        ForeignKey("ci_jobs", "organization_id", "organizations"),
         *_required("product_events", "user_id", "event_name", "event_timestamp"),
         NotNull("product_events", "organization_id", severity="warn"),
         AcceptedValues("product_events", "event_name", EVENT_NAMES, severity="warn"),
         InRange("product_events", "event_timestamp", before=cutoff, severity="warn"),
-        References("product_events", "user_id", "org_users"),
-        References("product_events", "organization_id", "organizations"),
-        References("product_events", "project_id", "ci_projects"),
+        ForeignKey("product_events", "user_id", "org_users"),
+        ForeignKey("product_events", "organization_id", "organizations"),
+        ForeignKey("product_events", "project_id", "ci_projects"),
         *_required("call_outcomes", "logged_at_utc", "organization_id", "run_date", "outcome"),
         AcceptedValues("call_outcomes", "outcome", CALL_OUTCOMES),
         InRange("signal_weights", "weight", at_least=0),
@@ -99,25 +108,23 @@ def source_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
 def mart_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
     """Grain, required columns and value lists of the built marts. Faults inherited from the sources only warn."""
     return [
-        *_required("signal_weights", "behavior", "source", "family", "weight", "in_org_score", "in_user_score"),
-        AcceptedValues("signal_weights", "source", ("event", "ci")),
-        AcceptedValues("signal_weights", "family", ("setup", "usage", "buying")),
-        References(
+        *WEIGHT_RULES,
+        ForeignKey(
             "signal_weights", "behavior", "clean_events", "event_name", where="source = 'event'", severity="warn"
         ),
         Unique("organization_dimension", "organization_id"),
         AcceptedValues("organization_dimension", "plan_type", PLANS, severity="warn"),
         Unique("user_dimension", "user_id"),
         NotNull("user_dimension", "organization_id", severity="warn"),
-        References("user_dimension", "organization_id", "organization_dimension", severity="warn"),
+        ForeignKey("user_dimension", "organization_id", "organization_dimension", severity="warn"),
         Unique("clean_events", "event_id"),
         *_required("clean_events", "event_id", "event_name", "event_timestamp", "user_event_occurrence"),
         NotNull("clean_events", "user_id", severity="warn"),
         NotNull("clean_events", "organization_id", severity="warn"),
         AcceptedValues("clean_events", "event_name", EVENT_NAMES),
         InRange("clean_events", "event_timestamp", before=cutoff),
-        References("clean_events", "user_id", "user_dimension", severity="warn"),
-        References("clean_events", "organization_id", "organization_dimension", severity="warn"),
+        ForeignKey("clean_events", "user_id", "user_dimension", severity="warn"),
+        ForeignKey("clean_events", "organization_id", "organization_dimension", severity="warn"),
         Unique("user_behavior", "user_id"),
         *_required("user_behavior", "user_id", "total_events"),
         Unique("org_behavior", "organization_id"),
@@ -132,8 +139,8 @@ def mart_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
         *_required("signal_reasons", "organization_id", "signal", "points", "pct_rank"),
         AcceptedValues("signal_reasons", "family", ("usage", "buying")),
         InRange("signal_reasons", "pct_rank", at_least=0, at_most=1),
-        References("signal_reasons", "organization_id", "org_scores"),
-        References("signal_reasons", "signal", "signal_weights", "behavior"),
+        ForeignKey("signal_reasons", "organization_id", "org_scores"),
+        ForeignKey("signal_reasons", "signal", "signal_weights", "behavior"),
         Unique("org_outcomes", "org_run_key"),
         *_required("org_outcomes", "org_run_key", "run_date", "outcome", "was_called", "was_reached", "meeting_booked"),
         AcceptedValues("org_outcomes", "outcome", (*CALL_OUTCOMES, NOT_CALLED), severity="warn"),

@@ -80,7 +80,7 @@ class InRange(RowRule):
 
 
 @dataclass(frozen=True)
-class References(Rule):
+class ForeignKey(Rule):
     """The value exists in a parent table, by default in its column of the same name."""
 
     check_name = "relationships"

@@ -47,9 +47,7 @@ def check_claims(claims: DataFrame, values: DataFrame) -> DataFrame:
     number, is_number = F.col("number"), F.col("kind") == "number"
     near = F.array(_band(number - _WIDEST_TOLERANCE), _band(number + _WIDEST_TOLERANCE))
     bands = F.when(number.isNotNull(), F.array_distinct(near)).otherwise(F.expr("array(date, right(date, 5))"))
-    evidence = values.select(
-        *RUN, F.explode(bands).alias("band"), F.coalesce(number, F.lit(0.0)).alias("value")
-    ).distinct()
+    evidence = values.select(*RUN, F.explode(bands).alias("band"), F.expr("coalesce(number, 0D) AS value")).distinct()
     claimed = F.when(is_number, F.col("claim").try_cast("double"))
     placed = claims.withColumns({"band": F.coalesce(_band(claimed), "claim"), "place": F.coalesce(claimed, F.lit(0.0))})
 
@@ -59,13 +57,12 @@ def check_claims(claims: DataFrame, values: DataFrame) -> DataFrame:
         "above": F.min("value").over(band.orderBy(F.desc("place"))),
     }
     is_close = _is_close(F.col("claim"), F.col("below")) | _is_close(F.col("claim"), F.col("above"))
+    found = F.when(is_number, is_close.eqNullSafe(True)).otherwise(F.isnotnull("below"))
     return (
         union_all([placed, evidence.withColumn("place", F.col("value"))])
         .withColumns(neighbours)
         .where("claim IS NOT NULL")
-        .select(
-            *claims.columns, F.when(is_number, is_close.eqNullSafe(True)).otherwise(F.isnotnull("below")).alias("found")
-        )
+        .select(*claims.columns, found.alias("found"))
     )
 
 

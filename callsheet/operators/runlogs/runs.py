@@ -114,9 +114,8 @@ def agent_steps(run_lines: DataFrame) -> DataFrame:
         .groupBy(*RUN, "call_id")
         .agg(F.expr("max(struct(line_no, block_no, at, result, failed)) AS reply"))
     )
-    paired = calls.join(replies, [*RUN, "call_id"], "left").withColumn(
-        "reply", F.expr("if(reply.line_no > line_no, reply, NULL)")
-    )
+    if_later = F.expr("if(reply.line_no > line_no, reply, NULL)")
+    paired = calls.join(replies, [*RUN, "call_id"], "left").withColumn("reply", if_later)
     return _as_steps(
         paired.selectExpr(
             *RUN,

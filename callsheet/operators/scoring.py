@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import literal, named
@@ -79,14 +79,24 @@ def user_points(users: DataFrame, scored: DataFrame, windows: RunWindows) -> Dat
     return points.withColumn("intent_score", F.expr("usage_score + buying_score"))
 
 
+def _most_engaged_first() -> list[Column]:
+    return [F.desc("intent_score"), F.desc_nulls_last("last_event_at"), F.asc("user_id")]
+
+
 def user_scores(points: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Rank the users of each organization. The first is its contact, unless nobody has done anything."""
-    order = [F.desc("intent_score"), F.desc_nulls_last("last_event_at"), "user_id"]
-    ranked = number_rows(points, "rank_in_org", ACCOUNT_RUN, order, sized_by)
+    ranked = number_rows(points, "rank_in_org", ACCOUNT_RUN, _most_engaged_first(), sized_by)
     flags = {"is_contact": F.expr("rank_in_org = 1 AND intent_score > 0"), "score_version": F.lit(SCORE_VERSION)}
     return ranked.withColumns(flags).select(*USER_SCORE_COLUMNS)
 
 
+def top_users(points: DataFrame, count: int) -> DataFrame:
+    """The first few users of each organization. Spark trims every group to those before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*ACCOUNT_RUN).orderBy(*_most_engaged_first()))
+    leaders = points.withColumn("rank_in_org", place).where(F.col("rank_in_org") <= count)
+    return leaders.withColumn("rank_in_org", F.col("rank_in_org").cast("bigint"))
+
+
 def contacts(points: DataFrame) -> DataFrame:
     """The same contact as ``user_scores`` marks, found by an aggregate instead of ranking everyone."""
     best = F.expr("min_by(user_id, struct(-intent_score, -unix_micros(last_event_at), user_id)) AS contact_user_id")
@@ -110,9 +120,8 @@ def account_actions(events: DataFrame, pipelines: DataFrame, times: str = "1") -
     return tracked.union(built).toDF("organization_id", "behavior", "occurred_at", "times")
 
 
-def account_activity(accounts: DataFrame, actions: DataFrame, weights: Weights, windows: RunWindows) -> DataFrame:
-    """Per account and run, the structs ``counts`` and ``last_seen`` with one field per behaviour that can score."""
-    behaviors = [rule.behavior for rule in (*weights.account_events, weights.pipelines)]
+def account_activity(accounts: DataFrame, actions: DataFrame, behaviors: list[str], windows: RunWindows) -> DataFrame:
+    """Per account and run, the structs ``counts`` and ``last_seen`` with one field per behaviour."""
     is_behavior = [F.col("behavior") == behavior for behavior in behaviors]
     counts = {f"count_{index}": F.when(hit, F.col("times")) for index, hit in enumerate(is_behavior)}
     last_seen = {f"seen_{index}": F.when(hit, F.col("occurred_at")) for index, hit in enumerate(is_behavior)}

@@ -68,7 +68,5 @@ def account_segments(profiles: DataFrame, segments: int = SEGMENTS) -> tuple[Dat
     centres = small_frame(profiles.sparkSession, numbered, _CENTRE_SCHEMA)
 
     distance = _distance(F.col("profile"), F.col("centre")).alias("distance")
-    members = assigned.join(F.broadcast(centres), "cluster").select(
-        "organization_id", "total_events", "segment", distance
-    )
-    return members, centres.drop("cluster")
+    members = assigned.join(F.broadcast(centres), "cluster")
+    return members.select("organization_id", "total_events", "segment", distance), centres.drop("cluster")

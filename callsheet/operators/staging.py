@@ -69,9 +69,8 @@ def apply_types(table: str, raw: DataFrame) -> DataFrame:
 def repair_job_durations(jobs: DataFrame) -> DataFrame:
     """Recorded durations are often wrong, so take stop minus start and keep the recorded value beside it."""
     measured = F.rint(seconds_between("started_at", "stopped_at")).cast("bigint")
-    return jobs.withColumnRenamed("duration_seconds", "duration_seconds_recorded").withColumn(
-        "duration_seconds", measured
-    )
+    recorded = jobs.withColumnRenamed("duration_seconds", "duration_seconds_recorded")
+    return recorded.withColumn("duration_seconds", measured)
 
 
 def stage(table: str, raw: DataFrame) -> DataFrame:

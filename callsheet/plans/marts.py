@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
 from callsheet.functions.frames import literal, materialize
-from callsheet.operators import behavior, cleaning, outcomes, reasons, scoring, staging
+from callsheet.operators import activation, behavior, cleaning, outcomes, reasons, scoring, staging
 from callsheet.operators.run_windows import ONE_DAY, RunWindows
 from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN, WINDOW_DAYS, DateLike, as_date
 from callsheet.session import concurrently, side_by_side
@@ -20,11 +19,13 @@ from callsheet.sources.tables import read_table
 from callsheet.sources.warehouse import Warehouse
 from callsheet.sources.weights import Weights
 
-log = logging.getLogger(__name__)
-
+DIMENSIONS = ("organization_dimension", "user_dimension")
+BEHAVIOR_MARTS = ("user_behavior", "org_behavior")
+SYNC_MARTS = ("crm_account_fields", "user_properties")
 SCORE_MARTS = ("user_scores", "org_scores", "signal_reasons")
 SNAPSHOT_MARTS = (*SCORE_MARTS, "org_outcomes")
 EXPORTED_MARTS = ("clean_events", *SNAPSHOT_MARTS)
+_CONTAINED_MARTS = {"clean_events": ("trusted_events", "recent_events"), "trusted_events": ("recent_events",)}
 
 
 class Inputs:
@@ -42,9 +43,12 @@ class Inputs:
             return self.outcome_log
         return staging.stage(table, self.raw(table)) if table in staging.TYPED_COLUMNS else self.raw(table)
 
+    def raw_core(self, table: str) -> DataFrame:
+        """Like ``raw``, but events and CI runs come without their trailing attributes, which halves the shuffle."""
+        return self.raw(table).select(*staging.CORE_COLUMNS.get(table, ["*"]))
+
     def staged_core(self, table: str) -> DataFrame:
-        """Like ``staged``, but events and CI runs come without their trailing attributes, which halves the shuffle."""
-        return staging.stage(table, self.raw(table).select(*staging.CORE_COLUMNS.get(table, ["*"])))
+        return staging.stage(table, self.raw_core(table))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -58,17 +62,21 @@ class Inputs:
     def calls(self) -> DataFrame:
         return outcomes.calls(self.outcome_log)
 
+    @cached_property
+    def signal_weights(self) -> DataFrame:
+        return self.raw("signal_weights")
+
     @cached_property
     def weights(self) -> Weights:
-        return Weights.from_frame(self.raw("signal_weights"))
+        return Weights.from_frame(self.signal_weights)
 
 
 class Marts(Inputs):
     """The marts of a set of run dates, each built when first asked for.
 
     The steps that many marts share are materialized: recent events, account activity and ranked accounts. All others
-    stay lazy, so that a job pays only for the columns it reads. Assigning a mart, say its stored copy, makes later
-    marts build on that. Unless it is given, the cutoff never falls inside a scoring window.
+    stay lazy, so that a job pays only for the columns it reads. Unless it is given, the cutoff never falls inside a
+    scoring window.
     """
 
     def __init__(
@@ -90,11 +98,26 @@ class Marts(Inputs):
     def latest_run(self) -> date:
         return self.run_dates[-1]
 
+    def named(self, *names: str) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in names}
+
+    def build_on(self, tables: Mapping[str, DataFrame]) -> None:
+        """From now on use these written tables as the marts of the same names, and of any mart that they contain."""
+        for name, table in tables.items():
+            for mart in (name, *_CONTAINED_MARTS.get(name, ())):
+                setattr(self, mart, table)
+
     def materialize(self, *names: str) -> None:
         """Fix marts that a job is about to read several times."""
-        frames = [getattr(self, name) for name in names]
-        for name, fixed in zip(names, concurrently(self.spark, materialize, frames)):
-            setattr(self, name, fixed)
+        self.build_on(dict(zip(names, concurrently(self.spark, materialize, self.named(*names).values()))))
+
+    @cached_property
+    def organization_dimension(self) -> DataFrame:
+        return self.staged("organizations")
+
+    @cached_property
+    def user_dimension(self) -> DataFrame:
+        return staging.user_dimension(self.staged("org_users"), self.organization_dimension)
 
     @cached_property
     def trusted_events(self) -> DataFrame:
@@ -114,10 +137,10 @@ class Marts(Inputs):
 
     @cached_property
     def recent_events(self) -> DataFrame:
-        """The events that can score in some run, which both user and account scores are summed from."""
+        """Trusted events that include all that score in some run. User and account scores are both summed from them."""
         names = [rule.behavior for rule in self.weights.events if rule.in_org_score or rule.in_user_score]
-        recent = self.trusted_events.where(self.windows.spans("event_timestamp") & F.col("event_name").isin(names))
-        return materialize(recent.select("user_id", "organization_id", "event_name", "event_timestamp"))
+        staged = cleaning.bearing_on(self.staged_core("product_events"), names, self.windows.spans("event_timestamp"))
+        return cleaning.trusted_events(materialize(staged), self.users, self.cutoff).drop("event_id")
 
     @cached_property
     def recent_runs(self) -> DataFrame:
@@ -145,10 +168,10 @@ class Marts(Inputs):
 
     @cached_property
     def account_activity(self) -> DataFrame:
-        log.info("Scoring %d runs with %d points per CI run", len(self.run_dates), self.weights.pipelines.weight)
+        behaviors = self.weights.account_behaviors
         events, runs = side_by_side(self.spark, lambda: self.recent_events, lambda: self.recent_runs)
         actions = scoring.account_actions(events, runs)
-        return materialize(scoring.account_activity(self.eligible_accounts, actions, self.weights, self.windows))
+        return materialize(scoring.account_activity(self.eligible_accounts, actions, behaviors, self.windows))
 
     @cached_property
     def account_scores(self) -> DataFrame:
@@ -174,6 +197,14 @@ class Marts(Inputs):
     def org_outcomes(self) -> DataFrame:
         return outcomes.org_outcomes(self.org_scores, self.outcome_log)
 
+    @cached_property
+    def crm_account_fields(self) -> DataFrame:
+        return activation.crm_account_fields(self.org_scores, self.signal_reasons, self.latest_run)
+
+    @cached_property
+    def user_properties(self) -> DataFrame:
+        return activation.user_properties(self.users, self.org_scores, self.latest_run)
+
 
 class StoredMarts:
     """Marts kept in a warehouse, under the same names as ``Marts`` gives them."""
@@ -199,7 +230,22 @@ class StoredMarts:
             lambda: self.warehouse.replace_runs(snapshots, run_dates),
         )
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in self.names:
-            raise AttributeError(name)
-        return self.warehouse.read(name)
+    @property
+    def clean_events(self) -> DataFrame:
+        return self.warehouse.read("clean_events")
+
+    @property
+    def user_scores(self) -> DataFrame:
+        return self.warehouse.read("user_scores")
+
+    @property
+    def org_scores(self) -> DataFrame:
+        return self.warehouse.read("org_scores")
+
+    @property
+    def signal_reasons(self) -> DataFrame:
+        return self.warehouse.read("signal_reasons")
+
+    @property
+    def org_outcomes(self) -> DataFrame:
+        return self.warehouse.read("org_outcomes")

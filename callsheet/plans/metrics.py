@@ -46,14 +46,18 @@ PQAS_BY_PLAN = MetricRequest(
 
 
 def _layer(spark: SparkSession, data_dir: str, request: MetricRequest, run_dates: Sequence[DateLike]) -> MetricLayer:
-    """A layer over marts built for one request; a pinned request needs only the latest run scored."""
-    return MetricLayer(Marts(spark, data_dir, [pick_run(None, run_dates)] if request.is_pinned else run_dates))
+    """A layer over just what one request needs: only the latest run if it is pinned, and no unused event numbering."""
+    marts = Marts(spark, data_dir, [pick_run(None, run_dates)] if request.is_pinned else run_dates)
+    if "events.user_event_occurrence" not in request.members:
+        marts.clean_events = marts.trusted_events
+    return MetricLayer(marts)
 
 
 def metric_query(
-    spark: SparkSession, data_dir: str, request: MetricRequest = PQAS_BY_PLAN, run_dates: Sequence[
-        DateLike
-    ] = SCORED_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    request: MetricRequest = PQAS_BY_PLAN,
+    run_dates: Sequence[DateLike] = SCORED_RUNS,
 ) -> DataFrame:
     """Answer any request for named measures. By default: this week's PQAs, their CI runs and their users, by plan."""
     if not request.measures:
@@ -111,8 +115,9 @@ def outcome_metrics(spark: SparkSession, data_dir: str, run_dates: Sequence[Date
 
 def event_metrics(spark: SparkSession, data_dir: str, granularities: Sequence[str] = GRANULARITIES) -> DataFrame:
     """Events and exactly counted active users and organizations, as a time series at each granularity."""
-    layer = MetricLayer(Marts(spark, data_dir))
-    return layer.query_grains(_all_measures(catalog.EVENTS), "events.event_timestamp", granularities)
+    series = MetricRequest(_all_measures(catalog.EVENTS), time_dimension="events.event_timestamp")
+    layer = _layer(spark, data_dir, series, SCORED_RUNS)
+    return layer.query_grains(series.measures, series.time_dimension, granularities)
 
 
 def metric_filters(

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed
 from callsheet.functions.frames import materialize
-from callsheet.operators import activation
 from callsheet.operators.metrics import MetricLayer
 from callsheet.operators.outcomes import orphan_outcomes
 from callsheet.operators.quality import assertions as laws
 from callsheet.operators.quality import checks, declarations, reconcile
 from callsheet.operators.quality.assertions import Assertion
 from callsheet.operators.quality.rules import Rule
-from callsheet.plans.ingest import dimensions
-from callsheet.plans.marts import SCORE_MARTS, Inputs, Marts, StoredMarts
+from callsheet.plans.marts import BEHAVIOR_MARTS, SCORE_MARTS, Inputs, Marts, StoredMarts
 from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN, SCORED_RUNS, DateLike, as_date, pick_run
 from callsheet.session import concurrently
 from callsheet.sources.tables import RAW_COLUMNS
@@ -28,7 +26,7 @@ from callsheet.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def staged_sources(inputs: Inputs) -> dict[str, DataFrame]:
+def _staged_sources(inputs: Inputs) -> dict[str, DataFrame]:
     """The tables that the declared source rules check. None of those rules looks at an event's trailing attributes."""
     return {
         table: inputs.staged_core(table) if table == "product_events" else inputs.staged(table)
@@ -47,23 +45,29 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows that lack a required value."""
-    return checks.missing_values(staged_sources(Inputs(spark, data_dir)), declarations.source_rules())
+    return checks.missing_values(_staged_sources(Inputs(spark, data_dir)), declarations.source_rules())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged values that fall outside their column's accepted list."""
-    return checks.unexpected_values(staged_sources(Inputs(spark, data_dir)), declarations.source_rules())
+    return checks.unexpected_values(_staged_sources(Inputs(spark, data_dir)), declarations.source_rules())
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows that point to a parent that does not exist."""
     inputs = Inputs(spark, data_dir)
-    return checks.broken_references(staged_sources(inputs), declarations.source_rules(), _raw_sources(inputs))
+    return checks.missing_parents(_staged_sources(inputs), declarations.source_rules(), _raw_sources(inputs))
 
 
 def check_ranges(spark: SparkSession, data_dir: str, cutoff: DateLike = DATA_CUTOFF) -> DataFrame:
     """Staged numbers and times outside their allowed range."""
-    return checks.out_of_range(staged_sources(Inputs(spark, data_dir)), declarations.source_rules(as_date(cutoff)))
+    return checks.out_of_range(_staged_sources(Inputs(spark, data_dir)), declarations.source_rules(as_date(cutoff)))
+
+
+def check_sources(marts: Marts, rules: Sequence[Rule] | None = None) -> DataFrame:
+    if rules is None:
+        return checks.quality_report(_staged_sources(marts), declarations.source_rules(marts.cutoff))
+    return checks.quality_report({table: marts.staged(table) for table in declarations.CHECKED_SOURCES}, rules)
 
 
 def source_quality_report(
@@ -73,11 +77,7 @@ def source_quality_report(
 
     Once all have been evaluated, errors are logged, or raised with ``fail_on_error``.
     """
-    inputs = Inputs(spark, data_dir)
-    tables = {
-        table: inputs.staged(table) for table in declarations.CHECKED_SOURCES
-    } if rules else staged_sources(inputs)
-    report = materialize(checks.quality_report(tables, rules or declarations.source_rules()))
+    report = materialize(check_sources(Marts(spark, data_dir), rules))
     if errors := checks.blocking(report).count():
         if fail_on_error:
             raise CheckFailed(f"{errors} source rules of severity error are broken")
@@ -85,25 +85,20 @@ def source_quality_report(
     return report
 
 
-def sync_tables(marts: Marts) -> dict[str, DataFrame]:
-    return {
-        "crm_account_fields": activation.crm_account_fields(marts.org_scores, marts.signal_reasons, marts.latest_run),
-        "user_properties": activation.user_properties(marts.users, marts.org_scores, marts.latest_run),
-    }
+def check_marts(marts: Marts) -> DataFrame:
+    rules = declarations.mart_rules(marts.cutoff)
+    return checks.quality_report(marts.named(*[rule.table for rule in rules]), rules)
 
 
 def mart_quality_report(spark: SparkSession, data_dir: str, run_date: DateLike = LATEST_RUN) -> DataFrame:
     """Evaluate the declared rules on the grain, required columns and values of every mart of a run."""
     marts = Marts(spark, data_dir, [run_date])
-    marts.trusted_events = marts.clean_events = materialize(marts.clean_events)
-    names = ("user_behavior", "org_behavior", *SCORE_MARTS)
-    marts.materialize(*names)
-    tables = {name: getattr(marts, name) for name in ("clean_events", "org_outcomes", *names)}
-    tables |= {**dimensions(marts), **sync_tables(marts), "signal_weights": marts.raw("signal_weights")}
-    return checks.quality_report(tables, declarations.mart_rules(marts.cutoff))
+    marts.materialize("clean_events")
+    marts.materialize(*BEHAVIOR_MARTS, *SCORE_MARTS)
+    return check_marts(marts)
 
 
-def assert_marts(marts: Marts, syncs: dict[str, DataFrame], scored: DataFrame, warehouse: Warehouse) -> DataFrame:
+def assert_marts(marts: Marts, scored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Check the laws between the marts of the latest run, and store the violating rows as ``assertion_violations``.
 
     ``scored`` holds the accounts and run dates of the whole history, which logged outcomes have to match.
@@ -117,8 +112,8 @@ def assert_marts(marts: Marts, syncs: dict[str, DataFrame], scored: DataFrame, w
         Assertion("weight_coverage", "error", "events", laws.unweighted_behaviors(events, marts.weights)),
         Assertion("points_add_up", "error", "accounts", laws.points_not_adding_up(scores, reasons)),
         Assertion("reason_rule", "error", "accounts", laws.reason_rule_breaches(reasons)),
-        Assertion("one_contact", "error", "accounts", laws.pqas_without_one_contact(scores, syncs["user_properties"])),
-        Assertion("crm_sync", "error", "accounts", laws.crm_sync_gaps(scores, syncs["crm_account_fields"])),
+        Assertion("one_contact", "error", "accounts", laws.pqas_without_one_contact(scores, marts.user_properties)),
+        Assertion("crm_sync", "error", "accounts", laws.crm_sync_gaps(scores, marts.crm_account_fields)),
         Assertion("pqa_has_reason", "warn", "accounts", laws.pqas_without_reason(reasons)),
         Assertion("pqa_share", "warn", "accounts", laws.excess_pqa_share(scores)),
         Assertion("orphan_outcomes", "warn", "outcomes", orphan_outcomes(marts.outcome_log, scored)),
@@ -132,10 +127,10 @@ def mart_assertions(
 ) -> DataFrame:
     """Whether the laws that tie the marts together hold for the latest run."""
     marts = Marts(spark, data_dir, [pick_run(None, run_dates)])
-    marts.trusted_events = materialize(marts.trusted_events.drop("event_id"))
+    marts.build_on({"trusted_events": materialize(marts.trusted_events.drop("event_id"))})
     marts.materialize("org_scores", "signal_reasons")
     scored = Marts(spark, data_dir, run_dates).scored_keys
-    return assert_marts(marts, sync_tables(marts), scored, Warehouse(spark, out_dir))
+    return assert_marts(marts, scored, Warehouse(spark, out_dir))
 
 
 def _must_pass(results: DataFrame, name: str, run_date: date, warehouse: Warehouse) -> DataFrame:

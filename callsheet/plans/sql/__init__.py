@@ -11,6 +11,7 @@ from functools import cache
 from importlib.resources import files
 
 _FOLDER = files(__name__)
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 # Shorthands for typing a raw column, written instant(column) and whole_number(column). Times are UTC without a zone.
 _MACROS = {
@@ -34,7 +35,7 @@ def _text(name: str) -> str:
 def _steps(text: str) -> dict[str, str]:
     """The files that a statement builds on, each after those that it builds on itself."""
     steps: dict[str, str] = {}
-    for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+    for listed in _USES.findall(text):
         for name in listed.split(", "):
             steps |= _steps(_text(name)) | {name: _text(name)}
     return steps
@@ -43,7 +44,7 @@ def _steps(text: str) -> dict[str, str]:
 def expand(text: str) -> str:
     """A statement with everything it uses in front of it, so that it runs on the input tables alone."""
     steps = ",\n".join(f"{name} AS (\n{body})" for name, body in _steps(text).items())
-    whole = f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text
+    whole = _USES.sub("", f"WITH {steps}\nSELECT * FROM (\n{text})" if steps else text)
     return re.sub(rf"\b({'|'.join(_MACROS)})\((\w+)\)", lambda call: _MACROS[call[1]].replace("@", call[2]), whole)
 
 

@@ -1,8 +1,8 @@
--- uses: staged_organizations, headcounts, scored_events
+-- uses: stage_organizations, headcounts, scored_events
 WITH grid AS (
     SELECT behavior, w.family, w.weight, o.organization_id, (lower(plan_type) = 'free') IS TRUE AS free, n_users,
            count(event_id) AS events
-    FROM staged_organizations o JOIN headcounts USING (organization_id) CROSS JOIN signal_weights w
+    FROM stage_organizations o JOIN headcounts USING (organization_id) CROSS JOIN signal_weights w
     LEFT JOIN scored_events e ON e.organization_id = o.organization_id AND event_name = behavior
     WHERE is_active AND source = 'event'
     GROUP BY ALL

@@ -46,10 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the process.
     """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+            context.setCheckpointDir(_local_folder(context.master))
         return context.getCheckpointDir()
 
 

@@ -59,6 +59,11 @@ class Weights:
         """The event behaviours that count towards account scores, whatever their weight is today."""
         return [rule for rule in self.events if rule.in_org_score]
 
+    @property
+    def account_behaviors(self) -> list[str]:
+        """The names of everything that has to be counted per account."""
+        return [rule.behavior for rule in (*self.account_events, self.pipelines)]
+
     @property
     def signals(self) -> list[WeightRule]:
         """The behaviours that can explain an account's score, by name."""

@@ -63,7 +63,7 @@ class LiveScores(FeedJob):
     def merge(self, batch: DataFrame, version: int) -> None:
         add_onto(self.counts, version, self._count_changes(batch, version))
         actions = self.counts.read(before=version + 1).withColumn("occurred_at", midnight(self.run_date))
-        activity = scoring.account_activity(self.accounts, actions, self.weights, self.windows)
+        activity = scoring.account_activity(self.accounts, actions, self.weights.account_behaviors, self.windows)
         scores = scoring.score_accounts(activity, self.weights)
         sized_by = self.accounts.withColumn("run_date", F.lit(self.run_date))
         self.table.replace(version, scoring.rank_accounts(scores, sized_by=sized_by))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 from callsheet.functions.skew import HOT_GROUP_ROWS_SETTING
 from callsheet.session import build_session
 from tests import made_up
+from tests.compare import rows
+from tests.jobs import JOBS, SETTINGS
 from tests.messy_data import write_messy_tables
 
 
@@ -62,7 +65,45 @@ def example_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("example"), **made_up.EXAMPLE)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows as a new data folder."""
     return lambda **tables: made_up.write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+def _tests_a_whole_job(item: pytest.Item) -> bool:
+    return "job_rows" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_tests_a_whole_job)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_jobs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Whole jobs run in the background from the start and are checked last, which keeps all cores busy."""
+
+    def run(job: str, session: SparkSession, folder: str) -> list[dict]:
+        return rows(JOBS[job](session, folder))
+
+    pool, running = ThreadPoolExecutor(3), {}
+    for item in filter(_tests_a_whole_job, request.session.items):
+        job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+        running[job, tables] = pool.submit(run, job, *map(request.getfixturevalue, SETTINGS[tables]))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_rows(job: str, tables: str, running_jobs: dict[tuple[str, str], Future]) -> list[dict]:
+    return running_jobs[job, tables].result()
+
+
+@pytest.fixture
+def tables_dir(request: pytest.FixtureRequest, tables: str) -> str:
+    return request.getfixturevalue(SETTINGS[tables][1])

@@ -1,14 +1,11 @@
-"""Finding jobs by name, and running many of them side by side so that the suite keeps all cores busy."""
+"""All jobs by name, and the tables they are tested on."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from callsheet.plans import (
     analyses,
@@ -24,7 +21,6 @@ from callsheet.plans import (
     scores,
     syncs,
 )
-from tests.compare import rows
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -33,13 +29,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__
 }
 
-
-@contextmanager
-def run_selected(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start the ``job`` of every selected test that uses the requesting fixture."""
-    selected = [
-        item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {job: pool.submit(lambda name: rows(JOBS[name](spark, data_dir)), job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+# Each set of tables that whole jobs are run on, with the fixtures of its session and its folder.
+SETTINGS = {"sample": ("spark", "small_dir"), "messy": ("strained", "messy_dir"), "empty": ("spark", "empty_dir")}

@@ -284,8 +284,7 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
     ]
     logs += [log_file(f"brief-{n}.json", _run_record(dice)) for n in range(50)]
     spread_lines = [{**row, "line_no": row["line_no"] * 97} for rows in logs for row in rows]
-    return made_up.write_tables(
-        folder,
+    tables = dict(
         organizations=organizations,
         org_users=users,
         product_events=_events(dice),
@@ -294,3 +293,13 @@ def write_messy_tables(folder: Path, seed: int = 7) -> str:
         **_ci_tables(dice),
         **_sales_tables(dice),
     )
+    _add_newcomer(tables)
+    return made_up.write_tables(folder, **tables)
+
+
+def _add_newcomer(tables: dict[str, list[dict]]) -> None:
+    """An account that qualifies only in the last week, and has no user to be its contact."""
+    newcomer, last_week = "org_0000100", "2026-08-28 12:00:00"
+    tables["organizations"].append(made_up.org(newcomer))
+    tables["product_events"] += [made_up.event(None, newcomer, "visit_pricing", last_week) for _ in range(40)]
+    tables["ci_pipelines"] += [made_up.ci_run(newcomer, last_week) for _ in range(60)]

@@ -146,11 +146,10 @@ class Step:
         if type(body) is not dict:
             return "done"
         fields = defaultdict(lambda: None, body) | {key: len(body.get(key, "")) for key in ("signals", "cubes")}
+        explained = "{organization_id}: box {box}, {signals} signals"
         templates = {
             "list_pqas": "{pqa_count} PQAs of {eligible_orgs} eligible, run {run_date}",
-            "explain_account": "not scored" if fields[
-                "scored"
-            ] is False else "{organization_id}: box {box}, {signals} signals",
+            "explain_account": "not scored" if fields["scored"] is False else explained,
             "query_metric": "{row_count} rows",
             "list_metrics": "{cubes} cubes on the menu",
         }
@@ -371,9 +370,8 @@ def expected_log_results(data_dir: str) -> dict[str, list[dict]]:
             for run in agents
         ],
         "agent_runs": [
-            run.row(
-                "run_id", "question", "started_at", "ended_at", "models", "thinking_blocks", "answer"
-            ) for run in agents
+            run.row("run_id", "question", "started_at", "ended_at", "models", "thinking_blocks", "answer")
+            for run in agents
         ],
         "workflow_runs": [
             run.row(
@@ -395,9 +393,10 @@ def expected_log_results(data_dir: str) -> dict[str, list[dict]]:
         "step_summaries": [run.row(step_no=n, tool=step.tool, summary=step.summary) for run, n, step in steps],
         "token_usage": [run.row(**run.tokens) for run in runs],
         "answer_claims": [
-            run.row(
-                kind=kind, claim=claim
-            ) for run in runs for kind, found in stated(run.answer).items() for claim in found
+            run.row(kind=kind, claim=claim)
+            for run in runs
+            for kind, found in stated(run.answer).items()
+            for claim in found
         ],
         "evidence_pool": [run.row(**run.pool) for run in runs],
         "grounding_scores": [run.row(**run.grounding) for run in runs],

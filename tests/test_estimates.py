@@ -86,9 +86,8 @@ def test_previewed_ranks_at_any_size(spark, accounts):
         "abs(hash(id)) / 1e6 AS usage_score",
         "id % 5 DIV 3 AS buying_score",
     )
-    both = estimates.preview_ranks(scores).alias("guess").join(
-        scoring.rank_accounts(scores).alias("exact"), "organization_id"
-    )
+    guess, exact = estimates.preview_ranks(scores).alias("guess"), scoring.rank_accounts(scores).alias("exact")
+    both = guess.join(exact, "organization_id")
     errors = both.select(
         [F.expr(f"max(abs(guess.{axis}_pct_rank - exact.{axis}_pct_rank))") for axis in ("usage", "buying")]
     )

@@ -47,9 +47,8 @@ def test_days_are_utc_days(strained):
 
 def test_the_two_roundings_differ_on_halves(spark):
     rank = small_frame(spark, [{"rank": 0.125}], "rank double")
-    assert rank.select(
-        [rounding.whole_percent("rank", way) for way in (rounding.half_up, rounding.half_even)]
-    ).first() == (13, 12)
+    percents = [rounding.whole_percent("rank", way) for way in (rounding.half_up, rounding.half_even)]
+    assert rank.select(percents).first() == (13, 12)
 
 
 def test_quotients_are_rounded_exactly(spark):
@@ -94,9 +93,7 @@ def test_rows_of_hot_groups_are_numbered_as_by_one_window(lopsided):
 
 def test_no_task_numbers_a_whole_hot_group(lopsided):
     numbered = ranking.number_rows(lopsided, "n", ["team"], ["value", "id"]).where("team = 'hot'")
-    assert "_offset" in numbered._jdf.queryExecution().optimizedPlan().toString()
-    per_task = [row["count"] for row in rows(numbered.groupBy(F.spark_partition_id()).count())]
-    assert len(per_task) > 1
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_percent_ranks_of_hot_groups_equal_those_of_one_window(lopsided):

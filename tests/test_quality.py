@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callsheet.errors import CheckFailed
 from callsheet.functions.frames import small_frame
 from callsheet.operators.quality import assertions, checks, reconcile
-from callsheet.operators.quality.rules import AcceptedValues, InRange, NotNull, References, Unique
+from callsheet.operators.quality.rules import AcceptedValues, ForeignKey, InRange, NotNull, Unique
 from callsheet.plans import quality
 from callsheet.plans.marts import EXPORTED_MARTS, Marts, StoredMarts
 from callsheet.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def test_declared_rules_count_their_violations_within_their_filter(spark):
         Unique("people", "team", where="share > 0"): (3, 0, "pass"),
         AcceptedValues("people", "team", ("a", "b")): (6, 1, "error"),
         InRange("people", "share", at_least=0, at_most=1): (6, 2, "error"),
-        References("people", "team", "teams", "name"): (6, 3, "error"),
+        ForeignKey("people", "team", "teams", "name"): (6, 3, "error"),
     }
     report = checks.quality_report(tables, list(expected))
     found = tuples(report, "check_name", "column_name", "checked_rows", "violations", "status")
@@ -76,10 +76,10 @@ def test_assertions_on_scores_and_reasons_fire(example):
 
 
 def test_assertions_on_sync_tables_fire(example):
-    scores, syncs = example.org_scores, quality.sync_tables(example)
-    two_contacts = syncs["user_properties"].withColumn("is_pqa_contact", F.col("org_is_pqa"))
+    scores = example.org_scores
+    two_contacts = example.user_properties.withColumn("is_pqa_contact", F.col("org_is_pqa"))
     assert tuples(assertions.pqas_without_one_contact(scores, two_contacts)) == [(A, 2)]
-    swapped = syncs["crm_account_fields"].withColumn("is_pqa", F.col("organization_id") == B)
+    swapped = example.crm_account_fields.withColumn("is_pqa", F.col("organization_id") == B)
     assert tuples(assertions.crm_sync_gaps(scores, swapped)) == [
         (A, "missing from sync"),
         (B, "not a PQA in the scores"),

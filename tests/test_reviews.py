@@ -170,9 +170,8 @@ def test_propensity_holds_up_on_held_out_calls(spark, large_dir, tmp_path):
     areas = {name: auc_of_all_pairs(values, met) for name, values in scores.items()}
     assert areas["meeting_probability"] >= areas["intent_score"] - 0.02
     assert scores["meeting_probability"].mean() == pytest.approx(met.mean(), abs=0.07)
-    assert dict(
-        tuples(Warehouse(spark, str(tmp_path)).read("propensity_quality"), "scorer", "auc")
-    ) == pytest.approx(areas)
+    reported = Warehouse(spark, str(tmp_path)).read("propensity_quality")
+    assert dict(tuples(reported, "scorer", "auc")) == pytest.approx(areas)
 
 
 def test_this_weeks_outcomes_do_not_leak_into_its_predictions(spark, messy_dir, data_dir):

@@ -16,7 +16,7 @@ from callsheet.sources.csv_files import read_csv, write_csv
 from callsheet.sources.keyed_table import KeyedTable
 from callsheet.sources.tables import PRODUCT_TABLES, RAW_COLUMNS, read_table
 from callsheet.sources.warehouse import Warehouse
-from callsheet.sources.weights import WeightRule, Weights, read_weights_csv
+from callsheet.sources.weights import WeightRule, Weights
 from tests.compare import assert_same_rows, by, rows, stated, tuples
 from tests.made_up import ENTERPRISE, EXAMPLE, WEIGHTS, A, outcome
 
@@ -118,10 +118,15 @@ def test_refused_calls_write_nothing(spark, data_dir, tmp_path):
     assert not (tmp_path / "log").exists()
 
 
-def test_weights_survive_csv(spark, tmp_path):
+def test_weights_go_live_from_csv_only_if_they_keep_the_rules(spark, tmp_path):
     weights = Weights(tuple(WeightRule(**rule, description='Says "why", briefly') for rule in WEIGHTS))
-    write_csv(weights.to_frame(spark), str(tmp_path / "weights"))
-    assert set(Weights.from_frame(read_weights_csv(spark, str(tmp_path / "weights"))).rules) == set(weights.rules)
+    csv_path, data = str(tmp_path / "weights.csv"), str(tmp_path / "data")
+    write_csv(weights.to_frame(spark), csv_path)
+    ingest.load_weights(spark, csv_path, data)
+    write_csv(weights.with_weight("view_docs", -1).to_frame(spark), csv_path)
+    with pytest.raises(CheckFailed, match="range"):
+        ingest.load_weights(spark, csv_path, data)
+    assert set(Weights.from_frame(read_table(spark, data, "signal_weights")).rules) == set(weights.rules)
 
 
 def test_lines_of_a_session_file_keep_their_numbers_across_splits(strained, tmp_path):

@@ -86,9 +86,8 @@ def test_late_rows_undo_earlier_decisions(spark, data_dir, tmp_path):
     for number, (arrival, counted) in enumerate(arrivals):
         write_table(tmp_path / "feed" / f"{number}.parquet", "product_events", [arrival])
         job = create(CleanEvents, inputs, tmp_path / "state")
-        assert tuples(
-            job.catch_up(read_feed(spark, str(tmp_path / "feed"), "product_events")), "event_id"
-        ) == [(counted,)]
+        clean = job.catch_up(read_feed(spark, str(tmp_path / "feed"), "product_events"))
+        assert tuples(clean, "event_id") == [(counted,)]
 
 
 def test_deliveries_may_come_in_any_order_and_twice(spark, messy_dir, tmp_path):

@@ -74,7 +74,7 @@ def test_the_next_refresh_adds_a_run_and_brings_logged_calls_to_earlier_ones(spa
     earlier_scores = files_in(out / "export/org_scores.parquet/run_date=2026-08-24")
     assert main(["log-outcome", A, "meeting_booked", "--by", "a caller", *log]) == 0
     assert main(["log-outcome", B, "meeting_booked", "--by", "a caller", "--test", *log]) == 0
-    assert main(["refresh", "--data", example_dir, *log]) == 0
+    assert main(["refresh", "--data", example_dir, "--strict", *log]) == 0
 
     export = StoredMarts(Warehouse(spark, str(out / "export")))
     assert export.run_dates == list(weekly_runs(weeks=7))
