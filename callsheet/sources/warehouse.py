@@ -6,7 +6,7 @@ import re
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,13 +84,15 @@ class Warehouse:
         return self.read(name).where(F.col("run_date") == run_date).select(*rows.columns)
 
     def _write_runs(self, name: str, rows: DataFrame, run_dates: Collection[date]) -> None:
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(F.col("run_date").cast("string")).alias("runs"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
+        def write_empty(folder: str) -> None:
+            rows.drop("run_date").limit(0).write.parquet(folder, mode="overwrite")
+
+        # Dynamic overwrite skips a run that has no rows: it would neither clear its old rows nor record its columns.
+        folders = [f"{self.path(name)}/run_date={run_date}" for run_date in run_dates]
+        concurrently(self.spark, write_empty, [folder for folder in folders if files.exists(self.spark, folder)])
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
         writer.parquet(self.path(name), mode="overwrite")
-        # Dynamic overwrite leaves alone a run that has no rows this time.
-        for run_date in set(map(str, run_dates)).difference(written.get["runs"]):
-            rows.drop("run_date").limit(0).write.parquet(f"{self.path(name)}/run_date={run_date}", mode="overwrite")
+        concurrently(self.spark, write_empty, [folder for folder in folders if not files.exists(self.spark, folder)])
         self._schemas[name] = rows.schema
 
     def _run_list(self, name: str) -> str:

@@ -157,6 +157,10 @@ def snapshot(spark, value: int, *run_dates: date):
     return small_frame(spark, [{"run_date": day, "value": value} for day in run_dates], "value int, run_date date")
 
 
+def failing(df):
+    return df.where(F.raise_error("stopped half way").isNull())
+
+
 def test_building_a_run_again_replaces_that_run_only(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_runs({"scores": snapshot(spark, 1, FIRST, SECOND)}, [FIRST, SECOND])
@@ -171,12 +175,17 @@ def test_a_run_whose_build_stopped_is_seen_in_no_table(spark, tmp_path):
     warehouse.replace_runs({"scores": old, "reasons": old}, [FIRST, SECOND])
     new = snapshot(spark, 2, SECOND)
     with pytest.raises(Exception, match="stopped half way"):
-        warehouse.replace_runs(
-            {"scores": new, "reasons": new.where(F.raise_error("stopped half way").isNull())}, [SECOND]
-        )
+        warehouse.replace_runs({"scores": new, "reasons": failing(new)}, [SECOND])
     assert tuples(warehouse.read("scores")) == tuples(warehouse.read("reasons")) == [(1, FIRST)]
 
 
+def test_a_first_build_that_stopped_leaves_no_table(spark, tmp_path):
+    warehouse, new = Warehouse(spark, str(tmp_path)), snapshot(spark, 1, FIRST)
+    with pytest.raises(Exception, match="stopped half way"):
+        warehouse.replace_runs({"scores": new, "reasons": failing(new)}, [FIRST])
+    assert not warehouse.has("scores") and not warehouse.has("reasons")
+
+
 def test_a_missing_table_stops_the_job(spark):
     with pytest.raises(CheckFailed, match="org_scores is missing"):
         Warehouse(spark).read("org_scores")

@@ -69,11 +69,20 @@ def test_a_blocked_build_leaves_export_and_brief_untouched(spark, out, data_dir)
     assert tuples(errors, "run_date", "table_name", "check_name") == [(date(2026, 8, 31), "org_users", "relationships")]
 
 
-def test_the_next_refresh_adds_a_run_and_brings_logged_calls_to_earlier_ones(spark, out, example_dir):
+def test_a_restarted_refresh_adds_a_run_and_brings_logged_calls_to_earlier_ones(spark, out, example_dir, monkeypatch):
     log = ["--outcome-log", str(out / "log"), "--out", str(out)]
     earlier_scores = files_in(out / "export/org_scores.parquet/run_date=2026-08-24")
     assert main(["log-outcome", A, "meeting_booked", "--by", "a caller", *log]) == 0
     assert main(["log-outcome", B, "meeting_booked", "--by", "a caller", "--test", *log]) == 0
+
+    def die_while_exporting_outcomes(warehouse, name, *rest, write=Warehouse._write_runs):
+        if warehouse.path(name) == str(out / "export/org_outcomes.parquet"):
+            raise OSError("lost the machine")
+        write(warehouse, name, *rest)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost the machine"):
+        patched.setattr(Warehouse, "_write_runs", die_while_exporting_outcomes)
+        main(["refresh", "--data", example_dir, *log])
     assert main(["refresh", "--data", example_dir, "--strict", *log]) == 0
 
     export = StoredMarts(Warehouse(spark, str(out / "export")))
