@@ -75,7 +75,7 @@ def literal(value: Any, data_type: str) -> Column:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A frame of a few constant rows, built without starting Python workers."""
+    """A frame of a few constant rows, built without starting Python workers. Keys outside the schema are ignored."""
     return spark.range(1, numPartitions=1).select(F.inline(literal(list(rows), f"array<struct<{schema}>>")))
 
 

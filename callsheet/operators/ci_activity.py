@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _sums(*columns: str) -> list:
+def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
@@ -201,11 +201,9 @@ def _first_rows(answer: DataFrame, request: MetricRequest) -> DataFrame:
         for name in [*(request.order or default), *request.groups]
     ]
     top = answer.orderBy(*order).limit(request.limit)
-    in_order = Window.orderBy(*order)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return top.withColumns(
-        {
-            "position": F.row_number().over(in_order).cast("bigint"),
-            "truncated": F.count("*").over(everything) >= request.limit,
-        }
+    in_order = top.select(F.struct(F.monotonically_increasing_id(), F.struct("*").alias("row")).alias("ranked"))
+    return (
+        in_order.agg(F.sort_array(F.collect_list("ranked")).alias("rows"))
+        .select(F.posexplode("rows.row"), (F.size("rows") >= request.limit).alias("truncated"))
+        .selectExpr("col.*", "pos + 1L AS position", "truncated")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import ge, gt, le, lt, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,14 +37,7 @@ OPERATORS = {
     "afterDate": 1,
 }
 _DATE_OPERATORS = ("inDateRange", "beforeDate", "afterDate")
-_COMPARISONS = {
-    "gt": operator.gt,
-    "gte": operator.ge,
-    "lt": operator.lt,
-    "lte": operator.le,
-    "beforeDate": operator.lt,
-    "afterDate": operator.gt,
-}
+_COMPARISONS = {"gt": gt, "gte": ge, "lt": lt, "lte": le, "beforeDate": lt, "afterDate": gt}
 _READERS = {
     "string": str,
     "double": float,
@@ -106,7 +99,7 @@ class Filter:
             case "notEquals":
                 return value.isNull() | ~value.isin(values)
             case "contains":
-                return reduce(operator.or_, [F.lower(value).contains(part.lower()) for part in values])
+                return reduce(or_, [F.lower(value).contains(part.lower()) for part in values])
             case "inDateRange":
                 return value.between(*values)
             case comparison:

@@ -15,6 +15,7 @@ from callsheet.session import concurrently
 from callsheet.vocabulary import EVENT_NAMES
 
 USER_FIELDS = ("organization_id", "country", "device_type", "source")
+_COMPARED_WITH_PARENT = ("created_at", "organization_id", "project_id")
 
 
 def cleaning_waterfall(raw: DataFrame, staged: DataFrame, cutoff: date) -> DataFrame:
@@ -125,17 +126,18 @@ def _contradictions(rows: DataFrame, **rules: str) -> DataFrame:
 
 def consistency_profile(staged: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
     """Count records that contradict each other across the seven staged tables."""
-    users, projects, workflows, jobs = (
-        staged[name] for name in ("org_users", "ci_projects", "ci_workflows", "ci_jobs")
-    )
-    deduplicated = [staged["product_events"].drop("event_id"), staged["ci_pipelines"]]
+    users, projects, workflows = staged["org_users"], staged["ci_projects"], staged["ci_workflows"]
+    jobs = staged["ci_jobs"].select("job_id", "workflow_id", "status", "started_at", "stopped_at")
+    # An event's id is needed only to spread the rows of a hot key, and its hash does that in four bytes.
+    deduplicated = [staged["product_events"].withColumn("event_id", F.hash("event_id")), staged["ci_pipelines"]]
     events, runs = concurrently(users.sparkSession, materialize, deduplicated)
 
     def with_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
         joined = children
         for name, parent in parents.items():
             key = parent.columns[0]
-            joined = lookup(joined, parent.select(key, F.struct("*").alias(name)), [key], sized_by=children)
+            compared = F.struct(*[column for column in _COMPARED_WITH_PARENT if column in parent.columns])
+            joined = lookup(joined, parent.select(key, compared.alias(name)), [key], sized_by=children)
         return joined
 
     milestones = (

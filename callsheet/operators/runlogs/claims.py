@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.frames import computed_once, record, rows_of
 from callsheet.functions.json_values import parse_document
-from callsheet.functions.text import find_all, only_at, replace_all
+from callsheet.functions.text import find_all, only_at, replace_all, strip
 from callsheet.operators.runlogs.parsing import RUN
 
 # What counts as a claim, and what merely contains digits.
@@ -67,7 +67,7 @@ def returned_values(steps: DataFrame) -> DataFrame:
 
     is_quoted = is_json & piece.startswith('"')
     is_key = is_quoted & piece.endswith(":")
-    unquoted = F.when(is_quoted, F.try_parse_json(F.rtrim(piece, F.lit(":"))).try_cast("string")).otherwise(piece)
+    unquoted = F.when(is_quoted, F.try_parse_json(strip(piece, ":")).try_cast("string")).otherwise(piece)
     role = F.when(is_key, "key").when(is_json & ~is_quoted, "number").otherwise("prose")
     text, is_prose = F.col("text"), F.col("role") == "prose"
     numbers = (

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import computed_once, named, total
+from callsheet.functions.frames import computed_once, named, total, union_all
 from callsheet.functions.parsing import parse_boolean, parse_date, parse_instant, parse_int
 from callsheet.functions.skew import lookup
 from callsheet.functions.text import SPACE_SEPARATORS, null_if_empty, strip
@@ -112,15 +112,13 @@ def user_dimension(users: DataFrame, organizations: DataFrame) -> DataFrame:
 
 def staging_summary(table: str, raw: DataFrame) -> DataFrame:
     """One row on what staging does to a table: rows in and out, cells it cannot read, and the time span."""
-    kept = drop_copies(table, raw)
-    parsers = TYPED_COLUMNS[table]
-    unreadable = [
-        (F.col(name).isNotNull() & parse(F.col(name)).isNull()).cast("int") for name, parse in parsers.items()
-    ]
+    unreadable = sum(
+        (F.isnotnull(column) & parse(F.col(column)).isNull()).cast("int")
+        for column, parse in TYPED_COLUMNS[table].items()
+    )
     time = parse_instant(F.col(record_time(table)))
-    rows = kept.select(named(raw_row=int(kept is raw), staged_row=1, unreadable=sum(unreadable), time=time))
-    if kept is not raw:
-        rows = rows.unionByName(raw.select(named(raw_row=1)), allowMissingColumns=True)
+    kept = drop_copies(table, raw).select(named(staged_row=1, unreadable=unreadable, time=time))
+    rows = union_all([kept, raw.select(named(raw_row=1))])
     return rows.select(
         named(
             table_name=table,

@@ -126,21 +126,24 @@ def tune_weights(
         scores = score_scenarios(calls, candidates).withColumnRenamed("intent_score", "score")
         return area_under_roc(scores, "scenario", len(candidates))
 
-    steps = [TuningStep(live, auc) for auc in measure([live]).values()]
-    while 0 < len(steps) <= max_steps:
-        current = steps[-1].weights
-        changes = [
-            (rule.behavior, old, new)
-            for rule in live.signals
-            for old in [current.weight_of(rule.behavior)]
-            for new in (old - 1, old + 1)
-            if new in WEIGHT_RANGE
-        ]
-        candidates = [current.with_weight(signal, new) for signal, _, new in changes]
+    starting_auc = measure([live]).get(0)
+    if starting_auc is None:
+        return []
+    steps = [TuningStep(live, starting_auc)]
+    for _ in range(max_steps):
+        current = steps[-1]
+        changes = _one_point_changes(current.weights, [rule.behavior for rule in live.signals])
+        candidates = [current.weights.with_weight(signal, new_weight) for signal, _, new_weight in changes]
         aucs = measure(candidates) if candidates else {}
         # The changes are ordered by signal, then weight, and max keeps the first of equals.
         best = max(range(len(candidates)), key=aucs.get, default=None)
-        if best is None or aucs[best] <= steps[-1].auc:
+        if best is None or aucs[best] <= current.auc:
             break
         steps.append(TuningStep(candidates[best], aucs[best], *changes[best]))
     return steps
+
+
+def _one_point_changes(weights: Weights, signals: Sequence[str]) -> list[tuple[str, int, int]]:
+    """Every allowed (signal, old weight, new weight) that is one point away."""
+    now = {signal: weights.weight_of(signal) for signal in signals}
+    return [(signal, old, new) for signal, old in now.items() for new in (old - 1, old + 1) if new in WEIGHT_RANGE]

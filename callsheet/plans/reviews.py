@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import cached_property
 from itertools import count
 from urllib.parse import quote
@@ -158,7 +159,7 @@ def propose(month: Review, proposal: what_if.Proposal, warehouse: Warehouse) ->
     live = month.marts.weights
     proposed, totals = proposal.applied_to(live), month.evidence()
     lift = month.lift.where(F.col("signal") == proposal.signal).first()
-    facts = {**(lift.asDict() if lift else {}), **vars(proposal), "old_weight": live.weight_of(proposal.signal)}
+    facts = {**(lift.asDict() if lift else {}), **asdict(proposal), "old_weight": live.weight_of(proposal.signal)}
     evidence = (
         "With {signal} as a reason, {meetings_with} of {called_with} calls booked a meeting; without it, "
         "{meetings_without} of {called_without} did."
@@ -210,9 +211,7 @@ def tune_weights(
         gain = f"They move the area under the ROC curve from {float(steps[0].auc):.3f} to {float(steps[-1].auc):.3f}."
         note = ["# Weights tuned on this month's calls", gain, _calls_sentence(totals)]
         _write_proposal(Warehouse(spark, out_dir), f"{month.until}-tuned", steps[-1].weights, note)
-    rows = [
-        {**vars(step), "weights": None, "round_no": number, "auc": float(step.auc)} for number, step in enumerate(steps)
-    ]
+    rows = [{**asdict(step), "round_no": number, "auc": float(step.auc)} for number, step in enumerate(steps)]
     return small_frame(spark, rows, schema)
 
 

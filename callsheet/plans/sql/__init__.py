@@ -1,16 +1,17 @@
 """What each job returns, said again in plain DuckDB SQL with no thought for scale. The tests hold the jobs to it.
 
-``<job>.sql`` states the job of that name; the other files state steps that several jobs share. A file reads the input
-tables by their names, and the results of other files that its ``-- uses:`` line lists.
+``<module>/<job>.sql`` states the job of that name, ``shared`` holds steps that several jobs have in common, and
+``callsheet/streaming/sql`` states the tables that only streams build. A file reads the input tables by their names,
+and the results of the other files that its ``-- uses:`` line lists.
 """
 
 from __future__ import annotations
 
 import re
 from functools import cache
-from importlib.resources import files
+from pathlib import Path
 
-_FOLDER = files(__name__)
+_FILES = {path.stem: path for path in Path(__file__).parents[2].rglob("*.sql")}
 _USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 # Shorthands for typing a raw column, written instant(column) and whole_number(column). Times are UTC without a zone.
@@ -23,12 +24,12 @@ _MACROS = {
 
 
 def names() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
+    return sorted(_FILES)
 
 
 @cache
 def _text(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 @cache

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default format, this one has statistics, so scans can skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs and stream batches repeat many stages, more than the default of 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column expression slows down building plans.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,15 +38,24 @@ class KeyedTable:
     def next_version(self) -> int:
         return max((version for version, _ in self._folders()), default=-1) + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None, crowded: bool = False) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        crowded: bool = False,
+        within: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or those as of just before a version.
 
         ``matching`` holds some of the key columns. Only rows with those values are merged and returned. Say that the
-        search is ``crowded`` if one such value may hold a large share of the table.
+        search is ``crowded`` if one such value may hold a large share of the table. ``within`` is a condition on key
+        columns that lets the scan skip files.
         """
         folders = [(version, kind) for version, kind in self._folders() if before is None or version < before]
         start = max((index for index, (_, kind) in enumerate(folders) if kind == "whole"), default=0)
         rows = self._scan(folders[start:])
+        if within is not None:
+            rows = rows.where(within)
         if matching is not None:
             # Inside a struct, null matches null.
             wanted = F.struct(*matching.columns).alias("_wanted")

@@ -84,15 +84,16 @@ class Warehouse:
         return self.read(name).where(F.col("run_date") == run_date).select(*rows.columns)
 
     def _write_runs(self, name: str, rows: DataFrame, run_dates: Collection[date]) -> None:
-        def write_empty(folder: str) -> None:
-            rows.drop("run_date").limit(0).write.parquet(folder, mode="overwrite")
-
-        # Dynamic overwrite skips a run that has no rows: it would neither clear its old rows nor record its columns.
+        """Dynamic overwrite skips a run without rows. A marker that survives it shows which old rows have to go."""
         folders = [f"{self.path(name)}/run_date={run_date}" for run_date in run_dates]
-        concurrently(self.spark, write_empty, [folder for folder in folders if files.exists(self.spark, folder)])
+        for folder in folders:
+            if files.exists(self.spark, folder):
+                files.write_text(self.spark, f"{folder}/_STALE", "")
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
         writer.parquet(self.path(name), mode="overwrite")
-        concurrently(self.spark, write_empty, [folder for folder in folders if not files.exists(self.spark, folder)])
+        for folder in folders:
+            if not files.exists(self.spark, folder) or files.exists(self.spark, f"{folder}/_STALE"):
+                rows.drop("run_date").limit(0).write.parquet(folder, mode="overwrite")
         self._schemas[name] = rows.schema
 
     def _run_list(self, name: str) -> str:

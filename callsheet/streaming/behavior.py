@@ -67,16 +67,8 @@ class IncrementalBehavior:
             )
         )
         stored = self.tallies.read(version, matching=increments.select("user_id"))
-        return (
-            union_all([increments, stored])
-            .groupBy("user_id")
-            .agg(
-                *merged_tallies(),
-                F.expr(
-                    "(min(first_lost) = min(first_event_at) OR max(last_lost) = max(last_event_at)) IS TRUE AS is_stale"
-                ),
-            )
-        )
+        is_stale = F.expr("(min(first_lost) = min(first_event_at) OR max(last_lost) = max(last_event_at)) IS TRUE")
+        return union_all([increments, stored]).groupBy("user_id").agg(*merged_tallies(), is_stale.alias("is_stale"))
 
     def catch_up(self, deliveries: Mapping[str, DataFrame]) -> DataFrame:
         """Apply the named deliveries that have not been finished before, and return the mart."""

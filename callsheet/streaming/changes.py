@@ -35,7 +35,9 @@ class PreferredCopies:
     def merge(self, raw: DataFrame, version: int) -> DataFrame:
         """Take in raw rows and return the typed changes. Rows that were seen before change nothing."""
         key, order = key_of(self.source), staging.copy_order(self.source, self.columns)
-        holders = self.stored.read(version, matching=raw.select(key))
+        # Where ids grow with time, their range keeps the search to the part of history that the batch reaches into.
+        lowest, highest = raw.agg(F.min(key), F.max(key)).first()
+        holders = self.stored.read(version, matching=raw.select(key), within=F.col(key).between(lowest, highest))
         contest = (
             union_all([raw.select(key, *named(copy=order)), holders.select(key, *named(copy=order, holder=order))])
             .groupBy(key)
