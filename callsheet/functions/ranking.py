@@ -3,7 +3,8 @@
 A plain window sorts each group in a single task. That fails when the group is every account of a run, or a service
 user with a third of all events. So each function here first measures the groups. Small ones get the plain window.
 Hot ones are cut into ordered slices that are worked on in parallel, and each slice adds what the earlier slices
-carry over, which is one row per slice. Both routes give the same result.
+carry over, which is one row per slice. Both routes give the same result. Whatever is joined back is written out
+first, so that Spark knows its size and can spare the large side a shuffle.
 
 ``sized_by`` is an optional cheaper frame in which to measure, such as the raw table. It needs only some of the
 ``partition_by`` columns.
@@ -54,7 +55,7 @@ def with_standings(
 
     ranked = df
     for name, value in values.items():
-        standings = _standings_of_values(df, value, partition_by).withColumnRenamed("standing", name)
+        standings = materialize(_standings_of_values(df, value, partition_by).withColumnRenamed("standing", name))
         ranked = lookup(ranked, standings, [*partition_by, value], sized_by=df)
     return ranked.select(*df.columns, *values)
 
@@ -120,7 +121,7 @@ def _sum_across_slices(
         .dropna(how="all", subset=list(carries))
     )
     return (
-        join_null_safe(_sum_so_far(sliced, totals, keys, order_by), carried, keys, "left")
+        join_null_safe(_sum_so_far(sliced, totals, keys, order_by), materialize(carried), keys, "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in totals})
         .drop("_slice", *carries)
     )

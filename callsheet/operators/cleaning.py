@@ -60,23 +60,26 @@ def fill_organization(events: DataFrame, users: DataFrame) -> DataFrame:
     return _mark_unassigned(events.where(~_needs_lookup())).unionByName(filled)
 
 
-def trusted_events(events: DataFrame, users: DataFrame, cutoff: date = DATA_CUTOFF) -> DataFrame:
+def trusted_events(
+    events: DataFrame, users: DataFrame, cutoff: date = DATA_CUTOFF, apart_by: Sequence[str] = ()
+) -> DataFrame:
     """The events that count, with organizations filled.
 
     Most events need neither a user lookup nor a comparison with other events, and pass without a shuffle. For the
-    rest, an aggregate keeps each user's first one-time event, so no user's history is ever sorted.
+    rest, an aggregate keeps each user's first one-time event, so no user's history is ever sorted. Rows that differ in
+    an ``apart_by`` column are cleaned as separate histories.
     """
     countable = events.where(has_valid_name() & is_before(cutoff))
     own_group = F.when(~is_one_time(), F.col("event_id")).alias("own_group")
     firsts = (
         countable.where(_needs_work())
-        .groupBy(*USER_BEHAVIOR, own_group)
+        .groupBy(*USER_BEHAVIOR, *apart_by, own_group)
         .agg(F.expr("min(struct(event_timestamp, event_id, organization_id)) AS first"))
-        .select(*USER_BEHAVIOR, "first.*")
+        .select(*USER_BEHAVIOR, *apart_by, "first.*")
     )
     return (
         _mark_unassigned(countable.where(~_needs_work()))
-        .select(*TRUSTED_COLUMNS)
+        .select(*TRUSTED_COLUMNS, *apart_by)
         .unionByName(_take_organization_from_user(firsts, users))
     )
 

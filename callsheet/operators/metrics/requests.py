@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import ge, gt, le, lt, or_
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
+from callsheet.functions.frames import all_of
 from callsheet.functions.times import midnight, utc_day
 from callsheet.operators.metrics import catalog
 from callsheet.operators.run_windows import ONE_DAY
@@ -85,10 +87,19 @@ class Filter:
     def holds_for(self, value: Column) -> Column:
         values = self._typed_values()
         if self._data_type == "timestamp":
-            if self.operator == "inDateRange":
-                # Bounds on the column itself reach the scan.
-                return (value >= midnight(values[0])) & (value < midnight(values[1] + ONE_DAY))
-            value = utc_day(value)
+            return self._holds_for(utc_day(value), values) & self._scan_bounds(value, values)
+        return self._holds_for(value, values)
+
+    def _scan_bounds(self, instant: Column, days: list[date]) -> Column:
+        """What the filter implies about the instant itself. Unlike a condition on its day, a scan can use this."""
+        bounds = []
+        if self.operator in ("gt", "gte", "afterDate", "inDateRange", "equals"):
+            bounds.append(instant >= midnight(min(days)))
+        if self.operator in ("lt", "lte", "beforeDate", "inDateRange", "equals"):
+            bounds.append(instant < midnight(max(days) + ONE_DAY))
+        return all_of(bounds)
+
+    def _holds_for(self, value: Column, values: list) -> Column:
         match self.operator:
             case "set":
                 return value.isNotNull()

@@ -14,6 +14,9 @@ from callsheet import files
 from callsheet.errors import CheckFailed
 from callsheet.session import concurrently, scratch_folder
 
+# Tables whose files are sorted by time, so that a scan for a period skips most of each file.
+FILE_ORDER = {"clean_events": "event_timestamp"}
+
 
 class Warehouse:
     """Each table is the folder ``<root>/<name>.parquet``. Without a root, a fresh shared folder is used.
@@ -51,6 +54,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
+        if name in FILE_ORDER:
+            rows = rows.sortWithinPartitions(FILE_ORDER[name])
         rows.write.parquet(self.path(name), mode="overwrite")
         self._schemas[name] = rows.schema
         return self.read(name)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, named, record, rows_of, union_all
+from callsheet.functions.frames import named, record, rows_of, union_all
 from callsheet.operators import staging
 from callsheet.operators.cleaning import USER_BEHAVIOR, is_one_time, trusted_events
 from callsheet.sources.keyed_table import DELETED, KeyedTable
@@ -60,13 +60,12 @@ def clean_event_changes(
     changed = copies.merge(raw, version)
     contested = changed.where(is_one_time()).select(*USER_BEHAVIOR)
     one_time = union_all([copies.staged(version, contested), changed]).where(is_one_time())
-    # A rival that this batch did not touch has no sign: it is there both before and after.
-    contest = materialize(one_time.groupBy(*copies.columns).agg(F.collect_set(DELETED).alias("signs")))
-
-    def trusted(as_before: bool) -> DataFrame:
-        is_present = (F.size("signs") == 0) | F.array_contains("signs", as_before)
-        repeatable = changed.where(~is_one_time() & (F.col(DELETED) == as_before)).drop(DELETED)
-        events = repeatable.unionByName(contest.where(is_present).drop("signs"))
-        return trusted_events(events, users, cutoff).withColumn(DELETED, F.lit(as_before))
-
-    return trusted(as_before=True).unionByName(trusted(as_before=False))
+    # A rival that this batch did not touch has no sign of its own: it is there both before and after.
+    rivals = (
+        one_time.groupBy(*copies.columns)
+        .agg(F.expr(f"coalesce(max({DELETED}), true) AS was_there"), F.expr(f"min({DELETED}) IS NOT TRUE AS is_there"))
+        .withColumn(DELETED, F.expr("explode(array(true, false))"))
+        .where(f"if({DELETED}, was_there, is_there)")
+        .select(*changed.columns)
+    )
+    return trusted_events(changed.where(~is_one_time()).unionByName(rivals), users, cutoff, apart_by=[DELETED])

@@ -1,11 +1,15 @@
 """The physical plans keep the promises that the code's comments make about large inputs."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from callsheet.functions.frames import materialize
 from callsheet.operators import cleaning, scoring
-from callsheet.plans.marts import Marts
+from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest
+from callsheet.plans.marts import Marts, StoredMarts
+from callsheet.sources.warehouse import Warehouse
 
 
 def final_plan(df: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -53,3 +57,13 @@ def test_a_busy_user_without_an_organization_is_split_in_the_lookup(spark, capsy
     )
     users = session.range(100).selectExpr("string(id) AS user_id", "'org_0001' AS organization_id")
     assert "skew=true" in final_plan(cleaning.trusted_events(materialize(events), users), capsys)
+
+
+def test_a_date_filter_and_the_pinned_run_reach_the_scan_of_the_export(spark, marts, capsys):
+    export = StoredMarts(Warehouse(spark), ("clean_events", "org_scores"))
+    export.save(marts, marts.run_dates)
+    recent = Filter("events.event_timestamp", "afterDate", ["2026-08-01"])
+    MetricLayer(export).query(MetricRequest(["events.event_count"], filters=[recent])).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", capsys.readouterr().out)
+    MetricLayer(export).query(MetricRequest(["org_scores.pqa_count"])).explain("formatted")
+    assert re.search(r"PartitionFilters: .*2026-08-31.*\nReadSchema: struct<is_pqa:boolean>", capsys.readouterr().out)
