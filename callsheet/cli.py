@@ -15,7 +15,7 @@ from callsheet.operators.call_list import call_list, explain_accounts
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT
 from callsheet.operators.what_if import Proposal
-from callsheet.plans import ingest, refresh, reviews, run_logs, sales
+from callsheet.plans import ingest, live, refresh, reviews, run_logs, sales
 from callsheet.plans.marts import StoredMarts
 from callsheet.run_calendar import HISTORY_WEEKS, LATEST_RUN, as_date, pick_run
 from callsheet.session import build_session
@@ -27,6 +27,7 @@ Command = Callable[[SparkSession, Namespace], list[DataFrame]]
 
 EXIT_REFUSED = 2
 EXIT_CHECK_FAILED = 1
+STARTING = "starting"
 
 
 def _export(spark: SparkSession, options: Namespace) -> StoredMarts:
@@ -40,7 +41,7 @@ def _load(spark: SparkSession, options: Namespace) -> list[DataFrame]:
 
 def _load_weights(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Make a CSV of weights, such as an approved proposal, the live weights."""
-    return [ingest.load_weights(spark, options.csv, options.data)]
+    return [ingest.load_weights(spark, None if options.csv == STARTING else options.csv, options.data)]
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -127,6 +128,13 @@ def _scorecard(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     return [graded.select("run_id", "kind", "finished", "met_goal", "evidence_pct", "failed_checks")]
 
 
+def _follow(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Keep a table current from feeds between refreshes."""
+    return [
+        live.follow(spark, options.data, options.table, options.feeds, options.out, options.every, options.run_date)
+    ]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="callsheet", description=__doc__)
     parser.add_argument("--show", type=int, default=DEFAULT_LIMIT, help="rows to print")
@@ -143,7 +151,7 @@ def _parser() -> ArgumentParser:
     option = add("load", _load, "data")
     option("--csv", required=True, help="folder with one <table>.csv file or folder per table")
 
-    add("load-weights", _load_weights, "data")("csv")
+    add("load-weights", _load_weights, "data")("csv", help=f"a CSV file or folder, or '{STARTING}' for those of v0")
 
     option = add("refresh", _refresh, "data", "out")
     option("--run-date", default=LATEST_RUN)
@@ -190,6 +198,12 @@ def _parser() -> ArgumentParser:
     option("--records", nargs="+", default=[], help="folders of .json files that hold one run record each")
     option("--record-lines", nargs="+", default=[], help="folders of run records as a refresh writes them")
     option("--all", action="store_true", help="also grade runs that used no score tool")
+
+    option = add("follow", _follow, "data", "out")
+    option("table", choices=live.LIVE_TABLES)
+    option("--feeds", required=True, help="folder with one folder of arriving files per input table")
+    option("--run-date", default=LATEST_RUN, help="the coming run, which sets the window and the cutoff")
+    option("--every", help="batch interval such as '5 minutes'; by default, stop once caught up")
     return parser
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark escapes quotes with a backslash unless told otherwise. Reading quoted line breaks gives each file to one
 # task, so a large export should come as many files.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+STRICT_READING = {**DIALECT, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
 ROWS_PER_FILE = 250_000
 
 
@@ -20,4 +21,4 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     A file with another header, or a row with another number of fields, fails the read instead of shifting values.
     """
-    return spark.read.options(**DIALECT, header=True, enforceSchema=False, mode="FAILFAST").csv(path, schema=schema)
+    return spark.read.options(**STRICT_READING).csv(path, schema=schema)

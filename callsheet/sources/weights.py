@@ -82,6 +82,27 @@ class Weights:
         return Weights(tuple(changed))
 
 
+# The expert weights of score v0, to start from: behaviour, source, family, points, in account score, in user score.
+STARTING_WEIGHTS = Weights(
+    (
+        WeightRule("signup", "event", "setup", 0, False, False),
+        WeightRule("connect_repository", "event", "setup", 0, False, False),
+        WeightRule("create_project", "event", "setup", 0, False, False),
+        WeightRule("first_pipeline", "event", "setup", 0, False, False),
+        WeightRule("run_workflow", "event", "usage", 1, False, True),
+        WeightRule("run_test", "event", "usage", 1, False, True),
+        WeightRule("successful_pipeline", "event", "usage", 1, False, True),
+        WeightRule("failed_pipeline", "event", "usage", 1, False, True),
+        WeightRule("view_docs", "event", "usage", 1, True, True),
+        WeightRule("invite_member", "event", "usage", 3, True, True),
+        WeightRule("use_parallelism", "event", "usage", 10, True, True),
+        WeightRule("visit_pricing", "event", "buying", 2, True, True),
+        WeightRule("start_trial", "event", "buying", 5, True, True),
+        WeightRule(PIPELINE_SIGNAL, "ci", "usage", 1, True, False),
+    )
+)
+
+
 def read_weights_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed weights table from headed CSV, such as an accepted proposal. Any bad cell fails the read."""
     return read_csv(spark, path, SCHEMAS["signal_weights"])

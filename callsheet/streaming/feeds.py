@@ -7,17 +7,27 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from callsheet.functions.frames import materialize, scratch_scope
+from callsheet.sources.csv_files import STRICT_READING
 from callsheet.sources.keyed_table import KeyedTable
 from callsheet.sources.tables import SCHEMAS
 
 
+def _reader(spark: SparkSession, table: str, files_per_batch: int | None) -> DataStreamReader:
+    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**batching)
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files with the columns of an input table keep arriving."""
-    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**batching).parquet(folder)
+    return _reader(spark, table, files_per_batch).parquet(folder)
+
+
+def read_outcome_feed(spark: SparkSession, log_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the CSV outcome log as calls are appended to it."""
+    return _reader(spark, "call_outcomes", files_per_batch).options(**STRICT_READING).csv(log_folder)
 
 
 def add_onto(table: KeyedTable, version: int, increments: DataFrame) -> None:

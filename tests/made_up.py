@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from itertools import count
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from callsheet.sources.tables import SCHEMAS
+from callsheet.sources.weights import STARTING_WEIGHTS
 
 IN_WINDOW = "2026-08-10 12:00:00+00:00"
 _ARROW_TYPES = {
@@ -29,19 +31,7 @@ def weight(behavior: str, family: str, points: int, in_org: bool, in_user: bool,
     )
 
 
-# The default weights.
-WEIGHTS = [
-    *(weight(name, "setup", 0, False, False) for name in ("signup", "connect_repository", "create_project")),
-    weight("first_pipeline", "setup", 0, False, False),
-    *(weight(name, "usage", 1, False, True) for name in ("run_workflow", "run_test", "successful_pipeline")),
-    weight("failed_pipeline", "usage", 1, False, True),
-    weight("view_docs", "usage", 1, True, True),
-    weight("invite_member", "usage", 3, True, True),
-    weight("use_parallelism", "usage", 10, True, True),
-    weight("visit_pricing", "buying", 2, True, True),
-    weight("start_trial", "buying", 5, True, True),
-    weight("pipelines_run", "usage", 1, True, False, source="ci"),
-]
+WEIGHTS = list(map(asdict, STARTING_WEIGHTS.rules))
 
 
 def org(organization_id: str, plan: str | None = "free", active: str | None = "True") -> dict:

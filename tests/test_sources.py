@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,9 +17,9 @@ from callsheet.sources.csv_files import read_csv, write_csv
 from callsheet.sources.keyed_table import KeyedTable
 from callsheet.sources.tables import PRODUCT_TABLES, RAW_COLUMNS, read_table
 from callsheet.sources.warehouse import Warehouse
-from callsheet.sources.weights import WeightRule, Weights
+from callsheet.sources.weights import STARTING_WEIGHTS, Weights
 from tests.compare import assert_same_rows, by, rows, stated, tuples
-from tests.made_up import ENTERPRISE, EXAMPLE, WEIGHTS, A, outcome
+from tests.made_up import ENTERPRISE, EXAMPLE, A, outcome
 
 HEADER = ",".join(RAW_COLUMNS["call_outcomes"])
 FIRST, SECOND = date(2026, 8, 24), date(2026, 8, 31)
@@ -119,7 +120,7 @@ def test_refused_calls_write_nothing(spark, data_dir, tmp_path):
 
 
 def test_weights_go_live_from_csv_only_if_they_keep_the_rules(spark, tmp_path):
-    weights = Weights(tuple(WeightRule(**rule, description='Says "why", briefly') for rule in WEIGHTS))
+    weights = Weights(tuple(replace(rule, description='Says "why", briefly') for rule in STARTING_WEIGHTS.rules))
     csv_path, data = str(tmp_path / "weights.csv"), str(tmp_path / "data")
     write_csv(weights.to_frame(spark), csv_path)
     ingest.load_weights(spark, csv_path, data)

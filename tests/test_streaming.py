@@ -6,90 +6,92 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from callsheet.plans.marts import Inputs
+from callsheet.plans import live, sales
+from callsheet.plans.marts import Inputs, Marts
+from callsheet.sources.csv_files import write_csv
 from callsheet.sources.tables import read_table
-from callsheet.streaming.agent_runs import LiveRuns
 from callsheet.streaming.behavior import IncrementalBehavior
-from callsheet.streaming.events import BuyingSignals, CleanEvents, EventQuality
-from callsheet.streaming.feeds import FeedJob, read_feed
-from callsheet.streaming.outcomes import LatestOutcomes
-from callsheet.streaming.scores import LiveScores, both_feeds
+from callsheet.streaming.feeds import FeedJob
 from tests.compare import assert_same_rows, rows, stated, tuples
-from tests.made_up import A, event, user, write_table
+from tests.made_up import A, event, org, outcome, user, write_table
 from tests.slow_grader import expected_log_results
 
 BATCHES = 3
 
-# Each job, the feeds it follows, and the SQL file that states its final table.
+# Each live table, the feeds it follows, and the SQL file that states its final rows.
 CASES = {
-    CleanEvents: (["product_events"], "clean_events"),
-    EventQuality: (["product_events"], "daily_event_faults"),
-    BuyingSignals: (["product_events"], "daily_buying_signals"),
-    LatestOutcomes: (["call_outcomes"], "standing_outcomes"),
-    LiveScores: (["product_events", "ci_pipelines"], "org_scores"),
-    LiveRuns: (["run_logs"], None),
+    "clean_events": (["product_events"], "clean_events"),
+    "event_quality": (["product_events"], "daily_event_faults"),
+    "buying_signals": (["product_events"], "daily_buying_signals"),
+    "latest_outcomes": (["call_outcomes"], "standing_outcomes"),
+    "org_scores": (["product_events", "ci_pipelines"], "org_scores"),
+    "agent_runs": (["run_logs"], None),
 }
 
 
-def create(kind: type[FeedJob], inputs: Inputs, folder: Path) -> FeedJob:
-    if kind is LiveScores:
-        return kind(inputs.spark, str(folder), inputs.staged("organizations"), inputs.users, inputs.weights)
-    static = [inputs.users] if "product_events" in CASES[kind][0] else []
-    return kind(inputs.spark, str(folder), *static)
+def follow_with_a_crash(table: str, marts: Marts, folder: Path) -> list[dict]:
+    """Feed a job in three batches. It dies after storing the second, before Spark has noted that, and is restarted."""
+    for source in CASES[table][0]:
+        dealt = marts.raw(source).repartition(BATCHES)
+        if source == "call_outcomes":
+            write_csv(dealt, str(folder / source))
+        else:
+            dealt.write.parquet(str(folder / source))
 
+    def create() -> tuple[FeedJob, DataFrame]:
+        return live.job_and_feed(marts, table, str(folder), str(folder / "state"), files_per_batch=1)
 
-def follow_with_a_crash(kind: type[FeedJob], inputs: Inputs, folder: Path) -> list[dict]:
-    """Feed a job in three batches. It dies after storing the second, before Spark has noted that, and is restarted."""
-    feeds = []
-    for table in CASES[kind][0]:
-        whole = pq.read_table(f"{inputs.data_dir}/{table}.parquet").to_pylist()
-        for number in range(BATCHES):
-            write_table(folder / table / f"{number}.parquet", table, whole[number::BATCHES])
-        feeds.append(read_feed(inputs.spark, str(folder / table), table, files_per_batch=1))
-    feed = both_feeds(*feeds) if kind is LiveScores else feeds[0]
-
-    doomed = create(kind, inputs, folder / "state")
-
-    def merge_and_die(batch, version):
-        kind.merge(doomed, batch, version)
+    doomed, feed = create()
+
+    def merge_and_die(batch, version, merge=doomed.merge):
+        merge(batch, version)
         if version == 1:
             raise RuntimeError("lost the machine")
 
     doomed.merge = merge_and_die
     with pytest.raises(StreamingQueryException, match="lost the machine"):
         doomed.catch_up(feed)
-    return rows(create(kind, inputs, folder / "state").catch_up(feed))
+    restarted, feed = create()
+    return rows(restarted.catch_up(feed))
 
 
 @pytest.fixture(scope="module")
-def final_tables(spark, messy_dir, tmp_path_factory):
+def final_tables(strained, messy_dir, tmp_path_factory):
     with ThreadPoolExecutor(len(CASES)) as pool:
-        inputs = Inputs(spark, messy_dir)
-        yield {kind: pool.submit(follow_with_a_crash, kind, inputs, tmp_path_factory.mktemp("feed")) for kind in CASES}
+        marts = Marts(strained, messy_dir)
+        yield {name: pool.submit(follow_with_a_crash, name, marts, tmp_path_factory.mktemp("feed")) for name in CASES}
 
 
-@pytest.mark.parametrize("kind", CASES)
-def test_a_restarted_stream_ends_with_the_batch_result(kind, final_tables, messy_dir):
-    got, statement = final_tables[kind].result(), CASES[kind][1]
+@pytest.mark.parametrize("table", live.LIVE_TABLES)
+def test_a_restarted_stream_ends_with_the_batch_result(table, final_tables, messy_dir):
+    got, statement = final_tables[table].result(), CASES[table][1]
     expected = stated(messy_dir, statement) if statement else expected_log_results(messy_dir)["live_runs"]
     assert_same_rows(got, [{column: row[column] for column in got[0]} for row in expected])
 
 
 def test_late_rows_undo_earlier_decisions(spark, data_dir, tmp_path):
-    inputs = Inputs(spark, data_dir(org_users=[user("u1", A)]))
+    folder = data_dir(org_users=[user("u1", A)])
     arrivals = [
         (event("u1", A, "signup", "2026-03-01 00:00:00", event_id="march"), "march"),
         (event("u1", A, "signup", "2026-02-01 00:00:00", event_id="february"), "february"),
         (event("u1", A, "signup", "2026-04-01 00:00:00", event_id="february", project_id="project_1"), "march"),
     ]
     for number, (arrival, counted) in enumerate(arrivals):
-        write_table(tmp_path / "feed" / f"{number}.parquet", "product_events", [arrival])
-        job = create(CleanEvents, inputs, tmp_path / "state")
-        clean = job.catch_up(read_feed(spark, str(tmp_path / "feed"), "product_events"))
+        write_table(tmp_path / "product_events" / f"{number}.parquet", "product_events", [arrival])
+        clean = live.follow(spark, folder, "clean_events", str(tmp_path), str(tmp_path / "out"))
         assert tuples(clean, "event_id") == [(counted,)]
 
 
+def test_calls_show_up_as_they_are_appended_to_the_log(spark, data_dir, tmp_path):
+    folder = data_dir(organizations=[org(A)], call_outcomes=[outcome(A, "not_now", note='"Later", they said')])
+    for count in (1, 2):
+        sales.log_outcomes(spark, folder, str(tmp_path / "feeds" / "call_outcomes"))
+        latest = live.follow(spark, folder, "latest_outcomes", str(tmp_path / "feeds"), str(tmp_path / "out"))
+        assert tuples(latest, "organization_id", "outcome", "n_times_logged") == [(A, "not_now", count)]
+
+
 def test_deliveries_may_come_in_any_order_and_twice(spark, messy_dir, tmp_path):
     whole = pq.read_table(f"{messy_dir}/product_events.parquet").to_pylist()
     deliveries = {}
