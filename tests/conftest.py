@@ -91,7 +91,7 @@ def running_jobs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str
     def run(job: str, session: SparkSession, folder: str) -> list[dict]:
         return rows(JOBS[job](session, folder))
 
-    pool, running = ThreadPoolExecutor(3), {}
+    pool, running = ThreadPoolExecutor(5), {}
     for item in filter(_tests_a_whole_job, request.session.items):
         job, tables = item.callspec.params["job"], item.callspec.params["tables"]
         running[job, tables] = pool.submit(run, job, *map(request.getfixturevalue, SETTINGS[tables]))
