@@ -113,6 +113,7 @@ def mix_sources(
     last_blocks = per_block.withColumn("left", left).where(F.col("left").between(1, F.col("n_tokens")))
     last_blocks = last_blocks.select("key", "turn", "left")
     inside = queued.join(F.broadcast(last_blocks) if small else last_blocks, ["key", "turn"])
+    inside = inside.where(F.col("n_tokens") > 0)
     per_draw = inside.groupBy("key", "turn", "left", "draw").agg(F.sum("n_tokens").alias("n_tokens"))
     middle = F.sum("n_tokens").over(Window.partitionBy("key").orderBy("draw")) - F.col("n_tokens") / 2
     stops = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,11 @@ def _with_range(keyed: DataFrame, probes: set[float]) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(keyed)
 
 
-def _refine_ranges(keyed: DataFrame, shards: int, tolerance: float) -> list[Row]:
-    """Key ranges in order, with their lowest and highest key, rows and bytes, that are fine enough to cut shards at."""
+def _refine_ranges(keyed: DataFrame, shards: int, tolerance: float) -> tuple[list[Row], list[float]]:
+    """Key ranges in order, with their lowest and highest key, rows and bytes, that are fine enough to cut shards at.
+
+    Also returns the keys that have too many rows for that, since a range of one key cannot be cut.
+    """
     n_tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = {0.0}
     while True:
@@ -44,7 +47,7 @@ def _refine_ranges(keyed: DataFrame, shards: int, tolerance: float) -> list[Row]
         )
         ranges = sorted(histogram.collect(), key=lambda found: found.low)
         if not ranges:
-            return ranges
+            return ranges, []
         below = [0, *accumulate(found.size for found in ranges)]
         total = below[-1]
         largest = max(min(RANGE_BYTES, total / (2 * n_tasks)), total / MAX_RANGES)
@@ -53,11 +56,11 @@ def _refine_ranges(keyed: DataFrame, shards: int, tolerance: float) -> list[Row]
             n = bisect_right(below, border) - 1
             if min(border - below[n], below[n + 1] - border) > tolerance * total / shards:
                 wanted[n] = max(wanted.get(n, 0), PROBES_PER_BORDER)
-        # A range of one key cannot be cut. Any other is, since its highest key is among the new probes.
+        # Every range of several keys gets cut, since its highest key is among the new probes.
         coarse = [(ranges[n], parts) for n, parts in wanted.items()]
         new = [np.linspace(found.low, found.high, parts + 1) for found, parts in coarse if found.low < found.high]
         if not new:
-            return ranges
+            return ranges, [found.low for found, _ in coarse if found.rows > 1]
         probes = {found.low for found in ranges}.union(np.concatenate(new).tolist())
 
 
@@ -67,10 +70,11 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     Rows are in the order of ``key``, a finite number that a double can hold, where null counts as 0. By default it is a
     hash of the text and then of ``doc_id``: that shuffles the corpus and keeps equal texts together, yet lets a border
     run through a huge group of copies. Every border is within ``tolerance`` of a shard's bytes from its ideal place,
-    or else as near as it can be without parting rows of one key. Those, as repeated rows are, go by ``doc_id``.
+    or else at the nearest end of a document. Rows of one key, as repeated rows are, go by ``doc_id``, unless they lie
+    on a border or are too many for one task: then they go in random order.
 
-    A null text has size 1. With fewer keys than shards, some shards are empty. Columns with the names of the three
-    results are replaced.
+    A null text has size 1. With few or very uneven documents, some shards are empty. Columns with the names of the
+    three results are replaced.
     """
     if key is None:
         key = F.shiftrightunsigned(F.xxhash64("text"), 31) * 2**20 + F.pmod(F.xxhash64("doc_id"), F.lit(2**20))
@@ -79,7 +83,16 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
         F.coalesce(key.cast("double"), F.lit(0.0)).alias("key"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
     )
-    ranges = _refine_ranges(materialize(keyed.drop("row")), shards, tolerance)
+    sizes = materialize(keyed.drop("row"))
+    ranges, crowded = _refine_ranges(sizes, shards, tolerance)
+    if crowded:
+        # Give these rows keys of their own, short of the next key. They are stored, so that a retry sees the same keys.
+        next_key = {found.high: following.low for found, following in pairwise(ranges)}
+        room = min(next_key.get(own, 2 * abs(own) + 1) - own for own in crowded) / 2
+        is_crowded = F.col("key").isin(crowded)
+        spread = materialize(keyed.where(is_crowded).withColumn("key", F.col("key") + room * F.rand(0)))
+        keyed = keyed.where(~is_crowded).unionByName(spread)
+        ranges, _ = _refine_ranges(sizes.where(~is_crowded).unionByName(spread.drop("row")), shards, tolerance)
 
     # A range goes to the shard that holds its middle byte.
     total, below, filled, places = sum(found.size for found in ranges), 0, [0] * shards, []

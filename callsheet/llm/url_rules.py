@@ -24,6 +24,25 @@ STARTING_RULES = (
     ("net", "/fr/", "block"),
 )
 
+# What ``page_verdicts`` returns, said in DuckDB's SQL by trying the rules one after the other.
+PAGE_VERDICTS_SQL = """
+WITH parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT *,
+       CASE WHEN '.' || host LIKE '%.www.example.com' AND path LIKE '/en/%' THEN 'www.example.com/en/'
+            WHEN '.' || host LIKE '%.example.com' AND path LIKE '/en/%' THEN 'example.com/en/'
+            WHEN '.' || host LIKE '%.net' AND path LIKE '/es/%' THEN 'net/es/'
+            WHEN '.' || host LIKE '%.net' AND path LIKE '/fr/%' THEN 'net/fr/'
+            WHEN '.' || host LIKE '%.com' AND path LIKE '/%' THEN 'com/' END AS rule,
+       if(rule IN ('example.com/en/', 'net/es/', 'net/fr/'), 'block', 'allow') AS verdict
+FROM parsed
+"""
+
 
 def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that wins (host and path as one) and the ``verdict``.

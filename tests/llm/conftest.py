@@ -1,48 +1,14 @@
-"""Documents that the tests of the corpus operators share. All texts are made up for the tests."""
+"""Frames and files that the tests of the corpus operators share."""
 
 from __future__ import annotations
 
 import os
-import random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
-# Names that the operators use for their results or along the way.
-CLASHING = (
-    "row key size shard slot range score predicted kept n_words n_tokens class_id n_links digest node root group draw "
-    "weight epoch block features label toxic good counts languages fingerprint id length offset sample"
-).split()
-SYLLABLES = "ba be bi do du fa ka ko la li mo na ne pu ra ri so ta ve zu"
-
-
-def prose(seed: int, n_words: int, syllables: str = SYLLABLES) -> str:
-    rng, parts = random.Random(seed), syllables.split()
-    return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words))
-
-
-def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """A frame from rows of id and text, and optionally language and source."""
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA))
-
-
-ODD_ROWS = [
-    (1, prose(1, 80), "aa", "web"),
-    (1, prose(1, 80), "aa", "web"),
-    (2, prose(1, 80), None, "web"),
-    (3, None, "aa", None),
-    (4, "", "aa", "books"),
-    (5, " \n\t ", "aa", "books"),
-    (6, prose(6, 30_000), "aa", "books"),
-    (7, "x" * 50_000, None, None),
-    (8, "Ünïcödé 日本語 😀 it's <|endoftext|> done", "bb", "forum"),
-    (8, "12345 !!! ###", "bb", "forum"),
-    (None, prose(9, 70), "aa", "web"),
-    (None, None, None, None),
-]
+from tests.llm.made_up import CLASHING, ODD_ROWS, documents
 
 
 @pytest.fixture

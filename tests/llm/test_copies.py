@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsheet.llm import fingerprints, linking, similarity_join
-from tests.llm.conftest import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, prose
 
 
 def lowest_reachable(size, pairs):

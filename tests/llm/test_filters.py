@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from callsheet.llm import languages, quality, toxicity, url_rules
-from tests.llm.conftest import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, prose
 
 # Addresses made up for the test, each with its host, path, winning rule and verdict.
 URLS = [
@@ -40,6 +41,13 @@ def test_starting_rules_by_hand(spark):
     assert verdicts(spark, [row[0] for row in URLS], url_rules.STARTING_RULES) == Counter(URLS)
 
 
+def test_the_sample_pages_against_sql(spark, large_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{large_dir}/pages.parquet").create_view("pages")
+        expected = connection.sql(url_rules.PAGE_VERDICTS_SQL).fetchall()
+    assert Counter(map(tuple, url_rules.page_verdicts(spark, large_dir).collect())) == Counter(expected)
+
+
 def test_no_rules_and_no_pages(spark):
     assert verdicts(spark, ["x://a/"], [], default="block") == Counter([("x://a/", "a", "/", None, "block")])
     assert not verdicts(spark, [], url_rules.STARTING_RULES)

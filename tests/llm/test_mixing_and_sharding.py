@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsheet.llm import mixing, sharding
-from tests.llm.conftest import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, prose
 
 SOURCE_ROWS = {"hot": 1500, "middling": 400, None: 150, "small": 60}
 
@@ -67,8 +67,9 @@ def shards_of(rows):
     return shards
 
 
-def test_shards_are_even_though_a_third_of_the_rows_are_copies(spark, skewed_rows):
-    rows = skewed_rows + [(10_000 + n, prose(0, 20)) for n in range(1100)]
+@pytest.mark.parametrize("id_step", [1, 0], ids=["copies", "repeated rows"])
+def test_shards_are_even_though_a_third_of_the_rows_have_one_text(spark, skewed_rows, id_step):
+    rows = skewed_rows + [(10_000 + n * id_step, prose(0, 20)) for n in range(1100)]
     shards = shards_of(sharding.assign_shards(documents(spark, rows), 8).collect())
     sizes = [sum(row.size for row in shards[shard]) for shard in range(8)]
     assert sorted(row.doc_id for shard in shards.values() for row in shard) == [row[0] for row in rows]

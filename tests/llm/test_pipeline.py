@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.conftest import documents, prose
+from tests.llm.made_up import documents, prose
 
 
 def test_every_stage_takes_effect(spark, small_dir, odd_docs, tokenizer_file, tmp_path):

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from callsheet.llm import packing, token_counts
-from tests.llm.conftest import ODD_ROWS
+from tests.llm.made_up import ODD_ROWS
 
 # Fragments that meet in every way that the tokenizer's splitting rules tell apart.
 FRAGMENTS = [*"'''srelvtmd   \n\n\t\ra1!.,é×\u00a0\u3000日😀\x1c\x85\x00²", "<|endoftext|>", "ll", "aaaa", "=====", "the"]
