@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 import sys
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed, Refused
-from callsheet.functions.frames import small_frame, union_all
-from callsheet.operators.call_list import call_list, explain_accounts
+from callsheet.functions.frames import small_frame
+from callsheet.operators.call_list import account_changes, call_list, explain_accounts
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT
 from callsheet.operators.what_if import Proposal
@@ -22,6 +25,7 @@ from callsheet.session import build_session
 from callsheet.sources.log_files import read_run_records, read_session_logs
 from callsheet.sources.tables import text_schema
 from callsheet.sources.warehouse import Warehouse
+from callsheet.vocabulary import ACCOUNT_RUN, SCORE_LABEL
 
 Command = Callable[[SparkSession, Namespace], list[DataFrame]]
 
@@ -48,8 +52,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Build, check and publish a weekly run, and write its call brief."""
     settings = {name: getattr(options, name) for name in ("run_date", "allowance", "outcome_log", "weeks", "strict")}
     accounts = refresh.weekly_refresh(spark, options.data, out_dir=options.out, **settings)
-    if not accounts.where("NOT published").isEmpty():
+    if not accounts.where(~F.col("published")).isEmpty():
         raise CheckFailed(f"run {options.run_date} was built but not published; see {options.out}/checks")
+    briefs = Warehouse(spark, options.out).folder(refresh.BRIEF_FOLDER)
+    verdict = briefs.read("brief_verdicts").where(F.col("run_date") == as_date(options.run_date)).first()
+    if missed := verdict.runs - verdict.goal_runs:
+        raise CheckFailed(f"run {options.run_date} is published, but {missed} pages of its brief missed their goal")
     return [accounts.groupBy("run_date", "quadrant").count().orderBy("quadrant")]
 
 
@@ -61,11 +69,14 @@ def _call_list(spark: SparkSession, options: Namespace) -> list[DataFrame]:
 
 
 def _explain(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    """Show why accounts score where they do."""
+    """Show why accounts score where they do, and where they stood in their run before."""
     export, run_date = _export(spark, options), options.run_date and as_date(options.run_date)
     asked = small_frame(spark, [{"organization_id": key.strip()} for key in options.accounts], "organization_id string")
     marts = (export.org_scores, export.signal_reasons, export.user_scores)
-    return [explain_accounts(asked, *[mart.join(asked, "organization_id", "left_semi") for mart in marts], run_date)]
+    scores, reasons, users = (mart.join(asked, "organization_id", "left_semi") for mart in marts)
+    earlier = ["previous_run_date", "previous_usage_beats_pct", "previous_buying_beats_pct"]
+    explained = explain_accounts(asked, scores, reasons, users, run_date)
+    return [explained.join(account_changes(scores).select(*ACCOUNT_RUN, *earlier), ACCOUNT_RUN, "left")]
 
 
 def _list_metrics(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -112,8 +123,8 @@ def _propose(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Write up a change to one weight for a person to approve."""
     proposal = Proposal(options.signal, options.weight, options.rationale)
     month = reviews.Review.of_inputs(spark, options.data, _export(spark, options).run_dates)
-    built = Warehouse(spark, options.out).folder(refresh.MARTS_FOLDER)
-    month.marts.build_on({name: built.read(name) for name in ("outcome_log", "clean_events")})
+    published = _export(spark, options).warehouse
+    month.marts.build_on({name: published.read(name) for name in ("outcome_log", "clean_events")})
     return [reviews.propose(month, proposal, Warehouse(spark, options.out))]
 
 
@@ -121,10 +132,9 @@ def _scorecard(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Grade assistant sessions and brief runs from their log files."""
     logs = [read_session_logs(spark, folder) for folder in options.sessions]
     logs += [read_run_records(spark, folder) for folder in options.records]
-    logs += [read_run_records(spark, folder, multi_line=False) for folder in options.record_lines]
     if not logs:
         raise Refused("name at least one folder of logs")
-    graded = run_logs.grade_logs(union_all(logs), Warehouse(spark, options.out), options.all)
+    graded = run_logs.grade_logs(reduce(DataFrame.unionByName, logs), Warehouse(spark, options.out), options.all)
     return [graded.select("run_id", "kind", "finished", "met_goal", "evidence_pct", "failed_checks")]
 
 
@@ -137,7 +147,8 @@ def _follow(spark: SparkSession, options: Namespace) -> list[DataFrame]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="callsheet", description=__doc__)
-    parser.add_argument("--show", type=int, default=DEFAULT_LIMIT, help="rows to print")
+    parser.add_argument("--show", type=int, default=DEFAULT_LIMIT, help="rows to print; a longer result is also saved")
+    parser.add_argument("--save", help="a new folder for the whole result as Parquet; by default one in <out>/answers")
     commands = parser.add_subparsers(required=True)
     folders = {"data": "folder of the input tables", "out": "folder of marts, checks, export and brief"}
 
@@ -195,8 +206,7 @@ def _parser() -> ArgumentParser:
 
     option = add("scorecard", _scorecard, "out")
     option("--sessions", nargs="+", default=[], help="folders of .jsonl session logs")
-    option("--records", nargs="+", default=[], help="folders of .json files that hold one run record each")
-    option("--record-lines", nargs="+", default=[], help="folders of run records as a refresh writes them")
+    option("--records", nargs="+", default=[], help="folders of .json run records, one per file or one per line")
     option("--all", action="store_true", help="also grade runs that used no score tool")
 
     option = add("follow", _follow, "data", "out")
@@ -207,13 +217,27 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _present(results: list[DataFrame], options: Namespace) -> None:
+    """Print the start of each result. Nothing is cut off for good: what does not fit is saved whole."""
+    out = getattr(options, "out", None)
+    folder = options.save or (out and f"{out}/answers/{uuid.uuid4().hex}")
+    for number, result in enumerate(results, 1):
+        # A command without an output folder reports on the tables, weights or metrics that exist: a few dozen rows.
+        preview = result.limit(options.show + 1).toArrow() if folder else result.toArrow()
+        result.sparkSession.createDataFrame(preview).show(options.show if folder else len(preview), truncate=False)
+        if options.save or (folder and len(preview) > options.show):
+            result.write.parquet(path := f"{folder}/{number}" if len(results) > 1 else folder)
+            print(f"All rows are in {path}")
+    if options.run in (_refresh, _call_list, _explain, _metric, _review, _propose):
+        print(f"Scores are {SCORE_LABEL}.")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("callsheet").setLevel(logging.INFO)
     try:
-        for result in options.run(build_session(), options):
-            result.show(options.show, truncate=False)
+        _present(options.run(build_session(), options), options)
     except Refused as refusal:
         print(f"Refused: {refusal}", file=sys.stderr)
         return EXIT_REFUSED

@@ -6,6 +6,7 @@ PySpark has no public call for this, so the use of Hadoop's ``FileSystem`` is ke
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside a folder that match a glob pattern, sorted."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
@@ -48,6 +54,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
+    write_text(spark, unfinished, text)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, unfinished)[1], location):
+        raise FileExistsError(f"another job has just written {path}")
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch table that this application just wrote removed when the application ends."""
     file_system, location = _locate(spark, path)

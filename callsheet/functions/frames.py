@@ -87,11 +87,6 @@ def collect_at_most(df: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

@@ -2,21 +2,146 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import json
+import re
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType, VariantVal
+
+from callsheet.functions.frames import computed_once
 
 _END_MARK = "callsheet:end-of-document"
+# Spark's parser gives up on very long numbers and strings and at 1,000 levels, and before that it can overflow the
+# stack. A text with no more characters than this is safe from all of that.
+_SAFE_DEPTH = 200
+_KEPT_DEPTH = 100
+_TOKEN = re.compile(r'[ \t\n\r]*+("(?:[^"\\]++|\\.)*+"|[-+.\w]++|.|\Z)', re.DOTALL)
+_CLOSERS = {list: "]", dict: "}"}
+
+
+def _read_scalar(token: str) -> Any:
+    if token.endswith(("NaN", "Infinity")):
+        raise ValueError("not a JSON number")
+    return json.loads(token, parse_int=lambda digits: int(digits) if len(digits) < 19 else float(digits))
+
+
+def _read_key(container: list | dict, token: str, tokens: Iterator[str]) -> tuple[str | None, str]:
+    """The key of a member that starts with ``token``, and the first token of its value."""
+    if isinstance(container, list):
+        return None, token
+    if not token.startswith('"') or next(tokens, "") != ":":
+        raise ValueError("a key and a colon are expected")
+    return json.loads(token), next(tokens, "")
+
+
+def _read_any_depth(text: str) -> Any:
+    """Like ``json.loads``, but with a stack of its own in place of recursion."""
+    tokens = (found[1] for found in _TOKEN.finditer(text))
+    unfinished, token = [], next(tokens)
+    while True:
+        if token in ("[", "{"):
+            value, token = [] if token == "[" else {}, next(tokens, "")
+            if token != _CLOSERS[type(value)]:
+                key, token = _read_key(value, token, tokens)
+                unfinished.append((value, key))
+                continue
+        else:
+            value = _read_scalar(token)
+        # A value is complete. Put it in its place, and go on upwards for as long as that completes another.
+        while unfinished:
+            (container, key), token = unfinished.pop(), next(tokens, "")
+            if key is None:
+                container.append(value)
+            else:
+                container[key] = value
+            if token == ",":
+                key, token = _read_key(container, next(tokens, ""), tokens)
+                unfinished.append((container, key))
+                break
+            if token != _CLOSERS[type(container)]:
+                raise ValueError("a comma or a closing bracket is expected")
+            value = container
+        else:
+            if next(tokens, ""):
+                raise ValueError("more follows the value")
+            return value
+
+
+def _folded(value: Any, depth: int = _KEPT_DEPTH) -> Any:
+    """The value as it is down to ``depth``. Below that, all its keys and scalars are gathered in one flat list."""
+    if not isinstance(value, list | dict):
+        return value
+    if depth and isinstance(value, list):
+        return [_folded(item, depth - 1) for item in value]
+    if depth:
+        return {key: _folded(item, depth - 1) for key, item in value.items()}
+    flat, pending = [], [value]
+    while pending:
+        match pending.pop():
+            case dict() as members:
+                flat.append(dict.fromkeys(members))
+                pending.extend(members.values())
+            case list() as items:
+                pending.extend(items)
+            case scalar:
+                flat.append(scalar)
+    return flat
+
+
+def _parse_without_limits(texts: pa.Array) -> pa.Array:
+    def parse(text: str) -> dict | None:
+        try:
+            value = _folded(_read_any_depth(text))
+        except ValueError:
+            return None
+        variant = VariantVal.parseJson(json.dumps(value, ensure_ascii=False).encode(errors="replace").decode())
+        return {"value": variant.value, "metadata": variant.metadata}
+
+    parsed = [parse(text) if text else None for text in texts.to_pylist()]
+    return pa.array(parsed, pa.struct({"value": pa.binary(), "metadata": pa.binary()}))
+
+
+def _may_be_deep(text: Column) -> Column:
+    """Whether too many brackets are left once strings are gone and the innermost pairs have been peeled off."""
+    brackets = F.translate(F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "{}", "[]")
+    for _ in range(8):
+        brackets = F.replace(brackets, F.lit("[]"))
+    has_many_brackets = rf"\A(?:[^\[{{]*+[\[{{]){{{_SAFE_DEPTH}}}"
+    return text.rlike(has_many_brackets) & brackets.rlike(has_many_brackets)
+
+
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the JSON value that makes up the whole text, else null. Where a key is repeated, the last one counts.
+
+    Spark parses nearly everything. Only a text that may be very deep, or a long one that Spark rejects, is read in
+    Python, without limits. Should it not fit a variant, which holds 128 MB, the job fails rather than lose it.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = computed_once(rows, "_parsed", parse_document(F.when(~_may_be_deep(text), text)))
+    rejected = F.when(F.col("_parsed").isNull() & (F.octet_length(text) > _SAFE_DEPTH), text)
+    document = F.coalesce("_parsed", F.arrow_udf(_parse_without_limits, VariantType())(rejected))
+    return computed_once(parsed, name, document).drop("_parsed")
+
+
+def unquoted(literal: Column) -> Column:
+    """The text of a JSON string of any length, as ``to_json`` writes it."""
 
+    def plain(part: Column) -> Column:
+        escaped = F.try_parse_json(F.concat(F.lit('"'), part, F.lit('"'))).cast("string")
+        return F.when(part.startswith("\\"), escaped).otherwise(part)
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """JSON may repeat a key, and the last one counts. Unless told so, Spark rejects the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parts = F.regexp_extract_all(literal, F.lit(r'[^"\\]+|\\u....|\\.'), 0)
+    return F.coalesce(F.try_parse_json(literal).cast("string"), F.array_join(F.transform(parts, plain), ""))
 
 
 def parse_document(text: Column) -> Column:
-    """The JSON value that makes up the whole text, else null.
+    """The JSON value that makes up the whole text, if it is within the limits of Spark's parser; else null.
 
-    Spark's parser stops after the first value, so it would read '3 files found' as the number 3. Parsing the text as
+    That parser stops after the first value, so it would read '3 files found' as the number 3. Parsing the text as
     the first item of a list, followed by a marker, shows whether anything else came after that value.
     """
     items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))).try_cast("array<variant>")

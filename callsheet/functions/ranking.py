@@ -49,9 +49,10 @@ def with_standings(
     that most rows share is ranked only once.
     """
     if _hot(df, partition_by, sized_by) is None:
-        group = f"PARTITION BY {', '.join(partition_by)}"
-        standing = "struct(rank() OVER ({0} ORDER BY {1}) - 1L AS below, count(*) OVER ({0}) AS of)"
-        return df.withColumns({name: F.expr(standing.format(group, value)) for name, value in values.items()})
+        group = Window.partitionBy(*partition_by)
+        size = F.count("*").over(group).alias("of")
+        below = {name: F.rank().over(group.orderBy(value)).cast("bigint") - 1 for name, value in values.items()}
+        return df.withColumns({name: F.struct(smaller.alias("below"), size) for name, smaller in below.items()})
 
     ranked = df
     for name, value in values.items():
@@ -64,7 +65,7 @@ def with_percent_ranks(
     df: DataFrame, values: Mapping[str, str], partition_by: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:
     """For each (name, numeric column), add the share of the group's other rows that are strictly smaller."""
-    shares = {name: F.expr(f"{name}.below / greatest({name}.of - 1, 1)") for name in values}
+    shares = {name: F.col(name)["below"] / F.greatest(F.col(name)["of"] - 1, F.lit(1)) for name in values}
     return with_standings(df, values, partition_by, sized_by).withColumns(shares)
 
 
@@ -137,10 +138,11 @@ def _standings_of_values(df: DataFrame, value: str, partition_by: Sequence[str])
         "of": F.sum("rows").over(Window.partitionBy(*partition_by)),
     }
     slices = counts.groupBy(*keys).agg(F.sum("rows").alias("rows")).withColumns(around).drop("rows")
+    below = F.coalesce("carry", F.lit(0)) + F.col("up_to") - F.col("rows")
     return (
         _sum_so_far(counts, {"up_to": F.col("rows")}, keys, [value])
         .join(slices, keys)
-        .selectExpr(*partition_by, value, "struct(coalesce(carry, 0) + up_to - rows AS below, of) AS standing")
+        .select(*partition_by, value, F.struct(below.alias("below"), "of").alias("standing"))
     )
 
 

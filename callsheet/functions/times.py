@@ -13,7 +13,7 @@ _SECONDS_PER_DAY = 86_400
 
 def midnight(day: date) -> Column:
     """The instant at which a UTC day begins, as a literal that scans can filter on."""
-    return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")
+    return F.lit(f"{day.isoformat()} 00:00:00Z").cast("timestamp")
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import join_null_safe, literal, named
+from callsheet.functions.frames import literal, named
 from callsheet.functions.rounding import half_up, whole_percent
 from callsheet.functions.skew import lookup
 from callsheet.operators.reasons import MAX_REASONS
@@ -24,12 +24,13 @@ def crm_account_fields(org_scores: DataFrame, reasons: DataFrame, run_date: date
     """The fields that the CRM shows on each scored account of a run, rounded and labelled for people."""
     in_run = F.col("run_date") == run_date
     slots = {
-        f"reason_{rank}": f"max(if(reason_rank = {rank}, reason_text, NULL))" for rank in range(1, MAX_REASONS + 1)
+        f"reason_{rank}": F.max(F.when(F.col("reason_rank") == rank, F.col("reason_text")))
+        for rank in range(1, MAX_REASONS + 1)
     }
     reason_columns = (
         reasons.where(in_run & F.col("is_reason"))
         .groupBy(*ACCOUNT_RUN)
-        .agg(*[F.expr(text).alias(slot) for slot, text in slots.items()])
+        .agg(*[text.alias(slot) for slot, text in slots.items()])
     )
     return (
         org_scores.where(in_run)
@@ -70,11 +71,6 @@ def upsert_accounts(crm: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def changed_accounts(synced: DataFrame, crm: DataFrame) -> DataFrame:
-    """The rows of ``upsert_accounts`` that differ from what the CRM holds."""
-    return join_null_safe(synced, crm, crm.columns, "left_anti")
-
-
 def new_pqa_tasks(brief: DataFrame, previous_pqas: DataFrame, crm: DataFrame) -> DataFrame:
     """One call task for each account in the brief that was not on the previous list, assigned to its CRM owner."""
     return (
@@ -96,14 +92,14 @@ def new_pqa_tasks(brief: DataFrame, previous_pqas: DataFrame, crm: DataFrame) ->
 def user_properties(users: DataFrame, org_scores: DataFrame, run_date: date) -> DataFrame:
     """Each scored account's box on each of its users. Scores and reasons stay out of the product-analytics tool."""
     accounts = org_scores.where(F.col("run_date") == run_date)
-    return lookup(users.select("user_id", "organization_id"), accounts, ["organization_id"], "inner").selectExpr(
+    return lookup(users.select("user_id", "organization_id"), accounts, ["organization_id"], "inner").select(
         "user_id",
         "organization_id",
-        "quadrant AS revenue_box",
-        "is_pqa AS org_is_pqa",
-        "is_pqa AND user_id = contact_user_id AS is_pqa_contact",
+        F.col("quadrant").alias("revenue_box"),
+        F.col("is_pqa").alias("org_is_pqa"),
+        (F.col("is_pqa") & (F.col("user_id") == F.col("contact_user_id"))).alias("is_pqa_contact"),
         "plan_type",
-        "run_date AS revenue_box_as_of",
+        F.col("run_date").alias("revenue_box_as_of"),
     )
 
 
@@ -135,15 +131,15 @@ def holdout_readout(cohorts: DataFrame, events: DataFrame, formed_on: date, feat
     feature_events = events.where(afterwards & (F.col("event_name") == feature))
     uses = feature_events.groupBy("user_id").agg(F.count("*").alias("uses"))
     counts = (
-        cohorts.where("nudged")
+        cohorts.where(F.col("nudged"))
         .join(uses, "user_id", "left")
         .groupBy("cohort")
         .agg(
-            F.expr("count(*) AS users"),
-            F.expr("count(uses) AS adopters"),
-            F.expr("count_if(in_holdout) AS holdout_users"),
-            F.expr("count_if(in_holdout AND uses > 0) AS holdout_adopters"),
+            F.count("*").alias("users"),
+            F.count("uses").alias("adopters"),
+            F.count_if("in_holdout").alias("holdout_users"),
+            F.count_if(F.col("in_holdout") & (F.col("uses") > 0)).alias("holdout_adopters"),
         )
     )
-    nudged_rate = F.expr("try_divide(adopters - holdout_adopters, users - holdout_users)")
+    nudged_rate = F.try_divide(F.col("adopters") - F.col("holdout_adopters"), F.col("users") - F.col("holdout_users"))
     return counts.withColumn("lift", nudged_rate - F.try_divide("holdout_adopters", "holdout_users"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import literal, materialize, named, record, rows_of, small_frame, total, union_all
+from callsheet.functions.frames import all_of, literal, materialize, named, record, rows_of, small_frame, total
 from callsheet.functions.ranking import with_standings
 from callsheet.functions.rounding import quotient_half_up
 from callsheet.operators.behavior import headcount
@@ -17,25 +17,26 @@ from callsheet.vocabulary import ACCOUNT_RUN, QUADRANTS
 
 FORECAST_WEEKS = 13
 
-# Each behaviour count, and the records that should move with it if events mirrored reality: table and row filter.
+# Each behaviour count, and the records that should move with it if events mirrored reality: their table, and the
+# values that they must have.
 EVENT_COUNTERPARTS = {
-    "total_events": ("org_users", "true"),
-    "create_project_count": ("ci_projects", "true"),
-    "connect_repository_count": ("ci_projects", "true"),
-    "first_pipeline_count": ("ci_pipelines", "true"),
-    "successful_pipeline_count": ("ci_pipelines", "status = 'success'"),
-    "failed_pipeline_count": ("ci_pipelines", "status = 'failed'"),
-    "run_workflow_count": ("ci_workflows", "true"),
-    "run_test_count": ("ci_jobs", "job_name IN ('unit-tests', 'integration-tests')"),
+    "total_events": ("org_users", {}),
+    "create_project_count": ("ci_projects", {}),
+    "connect_repository_count": ("ci_projects", {}),
+    "first_pipeline_count": ("ci_pipelines", {}),
+    "successful_pipeline_count": ("ci_pipelines", {"status": ["success"]}),
+    "failed_pipeline_count": ("ci_pipelines", {"status": ["failed"]}),
+    "run_workflow_count": ("ci_workflows", {}),
+    "run_test_count": ("ci_jobs", {"job_name": ["unit-tests", "integration-tests"]}),
 }
 
 
-def rank_correlations(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
+def rank_correlations(rows: DataFrame, pairs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """Per named pair of expressions: both totals, and the correlation of their ranks, null if a side is constant.
 
     Tied values share the lowest rank.
     """
-    sides = rows_of(record(pair=name, x=F.expr(x), y=F.expr(y)) for name, (x, y) in pairs.items())
+    sides = rows_of(record(pair=name, x=x, y=y) for name, (x, y) in pairs.items())
     ranked = with_standings(materialize(rows.select(sides)), {"x_rank": "x", "y_rank": "y"}, ["pair"])
     covariance = F.covar_pop("x_rank.below", "y_rank.below")
     correlation = F.try_divide(covariance, F.stddev_pop("x_rank.below") * F.stddev_pop("y_rank.below"))
@@ -48,19 +49,19 @@ def rank_correlations(rows: DataFrame, pairs: Mapping[str, tuple[str, str]]) ->
 
 def headcount_bias(scores: DataFrame) -> DataFrame:
     """One row on whether the scores of a run measure building or only team size, before and after dividing by users."""
-    undivided = "event_usage_points + pipelines_run"
+    users, points, pipelines = F.col("n_users"), F.col("event_usage_points"), F.col("pipelines_run")
     pairs = {
-        "users_vs_event_points": ("n_users", "event_usage_points"),
-        "users_vs_pipelines": ("n_users", "pipelines_run"),
-        "users_vs_undivided_usage": ("n_users", undivided),
-        "users_vs_usage_score": ("n_users", "usage_score"),
-        "users_vs_buying_score": ("n_users", "buying_score"),
-        "pipelines_vs_usage_score": ("pipelines_run", "usage_score"),
+        "users_vs_event_points": (users, points),
+        "users_vs_pipelines": (users, pipelines),
+        "users_vs_undivided_usage": (users, points + pipelines),
+        "users_vs_usage_score": (users, F.col("usage_score")),
+        "users_vs_buying_score": (users, F.col("buying_score")),
+        "pipelines_vs_usage_score": (pipelines, F.col("usage_score")),
     }
     correlations = rank_correlations(scores, pairs).select("pair", "rank_corr")
-    return union_all([scores.select("event_usage_points", "pipelines_run"), correlations]).agg(
+    return scores.select(points, pipelines).unionByName(correlations, allowMissingColumns=True).agg(
         F.count("pipelines_run").alias("orgs"),
-        quotient_half_up(F.sum("event_usage_points"), F.sum(F.expr(undivided)), 2).alias("event_share"),
+        quotient_half_up(F.sum(points), F.sum(points + pipelines), 2).alias("event_share"),
         *[F.max(F.when(F.col("pair") == name, F.col("rank_corr"))).alias(name) for name in pairs],
     )
 
@@ -70,12 +71,12 @@ def event_ci_corr(org_behavior: DataFrame, staged: Mapping[str, DataFrame]) -> D
     compared = org_behavior
     for table, rows in staged.items():
         counts = [
-            F.expr(f"count_if({condition}) AS records_{measure}")
-            for measure, (counterpart, condition) in EVENT_COUNTERPARTS.items()
+            F.count_if(all_of(F.col(name).isin(values) for name, values in wanted.items())).alias(f"records_{measure}")
+            for measure, (counterpart, wanted) in EVENT_COUNTERPARTS.items()
             if counterpart == table
         ]
         compared = compared.join(rows.groupBy("organization_id").agg(*counts), "organization_id", "left")
-    pairs = {measure: (measure, f"coalesce(records_{measure}, 0)") for measure in EVENT_COUNTERPARTS}
+    pairs = {measure: (F.col(measure), F.coalesce(f"records_{measure}", F.lit(0))) for measure in EVENT_COUNTERPARTS}
     return rank_correlations(compared, pairs).toDF("measure", "event_total", "record_total", "rank_corr")
 
 
@@ -87,7 +88,7 @@ def plan_crosscheck(organizations: DataFrame, users: DataFrame, recent: DataFram
     rules = weights.events
     counts = F.array(*[F.count_if(F.col("event_name") == rule.behavior) for rule in rules]).alias("events")
     active = (
-        organizations.where("is_active")
+        organizations.where(F.col("is_active"))
         .join(headcount(users, "n_users"), "organization_id", "left")
         .join(recent.groupBy("organization_id").agg(counts), "organization_id", "left")
     )
@@ -119,11 +120,11 @@ def opportunity_sizing(org_scores: DataFrame, org_outcomes: DataFrame, run_date:
         orgs=F.count("*"),
         users=total("n_users"),
         pipelines=total("pipelines_run"),
-        called_pqas=F.expr("count_if(is_pqa AND was_called)"),
+        called_pqas=F.count_if(F.col("is_pqa") & F.col("was_called")),
         meetings_booked=F.count_if("meeting_booked"),
     )
     boxes = accounts.groupingSets([["quadrant", "plan_type"], ["quadrant"]], "quadrant", "plan_type").agg(
-        F.expr("if(grouping(plan_type) = 0, 'box_plan', 'box') AS level"), *sizes
+        F.when(F.grouping("plan_type") == 0, "box_plan").otherwise("box").alias("level"), *sizes
     )
     # A rollup would lose the total when nothing is scored.
     overall = accounts.select(*named(level="total", quadrant="all", plan_type="all"), *sizes)
@@ -156,16 +157,18 @@ def quadrant_forecast(org_scores: DataFrame, run_date: date, weeks: int = FORECA
     """Expected box sizes per plan for the weeks after a run, if accounts keep moving between boxes as they have."""
     history = Window.partitionBy("organization_id").orderBy("run_date")
 
-    def chance(origin: str, target: str) -> str:
-        moves = f"count_if(came_from = '{origin}' AND quadrant = '{target}')"
-        return f"coalesce(try_divide({moves}, count_if(came_from = '{origin}')), {int(origin == target)}D)"
+    def chance(origin: str, target: str) -> Column:
+        from_origin = F.col("came_from") == origin
+        moves = F.count_if(from_origin & (F.col("quadrant") == target))
+        return F.coalesce(F.try_divide(moves, F.count_if(from_origin)), F.lit(float(origin == target)))
 
-    today = ", ".join(f"cast(count_if(run_date = '{run_date}' AND quadrant = '{box}') AS double)" for box in QUADRANTS)
-    inflows = ", ".join(f"array({', '.join(chance(origin, box) for origin in QUADRANTS)})" for box in QUADRANTS)
+    is_today = F.col("run_date") == run_date
+    today = F.array(*[F.count_if(is_today & (F.col("quadrant") == box)).cast("double") for box in QUADRANTS])
+    inflows = F.array(*[F.array(*[chance(origin, box) for origin in QUADRANTS]) for box in QUADRANTS])
     plans = (
         org_scores.withColumn("came_from", F.lag("quadrant").over(history))
         .groupBy("plan_type")
-        .agg(F.expr(f"array({today}) AS today"), F.expr(f"array({inflows}) AS inflows"))
+        .agg(today.alias("today"), inflows.alias("inflows"))
     )
 
     def one_week_on(path: Column, _: Column) -> Column:

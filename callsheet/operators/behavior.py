@@ -19,7 +19,7 @@ def tally_events(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys).agg(
         F.min("event_timestamp").alias("first_event_at"),
         F.max("event_timestamp").alias("last_event_at"),
-        *[F.expr(f"count_if(event_name = '{name}') AS {name}_count") for name in EVENT_NAMES],
+        *[F.count_if(F.col("event_name") == name).alias(f"{name}_count") for name in EVENT_NAMES],
     )
 
 
@@ -28,16 +28,16 @@ def merged_tallies() -> list[Column]:
     return [
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
-        *[F.expr(f"sum({count}) AS {count}") for count in COUNT_COLUMNS],
+        *[F.sum(count).alias(count) for count in COUNT_COLUMNS],
     ]
 
 
 def _behavior_columns(tallies: DataFrame, *leading: str) -> DataFrame:
     """Totals follow from the counts, which spares a distinct aggregation."""
-    return tallies.fillna(0).selectExpr(
+    return tallies.fillna(0).select(
         *leading,
-        f"{' + '.join(COUNT_COLUMNS)} AS total_events",
-        f"{' + '.join(f'least({count}, 1)' for count in COUNT_COLUMNS)} AS distinct_event_types",
+        sum(map(F.col, COUNT_COLUMNS)).alias("total_events"),
+        sum(F.least(count, F.lit(1)) for count in COUNT_COLUMNS).alias("distinct_event_types"),
         "first_event_at",
         "last_event_at",
         *COUNT_COLUMNS,

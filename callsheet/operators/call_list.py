@@ -59,9 +59,10 @@ def call_list(org_scores: DataFrame, reasons: DataFrame, run_date: date) -> Data
     why = (
         reasons.where(in_run & F.col("is_pqa") & F.col("is_reason"))
         .groupBy(*ACCOUNT_RUN, "is_pqa")
-        .agg(F.expr("sort_array(collect_list(struct(reason_rank, signal, reason_text))) AS why"))
+        .agg(F.sort_array(F.collect_list(F.struct("reason_rank", "signal", "reason_text"))).alias("why"))
     )
-    listed = number_rows(scores.where("is_pqa"), "position", ["run_date"], [F.desc("intent_score"), "organization_id"])
+    best_first = [F.desc("intent_score"), "organization_id"]
+    listed = number_rows(scores.where(F.col("is_pqa")), "position", ["run_date"], best_first)
     with_facts = listed.join(why.drop("is_pqa"), ACCOUNT_RUN, "left").join(F.broadcast(run_totals(scores)), "run_date")
     return with_facts.select(
         *ACCOUNT_RUN,
@@ -71,8 +72,8 @@ def call_list(org_scores: DataFrame, reasons: DataFrame, run_date: date) -> Data
         "contact_user_id",
         "intent_score",
         *beats_percents(),
-        F.expr("coalesce(why.signal, array()) AS reason_signals"),
-        F.expr("coalesce(why.reason_text, array()) AS reason_texts"),
+        F.coalesce("why.signal", F.array()).alias("reason_signals"),
+        F.coalesce("why.reason_text", F.array()).alias("reason_texts"),
         "eligible_orgs",
         "pqa_count",
     )
@@ -85,7 +86,7 @@ def account_changes(org_scores: DataFrame) -> DataFrame:
     return (
         org_scores.select(*ACCOUNT_RUN, "quadrant", *beats_percents())
         .withColumns({f"previous_{column}": F.lag(column).over(history) for column in tracked})
-        .withColumn("quadrant_changed", F.expr("quadrant <> previous_quadrant"))
+        .withColumn("quadrant_changed", F.col("quadrant") != F.col("previous_quadrant"))
     )
 
 
@@ -112,12 +113,13 @@ def explain_accounts(
         {"previous_quadrant": F.lag("quadrant").over(history), "next_run": F.lead("run_date").over(history)}
     )
     if run_date is None:
-        scores = scores.where("next_run IS NULL")
+        scores = scores.where(F.col("next_run").isNull())
     else:
         scores, reasons, user_scores = (df.where(df.run_date == run_date) for df in (scores, reasons, user_scores))
 
     top_user = F.struct("user_id", "rank_in_org", "intent_score")
-    top_users = _ordered_list(user_scores.where(f"rank_in_org <= {TOP_USERS}"), "top_users", "rank_in_org", top_user)
+    leaders = user_scores.where(F.col("rank_in_org") <= TOP_USERS)
+    top_users = _ordered_list(leaders, "top_users", "rank_in_org", top_user)
     signal = record(
         signal=F.col("signal"),
         event_count=F.col("event_count"),
@@ -129,7 +131,7 @@ def explain_accounts(
     explained = (
         scores.join(top_users, ACCOUNT_RUN, "left")
         .join(_ordered_list(reasons, "signals", "standout_rank", signal), ACCOUNT_RUN, "left")
-        .withColumn("top_users", F.expr("coalesce(top_users, array())"))
+        .withColumn("top_users", F.coalesce("top_users", F.array()))
     )
     return (
         accounts.select("organization_id")
@@ -175,21 +177,22 @@ def _week_on_week(org_outcomes: DataFrame, run_date: date, previous_run_date: da
 
 
 def list_facts(org_outcomes: DataFrame, run_date: date, previous_run_date: date | None) -> ListFacts:
-    figures = _week_on_week(org_outcomes, run_date, previous_run_date).selectExpr(
-        "count_if(is_scored) AS eligible_orgs",
-        "count_if(is_listed) AS pqa_count",
-        "count_if(is_listed AND NOT was_listed) AS entered",
-        "count_if(was_listed AND NOT is_listed) AS left",
-        "count_if(was_listed) AS previous_pqas",
-        "count_if(was_called) AS previous_called",
-        "count_if(had_meeting) AS previous_meetings",
+    is_listed, was_listed = F.col("is_listed"), F.col("was_listed")
+    figures = _week_on_week(org_outcomes, run_date, previous_run_date).agg(
+        F.count_if("is_scored").alias("eligible_orgs"),
+        F.count_if(is_listed).alias("pqa_count"),
+        F.count_if(is_listed & ~was_listed).alias("entered"),
+        F.count_if(was_listed & ~is_listed).alias("left"),
+        F.count_if(was_listed).alias("previous_pqas"),
+        F.count_if("was_called").alias("previous_called"),
+        F.count_if("had_meeting").alias("previous_meetings"),
     )
     return ListFacts(run_date, previous_run_date, **figures.first().asDict())
 
 
 def list_movement(org_outcomes: DataFrame, facts: ListFacts) -> DataFrame:
     """The accounts that entered or left the list, with how the previous list fared. A first run has no rows."""
-    has_moved = F.lit(facts.previous_run_date is not None) & F.expr("is_listed <> was_listed")
+    has_moved = F.lit(facts.previous_run_date is not None) & (F.col("is_listed") != F.col("was_listed"))
     return (
         _week_on_week(org_outcomes, facts.run_date, facts.previous_run_date)
         .where(has_moved)
@@ -198,7 +201,7 @@ def list_movement(org_outcomes: DataFrame, facts: ListFacts) -> DataFrame:
             *named(
                 run_date=facts.run_date,
                 previous_run_date=F.lit(facts.previous_run_date).cast("date"),
-                movement=F.expr("if(is_listed, 'entered', 'left')"),
+                movement=F.when(F.col("is_listed"), "entered").otherwise("left"),
                 previous_outcome=F.col("previous_outcome"),
             ),
             *[

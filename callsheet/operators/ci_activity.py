@@ -19,20 +19,21 @@ def ci_activity_rollup(
     next, which makes each join one-to-one however many children a parent has.
     """
     per_workflow = jobs.groupBy("workflow_id").agg(
-        F.expr("count(*) AS jobs"), F.expr("sum(duration_seconds) FILTER (WHERE duration_seconds >= 0) AS job_seconds")
+        F.count("*").alias("jobs"),
+        F.sum(F.when(F.col("duration_seconds") >= 0, F.col("duration_seconds"))).alias("job_seconds"),
     )
     per_run = (
         workflows.join(per_workflow, "workflow_id", "left")
         .groupBy("pipeline_id")
-        .agg(F.expr("count(*) AS workflows"), *_sums("jobs", "job_seconds"))
+        .agg(F.count("*").alias("workflows"), *_sums("jobs", "job_seconds"))
     )
     per_project = (
         runs.join(per_run, "pipeline_id", "left")
         .groupBy("organization_id", "project_id")
         .agg(
-            F.expr("count(*) AS runs"),
-            F.expr("count_if(status = 'success') AS passed"),
-            F.expr("count_if(status IN ('success', 'failed')) AS decided"),
+            F.count("*").alias("runs"),
+            F.count_if(F.col("status") == "success").alias("passed"),
+            F.count_if(F.col("status").isin("success", "failed")).alias("decided"),
             *_sums("workflows", "jobs", "job_seconds"),
         )
     )
@@ -40,7 +41,7 @@ def ci_activity_rollup(
         per_project.join(projects.select("project_id"), "project_id", "left_semi")
         .groupBy("organization_id")
         .agg(
-            F.expr("count(*) AS active_projects"),
+            F.count("*").alias("active_projects"),
             *_sums("runs", "passed", "decided", "workflows", "jobs", "job_seconds"),
         )
     )
@@ -48,11 +49,11 @@ def ci_activity_rollup(
         organizations.select("organization_id")
         .join(per_organization, "organization_id", "left")
         .fillna(0)
-        .selectExpr(
+        .select(
             "organization_id",
             "runs",
             "active_projects",
-            "try_divide(passed, decided) AS success_rate",
+            F.try_divide("passed", "decided").alias("success_rate"),
             "workflows",
             "jobs",
             "job_seconds",

@@ -74,7 +74,7 @@ def trusted_events(
     firsts = (
         countable.where(_needs_work())
         .groupBy(*USER_BEHAVIOR, *apart_by, own_group)
-        .agg(F.expr("min(struct(event_timestamp, event_id, organization_id)) AS first"))
+        .agg(F.min(F.struct("event_timestamp", "event_id", "organization_id")).alias("first"))
         .select(*USER_BEHAVIOR, *apart_by, "first.*")
     )
     return (

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import literal, named, record, union_all
+from callsheet.functions.frames import literal, named, record
 from callsheet.functions.times import utc_day
 from callsheet.operators.scoring import quadrant
 
 TRAILING_DAYS = (7, 30, 90)
 DURATION_PERCENTILES = (50, 90, 99)
 
-# A mergeable sketch of a column's non-null values, with 2^14 registers for a standard error of 0.8%. Values are
-# hashed first, as the sketch would skip empty text.
-SKETCH = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
+# 2^14 registers give a standard error of 0.8%.
+SKETCH_BITS = 14
 # A quantile is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2_000
 RANK_STEPS = 250
 
 
+def _sketch(value: Column) -> Column:
+    """A mergeable sketch of the non-null values. They are hashed first, as the sketch would skip empty text."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+
+
 def trailing_actives(events: DataFrame, windows: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """Events, active users and active organizations over trailing windows, for every day that has events.
 
@@ -29,20 +34,20 @@ def trailing_actives(events: DataFrame, windows: Sequence[int] = TRAILING_DAYS)
     """
     daily = events.groupBy(utc_day("event_timestamp").alias("day")).agg(
         F.count("*").alias("events"),
-        F.expr(SKETCH.format("user_id")).alias("users"),
-        F.expr(SKETCH.format("organization_id")).alias("orgs"),
+        _sketch(F.col("user_id")).alias("users"),
+        _sketch(F.col("organization_id")).alias("orgs"),
     )
     return (
         daily.withColumn("window_days", F.explode(literal(windows, "array<int>")))
-        .withColumn("days_later", F.expr("explode(sequence(0, window_days - 1))"))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
         .groupBy(F.date_add("day", "days_later").alias("activity_date"), "window_days")
         .agg(
-            F.expr("sum(events) AS event_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS active_users"),
-            F.expr("hll_sketch_estimate(hll_union_agg(orgs)) AS active_orgs"),
-            F.expr("min(days_later) = 0 AS is_active_day"),
+            F.sum("events").alias("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users"),
+            F.hll_sketch_estimate(F.hll_union_agg("orgs")).alias("active_orgs"),
+            (F.min("days_later") == 0).alias("is_active_day"),
         )
-        .where("is_active_day")
+        .where(F.col("is_active_day"))
         .drop("is_active_day")
     )
 
@@ -52,7 +57,7 @@ def job_duration_percentiles(jobs: DataFrame) -> DataFrame:
     shares = [percentile / 100 for percentile in DURATION_PERCENTILES]
     quantiles = F.percentile_approx("duration_seconds", shares, QUANTILE_ACCURACY)
     return (
-        jobs.where("job_name IS NOT NULL AND duration_seconds >= 0")
+        jobs.where(F.col("job_name").isNotNull() & (F.col("duration_seconds") >= 0))
         .groupBy("job_name", F.trunc(utc_day("started_at"), "month").alias("month_start"))
         .agg(
             *named(job_count=F.count("*"), max_seconds=F.max("duration_seconds")),
@@ -64,29 +69,31 @@ def job_duration_percentiles(jobs: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(tables: Mapping[str, DataFrame], **figures: str) -> DataFrame:
-    """One row per table and column, in one pass per table. A figure is an SQL aggregate with ``{0}`` for the column."""
+def column_profile(tables: Mapping[str, DataFrame], **figures: Callable[[Column], Column]) -> DataFrame:
+    """One row per table and column, in one pass per table. A figure makes an aggregate of a column."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
         columns = [
             record(
                 table_name=table,
                 column_name=column,
-                row_count=F.expr("count(*)"),
-                null_count=F.expr(f"count_if(`{column}` IS NULL)"),
-                **{name: F.expr(aggregate.format(f"`{column}`")) for name, aggregate in figures.items()},
+                row_count=F.count("*"),
+                null_count=F.count_if(F.col(f"`{column}`").isNull()),
+                **{name: aggregate(F.col(f"`{column}`")) for name, aggregate in figures.items()},
             )
             for column in rows.columns
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(profile(table, rows) for table, rows in tables.items())
+    return reduce(DataFrame.unionByName, [profile(table, rows) for table, rows in tables.items()])
 
 
 def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, longest value and estimated distinct values of every raw column, to tell keys from enumerations."""
     return column_profile(
-        tables, max_length="cast(max(length({0})) AS bigint)", distinct_values=f"hll_sketch_estimate({SKETCH})"
+        tables,
+        max_length=lambda value: F.max(F.length(value)).cast("bigint"),
+        distinct_values=lambda value: F.hll_sketch_estimate(_sketch(value)),
     )
 
 
@@ -96,15 +103,15 @@ def preview_ranks(scores: DataFrame) -> DataFrame:
     Each run is summed up in one row of quantiles. A score's rank is the share of those that lie below it.
     """
     steps = [(step + 0.5) / RANK_STEPS for step in range(RANK_STEPS)]
-    axes = ("usage", "buying")
+    axes, accounts = ("usage", "buying"), F.col("accounts")
     ladders = scores.groupBy("run_date").agg(
         F.count("*").alias("accounts"),
         *[F.percentile_approx(f"{axis}_score", steps, QUANTILE_ACCURACY).alias(f"{axis}_ladder") for axis in axes],
     )
 
     def estimate(axis: str) -> Column:
-        share_below = f"size(filter({axis}_ladder, rung -> rung < {axis}_score)) / {RANK_STEPS}"
-        return F.expr(f"least(1D, rint({share_below} * accounts) / greatest(accounts - 1, 1))")
+        share_below = F.size(F.filter(f"{axis}_ladder", lambda rung: rung < F.col(f"{axis}_score"))) / RANK_STEPS
+        return F.least(F.lit(1.0), F.rint(share_below * accounts) / F.greatest(accounts - 1, F.lit(1)))
 
     return (
         scores.join(F.broadcast(ladders), "run_date")

@@ -37,7 +37,7 @@ class TrainingSet:
     def of(cls, features: DataFrame, called: DataFrame) -> TrainingSet:
         labels = called.select(*ACCOUNT_RUN, F.col("meeting_booked").cast("double").alias("label"))
         rows = materialize(features.join(labels, ACCOUNT_RUN))
-        return cls(rows, *rows.selectExpr("count(*)", "count_if(label = 1)").first())
+        return cls(rows, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
     @property
     def has_both_labels(self) -> bool:
@@ -96,8 +96,8 @@ def held_out_quality(predicted: DataFrame, called: DataFrame) -> dict[str, float
     scorers = ("meeting_probability", "intent_score")
     calls = predicted.join(called.select(*ACCOUNT_RUN, "meeting_booked"), ACCOUNT_RUN).select(
         rows_of(record(scorer=name, score=F.col(name)) for name in scorers),
-        F.expr("int(meeting_booked) AS meetings"),
-        F.expr("int(NOT meeting_booked) AS others"),
+        F.col("meeting_booked").cast("int").alias("meetings"),
+        (~F.col("meeting_booked")).cast("int").alias("others"),
     )
     areas = area_under_roc(calls, "scorer", len(scorers))
     return {name: float(areas[name]) if name in areas else None for name in scorers}

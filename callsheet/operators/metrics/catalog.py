@@ -2,42 +2,53 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from difflib import get_close_matches
 from typing import Literal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from callsheet.errors import Refused
+from callsheet.functions.frames import all_of
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An SQL aggregate over the rows of one mart."""
+    """An aggregate over the rows of one mart. Counts are 0 over no rows; other measures are null.
+
+    The aggregate is given as a function, as a column can only be built once there is a session.
+    """
 
     name: str
-    sql: str
+    aggregate: Callable[[], Column]
     description: str
+    is_count: bool = False
+    distinct_column: str | None = None
 
-    @property
-    def is_count(self) -> bool:
-        """Counts are 0 over no rows; other measures are null."""
-        return self.sql.startswith("count")
 
-    @property
-    def distinct_column(self) -> str | None:
-        """The column whose distinct values this counts, if that is what it does."""
-        counted = re.fullmatch(r"count\(DISTINCT (\w+)\)", self.sql)
-        return counted and counted[1]
+def _count(name: str, description: str, *flags: str) -> Measure:
+    """A count of the rows in which all the given boolean columns are true."""
+    return Measure(name, lambda: F.count_if(all_of(map(F.col, flags))), description, is_count=True)
+
+
+def _distinct_count(name: str, description: str, column: str) -> Measure:
+    return Measure(name, lambda: F.count_distinct(column), description, is_count=True, distinct_column=column)
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A field to group or filter by. ``sql`` is needed only where it is not the mart column of the same name."""
+    """A field to group or filter by: the mart column of the same name, or else ``columns``, joined by bars."""
 
     name: str
     data_type: str
     description: str
-    sql: str | None = None
+    columns: tuple[str, ...] = ()
+
+    def value(self) -> Column:
+        first, *others = self.columns or (self.name,)
+        return F.concat(first, *[part for other in others for part in (F.lit("|"), other)]) if others else F.col(first)
 
     @property
     def is_time(self) -> bool:
@@ -58,7 +69,7 @@ class Subject:
 
 _ORGANIZATION = Dimension("organization_id", "string", "The organization.")
 _RUN_DATE = Dimension("run_date", "date", "The run; its scores cover the 90 days that end on this day.")
-_ACCOUNT_RUN_KEY = Dimension("org_run_key", "string", "Organization and run.", "concat(organization_id, '|', run_date)")
+_ACCOUNT_RUN_KEY = Dimension("org_run_key", "string", "Organization and run.", ("organization_id", "run_date"))
 _PLAN = Dimension("plan_type", "string", "The plan the organization was on when it was scored.")
 _QUADRANT = Dimension("quadrant", "string", "The box: pqa, heavy_user, tyre_kicker or not_now.")
 _IS_PQA = Dimension("is_pqa", "boolean", "Whether the organization is in the top third on both usage and buying.")
@@ -68,12 +79,12 @@ ORG_SCORES = Subject(
     mart="org_scores",
     rows_per_account="one",
     measures=(
-        Measure("eligible_orgs", "count(*)", "Scored organizations: active and below the enterprise plan."),
-        Measure("pqa_count", "count_if(is_pqa)", "Product-qualified accounts."),
-        Measure("pqa_share", "try_divide(count_if(is_pqa), count(*))", "PQAs over scored organizations."),
-        Measure("total_pipelines_run", "sum(pipelines_run)", "CI runs inside the scoring window."),
-        Measure("avg_usage_score", "avg(usage_score)", "Mean usage score, zeros included."),
-        Measure("avg_buying_score", "avg(buying_score)", "Mean buying score, zeros included."),
+        _count("eligible_orgs", "Scored organizations: active and below the enterprise plan."),
+        _count("pqa_count", "Product-qualified accounts.", "is_pqa"),
+        Measure("pqa_share", lambda: F.avg(F.col("is_pqa").cast("int")), "PQAs over scored organizations."),
+        Measure("total_pipelines_run", lambda: F.sum("pipelines_run"), "CI runs inside the scoring window."),
+        Measure("avg_usage_score", lambda: F.avg("usage_score"), "Mean usage score, zeros included."),
+        Measure("avg_buying_score", lambda: F.avg("buying_score"), "Mean buying score, zeros included."),
     ),
     dimensions=(
         _ACCOUNT_RUN_KEY,
@@ -99,18 +110,18 @@ USER_SCORES = Subject(
     mart="user_scores",
     rows_per_account="many",
     measures=(
-        Measure("user_count", "count(*)", "Scored users, whatever their organization."),
-        Measure("contact_count", "count_if(is_contact)", "Users who are their organization's contact."),
-        Measure("avg_user_intent_score", "avg(intent_score)", "Mean user score, zeros included."),
+        _count("user_count", "Scored users, whatever their organization."),
+        _count("contact_count", "Users who are their organization's contact.", "is_contact"),
+        Measure("avg_user_intent_score", lambda: F.avg("intent_score"), "Mean user score, zeros included."),
     ),
     dimensions=(
-        Dimension("user_run_key", "string", "User and run.", "concat(user_id, '|', run_date)"),
+        Dimension("user_run_key", "string", "User and run.", ("user_id", "run_date")),
         Dimension("user_id", "string", "The user."),
         _ORGANIZATION,
         _RUN_DATE,
-        Dimension("user_usage_score", "double", "The user's usage points.", "usage_score"),
-        Dimension("user_buying_score", "double", "The user's buying points.", "buying_score"),
-        Dimension("user_intent_score", "double", "The user's usage plus buying points.", "intent_score"),
+        Dimension("user_usage_score", "double", "The user's usage points.", ("usage_score",)),
+        Dimension("user_buying_score", "double", "The user's buying points.", ("buying_score",)),
+        Dimension("user_intent_score", "double", "The user's usage plus buying points.", ("intent_score",)),
         Dimension("rank_in_org", "double", "Place among the organization's users, from 1."),
         Dimension("is_contact", "boolean", "Whether Sales should ask for this user."),
         Dimension("last_event_at", "timestamp", "The user's last scored event."),
@@ -122,15 +133,15 @@ SIGNAL_REASONS = Subject(
     mart="signal_reasons",
     rows_per_account="few",
     measures=(
-        Measure("signal_rows", "count(*)", "Pairs of organization and signal, zeros included."),
-        Measure("reason_count", "count_if(is_reason)", "Signals given to Sales as a reason."),
+        _count("signal_rows", "Pairs of organization and signal, zeros included."),
+        _count("reason_count", "Signals given to Sales as a reason.", "is_reason"),
     ),
     dimensions=(
         Dimension(
             "signal_row_key",
             "string",
             "Organization, run and signal.",
-            "concat(organization_id, '|', run_date, '|', signal)",
+            ("organization_id", "run_date", "signal"),
         ),
         _ORGANIZATION,
         _RUN_DATE,
@@ -152,15 +163,15 @@ OUTCOMES = Subject(
     name="outcomes",
     mart="org_outcomes",
     measures=(
-        Measure("scored_orgs", "count(*)", "Scored organizations, called or not."),
-        Measure("pqa_orgs", "count_if(is_pqa)", "Organizations on the call list."),
-        Measure("called_orgs", "count_if(was_called)", "Organizations with a real logged outcome."),
-        Measure("called_pqas", "count_if(is_pqa AND was_called)", "Listed organizations that were called."),
-        Measure("reached_orgs", "count_if(was_reached)", "Called organizations where somebody replied."),
-        Measure("meetings_booked", "count_if(meeting_booked)", "Organizations that booked a meeting."),
+        _count("scored_orgs", "Scored organizations, called or not."),
+        _count("pqa_orgs", "Organizations on the call list.", "is_pqa"),
+        _count("called_orgs", "Organizations with a real logged outcome.", "was_called"),
+        _count("called_pqas", "Listed organizations that were called.", "is_pqa", "was_called"),
+        _count("reached_orgs", "Called organizations where somebody replied.", "was_reached"),
+        _count("meetings_booked", "Organizations that booked a meeting.", "meeting_booked"),
         Measure(
             "meeting_rate",
-            "try_divide(count_if(meeting_booked), count_if(was_called))",
+            lambda: F.try_divide(F.count_if("meeting_booked"), F.count_if("was_called")),
             "Meetings over called organizations; null without calls.",
         ),
     ),
@@ -174,7 +185,7 @@ OUTCOMES = Subject(
         Dimension("outcome", "string", "The last real outcome logged, or not_called."),
         Dimension("was_called", "boolean", "Whether a real outcome was logged."),
         Dimension("meeting_booked", "boolean", "Whether that outcome is a booked meeting."),
-        Dimension("outcome_logged_at", "timestamp", "When it was logged.", "outcome_logged_at_utc"),
+        Dimension("outcome_logged_at", "timestamp", "When it was logged.", ("outcome_logged_at_utc",)),
     ),
 )
 
@@ -183,9 +194,9 @@ EVENTS = Subject(
     mart="clean_events",
     is_snapshot=False,
     measures=(
-        Measure("event_count", "count(*)", "Clean product events."),
-        Measure("active_users", "count(DISTINCT user_id)", "Users with an event, counted exactly."),
-        Measure("active_orgs", "count(DISTINCT organization_id)", "Organizations with an event, counted exactly."),
+        _count("event_count", "Clean product events."),
+        _distinct_count("active_users", "Users with an event, counted exactly.", "user_id"),
+        _distinct_count("active_orgs", "Organizations with an event, counted exactly.", "organization_id"),
     ),
     dimensions=(
         Dimension("event_id", "string", "The event."),

@@ -6,14 +6,14 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
-from callsheet.functions.frames import all_of, record, rows_of, small_frame, union_all
+from callsheet.functions.frames import all_of, record, rows_of, small_frame
 from callsheet.functions.skew import lookup
 from callsheet.functions.times import utc_day
 from callsheet.operators.metrics import catalog
@@ -29,6 +29,8 @@ class MartSource(Protocol):
     @property
     def run_dates(self) -> Sequence[date]: ...
 
+    def events_around(self, since: date | None, until: date | None) -> DataFrame: ...
+
 
 class MetricLayer:
     """Result columns carry the member's name, prefixed with its subject only where two would clash."""
@@ -73,13 +75,18 @@ class MetricLayer:
         return self._presented(found.select("label.*", *map(_slot, measures)), request)
 
     def _mart(self, subject: Subject, request: MetricRequest) -> DataFrame:
+        if subject is catalog.EVENTS:
+            timed = [test for test in request.filters if test.member == "events.event_timestamp"]
+            since = max((test.first_day for test in timed if test.first_day), default=None)
+            until = min((test.last_day for test in timed if test.last_day), default=None)
+            return self.marts.events_around(since, until)
         rows = getattr(self.marts, subject.mart)
         return rows.where(F.col("run_date") == self.latest_run) if request.is_pinned else rows
 
     def _events(self, request: MetricRequest) -> DataFrame:
         if request.subjects != [catalog.EVENTS] or any(catalog.is_measure(test.member) for test in request.filters):
             raise Refused("a batch takes event measures, and filters on event dimensions")
-        return self._mart(catalog.EVENTS, request)
+        return self.marts.events_around(None, None)
 
     def _aggregate(self, request: MetricRequest, measures: Sequence[str]) -> DataFrame:
         """Each mart is aggregated at its own grain before the results meet, so no join can inflate a measure."""
@@ -94,7 +101,8 @@ class MetricLayer:
         ]
         if len(parts) == 1:
             return parts[0]
-        merged = union_all(parts).groupBy(*groups).agg(*[F.max(slot).alias(slot) for slot in map(_slot, measures)])
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        merged = stacked.groupBy(*groups).agg(*[F.max(slot).alias(slot) for slot in map(_slot, measures)])
         return _zero_counts(merged, measures)
 
     def _rows(self, subject: Subject, request: MetricRequest) -> DataFrame:
@@ -106,10 +114,17 @@ class MetricLayer:
             if other is subject or not (groups or tests):
                 continue
             passes = _passes(tests).eqNullSafe(True).alias("_passes")
-            side = self._mart(other, request).select(*ACCOUNT_RUN, *groups, passes)
+            mart = self._mart(other, request)
+            side = mart.select(*ACCOUNT_RUN, *groups, passes)
             side = side if other.rows_per_account == "one" else side.distinct()
-            is_crowded = subject.rows_per_account == "many"
-            rows = lookup(rows, side, ACCOUNT_RUN) if is_crowded else rows.join(side, ACCOUNT_RUN, "left")
+            if subject.rows_per_account == "many":
+                rows = lookup(rows, side, ACCOUNT_RUN)
+            elif other.rows_per_account == "many" and groups:
+                # Only the left side of an outer join can be spread out, so the crowded mart has to lead.
+                unmatched = rows.join(mart.select(*ACCOUNT_RUN).distinct(), ACCOUNT_RUN, "left_anti")
+                rows = lookup(side, rows, ACCOUNT_RUN, "inner", mart).unionByName(unmatched, allowMissingColumns=True)
+            else:
+                rows = rows.join(side, ACCOUNT_RUN, "left")
             unmatched_passes = F.lit(all(test.passes_null for test in tests))
             rows = rows.where(F.coalesce("_passes", unmatched_passes)).drop("_passes")
         return rows
@@ -131,7 +146,7 @@ def _owned_by(subject: Subject, names: Sequence[str]) -> list[str]:
 
 
 def _measure(name: str) -> Column:
-    return F.expr(catalog.member(name).sql).alias(_slot(name))
+    return catalog.member(name).aggregate().alias(_slot(name))
 
 
 def _zero_counts(answer: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -139,8 +154,7 @@ def _zero_counts(answer: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    dimension = catalog.member(name)
-    return F.expr(dimension.sql or dimension.name)
+    return catalog.member(name).value()
 
 
 def _group(name: str, request: MetricRequest) -> Column:
@@ -173,7 +187,7 @@ def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, l
     meet in one task, so the repeated rows are never shuffled.
     """
     columns = {name: catalog.member(name).distinct_column for name in measures}
-    values = [F.expr(f"string({column or 'NULL'})") for column in columns.values()]
+    values = [(F.col(column) if column else F.lit(None)).cast("string") for column in columns.values()]
     counted = rows_of(record(counter=number, value=value) for number, value in enumerate(values))
     per_value = (
         rows.select(cell.alias("cell"), *filter(None, columns.values()))
@@ -182,14 +196,15 @@ def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, l
         .agg(F.count("*").alias("rows"))
         .repartition("counter", "value")
         .withColumn("label", F.explode(F.array(*labels)))
-        .where("label IS NOT NULL")
+        .where(F.col("label").isNotNull())
         .groupBy("counter", "value", "label")
         .agg(F.sum("rows").alias("rows"))
     )
-    counts = [
-        F.expr(f"{'count(value)' if column else 'sum(rows)'} FILTER (WHERE counter = {number})").alias(_slot(name))
-        for number, (name, column) in enumerate(columns.items())
-    ]
+    counts = []
+    for number, (name, column) in enumerate(columns.items()):
+        own = F.col("counter") == number
+        count = F.count(F.when(own, F.col("value"))) if column else F.sum(F.when(own, F.col("rows")))
+        counts.append(count.alias(_slot(name)))
     return per_value.groupBy("label").agg(*counts)
 
 
@@ -205,5 +220,5 @@ def _first_rows(answer: DataFrame, request: MetricRequest) -> DataFrame:
     return (
         in_order.agg(F.sort_array(F.collect_list("ranked")).alias("rows"))
         .select(F.posexplode("rows.row"), (F.size("rows") >= request.limit).alias("truncated"))
-        .selectExpr("col.*", "pos + 1L AS position", "truncated")
+        .select("col.*", (F.col("pos").cast("bigint") + 1).alias("position"), "truncated")
     )

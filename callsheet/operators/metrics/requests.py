@@ -87,16 +87,28 @@ class Filter:
     def holds_for(self, value: Column) -> Column:
         values = self._typed_values()
         if self._data_type == "timestamp":
-            return self._holds_for(utc_day(value), values) & self._scan_bounds(value, values)
+            return self._holds_for(utc_day(value), values) & self._scan_bounds(value)
         return self._holds_for(value, values)
 
-    def _scan_bounds(self, instant: Column, days: list[date]) -> Column:
+    @property
+    def first_day(self) -> date | None:
+        """Of a filter on a time: no earlier day passes."""
+        is_bounded = self.operator in ("gt", "gte", "afterDate", "inDateRange", "equals")
+        return min(self._typed_values()) if is_bounded else None
+
+    @property
+    def last_day(self) -> date | None:
+        """Of a filter on a time: no later day passes."""
+        is_bounded = self.operator in ("lt", "lte", "beforeDate", "inDateRange", "equals")
+        return max(self._typed_values()) if is_bounded else None
+
+    def _scan_bounds(self, instant: Column) -> Column:
         """What the filter implies about the instant itself. Unlike a condition on its day, a scan can use this."""
         bounds = []
-        if self.operator in ("gt", "gte", "afterDate", "inDateRange", "equals"):
-            bounds.append(instant >= midnight(min(days)))
-        if self.operator in ("lt", "lte", "beforeDate", "inDateRange", "equals"):
-            bounds.append(instant < midnight(max(days) + ONE_DAY))
+        if self.first_day:
+            bounds.append(instant >= midnight(self.first_day))
+        if self.last_day:
+            bounds.append(instant < midnight(self.last_day + ONE_DAY))
         return all_of(bounds)
 
     def _holds_for(self, value: Column, values: list) -> Column:

@@ -17,18 +17,20 @@ ORGANIZATION_ID = r"\Aorg_[0-9]{4,}\z"
 
 def latest_outcomes(log: DataFrame) -> DataFrame:
     """The real outcome that stands for each account and run: the last one logged. Works on a stream too."""
+    last = F.max(F.struct("logged_at_utc", "outcome_id", "outcome"))
     return (
-        log.where("NOT is_test AND organization_id IS NOT NULL AND run_date IS NOT NULL")
+        log.where(~F.col("is_test"))
+        .dropna(subset=ACCOUNT_RUN)
         .groupBy(*ACCOUNT_RUN)
-        .agg(F.expr("max(struct(logged_at_utc, outcome_id, outcome)) AS last"), F.count("*").alias("n_times_logged"))
+        .agg(last.alias("last"), F.count("*").alias("n_times_logged"))
         .select(*ACCOUNT_RUN, "last.outcome_id", "last.outcome", "last.logged_at_utc", "n_times_logged")
     )
 
 
 def calls(log: DataFrame) -> DataFrame:
     """Each called account and run, and whether it ended in a booked meeting."""
-    called = latest_outcomes(log).where("outcome IS NOT NULL")
-    return called.selectExpr(*ACCOUNT_RUN, "outcome = 'meeting_booked' AS meeting_booked")
+    called = latest_outcomes(log).where(F.col("outcome").isNotNull())
+    return called.select(*ACCOUNT_RUN, (F.col("outcome") == "meeting_booked").alias("meeting_booked"))
 
 
 def org_outcomes(org_scores: DataFrame, log: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def org_outcomes(org_scores: DataFrame, log: DataFrame) -> DataFrame:
 
 def orphan_outcomes(log: DataFrame, org_scores: DataFrame) -> DataFrame:
     """Real outcomes that match no scored account and run, which the outcome mart would drop without a word."""
-    real = log.where("NOT is_test").select("outcome_id", *ACCOUNT_RUN, "outcome")
+    real = log.where(~F.col("is_test")).select("outcome_id", *ACCOUNT_RUN, "outcome")
     return lookup(real, org_scores.select(*ACCOUNT_RUN), ACCOUNT_RUN, "left_anti").select(*real.columns)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, named, record, rows_of, small_frame, total, union_all
+from callsheet.functions.frames import materialize, named, record, rows_of, small_frame, total
 from callsheet.functions.skew import lookup
 from callsheet.operators.cleaning import USER_BEHAVIOR, has_valid_name, is_before, is_one_time
 from callsheet.session import concurrently
@@ -31,23 +32,20 @@ def cleaning_waterfall(raw: DataFrame, staged: DataFrame, cutoff: date) -> DataF
             in_period=F.count_if(in_period),
         )
     )
-    parts = union_all(
-        [
-            groups.withColumn("clean", F.expr("if(one_time_group IS NULL, in_period, 1)")).drop("one_time_group"),
-            raw.agg(F.count("*").alias("raw")),
-        ]
-    )
+    survivors = F.when(F.col("one_time_group").isNull(), F.col("in_period")).otherwise(1)
+    parts = groups.withColumn("clean", survivors).drop("one_time_group")
+    parts = parts.unionByName(raw.agg(F.count("*").alias("raw")), allowMissingColumns=True)
     steps = [
-        ("raw", "0L", "raw"),
-        ("duplicates", "raw - unique", "unique"),
-        ("fill_organization", "unassigned", "unique"),
-        ("event_name", "unique - valid", "valid"),
-        ("data_period", "valid - in_period", "in_period"),
-        ("one_time_repeats", "in_period - clean", "clean"),
+        ("raw", F.lit(0).cast("bigint"), "raw"),
+        ("duplicates", F.col("raw") - F.col("unique"), "unique"),
+        ("fill_organization", F.col("unassigned"), "unique"),
+        ("event_name", F.col("unique") - F.col("valid"), "valid"),
+        ("data_period", F.col("valid") - F.col("in_period"), "in_period"),
+        ("one_time_repeats", F.col("in_period") - F.col("clean"), "clean"),
     ]
     return parts.agg(*[total(name).alias(name) for name in parts.columns]).select(
         rows_of(
-            record(step_no=number, rule=rule, rows_affected=F.expr(affected), rows_left=F.expr(left))
+            record(step_no=number, rule=rule, rows_affected=affected, rows_left=F.col(left))
             for number, (rule, affected, left) in enumerate(steps)
         )
     )
@@ -63,9 +61,9 @@ def behavior_coverage(staged: DataFrame, users: DataFrame, cutoff: date) -> Data
     )
     per_behavior = per_user.groupBy("event_name").agg(
         *named(
-            event_count=F.sum(F.when(is_one_time(), F.expr("least(in_period, 1)")).otherwise(F.col("in_period"))),
-            user_count=F.expr("count_if(is_known AND in_period > 0)"),
-            repeat_users=F.count_if(is_one_time() & F.expr("is_known AND logged > 1")),
+            event_count=F.sum(F.when(is_one_time(), F.least("in_period", F.lit(1))).otherwise(F.col("in_period"))),
+            user_count=F.count_if(F.col("is_known") & (F.col("in_period") > 0)),
+            repeat_users=F.count_if(is_one_time() & F.col("is_known") & (F.col("logged") > 1)),
         )
     )
     behaviors = small_frame(staged.sparkSession, [{"event_name": name} for name in EVENT_NAMES], "event_name string")
@@ -77,15 +75,16 @@ def behavior_coverage(staged: DataFrame, users: DataFrame, cutoff: date) -> Data
 def event_field_reliability(staged: DataFrame, users: DataFrame, organizations: DataFrame) -> DataFrame:
     """How often the attributes copied onto events agree with the user's and the organization's own record."""
 
-    def verdicts(field: str) -> dict[str, str]:
+    def verdicts(field: str) -> dict[str, Column]:
+        differs = F.col(field) != F.col("recorded")[field]
         return {
-            f"{field}_null_count": f"{field} IS NULL",
-            f"{field}_compared": f"({field} = recorded.{field}) IS NOT NULL",
-            f"{field}_mismatches": f"{field} <> recorded.{field}",
+            f"{field}_null_count": F.col(field).isNull(),
+            f"{field}_compared": differs.isNotNull(),
+            f"{field}_mismatches": differs,
         }
 
-    def events_where(conditions: Mapping[str, str]) -> list[Column]:
-        return [total(F.expr(f"if({condition}, events, 0)")).alias(name) for name, condition in conditions.items()]
+    def events_where(conditions: Mapping[str, Column]) -> list[Column]:
+        return [total(F.when(condition, F.col("events"))).alias(name) for name, condition in conditions.items()]
 
     # Events are counted per combination of attributes before each join, so a busy user is a handful of rows.
     user_verdicts = {name: test for field in USER_FIELDS for name, test in verdicts(field).items()}
@@ -112,14 +111,14 @@ def event_field_reliability(staged: DataFrame, users: DataFrame, organizations:
         )
         for field in (*USER_FIELDS, "plan_type")
     )
-    return totals.select(fields).withColumn("match_share", F.expr("try_divide(compared - mismatches, compared)"))
+    matches = F.col("compared") - F.col("mismatches")
+    return totals.select(fields).withColumn("match_share", F.try_divide(matches, "compared"))
 
 
-def _contradictions(rows: DataFrame, **rules: str) -> DataFrame:
+def _contradictions(rows: DataFrame, **rules: Column) -> DataFrame:
     """One row per rule. A rule is a condition that is null where it cannot be checked and true where it is broken."""
     counts = [
-        record(rule=rule, checked=F.expr(f"count({broken})"), contradictions=F.expr(f"count_if({broken})"))
-        for rule, broken in rules.items()
+        record(rule=rule, checked=F.count(broken), contradictions=F.count_if(broken)) for rule, broken in rules.items()
     ]
     return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
@@ -140,38 +139,38 @@ def consistency_profile(staged: Mapping[str, DataFrame], cutoff: date) -> DataFr
             joined = lookup(joined, parent.select(key, compared.alias(name)), [key], sized_by=children)
         return joined
 
-    milestones = (
-        events.where(is_before(cutoff) & F.expr("user_id IS NOT NULL AND event_name IN ('signup', 'first_pipeline')"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("min(event_timestamp) FILTER (WHERE event_name = 'signup') AS signup"),
-            F.expr("min(event_timestamp) FILTER (WHERE event_name = 'first_pipeline') AS first_pipeline"),
-        )
-    )
-    return union_all(
+    def first(name: str) -> Column:
+        return F.min(F.when(F.col("event_name") == name, F.col("event_timestamp"))).alias(name)
+
+    is_milestone = F.col("user_id").isNotNull() & F.col("event_name").isin("signup", "first_pipeline")
+    milestones = events.where(is_before(cutoff) & is_milestone)
+    milestones = milestones.groupBy("user_id").agg(first("signup"), first("first_pipeline"))
+    created_at, organization = F.col("created_at"), F.coalesce("organization_id", "actor.organization_id")
+    return reduce(
+        DataFrame.unionByName,
         [
             _contradictions(
                 with_parents(events, actor=users, project=projects),
-                event_before_user="event_timestamp < actor.created_at",
-                event_project_other_org="coalesce(organization_id, actor.organization_id) <> project.organization_id",
+                event_before_user=F.col("event_timestamp") < F.col("actor.created_at"),
+                event_project_other_org=organization != F.col("project.organization_id"),
             ),
             _contradictions(
                 with_parents(users, organization=staged["organizations"]),
-                user_before_org="created_at < organization.created_at",
+                user_before_org=created_at < F.col("organization.created_at"),
             ),
             _contradictions(
-                with_parents(runs, project=projects), pipeline_before_project="created_at < project.created_at"
+                with_parents(runs, project=projects), pipeline_before_project=created_at < F.col("project.created_at")
             ),
             _contradictions(
                 with_parents(workflows, run=runs),
-                workflow_before_pipeline="created_at < run.created_at",
-                workflow_other_project="project_id <> run.project_id",
+                workflow_before_pipeline=created_at < F.col("run.created_at"),
+                workflow_other_project=F.col("project_id") != F.col("run.project_id"),
             ),
             _contradictions(
                 with_parents(jobs, workflow=workflows),
-                job_before_workflow="started_at < workflow.created_at",
-                running_job_stopped="if(status = 'running', stopped_at IS NOT NULL, NULL)",
+                job_before_workflow=F.col("started_at") < F.col("workflow.created_at"),
+                running_job_stopped=F.when(F.col("status") == "running", F.col("stopped_at").isNotNull()),
             ),
-            _contradictions(milestones, first_pipeline_before_signup="first_pipeline < signup"),
-        ]
+            _contradictions(milestones, first_pipeline_before_signup=F.col("first_pipeline") < F.col("signup")),
+        ],
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from callsheet.operators.quality.rules import AcceptedValues, ForeignKey, InRange, NotNull, Rule, Unique
 from callsheet.run_calendar import DATA_CUTOFF
 from callsheet.sources.tables import RAW_COLUMNS, key_of
@@ -110,7 +112,12 @@ def mart_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
     return [
         *WEIGHT_RULES,
         ForeignKey(
-            "signal_weights", "behavior", "clean_events", "event_name", where="source = 'event'", severity="warn"
+            "signal_weights",
+            "behavior",
+            "clean_events",
+            "event_name",
+            where=lambda: F.col("source") == "event",
+            severity="warn",
         ),
         Unique("organization_dimension", "organization_id"),
         AcceptedValues("organization_dimension", "plan_type", PLANS, severity="warn"),
@@ -130,7 +137,7 @@ def mart_rules(cutoff: date = DATA_CUTOFF) -> list[Rule]:
         Unique("org_behavior", "organization_id"),
         *_required("org_behavior", "organization_id", "total_users"),
         Unique("user_scores", "user_id,run_date"),
-        Unique("user_scores", "organization_id,run_date", where="is_contact"),
+        Unique("user_scores", "organization_id,run_date", where=lambda: F.col("is_contact")),
         *_required("user_scores", "user_id", "rank_in_org"),
         Unique("org_scores", "organization_id,run_date"),
         *_required("org_scores", "organization_id", "usage_score", "buying_score", "quadrant"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import date
 from typing import ClassVar, Literal
@@ -26,10 +26,10 @@ class Rule:
     column: str
     _: KW_ONLY
     severity: Severity = "error"
-    where: str | None = None
+    where: Callable[[], Column] | None = None
 
     def applies(self) -> Column:
-        return F.expr(self.where or "true")
+        return self.where() if self.where else F.lit(True)
 
 
 class RowRule(Rule):

@@ -43,7 +43,7 @@ def signal_points(activity: DataFrame, weights: Weights) -> DataFrame:
 
 def _reason_text(window_days: int) -> Column:
     rate = half_up(F.try_divide("event_count", "n_users"), 1).cast("decimal(20,1)").cast("string")
-    is_per_user = F.expr(f"family = 'usage' AND signal <> '{PIPELINE_SIGNAL}' AND n_users > 0")
+    is_per_user = (F.col("family") == "usage") & (F.col("signal") != PIPELINE_SIGNAL) & (F.col("n_users") > 0)
     return F.format_string(
         f"%s: %d in {window_days} days%s, above %d%% of eligible orgs",
         "signal",
@@ -89,12 +89,12 @@ def reason_counts(reasons: DataFrame) -> DataFrame:
 
 def reason_ranking_compare(reasons: DataFrame, top: int = MAX_REASONS) -> DataFrame:
     """Each PQA's top signals by points beside its top signals by stand-out, to show what the reason rule changes."""
-    by_points = "sort_array(collect_list(struct(-points AS descending, signal, points))) AS by_points"
-    by_standout = "sort_array(collect_list(struct(standout_rank, signal, pct_rank))) AS by_standout"
+    by_points = F.sort_array(F.collect_list(F.struct((-F.col("points")).alias("descending"), "signal", "points")))
+    by_standout = F.sort_array(F.collect_list(F.struct("standout_rank", "signal", "pct_rank")))
     side_by_side = (
-        reasons.where("is_pqa")
+        reasons.where(F.col("is_pqa"))
         .groupBy(*ACCOUNT_RUN)
-        .agg(F.expr(by_points), F.expr(by_standout))
+        .agg(by_points.alias("by_points"), by_standout.alias("by_standout"))
         .select("organization_id", F.inline(F.slice(F.arrays_zip("by_points", "by_standout"), 1, top)))
     )
     return side_by_side.select(

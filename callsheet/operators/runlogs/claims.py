@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import computed_once, record, rows_of
-from callsheet.functions.json_values import parse_document
-from callsheet.functions.text import find_all, only_at, replace_all, strip
+from callsheet.functions.frames import record, rows_of
+from callsheet.functions.json_values import unquoted, with_document
+from callsheet.functions.text import find_all, only_at, replace_all
 from callsheet.operators.runlogs.parsing import RUN
 
 # What counts as a claim, and what merely contains digits.
@@ -57,17 +57,18 @@ def answer_claims(runs: DataFrame) -> DataFrame:
 def returned_values(steps: DataFrame) -> DataFrame:
     """One row per ``number`` or ``date`` in the results of steps that did not fail; repeats stay.
 
-    Where a scalar sits in a JSON document does not matter here, so the text is scanned for scalars instead of being
-    walked. That reaches any depth in one pass. A result that is not JSON counts as a single string.
+    Where a scalar sits in a JSON document does not matter here, so the parsed document is written out again and
+    scanned for scalars instead of being walked. A result that is not JSON counts as a single string.
     """
     result, piece, is_json = F.col("result"), F.col("piece"), F.col("is_json")
-    results = computed_once(steps.where("NOT failed AND result <> ''"), "is_json", parse_document(result).isNotNull())
-    scalars = F.when(is_json, F.array_distinct(find_all(result, _JSON_SCALAR))).otherwise(F.array(result))
+    results = with_document(steps.where(~F.col("failed") & (result != "")), "document", result)
+    results = results.withColumn("is_json", F.col("document").isNotNull())
+    scalars = F.coalesce(F.array_distinct(find_all(F.to_json("document"), _JSON_SCALAR)), F.array(result))
     pieces = results.select(*RUN, "is_json", F.explode(scalars).alias("piece")).where(piece.rlike("[0-9]"))
 
     is_quoted = is_json & piece.startswith('"')
     is_key = is_quoted & piece.endswith(":")
-    unquoted = F.when(is_quoted, F.try_parse_json(strip(piece, ":")).try_cast("string")).otherwise(piece)
+    content = F.when(is_quoted, unquoted(F.rtrim(piece, F.lit(":")))).otherwise(piece)
     role = F.when(is_key, "key").when(is_json & ~is_quoted, "number").otherwise("prose")
     text, is_prose = F.col("text"), F.col("role") == "prose"
     numbers = (
@@ -79,11 +80,14 @@ def returned_values(steps: DataFrame) -> DataFrame:
         [record(is_date=False, found=numbers), record(is_date=True, found=F.when(is_prose, stated_dates(text)))]
     )
     return (
-        pieces.select(*RUN, role.alias("role"), unquoted.alias("text"))
+        pieces.select(*RUN, role.alias("role"), content.alias("text"))
         .select(*RUN, found)
         .select(*RUN, "is_date", F.explode("found").alias("value"))
-        .selectExpr(
-            *RUN, "if(is_date, NULL, try_cast(value AS double) + 0D) AS number", "if(is_date, value, NULL) AS date"
+        .select(
+            *RUN,
+            # Adding zero turns -0 into 0.
+            F.when(~F.col("is_date"), F.col("value").try_cast("double") + 0.0).alias("number"),
+            F.when(F.col("is_date"), F.col("value")).alias("date"),
         )
     )
 
@@ -91,5 +95,5 @@ def returned_values(steps: DataFrame) -> DataFrame:
 def evidence_pool(runs: DataFrame, values: DataFrame) -> DataFrame:
     """Every run's returned values as two sorted lists, for people to read. Grounding works on the rows instead."""
     pools = values.groupBy(*RUN).agg(F.collect_set("number").alias("numbers"), F.collect_set("date").alias("dates"))
-    lists = [f"sort_array(coalesce({name}, array())) AS {name}" for name in ("numbers", "dates")]
-    return runs.select(*RUN).join(pools, RUN, "left").selectExpr(*RUN, *lists)
+    lists = [F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("numbers", "dates")]
+    return runs.select(*RUN).join(pools, RUN, "left").select(*RUN, *lists)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, union_all
+from callsheet.functions.frames import named
 from callsheet.functions.rounding import quotient_half_even
 from callsheet.operators.runlogs.claims import stated_dates, stated_numbers, stated_short_dates
 from callsheet.operators.runlogs.parsing import RUN
@@ -46,8 +46,8 @@ def check_claims(claims: DataFrame, values: DataFrame) -> DataFrame:
     """
     number, is_number = F.col("number"), F.col("kind") == "number"
     near = F.array(_band(number - _WIDEST_TOLERANCE), _band(number + _WIDEST_TOLERANCE))
-    bands = F.when(number.isNotNull(), F.array_distinct(near)).otherwise(F.expr("array(date, right(date, 5))"))
-    evidence = values.select(*RUN, F.explode(bands).alias("band"), F.expr("coalesce(number, 0D) AS value")).distinct()
+    bands = F.when(number.isNotNull(), F.array_distinct(near)).otherwise(F.array("date", F.right("date", F.lit(5))))
+    evidence = values.select(*RUN, F.explode(bands).alias("band"), F.coalesce(number, F.lit(0.0)).alias("value"))
     claimed = F.when(is_number, F.col("claim").try_cast("double"))
     placed = claims.withColumns({"band": F.coalesce(_band(claimed), "claim"), "place": F.coalesce(claimed, F.lit(0.0))})
 
@@ -59,9 +59,9 @@ def check_claims(claims: DataFrame, values: DataFrame) -> DataFrame:
     is_close = _is_close(F.col("claim"), F.col("below")) | _is_close(F.col("claim"), F.col("above"))
     found = F.when(is_number, is_close.eqNullSafe(True)).otherwise(F.isnotnull("below"))
     return (
-        union_all([placed, evidence.withColumn("place", F.col("value"))])
+        placed.unionByName(evidence.distinct().withColumn("place", F.col("value")), allowMissingColumns=True)
         .withColumns(neighbours)
-        .where("claim IS NOT NULL")
+        .where(F.col("claim").isNotNull())
         .select(*claims.columns, found.alias("found"))
     )
 
@@ -69,18 +69,18 @@ def check_claims(claims: DataFrame, values: DataFrame) -> DataFrame:
 def grounding_scores(runs: DataFrame, claims: DataFrame, values: DataFrame) -> DataFrame:
     """Add to every run how many of its claims its own tool results support, and which they do not."""
     # Numbers by value come first, then dates, then short dates.
-    order = "struct(kind <> 'number', kind, try_cast(claim AS double), claim)"
+    order = F.struct(F.col("kind") != "number", "kind", F.col("claim").try_cast("double").alias("value"), "claim")
     counts = (
         check_claims(claims, values)
         .groupBy(*RUN)
         .agg(
             *named(total_claims=F.count("*"), found_claims=F.count_if("found")),
-            F.expr(f"sort_array(collect_list({order}) FILTER (WHERE NOT found)).claim AS missing"),
+            F.sort_array(F.collect_list(F.when(~F.col("found"), order)))["claim"].alias("missing"),
         )
     )
     share = quotient_half_even(100 * F.col("found_claims"), F.col("total_claims"), 1)
     return (
         runs.join(counts, RUN, "left")
         .fillna(0, ["total_claims", "found_claims"])
-        .withColumns({"missing": F.expr("coalesce(missing, array())"), "evidence_pct": F.coalesce(share, F.lit(100.0))})
+        .withColumns({"missing": F.coalesce("missing", F.array()), "evidence_pct": F.coalesce(share, F.lit(100.0))})
     )

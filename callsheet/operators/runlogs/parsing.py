@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions import json_values as J
-from callsheet.functions.frames import computed_once, named, record, spread_over_cores
+from callsheet.functions.frames import named, record, spread_over_cores
 from callsheet.functions.parsing import parse_instant
 from callsheet.functions.text import null_if_empty, or_else, replace_all, strip
 from callsheet.sources.log_files import RECORD_ENDING, SESSION_ENDING
@@ -43,9 +43,8 @@ def file_stem() -> Column:
 
 def _documents(log: DataFrame, ending: str) -> DataFrame:
     """The rows of one kind of file, with their content parsed."""
-    J.allow_repeated_keys(log.sparkSession)
     rows = spread_over_cores(log.where(F.col("file_name").endswith(ending)), "file_name", "line_no")
-    return computed_once(rows, "content", J.parse_document(F.col("content")))
+    return J.with_document(rows, "content", F.col("content"))
 
 
 def _of_type(blocks: Column | str, block_type: str) -> Column:
@@ -88,7 +87,7 @@ def _closing_texts(content: Column) -> Column:
             .otherwise(texts)
         )
 
-    from_blocks = F.aggregate(J.as_list(content), F.expr("cast(array() AS array<string>)"), keep_or_restart)
+    from_blocks = F.aggregate(J.as_list(content), F.array().cast("array<string>"), keep_or_restart)
     return F.filter(F.coalesce(from_blocks, F.array(J.as_text(content))), lambda text: strip(text) != "")
 
 

@@ -19,19 +19,20 @@ RUN_ID_CHARACTERS = 8
 
 
 def _line_slice() -> Column:
-    return F.expr(f"line_no DIV {LINES_PER_SLICE}")
+    return F.floor(F.col("line_no") / LINES_PER_SLICE)
 
 
 def prompts(lines: DataFrame) -> DataFrame:
     """What people asked."""
-    asked = computed_once(lines, "prompt", F.col("prompt")).where("prompt IS NOT NULL")
-    return asked.selectExpr("file_name", "line_no", "at AS asked_at", "prompt")
+    asked = computed_once(lines, "prompt", F.col("prompt")).where(F.col("prompt").isNotNull())
+    return asked.select("file_name", "line_no", F.col("at").alias("asked_at"), "prompt")
 
 
 def sessionize(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Give each line its ``run_no``: every prompt starts a run. Lines before a file's first prompt are dropped."""
-    starts = {"run_no": F.expr("int(prompt IS NOT NULL)")}
-    return running_totals(lines, starts, ["file_name"], ["line_no"], _line_slice(), sized_by).where("run_no > 0")
+    starts = {"run_no": F.col("prompt").isNotNull().cast("int")}
+    numbered = running_totals(lines, starts, ["file_name"], ["line_no"], _line_slice(), sized_by)
+    return numbered.where(F.col("run_no") > 0)
 
 
 def agent_runs(run_lines: DataFrame) -> DataFrame:
@@ -40,23 +41,24 @@ def agent_runs(run_lines: DataFrame) -> DataFrame:
     Lines are summed up per slice first, so a long run is spread over many tasks and little more than its answer
     reaches the last one.
     """
+    line_no, last_call = F.col("line_no"), F.col("last_call")
     slices = run_lines.groupBy(*RUN, _line_slice()).agg(
-        F.expr("min(struct(line_no, at, prompt)) AS first"),
-        F.expr("max(struct(line_no, at)) FILTER (WHERE is_assistant AND at IS NOT NULL) AS last"),
-        F.expr("collect_set(model) AS models"),
-        F.expr("sum(thinking_blocks) AS thinking_blocks"),
-        F.expr("max(line_no) FILTER (WHERE size(calls) > 0) AS last_call"),
-        F.expr("collect_list(struct(line_no, closing_texts)) FILTER (WHERE size(closing_texts) > 0) AS texts"),
+        F.min(F.struct("line_no", "at", "prompt")).alias("first"),
+        F.max(F.when(F.col("is_assistant") & F.col("at").isNotNull(), F.struct("line_no", "at"))).alias("last"),
+        F.collect_set("model").alias("models"),
+        F.sum("thinking_blocks").alias("thinking_blocks"),
+        F.max(F.when(F.size("calls") > 0, line_no)).alias("last_call"),
+        F.collect_list(F.when(F.size("closing_texts") > 0, F.struct("line_no", "closing_texts"))).alias("texts"),
     )
-    since_last_call = F.expr("filter(texts, text -> last_call IS NULL OR text.line_no >= last_call)")
+    since_last_call = F.filter("texts", lambda text: last_call.isNull() | (text["line_no"] >= last_call))
     whole = (
         slices.withColumn("texts", since_last_call)
         .groupBy(*RUN)
         .agg(
             *named(first=F.min("first"), last=F.max("last"), last_call=F.max("last_call")),
-            F.expr("sort_array(array_distinct(flatten(collect_set(models)))) AS models"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("models")))).alias("models"),
             total("thinking_blocks").alias("thinking_blocks"),
-            F.expr("sort_array(flatten(collect_list(texts))) AS texts"),
+            F.sort_array(F.flatten(F.collect_list("texts"))).alias("texts"),
         )
     )
     return whole.select(
@@ -78,20 +80,20 @@ def agent_runs(run_lines: DataFrame) -> DataFrame:
 
 def workflow_runs(records: DataFrame) -> DataFrame:
     """Run records in the shape of assistant runs."""
-    return records.selectExpr(
+    return records.select(
         *RUN,
         "run_id",
         "session",
         "question",
         "started_at",
         "ended_at",
-        "bigint(size(steps)) AS step_count",
+        F.size("steps").cast("bigint").alias("step_count"),
         "answer",
         "openers",
         "models",
         "writer",
         "cost_usd",
-        "'workflow' AS kind",
+        F.lit("workflow").alias("kind"),
     )
 
 
@@ -112,44 +114,46 @@ def agent_steps(run_lines: DataFrame) -> DataFrame:
     replies = (
         blocks("replies")
         .groupBy(*RUN, "call_id")
-        .agg(F.expr("max(struct(line_no, block_no, at, result, failed)) AS reply"))
+        .agg(F.max(F.struct("line_no", "block_no", "at", "result", "failed")).alias("reply"))
     )
-    if_later = F.expr("if(reply.line_no > line_no, reply, NULL)")
+    if_later = F.when(F.col("reply.line_no") > F.col("line_no"), F.col("reply"))
     paired = calls.join(replies, [*RUN, "call_id"], "left").withColumn("reply", if_later)
     return _as_steps(
-        paired.selectExpr(
+        paired.select(
             *RUN,
             "step_no",
             "name",
-            "at AS started_at",
-            "reply.at AS ended_at",
+            F.col("at").alias("started_at"),
+            F.col("reply.at").alias("ended_at"),
             "reply.result",
-            "reply.failed <=> true AS failed",
-            "string(NULL) AS own_summary",
+            F.col("reply.failed").eqNullSafe(True).alias("failed"),
+            F.lit(None).cast("string").alias("own_summary"),
         )
     )
 
 
 def workflow_steps(records: DataFrame) -> DataFrame:
-    return _as_steps(records.select(*RUN, F.posexplode("steps")).selectExpr(*RUN, "pos + 1L AS step_no", "col.*"))
+    step_no = (F.col("pos").cast("bigint") + 1).alias("step_no")
+    return _as_steps(records.select(*RUN, F.posexplode("steps")).select(*RUN, step_no, "col.*"))
 
 
 def agent_turns(run_lines: DataFrame) -> DataFrame:
     """One row per model turn. A message logged in pieces repeats its growing counters, so the largest is its total."""
-    counters = [F.expr(f"max(usage.{name}) AS {name}") for name in TOKEN_COUNTERS]
-    return run_lines.where("usage IS NOT NULL").groupBy(*RUN, "turn_id").agg(*counters).drop("turn_id")
+    counters = [F.max(f"usage.{name}").alias(name) for name in TOKEN_COUNTERS]
+    return run_lines.where(F.col("usage").isNotNull()).groupBy(*RUN, "turn_id").agg(*counters).drop("turn_id")
 
 
 def workflow_turns(records: DataFrame) -> DataFrame:
-    return records.where("usage IS NOT NULL").select(*RUN, "usage.*")
+    return records.where(F.col("usage").isNotNull()).select(*RUN, "usage.*")
 
 
 def token_usage(runs: DataFrame, turns: DataFrame) -> DataFrame:
     """Add its turns and tokens to every run. Input includes what was written to and read from the cache."""
+    read = F.col("input_tokens") + F.col("cache_creation_input_tokens") + F.col("cache_read_input_tokens")
     totals = turns.groupBy(*RUN).agg(
-        F.expr("count(*) AS model_turns"),
-        F.expr("sum(input_tokens + cache_creation_input_tokens + cache_read_input_tokens) AS input_tokens"),
-        F.expr("sum(cache_read_input_tokens) AS cached_tokens"),
-        F.expr("sum(output_tokens) AS output_tokens"),
+        F.count("*").alias("model_turns"),
+        F.sum(read).alias("input_tokens"),
+        F.sum("cache_read_input_tokens").alias("cached_tokens"),
+        F.sum("output_tokens").alias("output_tokens"),
     )
     return runs.join(totals, RUN, "left").fillna(0, totals.columns)

@@ -68,15 +68,16 @@ def scored_events(events: DataFrame, weights: Weights, windows: RunWindows) -> D
 
 def user_points(users: DataFrame, scored: DataFrame, windows: RunWindows) -> DataFrame:
     """Usage, buying and total points of every user in every run."""
+    earned = {family: F.when(F.col("family") == family, F.col("weight")).otherwise(0) for family in ("usage", "buying")}
     points = windows.totals(
         users.select("user_id", "organization_id"),
-        scored.where("in_user_score"),
+        scored.where(F.col("in_user_score")),
         key="user_id",
         time="event_timestamp",
-        sums={f"{family}_score": F.expr(f"if(family = '{family}', weight, 0)") for family in ("usage", "buying")},
+        sums={f"{family}_score": weight for family, weight in earned.items()},
         maxima={"last_event_at": F.col("event_timestamp")},
     )
-    return points.withColumn("intent_score", F.expr("usage_score + buying_score"))
+    return points.withColumn("intent_score", F.col("usage_score") + F.col("buying_score"))
 
 
 def _most_engaged_first() -> list[Column]:
@@ -86,7 +87,8 @@ def _most_engaged_first() -> list[Column]:
 def user_scores(points: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Rank the users of each organization. The first is its contact, unless nobody has done anything."""
     ranked = number_rows(points, "rank_in_org", ACCOUNT_RUN, _most_engaged_first(), sized_by)
-    flags = {"is_contact": F.expr("rank_in_org = 1 AND intent_score > 0"), "score_version": F.lit(SCORE_VERSION)}
+    is_contact = (F.col("rank_in_org") == 1) & (F.col("intent_score") > 0)
+    flags = {"is_contact": is_contact, "score_version": F.lit(SCORE_VERSION)}
     return ranked.withColumns(flags).select(*USER_SCORE_COLUMNS)
 
 
@@ -99,24 +101,25 @@ def top_users(points: DataFrame, count: int) -> DataFrame:
 
 def contacts(points: DataFrame) -> DataFrame:
     """The same contact as ``user_scores`` marks, found by an aggregate instead of ranking everyone."""
-    best = F.expr("min_by(user_id, struct(-intent_score, -unix_micros(last_event_at), user_id)) AS contact_user_id")
-    return points.where("intent_score > 0").groupBy(*ACCOUNT_RUN).agg(best)
+    order = F.struct(-F.col("intent_score"), -F.unix_micros("last_event_at"), "user_id")
+    best = F.min_by("user_id", order).alias("contact_user_id")
+    return points.where(F.col("intent_score") > 0).groupBy(*ACCOUNT_RUN).agg(best)
 
 
 def eligible_accounts(organizations: DataFrame, users: DataFrame) -> DataFrame:
     """The organizations Sales can still upgrade, active and below the enterprise plan, with their headcount."""
     return (
-        organizations.where("is_active AND lower(plan_type) <> 'enterprise'")
+        organizations.where(F.col("is_active") & (F.lower("plan_type") != "enterprise"))
         .select("organization_id", "plan_type")
         .join(headcount(users, "n_users"), "organization_id", "left")
         .fillna(0)
     )
 
 
-def account_actions(events: DataFrame, pipelines: DataFrame, times: str = "1") -> DataFrame:
+def account_actions(events: DataFrame, pipelines: DataFrame, times: Column | int = 1) -> DataFrame:
     """Clean events and CI runs in one shape: an organization did ``behavior`` so many ``times`` at ``occurred_at``."""
-    tracked = events.selectExpr("organization_id", "event_name", "event_timestamp", times)
-    built = pipelines.selectExpr("organization_id", f"'{PIPELINE_SIGNAL}'", "created_at", times)
+    tracked = events.select("organization_id", "event_name", "event_timestamp", F.lit(times))
+    built = pipelines.select("organization_id", F.lit(PIPELINE_SIGNAL), "created_at", F.lit(times))
     return tracked.union(built).toDF("organization_id", "behavior", "occurred_at", "times")
 
 
@@ -145,7 +148,7 @@ def _with_scores(activity: DataFrame, rules: Weights, weight_of: Callable[[Weigh
 
     def points(family: str) -> Column:
         terms = [counts[rule.behavior] * weight_of(rule) for rule in rules.account_events if rule.family == family]
-        return sum(terms, F.expr("0L"))
+        return sum(terms, F.lit(0).cast("bigint"))
 
     # Whole numbers are added first and divided once, so accounts with equal activity tie exactly.
     pipelines, usage_points, buying = counts[PIPELINE_SIGNAL], points("usage"), points("buying")

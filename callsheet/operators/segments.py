@@ -59,7 +59,7 @@ def account_segments(profiles: DataFrame, segments: int = SEGMENTS) -> tuple[Dat
     distances = F.transform(fitted, lambda centre: _distance(F.col("profile"), centre))
     assigned = profiles.withColumn("cluster", F.array_position(distances, F.array_min(distances)).cast("int"))
 
-    mean = F.array(*[F.expr(f"avg(profile[{index}])") for index in range(len(COUNT_COLUMNS))])
+    mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(COUNT_COLUMNS))])
     clusters = assigned.groupBy("cluster").agg(
         *named(accounts=F.count("*"), first=F.min("organization_id"), centre=mean)
     )

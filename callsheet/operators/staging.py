@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import computed_once, named, total, union_all
+from callsheet.functions.frames import computed_once, named, total
 from callsheet.functions.parsing import parse_boolean, parse_date, parse_instant, parse_int
 from callsheet.functions.skew import lookup
 from callsheet.functions.text import SPACE_SEPARATORS, null_if_empty, strip
@@ -26,7 +26,7 @@ TYPED_COLUMNS: dict[str, dict[str, Callable[[Column], Column]]] = {
 }
 
 # The two exports that repeat rows, and what decides between copies first: smaller wins.
-COPY_PREFERENCE = {"product_events": "project_id IS NULL", "ci_pipelines": "created_at"}
+COPY_PREFERENCE = {"product_events": lambda: F.isnull("project_id"), "ci_pipelines": lambda: F.col("created_at")}
 
 # The leading columns of those exports. Later columns only break ties between copies that agree on these, so a job
 # that needs no others can drop them before the shuffle and still keep the same values.
@@ -42,10 +42,12 @@ def record_time(table: str) -> str:
 
 def copy_order(table: str, columns: list[str]) -> Column:
     """A struct of a copy's raw values that sorts the preferred copy first: then column by column, nulls last."""
-    preference = COPY_PREFERENCE[table]
-    fields = [f"({preference}) IS NULL AS _no_preference", f"{preference} AS _preference"]
-    fields += [f"{column} IS NULL AS _no_{column}, {column}" for column in columns if column != key_of(table)]
-    return F.expr(f"struct({', '.join(fields)})")
+    preference = COPY_PREFERENCE[table]()
+    fields = [preference.isNull().alias("_no_preference"), preference.alias("_preference")]
+    for column in columns:
+        if column != key_of(table):
+            fields += [F.isnull(column).alias(f"_no_{column}"), column]
+    return F.struct(*fields)
 
 
 def drop_copies(table: str, raw: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def staging_summary(table: str, raw: DataFrame) -> DataFrame:
     )
     time = parse_instant(F.col(record_time(table)))
     kept = drop_copies(table, raw).select(named(staged_row=1, unreadable=unreadable, time=time))
-    rows = union_all([kept, raw.select(named(raw_row=1))])
+    rows = kept.unionByName(raw.select(named(raw_row=1)), allowMissingColumns=True)
     return rows.select(
         named(
             table_name=table,

@@ -58,7 +58,7 @@ def box_moves(activity: DataFrame, live: Weights, alternatives: Sequence[Weights
     boxes = rank_accounts(score_scenarios(activity, [live, *alternatives]), within=["run_date", "scenario"])
     return (
         boxes.groupBy(*ACCOUNT_RUN)
-        .agg(F.expr("sort_array(collect_list(struct(scenario, quadrant))).quadrant AS boxes"))
+        .agg(F.sort_array(F.collect_list(F.struct("scenario", "quadrant")))["quadrant"].alias("boxes"))
         .select(
             F.col("boxes")[0].alias("old_quadrant"),
             F.posexplode(F.slice("boxes", 2, len(alternatives))).alias("alternative", "new_quadrant"),
@@ -81,12 +81,15 @@ def weight_sensitivity(activity: DataFrame, live: Weights) -> DataFrame:
         "alternative int, signal string, scenario string, new_weight int",
     )
     moves = box_moves(activity, live, [live.with_weight(change["signal"], change["new_weight"]) for change in changes])
-    effects = moves.groupBy("alternative").agg(
-        F.expr("sum(orgs) FILTER (WHERE new_quadrant = 'pqa') AS pqa_count"),
-        F.expr("sum(orgs) FILTER (WHERE new_quadrant = 'pqa' AND old_quadrant <> 'pqa') AS pqas_entered"),
-        F.expr("sum(orgs) FILTER (WHERE old_quadrant = 'pqa' AND new_quadrant <> 'pqa') AS pqas_left"),
-        F.expr("sum(orgs) FILTER (WHERE old_quadrant <> new_quadrant) AS orgs_moved"),
-    )
+    was_pqa, is_pqa = F.col("old_quadrant") == "pqa", F.col("new_quadrant") == "pqa"
+    counted = {
+        "pqa_count": is_pqa,
+        "pqas_entered": is_pqa & ~was_pqa,
+        "pqas_left": was_pqa & ~is_pqa,
+        "orgs_moved": F.col("old_quadrant") != F.col("new_quadrant"),
+    }
+    sums = [F.sum(F.when(applies, F.col("orgs"))).alias(name) for name, applies in counted.items()]
+    effects = moves.groupBy("alternative").agg(*sums)
     return labels.join(effects, "alternative", "left").fillna(0).drop("alternative")
 
 
@@ -100,11 +103,10 @@ def area_under_roc(calls: DataFrame, by: str, max_groups: int) -> dict[object, F
     ordered = running_totals(
         per_score, {"others_up_to": F.col("others")}, [by], ["score"], value_slice(F.col("score")), sized_by=calls
     )
-    totals = ordered.groupBy(by).agg(
-        F.expr("sum(cast(meetings AS decimal(18,0)) * (2 * others_up_to - others)) AS half_wins"),
-        *named(meetings=F.sum("meetings"), others=F.sum("others")),
-    )
-    groups = collect_at_most(totals.where("meetings > 0 AND others > 0"), max_groups, "the table of compared scores")
+    meetings, others = F.col("meetings"), F.col("others")
+    half_wins = meetings.cast("decimal(18,0)") * (2 * F.col("others_up_to") - others)
+    totals = ordered.groupBy(by).agg(*named(half_wins=F.sum(half_wins), meetings=F.sum(meetings), others=F.sum(others)))
+    groups = collect_at_most(totals.where((meetings > 0) & (others > 0)), max_groups, "the table of compared scores")
     return {group[by]: Fraction(int(group.half_wins), 2 * group.meetings * group.others) for group in groups}
 
 
@@ -119,7 +121,7 @@ def tune_weights(
     calls = materialize(
         activity.join(called.select(*ACCOUNT_RUN, "meeting_booked"), ACCOUNT_RUN)
         .groupBy("n_users", "counts")
-        .agg(F.expr("count_if(meeting_booked) AS meetings"), F.expr("count_if(NOT meeting_booked) AS others"))
+        .agg(F.count_if("meeting_booked").alias("meetings"), F.count_if(~F.col("meeting_booked")).alias("others"))
     )
 
     def measure(candidates: Sequence[Weights]) -> dict[object, Fraction]:

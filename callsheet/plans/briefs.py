@@ -37,7 +37,7 @@ def _check_and_store(
     in_run = F.col("run_date") == run_date
     checked = materialize(brief.check_drafts(lines, run_totals(marts.org_scores.where(in_run)), drafts.where(in_run)))
     dated = checked.withColumn("run_date", F.lit(run_date))
-    tables = {"brief_sentences": dated.drop("draft", "problems"), "brief_replacements": dated.where("replaced")}
+    tables = {"brief_sentences": dated.drop("draft", "problems"), "brief_replacements": dated.where(F.col("replaced"))}
     warehouse.replace_runs(tables, [run_date])
     return checked
 
@@ -48,13 +48,15 @@ def publish_brief(
     """Publish a run's brief, replacing an earlier one, and return its lines.
 
     The lines and the movement are stored as tables, and the pages as text under ``pages/<run date>``. Each page also
-    leaves a run record, which is graded at once.
+    leaves a run record, which is graded at once, with the result in ``brief_verdicts``. If a model drafts, its calls
+    and their failures are kept in ``brief_model_calls``.
     """
     spark, started = warehouse.spark, datetime.now(UTC)
-    lines = template_lines(marts, run_date)
+    lines, authorship = template_lines(marts, run_date), None
     if model:
-        drafts = drafting.draft_sentences(lines, model)
-        lines = brief.with_checked_text(lines, _check_and_store(marts, lines, drafts, run_date, warehouse))
+        replies = warehouse.replace_run("brief_model_calls", drafting.ask_model(lines, model), run_date)
+        checked = _check_and_store(marts, lines, drafting.drafts_of(replies), run_date, warehouse)
+        lines, authorship = brief.with_checked_text(lines, checked), brief.page_authorship(checked, replies)
     outcomes = marts.org_outcomes
     lines, facts = side_by_side(
         spark,
@@ -62,7 +64,7 @@ def publish_brief(
         lambda: list_facts(outcomes, run_date, previous_run(run_date, marts.run_dates)),
     )
     pages = brief.brief_pages(lines, facts)
-    records = brief.page_records(pages, facts, "model" if model else "template", started, datetime.now(UTC))
+    records = brief.page_records(pages, facts, authorship, started, datetime.now(UTC))
     page_texts = pages.orderBy("page").select(F.concat("text", F.lit("\n")))
     side_by_side(
         spark,
@@ -76,7 +78,7 @@ def publish_brief(
 def _record_and_grade(records: DataFrame, facts: ListFacts, warehouse: Warehouse) -> None:
     folder = f"{warehouse.root}/run_records/{facts.run_date}"
     write_run_records(records, folder)
-    written = materialize(run_records(read_run_records(warehouse.spark, folder, multi_line=False)))
+    written = materialize(run_records(read_run_records(warehouse.spark, folder)))
     checked = grading.check_runs(runs.workflow_runs(written), runs.workflow_steps(written))
     verdict = warehouse.replace_run("brief_verdicts", grading.summary(checked), facts.run_date).first()
     failed = ", ".join(check.check_name for check in verdict.failing_checks) or "none"
@@ -123,12 +125,13 @@ def draft_brief_sentences(
     marts = Marts(spark, data_dir, [run_date])
     lines = template_lines(marts, marts.latest_run)
     model = model or configured_model(spark)
-    drafts = drafting.draft_sentences(lines, model) if model else small_frame(spark, [], SCHEMAS["brief_drafts"])
-    return brief.check_drafts(lines, run_totals(marts.org_scores), drafts).selectExpr(
+    no_drafts = small_frame(spark, [], SCHEMAS["brief_drafts"])
+    drafts = drafting.drafts_of(drafting.ask_model(lines, model)) if model else no_drafts
+    return brief.check_drafts(lines, run_totals(marts.org_scores), drafts).select(
         "position",
         "field",
         "organization_id",
-        "final_text AS sentence",
-        "if(replaced, 'template', 'model') AS writer",
+        F.col("final_text").alias("sentence"),
+        F.when(F.col("replaced"), "template").otherwise("model").alias("writer"),
         "problems",
     )

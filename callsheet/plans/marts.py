@@ -34,6 +34,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._staged: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
@@ -41,14 +42,24 @@ class Inputs:
     def staged(self, table: str) -> DataFrame:
         if table == "call_outcomes":
             return self.outcome_log
-        return staging.stage(table, self.raw(table)) if table in staging.TYPED_COLUMNS else self.raw(table)
+        return self._stage(table, self.raw(table)) if table in staging.TYPED_COLUMNS else self.raw(table)
 
     def raw_core(self, table: str) -> DataFrame:
         """Like ``raw``, but events and CI runs come without their trailing attributes, which halves the shuffle."""
         return self.raw(table).select(*staging.CORE_COLUMNS.get(table, ["*"]))
 
     def staged_core(self, table: str) -> DataFrame:
-        return staging.stage(table, self.raw_core(table))
+        return self._stage(table, self.raw_core(table))
+
+    def stage_once(self) -> None:
+        """Drop the copies of events and CI runs now, for a job that is about to read these tables several times."""
+        tables = {"product_events": self.staged_core("product_events"), "ci_pipelines": self.staged("ci_pipelines")}
+        self._staged = dict(zip(tables, concurrently(self.spark, materialize, tables.values())))
+
+    def _stage(self, table: str, raw: DataFrame) -> DataFrame:
+        if table in self._staged and set(raw.columns) <= set(self._staged[table].columns):
+            return self._staged[table].select(*raw.columns)
+        return staging.stage(table, raw)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -127,6 +138,10 @@ class Marts(Inputs):
     def clean_events(self) -> DataFrame:
         return cleaning.number_occurrences(self.trusted_events, sized_by=self.raw("product_events"))
 
+    def events_around(self, since: date | None, until: date | None) -> DataFrame:
+        """Clean events that include those of a period. Unlike stored ones, built events have no months to skip."""
+        return self.clean_events
+
     @cached_property
     def user_behavior(self) -> DataFrame:
         return behavior.user_behavior(self.users, self.trusted_events)
@@ -220,15 +235,17 @@ class StoredMarts:
         return sorted(set.intersection(*listed))
 
     def save(self, marts: Marts | StoredMarts, run_dates: Collection[date]) -> None:
-        """Replace these runs of the snapshot marts, and the other marts whole. Nothing is written if one is missing."""
+        """Replace these runs of the snapshot marts, and the other marts whole. All change together, or none does."""
         tables = {name: getattr(marts, name) for name in self.names}
         in_runs = F.col("run_date").isin(list(run_dates))
         snapshots = {name: tables.pop(name).where(in_runs) for name in self.names if name in SNAPSHOT_MARTS}
-        side_by_side(
-            self.warehouse.spark,
-            lambda: self.warehouse.replace_all(tables),
-            lambda: self.warehouse.replace_runs(snapshots, run_dates),
-        )
+        draft = self.warehouse.draft()
+        side_by_side(draft.spark, lambda: draft.replace_all(tables), lambda: draft.replace_runs(snapshots, run_dates))
+        draft.commit()
+
+    def events_around(self, since: date | None, until: date | None) -> DataFrame:
+        """The clean events of the months that a period touches."""
+        return self.warehouse.read("clean_events", since, until)
 
     @property
     def clean_events(self) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from callsheet.errors import Refused
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT, GRANULARITIES
-from callsheet.plans.marts import Marts
+from callsheet.plans.marts import SCORE_MARTS, Marts, StoredMarts
 from callsheet.plans.scores import keep_history
 from callsheet.run_calendar import SCORED_RUNS, DateLike, pick_run
+from callsheet.sources.warehouse import Warehouse
 
 
 def _all_measures(subject: catalog.Subject) -> list[str]:
@@ -58,10 +59,16 @@ def metric_query(
     data_dir: str,
     request: MetricRequest = PQAS_BY_PLAN,
     run_dates: Sequence[DateLike] = SCORED_RUNS,
+    history_dir: str | None = None,
 ) -> DataFrame:
-    """Answer any request for named measures. By default: this week's PQAs, their CI runs and their users, by plan."""
+    """Answer any request for named measures. By default: this week's PQAs, their CI runs and their users, by plan.
+
+    With ``history_dir``, such as the export of a refresh, the answer comes from the marts and runs stored there.
+    """
     if not request.measures:
         raise Refused("ask for at least one measure")
+    if history_dir:
+        return MetricLayer(StoredMarts(Warehouse(spark, history_dir), SCORE_MARTS)).query(request)
     return _layer(spark, data_dir, request, run_dates).query(request)
 
 
@@ -84,12 +91,12 @@ def user_metrics(
     request = MetricRequest(_all_measures(catalog.USER_SCORES), dimensions=["org_scores.quadrant"], limit=None)
     history = keep_history(spark, data_dir, [pick_run(None, run_dates)], out_dir, ["user_scores", "org_scores"])
     answer = MetricLayer(history).query(request)
-    return answer.selectExpr(
-        "coalesce(quadrant, 'unscored') AS quadrant",
+    return answer.select(
+        F.coalesce("quadrant", F.lit("unscored")).alias("quadrant"),
         "pinned_run_date",
         "user_count",
         "contact_count",
-        "avg_user_intent_score AS avg_user_score",
+        F.col("avg_user_intent_score").alias("avg_user_score"),
     )
 
 

@@ -17,10 +17,11 @@ from callsheet.operators.quality import assertions as laws
 from callsheet.operators.quality import checks, declarations, reconcile
 from callsheet.operators.quality.assertions import Assertion
 from callsheet.operators.quality.rules import Rule
+from callsheet.operators.staging import COPY_PREFERENCE
 from callsheet.plans.marts import BEHAVIOR_MARTS, SCORE_MARTS, Inputs, Marts, StoredMarts
 from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN, SCORED_RUNS, DateLike, as_date, pick_run
-from callsheet.session import concurrently
-from callsheet.sources.tables import RAW_COLUMNS
+from callsheet.session import side_by_side
+from callsheet.sources.tables import RAW_COLUMNS, key_of
 from callsheet.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,9 +66,11 @@ def check_ranges(spark: SparkSession, data_dir: str, cutoff: DateLike = DATA_CUT
 
 
 def check_sources(marts: Marts, rules: Sequence[Rule] | None = None) -> DataFrame:
+    grouped_by = {table: key_of(table) for table in COPY_PREFERENCE}
     if rules is None:
-        return checks.quality_report(_staged_sources(marts), declarations.source_rules(marts.cutoff))
-    return checks.quality_report({table: marts.staged(table) for table in declarations.CHECKED_SOURCES}, rules)
+        return checks.quality_report(_staged_sources(marts), declarations.source_rules(marts.cutoff), grouped_by)
+    tables = {table: marts.staged(table) for table in declarations.CHECKED_SOURCES}
+    return checks.quality_report(tables, rules, grouped_by)
 
 
 def source_quality_report(
@@ -77,7 +80,9 @@ def source_quality_report(
 
     Once all have been evaluated, errors are logged, or raised with ``fail_on_error``.
     """
-    report = materialize(check_sources(Marts(spark, data_dir), rules))
+    marts = Marts(spark, data_dir)
+    marts.stage_once()
+    report = materialize(check_sources(marts, rules))
     if errors := checks.blocking(report).count():
         if fail_on_error:
             raise CheckFailed(f"{errors} source rules of severity error are broken")
@@ -105,7 +110,7 @@ def assert_marts(marts: Marts, scored: DataFrame, warehouse: Warehouse) -> DataF
     """
     in_run = F.col("run_date") == marts.latest_run
     events, scores, reasons = marts.trusted_events, marts.org_scores.where(in_run), marts.signal_reasons.where(in_run)
-    checked = {"events": events, "accounts": scores, "outcomes": marts.outcome_log.where("NOT is_test")}
+    checked = {"events": events, "accounts": scores, "outcomes": marts.outcome_log.where(~F.col("is_test"))}
     assertions = [
         Assertion("user_totals", "error", "events", laws.behavior_total_gap(marts.user_behavior, events)),
         Assertion("org_totals", "error", "events", laws.behavior_total_gap(marts.org_behavior, events)),
@@ -133,34 +138,53 @@ def mart_assertions(
     return assert_marts(marts, scored, Warehouse(spark, out_dir))
 
 
-def _must_pass(results: DataFrame, name: str, run_date: date, warehouse: Warehouse) -> DataFrame:
+def _must_pass(results: DataFrame, name: str, run_dates: Sequence[date], warehouse: Warehouse) -> DataFrame:
     """Store all results first, so that one failure hides no other, and then stop if any failed."""
-    stored = warehouse.replace_run(name, results, run_date)
-    if not stored.where("NOT passed").isEmpty():
-        raise CheckFailed(f"{name} failed for {run_date}; see {warehouse.path(name)}")
+    warehouse.replace_runs({name: results}, run_dates)
+    stored = warehouse.read(name).where(F.col("run_date").isin(*run_dates))
+    if failed := stored.where(~F.col("passed")).agg(F.min("run_date")).first()[0]:
+        raise CheckFailed(f"{name} failed for {failed}; see that table in {warehouse.root}")
     return stored
 
 
-def verify_metrics(built: Marts | StoredMarts, export: StoredMarts, warehouse: Warehouse) -> DataFrame:
-    """Compare named metrics over the export with direct aggregates of the built marts. Any difference is an error."""
-    run_date = export.run_dates[-1]
-    direct = reconcile.direct_metrics(
-        built.clean_events, built.user_scores, built.org_scores, built.signal_reasons, run_date
-    )
-    compared = reconcile.compare_figures(reconcile.served_metrics(MetricLayer(export)), direct)
-    return _must_pass(compared, "metric_reconciliation", run_date, warehouse)
+def verify_metrics(
+    built: Marts | StoredMarts, export: StoredMarts, warehouse: Warehouse, run_dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Compare named metrics over the export with direct aggregates of the built marts. Any difference is an error.
+
+    All ``run_dates`` are compared in one pass. The latest run alone, the default, is asked for as readers do: unnamed.
+    """
+    latest = export.run_dates[-1]
+    run_dates = list(run_dates or [latest])
+    by_run = run_dates != [latest]
+    scores = [getattr(built, name).where(F.col("run_date").isin(run_dates)) for name in SCORE_MARTS]
+    direct = reconcile.direct_metrics(built.clean_events, *[df if by_run else df.drop("run_date") for df in scores])
+    compared = reconcile.compare_figures(reconcile.served_metrics(MetricLayer(export), by_run), direct, run_dates)
+    return _must_pass(compared, "metric_reconciliation", run_dates, warehouse)
 
 
 def verify_outcomes(
-    built: Marts | StoredMarts, served: Marts | StoredMarts, outcome_log: DataFrame, warehouse: Warehouse
+    built: Marts | StoredMarts,
+    served: Marts | StoredMarts,
+    outcome_log: DataFrame,
+    warehouse: Warehouse,
+    run_dates: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Check that the outcome mart conserves the log and that its named metrics match it. Any difference is an error."""
-    run_date = served.run_dates[-1]
-    direct = reconcile.direct_outcomes(built.org_outcomes, run_date)
-    compared = reconcile.compare_figures(reconcile.served_outcomes(MetricLayer(served)), direct)
+    """Check that the outcome mart conserves the log, and that its named metrics match it in these runs, or in all.
+
+    Any difference is an error.
+    """
+    run_dates = run_dates or served.run_dates
+    direct = reconcile.direct_outcomes(built.org_outcomes)
+    compared = reconcile.compare_figures(reconcile.served_outcomes(MetricLayer(served)), direct, run_dates)
     conserved = reconcile.outcome_conservation(outcome_log, built.org_scores, built.org_outcomes)
-    results = {"outcome_conservation": conserved, "outcome_reconciliation": compared}
-    return concurrently(warehouse.spark, lambda name: _must_pass(results[name], name, run_date, warehouse), results)[0]
+    conserved = conserved.withColumn("run_date", F.lit(run_dates[-1]))
+    stored, _ = side_by_side(
+        warehouse.spark,
+        lambda: _must_pass(conserved, "outcome_conservation", run_dates[-1:], warehouse),
+        lambda: _must_pass(compared, "outcome_reconciliation", run_dates, warehouse),
+    )
+    return stored.drop("run_date")
 
 
 def reconcile_metrics(
@@ -172,7 +196,7 @@ def reconcile_metrics(
     marts.materialize(*SCORE_MARTS)
     export = StoredMarts(warehouse.folder("export"), ("clean_events", *SCORE_MARTS))
     export.save(marts, marts.run_dates)
-    return verify_metrics(marts, export, warehouse.folder("checks"))
+    return verify_metrics(marts, export, warehouse.folder("checks"), marts.run_dates).drop("run_date")
 
 
 def reconcile_outcomes(

@@ -17,7 +17,7 @@ from callsheet import files
 from callsheet.errors import Refused
 from callsheet.functions.frames import literal, materialize, small_frame
 from callsheet.operators import learning, review, what_if
-from callsheet.plans.marts import Marts, StoredMarts
+from callsheet.plans.marts import SCORE_MARTS, Marts, StoredMarts
 from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, as_date, review_period
 from callsheet.sources.csv_files import write_csv
 from callsheet.sources.warehouse import Warehouse
@@ -46,8 +46,17 @@ class Review:
         run_dates: Sequence[DateLike],
         since: DateLike | None = None,
         until: DateLike | None = None,
+        history_dir: str | None = None,
     ) -> Review:
-        """A review that scores just the runs inside its period."""
+        """A review of the calls in ``data_dir``, against the runs stored in ``history_dir``.
+
+        Without a history, just those of ``run_dates`` that lie inside the period are scored.
+        """
+        if history_dir:
+            history = StoredMarts(Warehouse(spark, history_dir), SCORE_MARTS)
+            marts = Marts(spark, data_dir, history.run_dates)
+            marts.build_on({name: getattr(history, name) for name in SCORE_MARTS})
+            return cls(marts, since, until)
         since, until = review_period(since, until, run_dates)
         inside = [day for day in map(as_date, run_dates) if since <= day <= until]
         return cls(Marts(spark, data_dir, inside or run_dates[:1]), since, until)
@@ -86,9 +95,11 @@ def monthly_review(
     until: DateLike | None = None,
     run_dates: Sequence[DateLike] = SCORED_RUNS,
     out_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Review a month of lists against logged outcomes. Returns the totals, and stores breakdown and lift with them."""
-    return Review.of_inputs(spark, data_dir, run_dates, since, until).store(Warehouse(spark, out_dir))["totals"]
+    month = Review.of_inputs(spark, data_dir, run_dates, since, until, history_dir)
+    return month.store(Warehouse(spark, out_dir))["totals"]
 
 
 def review_breakdown(
@@ -97,9 +108,10 @@ def review_breakdown(
     since: DateLike | None = None,
     until: DateLike | None = None,
     run_dates: Sequence[DateLike] = SCORED_RUNS,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """The month's called accounts by PQA flag, by box and by outcome."""
-    return review.review_breakdown(Review.of_inputs(spark, data_dir, run_dates, since, until).called)
+    return review.review_breakdown(Review.of_inputs(spark, data_dir, run_dates, since, until, history_dir).called)
 
 
 def signal_lift(
@@ -108,9 +120,10 @@ def signal_lift(
     since: DateLike | None = None,
     until: DateLike | None = None,
     run_dates: Sequence[DateLike] = SCORED_RUNS,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """The month's meeting rate with and without each signal as a reason."""
-    return Review.of_inputs(spark, data_dir, run_dates, since, until).lift
+    return Review.of_inputs(spark, data_dir, run_dates, since, until, history_dir).lift
 
 
 def signal_lift_intervals(
@@ -119,9 +132,10 @@ def signal_lift_intervals(
     since: DateLike | None = None,
     until: DateLike | None = None,
     run_dates: Sequence[DateLike] = SCORED_RUNS,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Each signal's lift with a 95% interval, so that noise is not taken for evidence."""
-    return review.signal_lift_intervals(Review.of_inputs(spark, data_dir, run_dates, since, until).lift)
+    return review.signal_lift_intervals(Review.of_inputs(spark, data_dir, run_dates, since, until, history_dir).lift)
 
 
 def score_backtest(spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS) -> DataFrame:

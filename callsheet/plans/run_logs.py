@@ -6,12 +6,14 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, union_all
+from callsheet.functions.frames import materialize
 from callsheet.operators.runlogs import claims, grading, grounding, openers, parsing, runs
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, HouseRules
 from callsheet.session import concurrently, side_by_side
 from callsheet.sources.csv_files import write_csv
+from callsheet.sources.log_files import RECORD_ENDING
 from callsheet.sources.tables import read_table
 from callsheet.sources.warehouse import Warehouse
 
@@ -30,11 +32,12 @@ class RunLogs:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return union_all(rows.select(*parsing.RUN) for rows in (self.lines.where("prompt IS NOT NULL"), self.records))
+        prompts = self.lines.where(F.col("prompt").isNotNull())
+        return prompts.select(*parsing.RUN).unionByName(self.records.select(*parsing.RUN))
 
     @cached_property
     def runs(self) -> DataFrame:
-        return union_all([runs.agent_runs(self.lines), runs.workflow_runs(self.records)])
+        return runs.agent_runs(self.lines).unionByName(runs.workflow_runs(self.records), allowMissingColumns=True)
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -44,68 +47,69 @@ class RunLogs:
     def turns(self) -> DataFrame:
         return runs.agent_turns(self.lines).unionByName(runs.workflow_turns(self.records))
 
-    def checked(self, rules: HouseRules) -> DataFrame:
+    def checked(self, rules: HouseRules, grade_all: bool = True) -> DataFrame:
+        """All runs with their checks, or just those that get a grade."""
         fixed_runs, fixed_steps = concurrently(self.lines.sparkSession, materialize, [self.runs, self.steps])
+        if not grade_all:
+            used_scores = fixed_steps.where(rules.is_score_tool(F.col("name"))).select(*parsing.RUN)
+            graded = used_scores.union(self.records.select(*parsing.RUN)).distinct()
+            fixed_runs, fixed_steps = (df.join(graded, parsing.RUN, "left_semi") for df in (fixed_runs, fixed_steps))
         return grading.check_runs(fixed_runs, fixed_steps, rules)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_logs")
-
-
 def session_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people actually asked the assistant, without the text that its client adds."""
-    return runs.prompts(parsing.session_lines(_raw(spark, data_dir)))
+    return runs.prompts(parsing.session_lines(read_table(spark, data_dir, "run_logs")))
 
 
 def agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant sessions split into runs, each from one question to its final answer."""
-    raw = _raw(spark, data_dir)
+    raw = read_table(spark, data_dir, "run_logs")
     lines = runs.sessionize(parsing.session_lines(raw).drop("replies", "usage", "turn_id"), sized_by=raw)
     return runs.agent_runs(materialize(lines)).drop("kind", "session", "prompt_line_no")
 
 
 def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that brief runs leave behind, in the shape of assistant runs."""
-    return runs.workflow_runs(parsing.run_records(_raw(spark, data_dir))).drop("kind")
+    return runs.workflow_runs(parsing.run_records(read_table(spark, data_dir, "run_logs"))).drop("kind")
 
 
 def tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every step of every run with its result, error flag and duration."""
-    return RunLogs(_raw(spark, data_dir)).steps.drop("own_summary")
+    return RunLogs(read_table(spark, data_dir, "run_logs")).steps.drop("own_summary")
 
 
 def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every run, counting a message once even if it was logged in pieces."""
-    logs = RunLogs(_raw(spark, data_dir))
+    logs = RunLogs(read_table(spark, data_dir, "run_logs"))
     return runs.token_usage(logs.keys, logs.turns)
 
 
 def step_summaries(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """A one-line summary of every step."""
-    return grading.step_summaries(RunLogs(_raw(spark, data_dir)).steps, rules)
+    return grading.step_summaries(RunLogs(read_table(spark, data_dir, "run_logs")).steps, rules)
 
 
 def answer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and dates that each answer states."""
-    return claims.answer_claims(RunLogs(_raw(spark, data_dir)).runs)
+    return claims.answer_claims(RunLogs(read_table(spark, data_dir, "run_logs")).runs)
 
 
 def evidence_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number and date that each run's tools returned, at any depth of their JSON."""
-    logs = RunLogs(_raw(spark, data_dir))
+    logs = RunLogs(read_table(spark, data_dir, "run_logs"))
     return claims.evidence_pool(logs.keys, claims.returned_values(logs.steps))
 
 
 def grounding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each answer's numbers and dates that its own tool results support."""
-    logs = RunLogs(_raw(spark, data_dir))
+    logs = RunLogs(read_table(spark, data_dir, "run_logs"))
     return grounding.grounding_scores(logs.keys, claims.answer_claims(logs.runs), claims.returned_values(logs.steps))
 
 
 def answer_openers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening questions that each run suggests."""
-    return openers.answer_openers(RunLogs(_raw(spark, data_dir)).runs)
+    return openers.answer_openers(RunLogs(read_table(spark, data_dir, "run_logs")).runs)
 
 
 def opener_violations(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
@@ -115,7 +119,7 @@ def opener_violations(spark: SparkSession, data_dir: str, rules: HouseRules = DE
 
 def run_checks(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """The seven answer rules applied to every run: passed, failed, or null where a rule does not apply."""
-    return grading.check_results(RunLogs(_raw(spark, data_dir)).checked(rules))
+    return grading.check_results(RunLogs(read_table(spark, data_dir, "run_logs")).checked(rules))
 
 
 def grade_logs(
@@ -123,10 +127,16 @@ def grade_logs(
 ) -> DataFrame:
     """Grade the runs in a table of log lines, write the grades to ``scorecard.csv``, and return them."""
     logs = RunLogs(raw)
-    checked = materialize(logs.checked(rules))
-    scorecard = grading.scorecard(checked, logs.turns, grade_all)
-    write_csv(scorecard, f"{warehouse.root}/scorecard.csv")
-    log.info("%d runs used no score tool and were not graded", checked.where(~grading.is_graded(grade_all)).count())
+    scorecard = materialize(grading.scorecard(logs.checked(rules, grade_all), logs.turns, grade_all))
+    _, ungraded, unreadable = side_by_side(
+        raw.sparkSession,
+        lambda: write_csv(scorecard, f"{warehouse.root}/scorecard.csv"),
+        lambda: logs.keys.count() - scorecard.count(),
+        lambda: raw.where(F.col("file_name").endswith(RECORD_ENDING)).count() - logs.records.count(),
+    )
+    log.info("%d runs used no score tool and were not graded", ungraded)
+    if unreadable:
+        log.warning("%d run records are not JSON objects and were skipped", unreadable)
     return scorecard
 
 
@@ -138,11 +148,11 @@ def run_scorecard(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Grade every brief run and every assistant run that used the scores, or with ``grade_all`` every run."""
-    return grade_logs(_raw(spark, data_dir), Warehouse(spark, out_dir), grade_all, rules)
+    return grade_logs(read_table(spark, data_dir, "run_logs"), Warehouse(spark, out_dir), grade_all, rules)
 
 
 def run_summary(
     spark: SparkSession, data_dir: str, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES
 ) -> DataFrame:
     """One row over all graded runs, with the checks that fail most often."""
-    return grading.summary(RunLogs(_raw(spark, data_dir)).checked(rules), grade_all)
+    return grading.summary(RunLogs(read_table(spark, data_dir, "run_logs")).checked(rules), grade_all)

@@ -1,24 +1,126 @@
-"""Headed CSV that survives a round trip: quotes are doubled, nothing is trimmed, and null is an empty field."""
+"""Headed CSV that survives a round trip: quotes are doubled, nothing is trimmed, and null is an empty field.
+
+Spark's own reader has to choose between quoted line breaks and splitting a file over tasks, and it rewrites the line
+ends inside quotes. So files are read here as plain lines, and those that end inside quotes are joined up again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from callsheet.errors import CheckFailed
+from callsheet.functions.frames import computed_once, materialize
+from callsheet.functions.ranking import running_totals
 
-# Spark escapes quotes with a backslash unless told otherwise. Reading quoted line breaks gives each file to one
-# task, so a large export should come as many files.
+# Spark escapes quotes with a backslash unless told otherwise.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+# For Spark's own reader, which serves streams of small files.
 STRICT_READING = {**DIALECT, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
-ROWS_PER_FILE = 250_000
+
+# A quote opens a field only at its start. Anywhere else in an unquoted field it is a character like any other.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files, each with a header."""
-    rows.write.options(**DIALECT, header=True, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
+    rows.write.options(**DIALECT, header=True, emptyValue="").csv(path, mode=mode)
+
+
+def _ends_inside_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
+def _carry_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn what each step does to being inside quotes into what all steps up to it do.
+
+    A step first ``sets`` that state to 0 or 1, unless null, and then ``flips`` it so many times.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    flipped = steps.withColumn("earlier", F.sum("flips").over(so_far) - F.col("flips"))
+    sets = F.last(F.col("sets") - F.col("earlier"), ignorenulls=True).over(so_far)
+    return flipped.withColumns({"sets": sets, "flips": F.col("earlier") + F.col("flips")}).drop("earlier")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Lines to records. Each split is worked through by itself, and one row per split carries the state on."""
+    text, by_split = F.col("text"), Window.partitionBy("file").orderBy("split")
+    by_line = Window.partitionBy("file", "split").orderBy("order")
+    opens = _ends_inside_quotes(text)
+    stays = ~text.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), text))
+    effects = {"sets": F.when(opens == stays, opens.cast("int")), "flips": (opens & ~stays).cast("int")}
+    lines = materialize(_carry_quotes(lines.withColumns(effects), by_line))
+
+    splits = lines.groupBy("file", "split").agg(*[F.max_by(name, "order").alias(name) for name in effects])
+    leaving = F.pmod(F.coalesce("sets", F.lit(0)) + F.col("flips"), F.lit(2))
+    unclosed = (leaving == 1) & F.lead("split").over(by_split).isNull()
+    splits = _carry_quotes(splits, by_split).withColumns(
+        {"entering": F.lag(leaving, default=0).over(by_split), "unclosed": unclosed}
+    )
+    splits = materialize(splits.drop(*effects))
+    if broken := splits.where(F.col("unclosed")).first():
+        raise CheckFailed(f"{broken.file} ends inside a quoted field")
+
+    after = F.pmod(F.coalesce("sets", "entering") + F.col("flips"), F.lit(2))
+    placed = lines.join(splits, ["file", "split"]).withColumn("after", after)
+    placed = placed.withColumn("before", F.coalesce(F.lag("after").over(by_line), "entering"))
+    is_whole = F.col("before") + F.col("after") == 0
+    starts = {"record": 1 - F.col("before")}
+    parts = running_totals(materialize(placed.where(~is_whole)), starts, ["file"], ["split", "order"], F.col("split"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "order", "text")))
+    records = parts.groupBy("file", "record").agg(in_order.alias("parts"))
+    first = F.col("parts")[0]
+    joined = records.select("file", first["split"], first["order"], F.array_join("parts.text", "\n"))
+    return placed.where(is_whole).select("file", "split", "order", "text").union(joined)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank records of a CSV file or folder: ``file``, ``is_header``, and ``fields``, null if misquoted."""
+    text = F.col("text")
+    records = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.col("value").alias("text"),
+    )
+    is_blank = text.isin("", "\r")
+    per_file = records.groupBy("file").agg(
+        F.min(F.when((F.col("split") == 0) & ~is_blank, F.col("order"))).alias("order"),
+        F.bool_or(_ends_inside_quotes(text)).alias("has_line_breaks"),
+    )
+    per_file = materialize(per_file)
+    if not per_file.where(F.col("has_line_breaks")).isEmpty():
+        records = _join_quoted_lines(records)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
+    records = (
+        records.where(~is_blank)
+        .join(per_file.select("order", F.lit(True).alias("is_header")), "order", "left")
+        .withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    )
+    return computed_once(records, "fields", fields).select("file", "is_header", "fields").fillna({"is_header": False})
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or folder. Without a schema, the header names the columns and all of them are text.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a CSV file or folder, with all columns as text. Unless they are given, the header names them.
 
     A file with another header, or a row with another number of fields, fails the read instead of shifting values.
     """
-    return spark.read.options(**STRICT_READING).csv(path, schema=schema)
+    records, fields, is_header = read_records(spark, path), F.col("fields"), F.col("is_header")
+    if columns is None:
+        header = records.where(is_header).first()
+        if not header or not header.fields or "\r" in "".join(header.fields):
+            raise CheckFailed(f"{path} has no header line")
+        columns = header.fields
+    fits = F.when(is_header, fields == F.lit(list(columns))).otherwise(F.size(fields) == len(columns))
+    complaint = F.concat("file", F.lit(f" has a row that does not fit the columns {','.join(columns)}"))
+    rows = records.where(F.when(fits, ~is_header).otherwise(F.raise_error(complaint)))
+    return rows.select(*[F.nullif(fields[place], F.lit("")).alias(name) for place, name in enumerate(columns)])

@@ -3,26 +3,70 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from callsheet import files
 from callsheet.functions.frames import small_frame
 from callsheet.functions.skew import lookup
 
 DELETED = "_deleted"
-COMPACT_EVERY = 32
+COMPACT_EVERY = 8
+ROWS_PER_PAGE = 1_000
+# A search tells the scan at most so many ranges of keys. A range is all keys that differ only in their last characters.
+MAX_RANGES = 128
+_DROPPED_CHARACTERS = (0, 1, 2, 3, 4, 6, 8)
+
+# The first and the last version that a folder holds.
+Span = tuple[int, int]
+
+
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A condition that a scan can use, and that holds for all of ``wanted``'s keys and for few others.
+
+    Ids that grow with time fall into a few ranges, and a late one adds just its own. Keys that are strewn too widely
+    give a condition that always holds.
+    """
+    value, data_type = F.col(key), wanted.schema[key].dataType
+    levels = _DROPPED_CHARACTERS if data_type == StringType() else (0,)
+    text = value.cast("string")
+    prefixes = wanted.select(key, F.explode(F.lit(list(levels))).alias("dropped"))
+    prefixes = prefixes.select("dropped", F.left(text, F.length(text) - F.col("dropped")).alias("prefix")).distinct()
+    # Widest ranges first, so that the limit cuts only into levels that have too many ranges anyway.
+    found = prefixes.orderBy(F.desc("dropped")).take(len(levels) * MAX_RANGES + 1)
+    chosen = None
+    for dropped in reversed(levels):
+        starts = [row.prefix for row in found if row.dropped == dropped]
+        if len(starts) > MAX_RANGES:
+            break
+        chosen = dropped, starts
+    if chosen is None:
+        return F.lit(True)
+    dropped, starts = chosen
+    tests = [value.isNull() if None in starts else F.lit(False)]
+    starts = [start for start in starts if start is not None]
+    if dropped:
+        tests += [value.between(start, start + chr(sys.maxunicode) * dropped) for start in starts]
+    else:
+        tests.append(value.isin([F.lit(start).cast(data_type) for start in starts]))
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
 
 
 class KeyedTable:
     """Each write is a numbered folder of changed rows, and a read keeps the newest row per key.
 
     A folder counts once Spark has marked it complete, and writing a number again replaces it. So a writer that
-    derives version N only from ``read(before=N)`` can be stopped and repeated at any point. Now and then a version
-    holds the whole table, which keeps reads short; folders older than that are no longer read.
+    derives version N only from ``read(before=N)`` can be stopped and repeated at any point.
+
+    Files are sorted by key, and Parquet's page index lets a search by the first key read just the pages it needs.
+    Every ``compact_every`` folders of one size are merged into one, so a row is rewritten only a few times in its
+    life. Superseded folders are removed if this object wrote them; those of earlier runs are listed by ``superseded``.
     """
 
     def __init__(
@@ -34,9 +78,10 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).names
         self._file_schema = f"{schema}, {DELETED} boolean, _version bigint"
         self._compact_every = compact_every
+        self._written: set[Span] = set()
 
     def next_version(self) -> int:
-        return max((version for version, _ in self._folders()), default=-1) + 1
+        return max((last for _, last in self._spans()), default=-1) + 1
 
     def read(
         self,
@@ -45,62 +90,89 @@ class KeyedTable:
         crowded: bool = False,
         within: Column | None = None,
     ) -> DataFrame:
-        """The current rows, or those as of just before a version.
+        """The current rows, or those as of just before the version that is being written.
 
-        ``matching`` holds some of the key columns. Only rows with those values are merged and returned. Say that the
-        search is ``crowded`` if one such value may hold a large share of the table. ``within`` is a condition on key
-        columns that lets the scan skip files.
+        ``matching`` holds the first key column and perhaps more. Only rows with those values are merged and returned.
+        Say that the search is ``crowded`` if one such value may hold a large share of the table. ``within`` is a
+        further condition on key columns.
         """
-        folders = [(version, kind) for version, kind in self._folders() if before is None or version < before]
-        start = max((index for index, (_, kind) in enumerate(folders) if kind == "whole"), default=0)
-        rows = self._scan(folders[start:])
+        spans = self._in_force(before)
+        rows = self._scan(spans)
         if within is not None:
             rows = rows.where(within)
-        if matching is not None:
+        if matching is not None and spans:
             # Inside a struct, null matches null.
             wanted = F.struct(*matching.columns).alias("_wanted")
             search = (matching.distinct().select(wanted), ["_wanted"], "left_semi")
-            rows = rows.select("*", wanted)
+            rows = rows.where(key_ranges(matching, self.keys[0])).select("*", wanted)
             rows = lookup(rows, *search) if crowded else rows.join(*search)
-        has_changes = any(kind == "changes" for _, kind in folders[start:])
-        return self._newest(rows) if has_changes else rows.select(*self.columns)
+        return self._newest(rows).where(~F.col(DELETED)).select(*self.columns)
 
     def upsert(self, version: int, changes: DataFrame) -> DataFrame:
         """Store changed rows and return them as stored.
 
         A row whose optional ``_deleted`` column is true removes its key, unless the same version also writes it.
         """
-        self._write(version, "changes", changes)
-        if (version + 1) % self._compact_every == 0:
-            merged = self._stamp(self.read(before=version), -1).unionByName(self._scan([(version, "changes")]))
-            self.replace(version, self._newest(merged))
-        return self._scan([(version, "changes")]).drop("_version")
+        self._write((version, version), self._stamp(changes, version))
+        self._tidy(version)
+        size = 1
+        while version and version % (size * self._compact_every) == 0:
+            size *= self._compact_every
+        first = version - size
+        if len(merging := [span for span in self._in_force(version) if span[1] >= first]) > 1:
+            merged = self._newest(self._scan(merging).repartitionByRange(*self.keys))
+            self._write((first, version - 1), merged if first else merged.where(~F.col(DELETED)))
+        return self._scan([(version, version)]).drop("_version")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store a version that is the whole table."""
-        self._write(version, "whole", rows)
+        self._write((0, version), self._stamp(rows, version))
+        self._tidy(version)
+
+    def superseded(self) -> list[str]:
+        """The folders that no read and no repeat of the last write needs any more, for a retention job."""
+        return [self._folder(span) for span in sorted(self._unneeded(self.next_version() - 1))]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in self.columns if column not in self.keys]
-        newest = F.max(F.struct("_version", (~F.col(DELETED)).alias("_live"), *values)).alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").where("_live").select(*self.columns)
+        newest = F.max(F.struct("_version", (~F.col(DELETED)).alias("_live"), DELETED, *values)).alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").drop("_live")
 
-    def _folders(self) -> list[tuple[int, str]]:
+    def _spans(self) -> list[Span]:
         markers = files.find(self.spark, self.path, "*/_SUCCESS")
-        names = [re.search(r"/(\d+)-(changes|whole)/_SUCCESS$", marker) for marker in markers]
-        return sorted((int(name[1]), name[2]) for name in names if name)
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:08d}-{kind}"
-
-    def _scan(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
-        if not folders:
+        names = [re.search(r"/(\d+)-from-(\d+)/_SUCCESS$", marker) for marker in markers]
+        return [(int(name[2]), int(name[1])) for name in names if name]
+
+    def _in_force(self, before: int | None) -> list[Span]:
+        """The fewest folders that hold all versions before the given one."""
+        chosen = []
+        for first, last in sorted(self._spans(), key=lambda span: (-span[1], span[0])):
+            if before is None or last < before:
+                chosen.append((first, last))
+                before = first
+        return chosen
+
+    def _unneeded(self, version: int) -> set[Span]:
+        return set(self._spans()).difference(self._in_force(version), self._in_force(None))
+
+    def _tidy(self, version: int) -> None:
+        for span in self._unneeded(version) & self._written:
+            files.delete_scratch(self.spark, self._folder(span))
+            self._written.remove(span)
+
+    def _folder(self, span: Span) -> str:
+        return f"{self.path}/{span[1]:08d}-from-{span[0]:08d}"
+
+    def _scan(self, spans: Sequence[Span]) -> DataFrame:
+        if not spans:
             return small_frame(self.spark, [], self._file_schema).limit(0)
-        return self.spark.read.schema(self._file_schema).parquet(*[self._folder(*folder) for folder in folders])
+        return self.spark.read.schema(self._file_schema).parquet(*map(self._folder, spans))
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         return rows.select(*self.columns, deleted.alias(DELETED), F.lit(version).cast("bigint").alias("_version"))
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        self._stamp(rows, version).write.parquet(self._folder(version, kind), mode="overwrite")
+    def _write(self, span: Span, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.parquet(self._folder(span), mode="overwrite")
+        self._written.add(span)

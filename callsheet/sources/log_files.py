@@ -10,6 +10,9 @@ from callsheet.functions.ranking import running_totals
 
 SESSION_ENDING = ".jsonl"
 RECORD_ENDING = ".json"
+RECORDS_PER_FILE = 200
+# Inside a JSON document, an object can only come after a comma, a colon or an opening bracket.
+_BETWEEN_RECORDS = r"(?<=[^,:\[\s])\s*\n(?=\{)"
 
 
 def _file_name() -> Column:
@@ -36,14 +39,19 @@ def read_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered_lines(spark, folder, SESSION_ENDING)
 
 
-def read_run_records(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
-    """One row per run record: a whole file each, or a line each as ``write_run_records`` leaves them."""
-    if not multi_line:
-        return _numbered_lines(spark, folder, RECORD_ENDING)
+def read_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run record, whether a file holds one record over many lines or a record on each line.
+
+    Files that Spark wrote have meaningless names, so a record that states a ``record_id`` is filed under that.
+    """
     documents = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{RECORD_ENDING}")
-    return documents.select(_file_name(), F.lit(1).cast("bigint").alias("line_no"), F.col("value").alias("content"))
+    contents = F.split(F.rtrim("value", F.lit("\r\n")), _BETWEEN_RECORDS)
+    records = documents.select(_file_name(), F.posexplode(contents).alias("place", "content"))
+    own_name = F.concat(F.get_json_object("content", "$.record_id"), F.lit(RECORD_ENDING))
+    line_no = F.col("place").cast("bigint") + 1
+    return records.select(F.coalesce(own_name, "file_name").alias("file_name"), line_no.alias("line_no"), "content")
 
 
 def write_run_records(records: DataFrame, folder: str) -> None:
-    """Replace a folder of run records, written as JSON lines."""
-    records.write.option("timeZone", "UTC").json(folder, mode="overwrite")
+    """Replace a folder of run records, written as JSON lines in files that are small enough to read whole."""
+    records.write.options(timeZone="UTC", maxRecordsPerFile=RECORDS_PER_FILE).json(folder, mode="overwrite")

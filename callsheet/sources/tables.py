@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from callsheet.sources.warehouse import Warehouse
 
 RAW_COLUMNS = {
     "organizations": ("organization_id", "organization_name", "country", "plan_type", "created_at", "is_active"),
@@ -100,5 +103,8 @@ def key_of(table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder. The declared schema saves a job to infer it."""
+    """An input table: as a loader last stored it in ``data_dir``, or else the file or folder ``<table>.parquet``."""
+    loaded = Warehouse(spark, data_dir)
+    if loaded.has(table):
+        return loaded.read(table).to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

@@ -1,10 +1,15 @@
-"""A folder of named Parquet tables, some of which keep one snapshot per run date."""
+"""A folder of named Parquet tables that change all at once or not at all."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Mapping
+import json
+import posixpath
+import threading
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,97 +17,156 @@ from pyspark.sql.types import StructType
 
 from callsheet import files
 from callsheet.errors import CheckFailed
+from callsheet.functions.times import utc_day
 from callsheet.session import concurrently, scratch_folder
 
-# Tables whose files are sorted by time, so that a scan for a period skips most of each file.
-FILE_ORDER = {"clean_events": "event_timestamp"}
+# Tables that are partitioned by the month of a time column and sorted by it, so that a period is cheap to read.
+BY_MONTH = {"clean_events": "event_timestamp"}
+_WHOLE = "all"
+
+# Per table, its "schema" and its "parts": the folder of each run, or of the whole table. A run without rows has none.
+Manifest = dict[str, dict]
+
+_commit_lock = threading.RLock()
+
+
+def _merged(old: Manifest, new: Manifest) -> Manifest:
+    merged = dict(old)
+    for name, table in new.items():
+        earlier = old[name]["parts"] if name in old else {}
+        kept = {} if _WHOLE in earlier or _WHOLE in table["parts"] else earlier
+        merged[name] = table | {"parts": kept | table["parts"]}
+    return merged
 
 
 class Warehouse:
-    """Each table is the folder ``<root>/<name>.parquet``. Without a root, a fresh shared folder is used.
+    """Tables under ``root``, some with one snapshot per run date. Without a root, a fresh shared folder is used.
 
-    A snapshot table is partitioned by ``run_date`` and lists its finished runs in a ``_RUNS`` file. Readers see only
-    listed runs, so a build that stops half way never shows a partial run.
+    Every write goes to a new folder ``<root>/<table>/version=<id>``. It counts once a new file in ``_manifests`` names
+    it, and readers follow the newest of those. So a write that fails or stops leaves all tables as they were.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
-        self._schemas: dict[str, StructType] = {}
+        self._pending: Manifest | None = None
 
     def folder(self, name: str) -> Warehouse:
         """A warehouse nested in this one."""
         return Warehouse(self.spark, f"{self.root}/{name}")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+    def draft(self) -> Warehouse:
+        """A view in which changes can be made and checked. Nobody else sees them until its ``commit``."""
+        draft = Warehouse(self.spark, self.root)
+        draft._pending = {}
+        return draft
+
+    def commit(self) -> None:
+        """Show all changes of a draft at once."""
+        Warehouse(self.spark, self.root)._record(self._pending)
+        self._pending = {}
 
     def has(self, name: str) -> bool:
-        return any(files.exists(self.spark, f"{self.path(name)}/{marker}") for marker in ("_RUNS", "_SUCCESS"))
+        return name in self._tables()
 
-    def read(self, name: str) -> DataFrame:
-        if not self.has(name):
-            raise CheckFailed(f"table {name} is missing from {self.root}")
-        schema = self._schemas.get(name)
-        if schema:
-            table = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
-        else:
-            table = self.spark.read.parquet(self.path(name))
-        if files.exists(self.spark, self._run_list(name)):
-            return table.where(F.col("run_date").isin(self.runs(name)))
-        return table
+    def runs(self, name: str) -> list[date]:
+        """The runs of a snapshot table, oldest first."""
+        return sorted(map(date.fromisoformat, self._tables().get(name, {}).get("parts", ())))
+
+    def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
+        """A table as it is now; later writes do not disturb the frame.
+
+        Of a table that is partitioned by month, only the months from ``since`` to ``until`` are read.
+        """
+        table = self._table(name)
+        schema, by_home = StructType.fromJson(table["schema"]), defaultdict(list)
+        for part in filter(None, table["parts"].values()):
+            by_home[part.rpartition("/version=")[0]].append(f"{self.root}/{part}")
+        if not by_home:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType(list(schema)).add("month", "date") if name in BY_MONTH else schema
+        scans = [
+            self.spark.read.schema(stored).option("basePath", f"{self.root}/{home}").parquet(*folders)
+            for home, folders in by_home.items()
+        ]
+        rows = reduce(DataFrame.unionByName, scans)
+        if since:
+            rows = rows.where(F.col("month") >= since.replace(day=1))
+        if until:
+            rows = rows.where(F.col("month") <= until)
+        return rows.to(schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
-        if name in FILE_ORDER:
-            rows = rows.sortWithinPartitions(FILE_ORDER[name])
-        rows.write.parquet(self.path(name), mode="overwrite")
-        self._schemas[name] = rows.schema
-        return self.read(name)
+        return self.replace_all({name: rows})[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        stored = concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
-        return dict(zip(tables, stored))
-
-    def runs(self, name: str) -> list[date]:
-        """The finished runs of a snapshot table, oldest first."""
-        listed = re.findall(r"\d{4}-\d{2}-\d{2}", files.read_text(self.spark, self._run_list(name)))
-        return sorted(map(date.fromisoformat, listed))
+        """Create or replace several tables together, and return them as stored."""
+        written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
+        self._record(dict(zip(tables, written)))
+        return {name: self.read(name) for name in tables}
 
     def replace_runs(self, tables: Mapping[str, DataFrame], run_dates: Collection[date]) -> None:
-        """Replace the given runs in several snapshot tables, keeping all other runs.
-
-        The runs are withdrawn from every table first and listed again last, so that a stop in between cannot leave
-        new scores beside old reasons.
-        """
-        listed = {name: set(self.runs(name)) for name in tables}
-        for name, runs in listed.items():
-            if runs.intersection(run_dates):
-                self._list_runs(name, runs.difference(run_dates))
-        concurrently(self.spark, lambda name: self._write_runs(name, tables[name], run_dates), tables)
-        for name, runs in listed.items():
-            self._list_runs(name, runs.union(run_dates))
+        """Replace the given runs in several snapshot tables together, keeping all other runs."""
+        written = concurrently(self.spark, lambda name: self._write(name, tables[name], run_dates), tables)
+        self._record(dict(zip(tables, written)))
 
     def replace_run(self, name: str, rows: DataFrame, run_date: date) -> DataFrame:
         """Replace one run of a snapshot table, and return that run as stored, with the columns of ``rows``."""
         self.replace_runs({name: rows.withColumn("run_date", F.lit(run_date))}, [run_date])
         return self.read(name).where(F.col("run_date") == run_date).select(*rows.columns)
 
-    def _write_runs(self, name: str, rows: DataFrame, run_dates: Collection[date]) -> None:
-        """Dynamic overwrite skips a run without rows. A marker that survives it shows which old rows have to go."""
-        folders = [f"{self.path(name)}/run_date={run_date}" for run_date in run_dates]
-        for folder in folders:
-            if files.exists(self.spark, folder):
-                files.write_text(self.spark, f"{folder}/_STALE", "")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-        writer.parquet(self.path(name), mode="overwrite")
-        for folder in folders:
-            if not files.exists(self.spark, folder) or files.exists(self.spark, f"{folder}/_STALE"):
-                rows.drop("run_date").limit(0).write.parquet(folder, mode="overwrite")
-        self._schemas[name] = rows.schema
-
-    def _run_list(self, name: str) -> str:
-        return f"{self.path(name)}/_RUNS"
-
-    def _list_runs(self, name: str, run_dates: Collection[date]) -> None:
-        files.write_text(self.spark, self._run_list(name), "".join(f"{day}\n" for day in sorted(run_dates)))
+    def adopt(self, source: Warehouse, names: Iterable[str], run_dates: Collection[date] | None = None) -> None:
+        """Take over tables, or some runs of them, from a warehouse on the same file system. No file is copied."""
+        adopted = {}
+        for name in names:
+            table = source._table(name)
+            parts = table["parts"] if run_dates is None else {str(day): table["parts"][str(day)] for day in run_dates}
+            moved = {key: part and posixpath.relpath(f"{source.root}/{part}", self.root) for key, part in parts.items()}
+            adopted[name] = table | {"parts": moved}
+        self._record(adopted)
+
+    def superseded(self, *adopters: Warehouse) -> list[str]:
+        """The version folders that neither this warehouse nor ``adopters`` read any more, for a retention job."""
+        tables = [table for warehouse in (self, *adopters) for table in warehouse._tables().values()]
+        in_use = {step for table in tables for part in table["parts"].values() if part for step in part.split("/")}
+        versions = files.find(self.spark, self.root, "*/version=*")
+        return [folder for folder in versions if posixpath.basename(folder) not in in_use]
+
+    def _write(self, name: str, rows: DataFrame, run_dates: Collection[date] | None = None) -> dict:
+        version = f"{name}/version=v{uuid.uuid4().hex}"
+        path, parts = f"{self.root}/{version}", {_WHOLE: version}
+        if run_dates is not None:
+            rows.write.partitionBy("run_date").parquet(path)
+            filled = {folder.rpartition("=")[2] for folder in files.find(self.spark, path, "run_date=*")}
+            parts = {day: f"{version}/run_date={day}" if day in filled else None for day in map(str, run_dates)}
+        elif name in BY_MONTH:
+            dated = rows.withColumn("month", F.trunc(utc_day(BY_MONTH[name]), "month"))
+            dated.sortWithinPartitions("month", BY_MONTH[name]).write.partitionBy("month").parquet(path)
+        else:
+            rows.write.parquet(path)
+        return {"schema": rows.schema.toNullable().jsonValue(), "parts": parts}
+
+    def _newest_manifest(self) -> tuple[int, Manifest]:
+        manifests = files.find(self.spark, self.root, "_manifests/*.json")
+        if not manifests:
+            return 0, {}
+        number = int(posixpath.basename(manifests[-1]).removesuffix(".json"))
+        return number, json.loads(files.read_text(self.spark, manifests[-1]))
+
+    def _tables(self) -> Manifest:
+        return _merged(self._newest_manifest()[1], self._pending or {})
+
+    def _table(self, name: str) -> dict:
+        if name not in (tables := self._tables()):
+            raise CheckFailed(f"table {name} is missing from {self.root}")
+        return tables[name]
+
+    def _record(self, changes: Manifest) -> None:
+        with _commit_lock:
+            if self._pending is not None:
+                self._pending = _merged(self._pending, changes)
+            elif changes:
+                number, tables = self._newest_manifest()
+                path = f"{self.root}/_manifests/{number + 1:08d}.json"
+                files.publish_text(self.spark, path, json.dumps(_merged(tables, changes)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsheet.errors import CheckFailed, Refused
 from callsheet.functions.frames import collect_at_most, small_frame
@@ -105,4 +107,9 @@ STARTING_WEIGHTS = Weights(
 
 def read_weights_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed weights table from headed CSV, such as an accepted proposal. Any bad cell fails the read."""
-    return read_csv(spark, path, SCHEMAS["signal_weights"])
+    schema, typed = StructType.fromDDL(SCHEMAS["signal_weights"]), []
+    for field in schema:
+        cell = F.col(field.name)
+        complaint = F.raise_error(F.format_string(f"'%s' is no valid {field.name}", cell))
+        typed.append(F.coalesce(cell.try_cast(field.dataType), F.when(cell.isNotNull(), complaint)).alias(field.name))
+    return read_csv(spark, path, schema.names).select(*typed)

@@ -9,7 +9,7 @@ from callsheet.functions.frames import materialize
 from callsheet.functions.skew import lookup
 from callsheet.operators.runlogs import runs
 from callsheet.operators.runlogs.parsing import RUN, session_lines
-from callsheet.sources.keyed_table import KeyedTable
+from callsheet.sources.keyed_table import KeyedTable, key_ranges
 from callsheet.streaming.feeds import FeedJob
 
 _LINE_SCHEMA = (
@@ -19,11 +19,7 @@ _LINE_SCHEMA = (
 )
 
 # Progress depends only on whether there is a text, so the stored lines hold a mark in its place.
-_MARKS = {
-    "prompt": "if(prompt IS NULL, NULL, '.')",
-    "closing_texts": "transform(closing_texts, text -> '.')",
-    "replies": "transform(replies, reply -> struct(reply.call_id AS call_id, '.' AS result, reply.failed AS failed))",
-}
+_MARK = "."
 
 
 class LiveRuns(FeedJob):
@@ -44,16 +40,30 @@ class LiveRuns(FeedJob):
         self.lines = KeyedTable(spark, f"{folder}/lines", _LINE_SCHEMA, ["file_name", "line_no"])
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        marked = session_lines(batch).withColumns({name: F.expr(mark) for name, mark in _MARKS.items()})
+        mark = F.lit(_MARK)
+        marked = session_lines(batch).withColumns(
+            {
+                "prompt": F.when(F.col("prompt").isNotNull(), mark),
+                "closing_texts": F.transform("closing_texts", lambda text: mark),
+                "replies": F.transform("replies", lambda reply: reply.withField("result", mark)),
+            }
+        )
         touched = self.lines.upsert(version, marked).groupBy("file_name").agg(F.min("line_no").alias("first_new"))
-        known = materialize(self.lines.read(version + 1, matching=touched.select("file_name"), crowded=True))
-        restarts = (
-            lookup(known.where("prompt IS NOT NULL").select("file_name", "line_no"), touched, ["file_name"])
+        same_files = key_ranges(touched, "file_name")
+        # The table of runs knows the earlier prompts, so no stored line is read just to find them.
+        prompts = self.table.read(version, within=same_files).select(*self.keys)
+        open_runs = (
+            lookup(prompts, touched, ["file_name"], "inner")
+            .where(F.col("prompt_line_no") < F.col("first_new"))
             .groupBy("file_name")
-            .agg(F.expr("coalesce(max(line_no) FILTER (WHERE line_no < first_new), min(line_no)) AS restart"))
+            .agg(F.max("prompt_line_no").alias("restart"))
         )
-        affected = lookup(known, restarts, ["file_name"]).where("line_no >= restart")
-        self.table.upsert(version, _progress(materialize(runs.sessionize(affected, sized_by=known))))
+        restart = F.coalesce("restart", "first_new").alias("restart")
+        restarts = materialize(touched.join(open_runs, "file_name", "left").select("file_name", restart))
+        earliest = restarts.agg(F.min("restart")).first()[0]
+        recent = self.lines.read(version + 1, within=same_files & (F.col("line_no") >= (earliest or 0)))
+        affected = lookup(recent, restarts, ["file_name"], "inner").where(F.col("line_no") >= F.col("restart"))
+        self.table.upsert(version, _progress(materialize(runs.sessionize(affected, sized_by=recent))))
 
 
 def _progress(run_lines: DataFrame) -> DataFrame:
@@ -61,10 +71,10 @@ def _progress(run_lines: DataFrame) -> DataFrame:
         runs.agent_steps(run_lines)
         .groupBy(*RUN)
         .agg(
-            F.expr("count(*) AS step_count"),
-            F.expr("count_if(failed) AS failed_steps"),
-            F.expr("count_if(result IS NULL) AS unanswered_steps"),
+            F.count("*").alias("step_count"),
+            F.count_if("failed").alias("failed_steps"),
+            F.count_if(F.col("result").isNull()).alias("unanswered_steps"),
         )
     )
     with_steps = runs.agent_runs(run_lines).join(steps, RUN, "left").fillna(0)
-    return with_steps.withColumn("finished", F.expr("answer <> '' AND failed_steps = 0"))
+    return with_steps.withColumn("finished", (F.col("answer") != "") & (F.col("failed_steps") == 0))

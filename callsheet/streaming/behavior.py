@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet import files
-from callsheet.functions.frames import materialize, scratch_scope, union_all
-from callsheet.operators.behavior import COUNT_COLUMNS, merged_tallies, tally_events, users_with_tallies
-from callsheet.operators.cleaning import trusted_events
+from callsheet.functions.frames import materialize, scratch_scope
+from callsheet.operators.behavior import COUNT_COLUMNS, merged_tallies, users_with_tallies
 from callsheet.run_calendar import DATA_CUTOFF
+from callsheet.session import side_by_side
 from callsheet.sources.keyed_table import DELETED, KeyedTable
-from callsheet.streaming.changes import PreferredCopies, clean_event_changes
+from callsheet.streaming.changes import EventHistory
 from callsheet.vocabulary import EVENT_NAMES
 
 _TALLY_SCHEMA = "user_id string, first_event_at timestamp, last_event_at timestamp, " + ", ".join(
     f"{count} bigint" for count in COUNT_COLUMNS
 )
+_MOMENT_SCHEMA = "user_id string, at timestamp, delivery int, times bigint"
 
 
 class IncrementalBehavior:
@@ -30,45 +31,58 @@ class IncrementalBehavior:
         self.spark = spark
         self.folder = folder
         self.users = users
-        self.cutoff = cutoff
-        self.copies = PreferredCopies(spark, folder, "product_events")
+        self.history = EventHistory(spark, folder, users, cutoff)
         self.tallies = KeyedTable(spark, f"{folder}/table", _TALLY_SCHEMA, ["user_id"])
+        # How many clean events each delivery added or took back at each moment, sorted by user.
+        self.moments = KeyedTable(spark, f"{folder}/moments", _MOMENT_SCHEMA, ["user_id", "at", "delivery"])
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge raw events, writing only the users they affect. Rows that were delivered before change nothing."""
-        version = self.tallies.next_version()
+        version, times = self.tallies.next_version(), F.col("times")
         with scratch_scope(self.spark):
-            changes = clean_event_changes(self.copies, delivery, version, self.users, self.cutoff)
-            merged = materialize(self._add_changes(changes, version))
-            # A count can be taken back, but a first or last time cannot. Those few users are counted anew.
-            stale = merged.where("is_stale").select("user_id")
-            updates = [merged.withColumnRenamed("is_stale", DELETED)]
+            # An event that counted before and still does cancels out here.
+            net = materialize(
+                self.history.changes(delivery, version)
+                .where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "event_name", F.col("event_timestamp").alias("at"))
+                .agg(F.sum(F.when(F.col(DELETED), -1).otherwise(1)).alias("times"))
+                .where(times != 0)
+            )
+            moments = net.groupBy("user_id", "at").agg(F.sum(times).alias("times"), F.lit(version).alias("delivery"))
+            merged, _ = side_by_side(
+                self.spark,
+                lambda: materialize(self._add_changes(net, version)),
+                lambda: self.moments.upsert(version, moments),
+            )
+            # A count can be taken back, but a first or last time cannot. For those few users it is looked up again.
+            stale = merged.where(F.col("is_stale")).drop("first_event_at", "last_event_at")
             if not stale.isEmpty():
-                history = trusted_events(self.copies.staged(version + 1, stale), self.users, self.cutoff)
-                updates.append(tally_events(history, "user_id").withColumn(DELETED, F.lit(False)))
-            self.tallies.upsert(version, union_all(updates))
+                spans = (
+                    self.moments.read(version + 1, matching=stale.select("user_id"), crowded=True)
+                    .groupBy("user_id", "at")
+                    .agg(F.sum(times).alias("times"))
+                    .where(times > 0)
+                    .groupBy("user_id")
+                    .agg(F.min("at").alias("first_event_at"), F.max("at").alias("last_event_at"))
+                )
+                merged = merged.where(~F.col("is_stale")).unionByName(stale.join(spans, "user_id", "left"))
+            self.tallies.upsert(version, merged)
 
-    def _add_changes(self, changes: DataFrame, version: int) -> DataFrame:
+    def _add_changes(self, net: DataFrame, version: int) -> DataFrame:
         """The stored tallies of affected users plus their changes; ``is_stale`` if they lost a first or last event."""
-        # An event that counted before and still does cancels out here.
-        net = (
-            changes.where("user_id IS NOT NULL")
-            .groupBy("user_id", "event_name", "event_timestamp")
-            .agg(F.expr(f"sum(if({DELETED}, -1, 1)) AS times"))
-            .where("times <> 0")
-        )
-        increments = materialize(
-            net.groupBy("user_id").agg(
-                F.expr("min(event_timestamp) AS first_event_at"),
-                F.expr("max(event_timestamp) AS last_event_at"),
-                F.expr("min(event_timestamp) FILTER (WHERE times < 0) AS first_lost"),
-                F.expr("max(event_timestamp) FILTER (WHERE times < 0) AS last_lost"),
-                *[F.expr(f"sum(if(event_name = '{name}', times, 0)) AS {name}_count") for name in EVENT_NAMES],
-            )
+        times, lost = F.col("times"), F.when(F.col("times") < 0, F.col("at"))
+        counts = {name: F.sum(F.when(F.col("event_name") == name, times).otherwise(0)) for name in EVENT_NAMES}
+        increments = net.groupBy("user_id").agg(
+            F.min("at").alias("first_event_at"),
+            F.max("at").alias("last_event_at"),
+            F.min(lost).alias("first_lost"),
+            F.max(lost).alias("last_lost"),
+            *[count.alias(f"{name}_count") for name, count in counts.items()],
         )
-        stored = self.tallies.read(version, matching=increments.select("user_id"))
-        is_stale = F.expr("(min(first_lost) = min(first_event_at) OR max(last_lost) = max(last_event_at)) IS TRUE")
-        return union_all([increments, stored]).groupBy("user_id").agg(*merged_tallies(), is_stale.alias("is_stale"))
+        stored = self.tallies.read(version, matching=net.select("user_id"))
+        lost_an_end = (F.min("first_lost") == F.min("first_event_at")) | (F.max("last_lost") == F.max("last_event_at"))
+        both = increments.unionByName(stored, allowMissingColumns=True)
+        return both.groupBy("user_id").agg(*merged_tallies(), lost_an_end.eqNullSafe(True).alias("is_stale"))
 
     def catch_up(self, deliveries: Mapping[str, DataFrame]) -> DataFrame:
         """Apply the named deliveries that have not been finished before, and return the mart."""

@@ -11,61 +11,66 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, record, rows_of, union_all
+from callsheet.functions.frames import record, rows_of
 from callsheet.operators import staging
 from callsheet.operators.cleaning import USER_BEHAVIOR, is_one_time, trusted_events
 from callsheet.sources.keyed_table import DELETED, KeyedTable
 from callsheet.sources.tables import key_of, text_schema
 
+_EVENT_SCHEMA = "user_id string, event_name string, event_id string, organization_id string, event_timestamp timestamp"
 
-class PreferredCopies:
-    """The best copy seen so far of each event or CI run.
 
-    All columns are keys of the stored table, so it can be searched by user as well as by id.
-    """
+class PreferredCopies:
+    """The best copy seen so far of each event or CI run. A batch reads only the stored ids around its own."""
 
     def __init__(self, spark: SparkSession, folder: str, table: str) -> None:
         self.source = table
         self.columns = list(staging.CORE_COLUMNS[table])
         self.stored = KeyedTable(spark, f"{folder}/{table}", text_schema(self.columns), self.columns)
 
-    def staged(self, before: int, matching: DataFrame) -> DataFrame:
-        return staging.apply_types(self.source, self.stored.read(before, matching, crowded=True))
-
     def merge(self, raw: DataFrame, version: int) -> DataFrame:
         """Take in raw rows and return the typed changes. Rows that were seen before change nothing."""
         key, order = key_of(self.source), staging.copy_order(self.source, self.columns)
-        # Where ids grow with time, their range keeps the search to the part of history that the batch reaches into.
-        lowest, highest = raw.agg(F.min(key), F.max(key)).first()
-        holders = self.stored.read(version, matching=raw.select(key), within=F.col(key).between(lowest, highest))
+        holders = self.stored.read(version, matching=raw.select(key))
         contest = (
-            union_all([raw.select(key, *named(copy=order)), holders.select(key, *named(copy=order, holder=order))])
+            raw.select(key, order.alias("copy"))
+            .unionByName(holders.select(key, order.alias("copy"), order.alias("holder")), allowMissingColumns=True)
             .groupBy(key)
-            .agg(*named(winner=F.min("copy"), holder=F.min("holder")))
-            .where("NOT winner <=> holder")
+            .agg(F.min("copy").alias("winner"), F.min("holder").alias("holder"))
+            .where(~F.col("winner").eqNullSafe(F.col("holder")))
         )
         swap = [record(copy=F.col(side), **{DELETED: side == "holder"}) for side in ("winner", "holder")]
-        changes = contest.select(key, rows_of(swap)).where("copy IS NOT NULL").select(key, "copy.*", DELETED)
+        changes = contest.select(key, rows_of(swap)).where(F.col("copy").isNotNull()).select(key, "copy.*", DELETED)
         return staging.apply_types(self.source, self.stored.upsert(version, changes))
 
 
-def clean_event_changes(
-    copies: PreferredCopies, raw: DataFrame, version: int, users: DataFrame, cutoff: date
-) -> DataFrame:
-    """Take in raw events and return how the trusted events change.
+class EventHistory:
+    """What it takes to clean the next batch of events: all events by id, and the few one-time events by user."""
 
-    The batch rules are applied before and after, to the changed events and to their rivals for a one-time event. An
-    event that counts both times appears once with each sign.
-    """
-    changed = copies.merge(raw, version)
-    contested = changed.where(is_one_time()).select(*USER_BEHAVIOR)
-    one_time = union_all([copies.staged(version, contested), changed]).where(is_one_time())
-    # A rival that this batch did not touch has no sign of its own: it is there both before and after.
-    rivals = (
-        one_time.groupBy(*copies.columns)
-        .agg(F.expr(f"coalesce(max({DELETED}), true) AS was_there"), F.expr(f"min({DELETED}) IS NOT TRUE AS is_there"))
-        .withColumn(DELETED, F.expr("explode(array(true, false))"))
-        .where(f"if({DELETED}, was_there, is_there)")
-        .select(*changed.columns)
-    )
-    return trusted_events(changed.where(~is_one_time()).unionByName(rivals), users, cutoff, apart_by=[DELETED])
+    def __init__(self, spark: SparkSession, folder: str, users: DataFrame, cutoff: date) -> None:
+        self.users = users
+        self.cutoff = cutoff
+        self.copies = PreferredCopies(spark, folder, "product_events")
+        self.one_time = KeyedTable(spark, f"{folder}/one_time_events", _EVENT_SCHEMA, [*USER_BEHAVIOR, "event_id"])
+
+    def changes(self, raw: DataFrame, version: int) -> DataFrame:
+        """Take in raw events and return how the trusted events change.
+
+        The batch rules are applied before and after, to the changed events and to their rivals for a one-time event.
+        An event that counts both times appears once with each sign.
+        """
+        changed = self.copies.merge(raw, version).select(*self.one_time.columns, DELETED)
+        contenders = self.one_time.upsert(version, changed.where(is_one_time()))
+        known = self.one_time.read(version, matching=contenders.select(*USER_BEHAVIOR), crowded=True)
+        # A rival that this batch did not touch has no sign of its own: it is there both before and after.
+        was_there, is_there = F.coalesce(F.max(DELETED), F.lit(True)), ~F.min(DELETED).eqNullSafe(True)
+        rivals = (
+            known.unionByName(contenders, allowMissingColumns=True)
+            .groupBy(*self.one_time.columns)
+            .agg(was_there.alias("was_there"), is_there.alias("is_there"))
+            .withColumn(DELETED, F.explode(F.lit([True, False])))
+            .where(F.when(F.col(DELETED), F.col("was_there")).otherwise(F.col("is_there")))
+            .select(*changed.columns)
+        )
+        events = changed.where(~is_one_time()).unionByName(rivals)
+        return trusted_events(events, self.users, self.cutoff, apart_by=[DELETED])

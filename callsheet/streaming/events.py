@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, record, rows_of
+from callsheet.functions.frames import materialize, named, record, rows_of
+from callsheet.functions.skew import lookup
 from callsheet.functions.text import or_else
 from callsheet.functions.times import utc_day
-from callsheet.operators.cleaning import fill_organization, has_valid_name, is_before
+from callsheet.operators.cleaning import has_valid_name, is_before
 from callsheet.operators.staging import apply_types
 from callsheet.run_calendar import DATA_CUTOFF
-from callsheet.streaming.changes import PreferredCopies, clean_event_changes
+from callsheet.sources.keyed_table import KeyedTable, key_ranges
+from callsheet.streaming.changes import EventHistory
 from callsheet.streaming.feeds import FeedJob, add_onto
 
 
@@ -35,9 +38,12 @@ class CleanEvents(EventFeedJob):
     )
     keys = ("event_id",)
 
+    @cached_property
+    def history(self) -> EventHistory:
+        return EventHistory(self.spark, self.folder, self.users, self.cutoff)
+
     def merge(self, batch: DataFrame, version: int) -> None:
-        copies = PreferredCopies(self.spark, self.folder, "product_events")
-        self.table.upsert(version, clean_event_changes(copies, batch, version, self.users, self.cutoff))
+        self.table.upsert(version, self.history.changes(batch, version))
 
 
 class EventQuality(EventFeedJob):
@@ -62,7 +68,7 @@ class EventQuality(EventFeedJob):
             .groupBy(day, "user_id")
             .agg(*named(**faults))
             .join(self.users.select("user_id", F.lit(True).alias("is_known")), "user_id", "left")
-            .withColumn("bad_user", F.expr("if(is_known, 0, row_count)"))
+            .withColumn("bad_user", F.when(F.col("is_known"), 0).otherwise(F.col("row_count")))
             .groupBy("event_day")
             .agg(*[F.sum(name).alias(name) for name in (*faults, "bad_user")])
         )
@@ -72,37 +78,58 @@ class EventQuality(EventFeedJob):
 class BuyingSignals(EventFeedJob):
     """Which accounts looked at pricing or started a trial each day, for Sales to see between Mondays.
 
-    There is no cutoff. Distinct counts are kept in Spark's state store as one entry per thing counted, never as a set
-    per account, so a busy account's state is spread over all partitions.
+    There is no cutoff, and late rows count. The stream itself holds no state. What has been counted is a table by day,
+    with a row per visit or user and never a set per account, and a batch reads only the days that it has rows for.
     """
 
     schema = (
         "organization_id string, signal_date date, pricing_visits bigint, trial_users bigint, people bigint, "
         "first_at timestamp, last_at timestamp"
     )
-    keys = ("organization_id", "signal_date")
+    keys = ("signal_date", "organization_id")
+
+    @cached_property
+    def counted(self) -> KeyedTable:
+        schema = "signal_date date, organization_id string, counter string, thing string"
+        return KeyedTable(self.spark, f"{self.folder}/counted", schema, [*self.keys, "counter", "thing"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        buying = apply_types("product_events", feed.where("event_name IN ('visit_pricing', 'start_trial')"))
-        signals = (
-            fill_organization(buying, self.users)
-            .withColumn("signal_date", utc_day("event_timestamp"))
-            .dropna(subset=list(self.keys))
-        )
-        counted = {
-            "pricing_visits": F.expr("if(event_name = 'visit_pricing', event_id, NULL)"),
-            "trial_users": F.expr("if(event_name = 'start_trial', user_id, NULL)"),
+        buying = feed.where(F.col("event_name").isin("visit_pricing", "start_trial"))
+        return apply_types("product_events", buying).dropna(subset="event_timestamp")
+
+    def signals(self, batch: DataFrame) -> DataFrame:
+        """The events with their day and account. A service user's events are spread over tasks to look that up."""
+        unassigned = F.col("organization_id").isNull()
+        homes = self.users.select("user_id", "organization_id")
+        filled = lookup(batch.where(unassigned).drop("organization_id"), homes, ["user_id"], "inner")
+        day = utc_day("event_timestamp").alias("signal_date")
+        events = batch.unionByName(filled).where(~unassigned)
+        return events.select(day, "organization_id", "event_id", "user_id", "event_name", "event_timestamp")
+
+    def merge(self, batch: DataFrame, version: int) -> None:
+        signals = materialize(self.signals(batch))
+        things = {
+            "pricing_visits": F.when(F.col("event_name") == "visit_pricing", F.col("event_id")),
+            "trial_users": F.when(F.col("event_name") == "start_trial", F.col("user_id")),
             "people": F.col("user_id"),
         }
-        marks = [record(counter=name, thing=thing, at=None) for name, thing in counted.items()]
-        marks.append(record(counter=None, thing=None, at=F.col("event_timestamp")))
-        return (
-            signals.select(*self.keys, rows_of(marks))
-            .dropna(how="all", subset=["thing", "at"])
-            .dropDuplicates()
+        marks = signals.select(*self.keys, rows_of(record(counter=name, thing=thing) for name, thing in things.items()))
+        same_days = key_ranges(signals, "signal_date")
+        seen = self.counted.read(version, within=same_days)
+        new = self.counted.upsert(version, marks.dropna().distinct().join(seen, marks.columns, "left_anti"))
+
+        increments = new.select(*self.keys, *[(F.col("counter") == name).cast("long").alias(name) for name in things])
+        times = signals.select(*self.keys, *[F.col("event_timestamp").alias(name) for name in ("first_at", "last_at")])
+        updated = (
+            self.table.read(version, within=same_days)
+            .unionByName(increments, allowMissingColumns=True)
+            .unionByName(times.withColumn("touched", F.lit(True)), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(
-                *[F.count_if(F.col("counter") == name).alias(name) for name in counted],
-                *named(first_at=F.min("at"), last_at=F.max("at")),
+                *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in things],
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.max("touched").alias("touched"),
             )
         )
+        self.table.upsert(version, updated.where(F.col("touched")))

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import union_all
 from callsheet.functions.times import midnight
 from callsheet.operators import scoring
 from callsheet.operators.run_windows import RunWindows
@@ -15,7 +14,7 @@ from callsheet.run_calendar import DATA_CUTOFF, LATEST_RUN
 from callsheet.session import side_by_side
 from callsheet.sources.keyed_table import DELETED, KeyedTable
 from callsheet.sources.weights import Weights
-from callsheet.streaming.changes import PreferredCopies, clean_event_changes
+from callsheet.streaming.changes import EventHistory, PreferredCopies
 from callsheet.streaming.feeds import FeedJob, add_onto
 
 _COUNT_SCHEMA = "organization_id string, behavior string, times bigint"
@@ -23,7 +22,7 @@ _COUNT_SCHEMA = "organization_id string, behavior string, times bigint"
 
 def both_feeds(events: DataFrame, pipelines: DataFrame) -> DataFrame:
     """One stream of both feeds, so that they share a checkpoint and either may run ahead."""
-    return union_all([events, pipelines])
+    return events.unionByName(pipelines, allowMissingColumns=True)
 
 
 class LiveScores(FeedJob):
@@ -51,12 +50,10 @@ class LiveScores(FeedJob):
     ) -> None:
         super().__init__(spark, folder)
         self.accounts = scoring.eligible_accounts(organizations, users)
-        self.users = users
         self.weights = weights
         self.run_date = run_date
-        self.cutoff = cutoff
         self.windows = RunWindows((run_date,))
-        self.events = PreferredCopies(spark, folder, "product_events")
+        self.events = EventHistory(spark, folder, users, cutoff)
         self.pipelines = PreferredCopies(spark, folder, "ci_pipelines")
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["organization_id", "behavior"])
 
@@ -69,16 +66,16 @@ class LiveScores(FeedJob):
         self.table.replace(version, scoring.rank_accounts(scores, sized_by=sized_by))
 
     def _count_changes(self, batch: DataFrame, version: int) -> DataFrame:
-        raw_events, raw_runs = batch.where("event_id IS NOT NULL"), batch.where("pipeline_id IS NOT NULL")
+        raw_events, raw_runs = batch.dropna(subset="event_id"), batch.dropna(subset="pipeline_id")
         events, runs = side_by_side(
             self.spark,
-            lambda: clean_event_changes(self.events, raw_events, version, self.users, self.cutoff),
+            lambda: self.events.changes(raw_events, version),
             lambda: self.pipelines.merge(raw_runs, version),
         )
         return (
-            scoring.account_actions(events, runs, times=f"if({DELETED}, -1, 1)")
+            scoring.account_actions(events, runs, times=F.when(F.col(DELETED), -1).otherwise(1))
             .where(self.windows.spans("occurred_at"))
             .groupBy(*self.counts.keys)
             .agg(F.sum("times").alias("times"))
-            .where("times <> 0")
+            .where(F.col("times") != 0)
         )

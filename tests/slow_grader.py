@@ -145,7 +145,8 @@ class Step:
             return f"{result:.60}" or "no result"
         if type(body) is not dict:
             return "done"
-        fields = defaultdict(lambda: None, body) | {key: len(body.get(key, "")) for key in ("signals", "cubes")}
+        listed = {"signals": pick(body, "signals", list), "cubes": pick(body, "cubes", list, dict)}
+        fields = defaultdict(lambda: None, body) | {key: len(items or ()) for key, items in listed.items()}
         explained = "{organization_id}: box {box}, {signals} signals"
         templates = {
             "list_pqas": "{pqa_count} PQAs of {eligible_orgs} eligible, run {run_date}",

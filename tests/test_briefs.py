@@ -7,12 +7,15 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
 from callsheet.operators import brief, drafting
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, MONEY
+from callsheet.operators.runlogs.parsing import run_records
 from callsheet.plans import briefs
 from callsheet.plans.marts import Marts
+from callsheet.sources.log_files import read_run_records
 from callsheet.sources.warehouse import Warehouse
 from tests import slow_grader
 from tests.compare import assert_same_rows, by, rows, stated, tuples
@@ -81,9 +84,11 @@ def test_problems_are_listed_in_order(spark, data_dir):
 
 
 def scripted_model(account: str, opener: str) -> drafting.Model:
-    """A stand-in for a language model: a command that always prints the same fenced reply."""
+    """A stand-in for a language model: a command that always prints the same fenced reply and its cost."""
     reply = {"summary": "One call.", "accounts": [{"organization_id": account, "why": "3 runs.", "opener": opener}]}
-    return drafting.command_model(shlex.join([sys.executable, "-c", f"print('```json', {json.dumps(reply)!r}, '```')"]))
+    used = {"model": "lm-1", "cost_usd": 0.25, "usage": {"input_tokens": 100, "output_tokens": 7}}
+    printed = json.dumps({"result": f"```json {json.dumps(reply)} ```", **used})
+    return drafting.command_model(shlex.join([sys.executable, "-c", f"print({printed!r})"]))
 
 
 @pytest.fixture(scope="module")
@@ -110,16 +115,40 @@ def test_without_a_model_the_templates_write_everything(spark, example_dir):
 
 
 @pytest.mark.parametrize(
-    "model",
+    "model, drafted",
     [
-        scripted_model("org_9999", "What is next?"),
-        drafting.command_model("no-such-command"),
-        drafting.command_model("echo {"),
+        (scripted_model("org_9999", "What is next?"), [("summary",)]),
+        (drafting.command_model("no-such-command"), []),
+        (drafting.command_model("echo {"), []),
     ],
     ids=["other accounts", "unreachable", "not json"],
 )
-def test_an_unusable_reply_gives_no_drafts(example_lines, model):
-    assert rows(drafting.draft_sentences(example_lines, model)) == []
+def test_an_unusable_reply_gives_no_drafts(example_lines, model, drafted):
+    assert tuples(drafting.drafts_of(drafting.ask_model(example_lines, model)), "field") == drafted
+
+
+def test_the_summary_is_drafted_once_from_the_whole_list(example_lines):
+    def echo_facts(prompt):
+        return json.dumps({"summary": prompt.splitlines()[-1]})
+
+    long_list = example_lines.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(120))))
+    plan = F.when(F.col("position") <= 50, "free").otherwise("scale")
+    replies = drafting.ask_model(long_list.withColumns({"plan_type": plan, "pqa_count": F.lit(120)}), echo_facts)
+    (summary,) = rows(drafting.drafts_of(replies))
+    facts = json.loads(summary["sentence"])
+    assert (facts["pqa_count"], facts["most_common_plan"], replies.count()) == (120, "scale", 4)
+
+
+def only_record(folder) -> dict:
+    (line,) = [line for path in folder.glob(f"run_records/{RUN}/*.json") for line in path.read_text().splitlines()]
+    return json.loads(line)
+
+
+def test_a_dead_model_is_reported_and_not_named_as_the_writer(spark, example, tmp_path, caplog):
+    briefs.publish_brief(example, RUN, Warehouse(spark, str(tmp_path)), drafting.command_model("no-such-command"))
+    written = only_record(tmp_path)
+    assert (written["writer"], len(written["replaced"])) == ("template", 3)
+    assert "no-such-command" in written["model_failures"][0] and "2 of 2 model calls failed" in caplog.text
 
 
 def test_a_first_brief_is_published_with_its_label_and_graded(spark, example, tmp_path):
@@ -136,6 +165,8 @@ def test_a_first_brief_is_published_with_its_label_and_graded(spark, example, tm
         "Open with: What are you building?",
     ]
     assert tuples(warehouse.read("brief_verdicts"), "runs", "goal_runs", "avg_evidence_pct") == [(1, 1, 100)]
+    used = {"models": ["lm-1"], "cost_usd": 0.5, "usage": {"input_tokens": 200, "output_tokens": 14}}
+    assert only_record(tmp_path).items() >= {"writer": "model", "replaced": [], **used}.items()
 
 
 def test_a_long_brief_is_split_into_pages_that_all_meet_their_goal(spark, small_dir, tmp_path, monkeypatch):
@@ -147,3 +178,5 @@ def test_a_long_brief_is_split_into_pages_that_all_meet_their_goal(spark, small_
     pages = -(-len(lines) // 10)
     assert text.count("Since 2026-08-24, ") == pages > 1
     assert tuples(Warehouse(spark, str(tmp_path)).read("brief_verdicts"), "runs", "goal_runs") == [(pages, pages)]
+    records = run_records(read_run_records(spark, str(tmp_path / "run_records" / str(RUN))))
+    assert tuples(records, "run_id") == [(f"brief-{RUN}-page-{page}",) for page in range(1, pages + 1)]

@@ -1,5 +1,6 @@
 """The generic column and frame helpers."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
@@ -64,6 +65,19 @@ def test_json_must_make_up_the_whole_text(spark):
     assert evaluate(spark, lambda text: json_values.parse_document(text).isNotNull(), cases) == cases
 
 
+def test_the_reader_for_deep_json_agrees_with_pythons():
+    def outcome(read, text):
+        try:
+            return read(text)
+        except ValueError:
+            return "rejected"
+
+    dice, parts = Random(0), [*"[[]]{},,: \n", '"a"', '"a":', '{"b":', '"\\n"', '"', "1", "-0.5e3", "01", "null", "tru"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 8))) for _ in range(60_000)]
+    found = [outcome(json_values._read_any_depth, text) for text in texts]
+    assert found == [outcome(json.loads, text) for text in texts] and len(found) - found.count("rejected") > 1000
+
+
 @pytest.fixture(scope="module")
 def lopsided(strained):
     """One group with most rows, a null group, and many small ones. Most values tie at zero."""

@@ -9,6 +9,7 @@ from callsheet.operators.quality import assertions, checks, reconcile
 from callsheet.operators.quality.rules import AcceptedValues, ForeignKey, InRange, NotNull, Unique
 from callsheet.plans import quality
 from callsheet.plans.marts import EXPORTED_MARTS, Marts, StoredMarts
+from callsheet.run_calendar import LATEST_RUN
 from callsheet.sources.warehouse import Warehouse
 from tests.compare import rows, tuples
 from tests.made_up import EXAMPLE, A, B, C, outcome, write_tables
@@ -33,10 +34,10 @@ def test_declared_rules_count_their_violations_within_their_filter(spark):
     }
     expected = {
         NotNull("people", "id"): (6, 2, "error"),
-        NotNull("people", "team", where="id > 0"): (4, 0, "pass"),
+        NotNull("people", "team", where=lambda: F.col("id") > 0): (4, 0, "pass"),
         Unique("people", "id"): (6, 3, "error"),
         Unique("people", "id,team", severity="warn"): (6, 2, "warn"),
-        Unique("people", "team", where="share > 0"): (3, 0, "pass"),
+        Unique("people", "team", where=lambda: F.col("share") > 0): (3, 0, "pass"),
         AcceptedValues("people", "team", ("a", "b")): (6, 1, "error"),
         InRange("people", "share", at_least=0, at_most=1): (6, 2, "error"),
         ForeignKey("people", "team", "teams", "name"): (6, 3, "error"),
@@ -89,11 +90,11 @@ def test_assertions_on_sync_tables_fire(example):
 def test_figures_must_exist_on_both_sides_and_agree(spark):
     def side(**values):
         figures = [{"metric": name, "slice": "all", "value": value} for name, value in values.items()]
-        return small_frame(spark, figures, "metric string, slice string, value double")
+        return small_frame(spark, figures, "run_date date, metric string, slice string, value double")
 
     served = side(close=1e9 + 1, far=1.001, both_null=None, one_null=None, only_served=None)
     direct = side(close=1e9, far=1.0, both_null=None, one_null=0.0, only_built=1.0)
-    compared = rows(reconcile.compare_figures(served, direct))
+    compared = rows(reconcile.compare_figures(served, direct, [LATEST_RUN]))
     assert len(compared) == 6 and {row["metric"] for row in compared if row["passed"]} == {"close", "both_null"}
 
 

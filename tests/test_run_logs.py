@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,50 @@ def test_only_runs_that_used_the_scores_are_graded_unless_all_are_asked_for(logs
     assert tuples(grading.summary(checked), "runs", "skipped_runs") == [(1, 1)]
 
 
+def session_of(spark, *calls: tuple[str, str | None, bool], tool_input: str = "{}") -> RunLogs:
+    """A run for each (tool, result, failed). A result of None leaves the call unanswered."""
+    lines = []
+    for tool, result, failed in calls:
+        call = json.dumps(said("assistant", [tool_call("id", tool)])).replace('"input": {}', f'"input": {tool_input}')
+        reply = said("user", [tool_reply("id", result, is_error=failed)])
+        lines += [said("user", "Well?"), call, *([] if result is None else [reply])]
+    return RunLogs(spark.createDataFrame(pa.Table.from_pylist(log_file("session.jsonl", *lines))))
+
+
+def test_json_means_the_same_at_any_depth_and_length(spark):
+    inner = '-7, {"a": 1, "a": "on 2026-08-31\\n3 runs", "b_30d": null}, true'
+    results = [f'{{"events_90d": {"[" * depth}{inner}{"]" * depth}}}' for depth in (190, 997, 999, 1000, 5000)]
+    results.append(f'{{"events_90d": [{inner}, 3.{"0" * 1500}, "{"x" * 60_000}"], "{"k" * 60_000}": 90}}')
+    cut_off = "[" * 5000 + "-7"
+    calls = [("mcp__scores__query_metric", result, False) for result in [*results, cut_off]]
+    logs = session_of(spark, *calls, tool_input='{"a":' * 5000 + "0" + "}" * 5000)
+    pools = tuples(claims.evidence_pool(logs.keys, claims.returned_values(logs.steps)), "run_no", "numbers", "dates")
+    assert [pool[1:] for pool in pools] == [([-7, 3, 30, 90], ["2026-08-31"])] * 6 + [([7], [])]
+    summaries = tuples(grading.step_summaries(logs.steps), "run_no", "summary")
+    assert [summary for _, summary in summaries] == ["None rows"] * 6 + ["[" * 60]
+
+
+def test_each_kind_of_step_summary(spark):
+    scores = "mcp__scores__"
+    expected = {
+        ("Read", "x" * 100, True): "failed: " + "x" * 90,
+        ("Read", "é" * 100, False): "é" * 60,
+        ("Read", None, False): "no result",
+        ("Read", "", False): "no result",
+        ("Read", "[1]", False): "done",
+        ("ToolSearch", "3 tools", False): "done",
+        (scores + "list_pqas", '{"pqa_count": 4, "eligible_orgs": 31}', False): "4 PQAs of 31 eligible, run None",
+        (scores + "list_pqas", "[]", False): "done",
+        (scores + "explain_account", '{"scored": false, "box": "pqa"}', False): "not scored",
+        (scores + "explain_account", '{"box": "pqa", "signals": [1, 2]}', False): "None: box pqa, 2 signals",
+        (scores + "explain_account", '{"organization_id": "o", "signals": {"a": 1}}', False): "o: box None, 0 signals",
+        (scores + "query_metric", '{"row_count": 12}', False): "12 rows",
+        (scores + "list_metrics", '{"cubes": {"a": [], "b": []}}', False): "2 cubes on the menu",
+    }
+    summaries = tuples(grading.step_summaries(session_of(spark, *expected).steps), "run_no", "summary")
+    assert [summary for _, summary in summaries] == list(expected.values())
+
+
 def test_the_rules_can_be_changed(logs):
     lenient = HouseRules(banned_name="another name", min_evidence_pct=80)
     assert tuples(logs.checked(lenient), "run_no", "grounded", "no_banned_name") == [(1, True, True), (2, False, True)]

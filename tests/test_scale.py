@@ -4,12 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
 from callsheet.operators import cleaning, scoring
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest
 from callsheet.plans.marts import Marts, StoredMarts
+from callsheet.sources.keyed_table import KeyedTable
 from callsheet.sources.warehouse import Warehouse
+from callsheet.streaming.events import BuyingSignals
+from tests.compare import tuples
 
 
 def final_plan(df: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -64,6 +68,52 @@ def test_a_date_filter_and_the_pinned_run_reach_the_scan_of_the_export(spark, ma
     export.save(marts, marts.run_dates)
     recent = Filter("events.event_timestamp", "afterDate", ["2026-08-01"])
     MetricLayer(export).query(MetricRequest(["events.event_count"], filters=[recent])).explain("formatted")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2026-08-01", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", plan)
     MetricLayer(export).query(MetricRequest(["org_scores.pqa_count"])).explain("formatted")
     assert re.search(r"PartitionFilters: .*2026-08-31.*\nReadSchema: struct<is_pqa:boolean>", capsys.readouterr().out)
+
+
+def test_a_search_reads_as_many_rows_on_ten_times_the_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = F.format_string("evt_%09d", "id").alias("key")
+
+    def rows_scanned(history: int) -> int:
+        table = KeyedTable(session, str(tmp_path / str(history)), "key string, id bigint", ["key"])
+        table.upsert(0, session.range(history, numPartitions=2).select(key, "id"))
+        # The newest ids, and two late ones from the start and the middle.
+        batch = session.range(history - 300, history).union(session.range(5, history, history // 2)).select(key)
+        found = table.read(matching=batch)
+        assert len(found.collect()) == 302
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 302 <= rows_scanned(200_000) == rows_scanned(20_000) <= 4_000
+
+
+def test_an_account_measure_by_a_user_field_spreads_the_largest_account(strained, marts, capsys):
+    request = MetricRequest(["org_scores.eligible_orgs"], ["user_scores.user_id"], limit=None)
+    stored = StoredMarts(Warehouse(marts.spark), ("user_scores", "org_scores"))
+    stored.save(marts, marts.run_dates)
+    spread = MetricLayer(StoredMarts(Warehouse(strained, stored.warehouse.root), stored.names)).query(request)
+    assert re.search(r"Join\S* \[[^]]*_salt[^]]*\], \[[^]]*\], Inner", final_plan(spread, capsys))
+    plain = stored.org_scores.join(stored.user_scores, "organization_id", "left").groupBy("user_id").count()
+    assert tuples(spread, "user_id", "eligible_orgs") == tuples(plain)
+
+
+def test_buying_signals_spread_a_service_user_without_an_organization(strained, tmp_path, capsys):
+    users = strained.range(5).select(F.col("id").cast("string").alias("user_id"), F.lit("o").alias("organization_id"))
+    raw = strained.range(500).select(
+        F.col("id").cast("string").alias("event_id"),
+        F.when(F.col("id") < 5, F.col("id")).otherwise(0).cast("string").alias("user_id"),
+        F.lit(None).cast("string").alias("organization_id"),
+        F.lit("visit_pricing").alias("event_name"),
+        F.lit("2026-08-10 12:00:00").alias("event_timestamp"),
+    )
+    job = BuyingSignals(strained, str(tmp_path), users)
+    batch = materialize(job.transform(raw))
+    assert "_salt" in final_plan(job.signals(batch), capsys)
+    job.merge(batch, 0)
+    assert tuples(job.table.read(), "pricing_visits", "people") == [(500, 5)] and job.counted.read().count() == 505

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,7 +15,7 @@ from callsheet.functions.frames import small_frame
 from callsheet.plans import ingest, sales
 from callsheet.sources import log_files
 from callsheet.sources.csv_files import read_csv, write_csv
-from callsheet.sources.keyed_table import KeyedTable
+from callsheet.sources.keyed_table import KeyedTable, key_ranges
 from callsheet.sources.tables import PRODUCT_TABLES, RAW_COLUMNS, read_table
 from callsheet.sources.warehouse import Warehouse
 from callsheet.sources.weights import STARTING_WEIGHTS, Weights
@@ -47,11 +48,39 @@ def test_awkward_text_survives_csv(spark, tmp_path):
         assert [row["text"] or None for row in csv.DictReader(file)] == values
 
 
+@pytest.mark.parametrize("alphabet", [["a", "é", " ", ",", '"', "\\", "\r\n", "\n", "\r"], ["a", ",", '"']])
+def test_one_crlf_file_is_read_unchanged_by_many_tasks(strained, tmp_path, alphabet):
+    dice, session = random.Random(0), strained.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    table = [["".join(dice.choices(alphabet, k=dice.randint(0, 6))) for _ in range(3)] for _ in range(300)]
+    table.insert(150, ["longer than a split", "".join(alphabet) * 120, ""])
+    with (tmp_path / "table.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["x", "y", "z"], *table[:100]])
+        file.write('a 5" disk,,unquoted\r\n\r\n')
+        csv.writer(file).writerows(table[100:])
+    loaded = read_csv(session, str(tmp_path / "table.csv"))
+    table.append(['a 5" disk', "", "unquoted"])
+    assert_same_rows(loaded, [{name: value or None for name, value in zip("xyz", row)} for row in table])
+    assert loaded.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("row", ["1,2,3", "1", '"1"x,2', '1,"never closed'])
+def test_a_misshapen_row_fails_the_read(spark, tmp_path, row):
+    (tmp_path / "table.csv").write_text(f"x,y\n{row}\n4,5\n")
+    with pytest.raises(Exception, match="does not fit the columns|ends inside a quoted field"):
+        read_csv(spark, str(tmp_path / "table.csv")).select("x").collect()
+
+
 def test_raw_files_load_unchanged_and_can_be_loaded_again(spark, messy_dir, tmp_path):
     csv_dir, loaded_dir = str(tmp_path / "csv"), str(tmp_path / "loaded")
     ingest.write_raw_files(spark, messy_dir, csv_dir)
     first_report = rows(ingest.load_raw_files(spark, csv_dir, loaded_dir))
     assert_same_rows(ingest.load_raw_files(spark, csv_dir, loaded_dir), first_report)
+    # A third load has one good and one bad file more. It must change no table.
+    Path(csv_dir, "org_users.csv/more.csv").write_text(",".join(RAW_COLUMNS["org_users"]) + "\nnew,,,,,\n")
+    Path(csv_dir, "product_events.csv/more.csv").write_text(",".join(RAW_COLUMNS["product_events"]) + "\ncut,off\n")
+    with pytest.raises(Exception, match="more.csv has a row that does not fit"):
+        ingest.load_raw_files(spark, csv_dir, loaded_dir)
     for table in PRODUCT_TABLES:
         assert_same_rows(read_table(spark, loaded_dir, table), read_table(spark, messy_dir, table).replace("", None))
 
@@ -106,6 +135,14 @@ def test_logging_calls_only_appends(spark, data_dir, tmp_path):
         assert row["logged_at_utc"] is not None and row["outcome_id"] != reports[0]["outcome_id"]
 
 
+def test_a_log_that_is_one_file_is_not_appended_to(spark, data_dir, tmp_path):
+    (tmp_path / "log.csv").write_text(HEADER + "\n")
+    folder = data_dir(**EXAMPLE, call_outcomes=[outcome(A, "no_reply")])
+    with pytest.raises(Refused, match="put it into a folder"):
+        sales.log_outcomes(spark, folder, str(tmp_path / "log.csv"))
+    assert (tmp_path / "log.csv").read_text() == HEADER + "\n"
+
+
 def test_refused_calls_write_nothing(spark, data_dir, tmp_path):
     reports = [
         outcome(A, "Maybe"),
@@ -144,13 +181,13 @@ def test_lines_of_a_session_file_keep_their_numbers_across_splits(strained, tmp_
 
 
 def test_run_records_are_read_as_whole_files_or_as_lines(spark, tmp_path):
-    document = json.dumps({"name": "monday-brief", "steps": []}, indent=2)
+    document = json.dumps({"name": "monday-brief", "steps": [{"name": "a"}, {"name": "b"}]}, indent=0)
     (tmp_path / "brief-1.json").write_text(document)
     assert tuples(log_files.read_run_records(spark, str(tmp_path))) == [("brief-1.json", 1, document)]
     log_files.write_run_records(
         small_frame(spark, [{"name": "a"}, {"name": "b"}], "name string"), str(tmp_path / "lines")
     )
-    written = log_files.read_run_records(spark, str(tmp_path / "lines"), multi_line=False)
+    written = log_files.read_run_records(spark, str(tmp_path / "lines"))
     assert tuples(written, "line_no", "content") == [(1, '{"name":"a"}'), (2, '{"name":"b"}')]
 
 
@@ -171,13 +208,26 @@ def test_building_a_run_again_replaces_that_run_only(spark, tmp_path):
     assert tuples(Warehouse(spark, str(tmp_path)).read("scores")) == [(2, SECOND)]
 
 
-def test_a_run_whose_build_stopped_is_seen_in_no_table(spark, tmp_path):
+def test_a_build_that_stopped_leaves_all_runs_as_they_were(spark, tmp_path):
     warehouse, old = Warehouse(spark, str(tmp_path)), snapshot(spark, 1, FIRST, SECOND)
     warehouse.replace_runs({"scores": old, "reasons": old}, [FIRST, SECOND])
     new = snapshot(spark, 2, SECOND)
     with pytest.raises(Exception, match="stopped half way"):
         warehouse.replace_runs({"scores": new, "reasons": failing(new)}, [SECOND])
-    assert tuples(warehouse.read("scores")) == tuples(warehouse.read("reasons")) == [(1, FIRST)]
+    assert tuples(warehouse.read("scores")) == tuples(warehouse.read("reasons")) == [(1, FIRST), (1, SECOND)]
+
+
+def test_a_draft_shows_only_once_committed_and_old_versions_can_be_listed(spark, tmp_path):
+    built, export = Warehouse(spark, str(tmp_path / "built")), Warehouse(spark, str(tmp_path / "export"))
+    first = built.replace("table", snapshot(spark, 1, FIRST))
+    export.adopt(built, ["table"])
+    built.replace("table", snapshot(spark, 2, FIRST))
+    draft = export.draft()
+    draft.adopt(built, ["table"])
+    assert tuples(export.read("table")) == [(1, FIRST)] and built.superseded(export) == []
+    draft.commit()
+    assert tuples(export.read("table")) == [(2, FIRST)] and tuples(first) == [(1, FIRST)]
+    assert len(built.superseded(export)) == 1
 
 
 def test_a_first_build_that_stopped_leaves_no_table(spark, tmp_path):
@@ -210,6 +260,28 @@ def test_a_keyed_table_keeps_the_newest_row_per_key(spark, tmp_path, compact_eve
     assert tuples(table.read(matching=changes(spark, b=0).select("key"))) == [("b", 3)]
 
 
+def test_a_keyed_table_removes_the_superseded_folders_that_it_wrote_and_lists_the_others(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
+
+    table().upsert(0, changes(spark, a=0, gone=0))
+    restarted = table()
+    for version in range(1, 6):
+        restarted.upsert(version, changes(spark, a=version, gone=None if version >= 3 else version))
+    assert tuples(table().read()) == [("a", 5)] and tuples(table().read(before=5)) == [("a", 4)]
+    spans = [tuple(map(int, path.name.split("-from-"))) for path in sorted(tmp_path.iterdir())]
+    assert spans == [(0, 0), (3, 0), (4, 4), (5, 5)]
+    assert [Path(folder).name for folder in restarted.superseded()] == ["00000000-from-00000000"]
+
+
+@pytest.mark.parametrize(
+    "keys", [[], [None, "", "a"], [f"id-{n:05d}" for n in range(900)], [f"{n**7:x}\U0010ffff" for n in range(900)]]
+)
+def test_key_ranges_hold_for_every_wanted_key(spark, keys):
+    wanted = small_frame(spark, [{"key": key} for key in keys], "key string")
+    assert wanted.where(key_ranges(wanted, "key")).count() == len(keys)
+
+
 def test_an_unfinished_version_is_ignored_and_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.upsert(0, changes(spark, a=1))

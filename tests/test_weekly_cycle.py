@@ -1,5 +1,6 @@
 """Several Mondays in a row on one output folder, driven through the command line. The tests run in order."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,13 +8,14 @@ import pytest
 
 from callsheet.cli import EXIT_CHECK_FAILED, EXIT_REFUSED, main
 from callsheet.errors import CheckFailed
-from callsheet.plans import sales, scores
+from callsheet.operators import brief
+from callsheet.plans import metrics, quality, reviews, sales, scores
 from callsheet.plans.marts import StoredMarts
 from callsheet.run_calendar import weekly_runs
 from callsheet.sources.csv_files import read_csv
 from callsheet.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows, stated, tuples
-from tests.made_up import EXAMPLE, A, B, user
+from tests.made_up import EXAMPLE, A, B, outcome, user
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +29,15 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def synced_runs(export: StoredMarts) -> list[tuple]:
+    return tuples(export.warehouse.read("crm_account_fields").select("run_date").distinct())
+
+
 @pytest.mark.parametrize(
     "command, shown",
     [
         (["call-list"], "start_trial: 1 in 90 days"),
-        (["explain", B], "heavy_user"),
+        (["explain", B], "previous_usage_beats_pct"),
         (
             ["metric", "user_scores.user_count", "--by", "org_scores.plan_type", "--where", "org_scores.is_pqa", "set"],
             "scale",
@@ -41,7 +47,14 @@ def files_in(folder: Path) -> dict[Path, int]:
 )
 def test_questions_are_answered_from_the_export(out, capsys, command, shown):
     assert main([*command, "--out", str(out)]) == 0
-    assert shown in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert shown in printed and "v0, unvalidated" in printed
+
+
+def test_a_result_that_is_too_long_to_print_is_saved_whole(spark, out, capsys):
+    assert main(["--show", "1", "explain", A, B, "--out", str(out)]) == 0
+    saved = re.search("All rows are in (.*)", capsys.readouterr().out)[1]
+    assert tuples(spark.read.parquet(saved), "organization_id", "quadrant") == [(A, "pqa"), (B, "heavy_user")]
 
 
 def test_bad_requests_are_refused(out, example_dir):
@@ -56,7 +69,7 @@ def test_bad_requests_are_refused(out, example_dir):
 
 
 def test_the_scorecard_reads_the_record_that_the_brief_left(spark, out):
-    assert main(["scorecard", "--record-lines", str(out / "brief/run_records/2026-08-24"), "--out", str(out)]) == 0
+    assert main(["scorecard", "--records", str(out / "brief/run_records/2026-08-24"), "--out", str(out)]) == 0
     assert tuples(read_csv(spark, str(out / "scorecard.csv")), "session", "met_goal") == [("monday-brief", "true")]
 
 
@@ -71,27 +84,54 @@ def test_a_blocked_build_leaves_export_and_brief_untouched(spark, out, data_dir)
 
 def test_a_restarted_refresh_adds_a_run_and_brings_logged_calls_to_earlier_ones(spark, out, example_dir, monkeypatch):
     log = ["--outcome-log", str(out / "log"), "--out", str(out)]
-    earlier_scores = files_in(out / "export/org_scores.parquet/run_date=2026-08-24")
+    export = StoredMarts(Warehouse(spark, str(out / "export")))
+    earlier_scores = set(export.org_scores.inputFiles())
+    unchanged_outcomes = {path for path in export.org_outcomes.inputFiles() if "2026-08-24" not in path}
     assert main(["log-outcome", A, "meeting_booked", "--by", "a caller", *log]) == 0
     assert main(["log-outcome", B, "meeting_booked", "--by", "a caller", "--test", *log]) == 0
 
-    def die_while_exporting_outcomes(warehouse, name, *rest, write=Warehouse._write_runs):
-        if warehouse.path(name) == str(out / "export/org_outcomes.parquet"):
-            raise OSError("lost the machine")
-        write(warehouse, name, *rest)
+    def die_before_publishing(*arguments):
+        raise OSError("lost the machine")
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost the machine"):
-        patched.setattr(Warehouse, "_write_runs", die_while_exporting_outcomes)
+        patched.setattr(quality, "verify_metrics", die_before_publishing)
         main(["refresh", "--data", example_dir, *log])
-    assert main(["refresh", "--data", example_dir, "--strict", *log]) == 0
+    assert export.run_dates == list(weekly_runs("2026-08-24")) and export.org_outcomes.where("was_called").isEmpty()
+    assert synced_runs(export) == [(date(2026, 8, 24),)]
 
-    export = StoredMarts(Warehouse(spark, str(out / "export")))
-    assert export.run_dates == list(weekly_runs(weeks=7))
-    assert earlier_scores.items() <= files_in(out / "export").items()
+    assert main(["refresh", "--data", example_dir, "--strict", *log]) == 0
+    assert export.run_dates == list(weekly_runs(weeks=7)) and synced_runs(export) == [(date(2026, 8, 31),)]
+    assert earlier_scores < set(export.org_scores.inputFiles())
+    assert unchanged_outcomes and unchanged_outcomes < set(export.org_outcomes.inputFiles())
     assert export.org_outcomes.count() == 4 * 7
     assert tuples(export.org_outcomes.where("was_called"), "organization_id", "run_date") == [(A, date(2026, 8, 24))]
 
 
+def test_an_earlier_run_is_reconciled_itself_and_a_poor_brief_fails_the_command(
+    spark, out, example_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(brief, "SCORE_LABEL", "beyond doubt")
+    run = ["--run-date", "2026-06-01", "--weeks", "1", "--outcome-log", str(out / "log")]
+    assert main(["refresh", "--data", example_dir, "--out", str(out), *run]) == EXIT_CHECK_FAILED
+    assert "missed their goal" in capsys.readouterr().err
+    export = StoredMarts(Warehouse(spark, str(out / "export")))
+    reconciled = Warehouse(spark, str(out / "checks")).read("metric_reconciliation").where("metric = 'pqa_count'")
+    assert [day for (day,) in tuples(reconciled, "run_date")] == export.run_dates and len(export.run_dates) == 8
+    assert synced_runs(export) == [(date(2026, 8, 31),)]
+
+
+def test_jobs_answer_from_a_stored_history_without_any_events(spark, example_dir, data_dir, tmp_path):
+    history, later = str(tmp_path / "history"), date(2026, 9, 7)
+    scores.score_history(spark, example_dir, [later], history)
+    folder = data_dir(call_outcomes=[outcome(A, "meeting_booked", str(later))])
+    Path(folder, "product_events.parquet").unlink()
+    assert tuples(sales.call_list(spark, folder, history_dir=history), "organization_id", "run_date") == [(A, later)]
+    assert tuples(sales.log_outcomes(spark, folder, history_dir=history), "run_date") == [(later,)]
+    review = reviews.monthly_review(spark, folder, history_dir=history)
+    assert tuples(review, "until_date", "meetings_booked") == [(later, 1)]
+    assert tuples(metrics.metric_query(spark, folder, history_dir=history), "pinned_run_date") == [(later,)]
+
+
 def test_an_export_stops_before_writing_if_a_mart_is_missing(spark, tmp_path):
     with pytest.raises(CheckFailed, match="is missing"):
         StoredMarts(Warehouse(spark, str(tmp_path))).save(StoredMarts(Warehouse(spark)), [date(2026, 8, 31)])
@@ -101,7 +141,7 @@ def test_an_export_stops_before_writing_if_a_mart_is_missing(spark, tmp_path):
 def test_a_backfill_resumes_and_does_not_depend_on_the_order_of_runs(spark, tiny_dir, tmp_path):
     scores.score_history(spark, tiny_dir, ["2026-08-17"], str(tmp_path))
     assert rows(sales.list_movement(spark, tiny_dir, ["2026-08-17"], str(tmp_path))) == []
-    built = files_in(tmp_path / "org_scores.parquet/run_date=2026-08-17")
+    built = files_in(tmp_path / "org_scores")
     history = scores.score_history(spark, tiny_dir, weekly_runs()[::-1], str(tmp_path), resume=True)
     assert_same_rows(history, stated(tiny_dir, "score_history"))
-    assert built.items() <= files_in(tmp_path).items()
+    assert built and built.items() <= files_in(tmp_path).items()
