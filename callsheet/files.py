@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,11 +26,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths inside a folder that match a glob pattern, sorted."""
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern, sorted."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path that ``find`` would give, without fetching the others."""
+    matches = _matches(spark, folder, pattern)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

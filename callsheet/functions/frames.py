@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -91,28 +91,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def record(**fields: Any) -> Column:
-    """A struct from keyword arguments. Values that are not columns become literals."""
-    return F.struct(*named(**fields))
-
-
-def named(**columns: Any) -> list[Column]:
-    """Aliased columns from keyword arguments. Values that are not columns become literals."""
-    return [F.lit(value).alias(name) for name, value in columns.items()]
-
-
-def rows_of(records: Iterable[Column]) -> Column:
-    """A generator that turns each input row into one row per struct."""
-    return F.inline(F.array(*records))
-
-
 def total(value: Column | str) -> Column:
     """A sum that is 0 instead of null over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other. The left side's key columns are kept."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import join_null_safe, materialize
+from callsheet.functions.frames import materialize
 from callsheet.functions.skew import hot_groups, lookup, shuffle_partitions
 
 _SLICES_PER_E_FOLD = 1024
@@ -111,6 +111,8 @@ def _sum_across_slices(
     df: DataFrame, totals: Mapping[str, Column], partition_by: Sequence[str], order_by: Sequence[str], slice_by: Column
 ) -> DataFrame:
     keys = [*partition_by, "_slice"]
+    # Inside a struct, null matches null.
+    key = F.struct(*keys)
     sliced = df.withColumn("_slice", slice_by)
     carries = {f"_carry_{name}": F.sum(name).over(_earlier_slices(partition_by)) for name in totals}
     # A group's first slice carries nothing, so short groups stay out of the joined table.
@@ -118,13 +120,14 @@ def _sum_across_slices(
         sliced.groupBy(*keys)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .withColumns(carries)
-        .select(*keys, *carries)
+        .select(key.alias("_key"), *carries)
         .dropna(how="all", subset=list(carries))
     )
     return (
-        join_null_safe(_sum_so_far(sliced, totals, keys, order_by), materialize(carried), keys, "left")
+        _sum_so_far(sliced, totals, keys, order_by)
+        .join(materialize(carried), key == F.col("_key"), "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in totals})
-        .drop("_slice", *carries)
+        .drop("_slice", "_key", *carries)
     )
 
 
@@ -164,10 +167,10 @@ def _number_across_ranges(
     offsets = (
         ranged.groupBy(*keys)
         .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_rows"))
-        .select(*keys, (earlier_rows - F.col("_first_row") + 1).alias("_offset"))
+        .select(F.struct(*keys).alias("_key"), (earlier_rows - F.col("_first_row") + 1).alias("_offset"))
     )
     return (
-        join_null_safe(ranged, F.broadcast(offsets), keys)
+        ranged.join(F.broadcast(offsets), F.struct(*keys) == F.col("_key"))
         .withColumn(name, F.col("_row") + F.col("_offset"))
-        .drop("_slice", "_row", "_offset")
+        .drop("_slice", "_row", "_key", "_offset")
     )

@@ -64,7 +64,3 @@ def split_lines(text: Column) -> Column:
 
 def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
-
-
-def or_else(text: Column, fallback: str) -> Column:
-    return F.coalesce(text, F.lit(fallback))

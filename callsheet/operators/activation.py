@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import literal, named
+from callsheet.functions.frames import literal
 from callsheet.functions.rounding import half_up, whole_percent
 from callsheet.functions.skew import lookup
 from callsheet.operators.reasons import MAX_REASONS
@@ -79,12 +79,10 @@ def new_pqa_tasks(brief: DataFrame, previous_pqas: DataFrame, crm: DataFrame) ->
         .select(
             F.concat_ws("|", *ACCOUNT_RUN).alias("task_key"),
             *ACCOUNT_RUN,
-            *named(
-                subject=F.concat_ws(" ", F.lit("PQA: call"), "contact_user_id"),
-                due_date=F.date_add("run_date", TASK_DUE_DAYS),
-                body=F.concat_ws("\n", "reason_texts", "opener"),
-                task_owner=F.col("account_owner"),
-            ),
+            F.concat_ws(" ", F.lit("PQA: call"), "contact_user_id").alias("subject"),
+            F.date_add("run_date", TASK_DUE_DAYS).alias("due_date"),
+            F.concat_ws("\n", "reason_texts", "opener").alias("body"),
+            F.col("account_owner").alias("task_owner"),
         )
     )
 
@@ -121,7 +119,11 @@ def user_cohorts(properties: DataFrame, holdout: float = HOLDOUT_SHARE) -> DataF
     )
     nudged = cohort.isin(*NUDGED_COHORTS)
     return properties.select(
-        "user_id", "organization_id", *named(cohort=cohort, nudged=nudged, in_holdout=nudged & _is_held_out(holdout))
+        "user_id",
+        "organization_id",
+        cohort.alias("cohort"),
+        nudged.alias("nudged"),
+        (nudged & _is_held_out(holdout)).alias("in_holdout"),
     )
 
 

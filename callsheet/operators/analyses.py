@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import all_of, literal, materialize, named, record, rows_of, small_frame, total
+from callsheet.functions.frames import all_of, literal, materialize, small_frame, total
 from callsheet.functions.ranking import with_standings
 from callsheet.functions.rounding import quotient_half_up
 from callsheet.operators.behavior import headcount
@@ -36,12 +36,13 @@ def rank_correlations(rows: DataFrame, pairs: Mapping[str, tuple[Column, Column]
 
     Tied values share the lowest rank.
     """
-    sides = rows_of(record(pair=name, x=x, y=y) for name, (x, y) in pairs.items())
-    ranked = with_standings(materialize(rows.select(sides)), {"x_rank": "x", "y_rank": "y"}, ["pair"])
+    sides = [F.struct(F.lit(name).alias("pair"), x.alias("x"), y.alias("y")) for name, (x, y) in pairs.items()]
+    stacked = materialize(rows.select(F.inline(F.array(*sides))))
+    ranked = with_standings(stacked, {"x_rank": "x", "y_rank": "y"}, ["pair"])
     covariance = F.covar_pop("x_rank.below", "y_rank.below")
     correlation = F.try_divide(covariance, F.stddev_pop("x_rank.below") * F.stddev_pop("y_rank.below"))
     found = ranked.groupBy("pair").agg(
-        *named(x_total=F.sum("x"), y_total=F.sum("y"), rank_corr=F.round(correlation, 2))
+        F.sum("x").alias("x_total"), F.sum("y").alias("y_total"), F.round(correlation, 2).alias("rank_corr")
     )
     names = small_frame(rows.sparkSession, [{"pair": name} for name in pairs], "pair string")
     return names.join(found, "pair", "left").fillna(0, ["x_total", "y_total"])
@@ -108,7 +109,8 @@ def plan_crosscheck(organizations: DataFrame, users: DataFrame, recent: DataFram
         )
         for name, member in groups.items()
     }
-    return grid.groupBy("behavior", "family", "weight").agg(*named(**shares, **rates)).dropna(subset=list(shares))
+    figures = [figure.alias(name) for name, figure in (shares | rates).items()]
+    return grid.groupBy("behavior", "family", "weight").agg(*figures).dropna(subset=list(shares))
 
 
 def opportunity_sizing(org_scores: DataFrame, org_outcomes: DataFrame, run_date: date) -> DataFrame:
@@ -116,18 +118,20 @@ def opportunity_sizing(org_scores: DataFrame, org_outcomes: DataFrame, run_date:
     accounts = org_scores.where(F.col("run_date") == run_date).join(
         org_outcomes.select(*ACCOUNT_RUN, "was_called", "meeting_booked"), ACCOUNT_RUN, "left"
     )
-    sizes = named(
-        orgs=F.count("*"),
-        users=total("n_users"),
-        pipelines=total("pipelines_run"),
-        called_pqas=F.count_if(F.col("is_pqa") & F.col("was_called")),
-        meetings_booked=F.count_if("meeting_booked"),
-    )
+    sizes = [
+        F.count("*").alias("orgs"),
+        total("n_users").alias("users"),
+        total("pipelines_run").alias("pipelines"),
+        F.count_if(F.col("is_pqa") & F.col("was_called")).alias("called_pqas"),
+        F.count_if("meeting_booked").alias("meetings_booked"),
+    ]
     boxes = accounts.groupingSets([["quadrant", "plan_type"], ["quadrant"]], "quadrant", "plan_type").agg(
         F.when(F.grouping("plan_type") == 0, "box_plan").otherwise("box").alias("level"), *sizes
     )
     # A rollup would lose the total when nothing is scored.
-    overall = accounts.select(*named(level="total", quadrant="all", plan_type="all"), *sizes)
+    overall = accounts.select(
+        F.lit("total").alias("level"), F.lit("all").alias("quadrant"), F.lit("all").alias("plan_type"), *sizes
+    )
     return overall.unionByName(boxes.fillna("all", ["plan_type"]))
 
 
@@ -141,14 +145,12 @@ def qualification_streaks(daily_scores: DataFrame) -> DataFrame:
         daily_scores.withColumn("streak", streak)
         .groupBy("organization_id")
         .agg(
-            *named(
-                pqa_days=F.count(pqa_day),
-                first_pqa_day=F.min(pqa_day),
-                last_pqa_day=F.max(pqa_day),
-                longest_streak=F.max("streak"),
-                min_intent_score=F.min("intent_score"),
-                max_intent_score=F.max("intent_score"),
-            )
+            F.count(pqa_day).alias("pqa_days"),
+            F.min(pqa_day).alias("first_pqa_day"),
+            F.max(pqa_day).alias("last_pqa_day"),
+            F.max("streak").alias("longest_streak"),
+            F.min("intent_score").alias("min_intent_score"),
+            F.max("intent_score").alias("max_intent_score"),
         )
     )
 

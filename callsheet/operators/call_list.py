@@ -8,10 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named, record
 from callsheet.functions.ranking import number_rows
 from callsheet.functions.rounding import half_even, whole_percent
-from callsheet.functions.text import or_else
 from callsheet.functions.times import utc_day
 from callsheet.vocabulary import ACCOUNT_RUN, NOT_CALLED
 
@@ -49,7 +47,9 @@ def beats_percents() -> list[Column]:
 
 def run_totals(org_scores: DataFrame) -> DataFrame:
     """One row per scored run."""
-    return org_scores.groupBy("run_date").agg(*named(eligible_orgs=F.count("*"), pqa_count=F.count_if("is_pqa")))
+    return org_scores.groupBy("run_date").agg(
+        F.count("*").alias("eligible_orgs"), F.count_if("is_pqa").alias("pqa_count")
+    )
 
 
 def call_list(org_scores: DataFrame, reasons: DataFrame, run_date: date) -> DataFrame:
@@ -120,13 +120,13 @@ def explain_accounts(
     top_user = F.struct("user_id", "rank_in_org", "intent_score")
     leaders = user_scores.where(F.col("rank_in_org") <= TOP_USERS)
     top_users = _ordered_list(leaders, "top_users", "rank_in_org", top_user)
-    signal = record(
-        signal=F.col("signal"),
-        event_count=F.col("event_count"),
-        points=half_even(F.col("points"), 4),
-        beats_pct=whole_percent("pct_rank", half_even),
-        is_reason=F.col("is_reason"),
-        last_seen=utc_day("last_seen_at"),
+    signal = F.struct(
+        "signal",
+        "event_count",
+        half_even(F.col("points"), 4).alias("points"),
+        whole_percent("pct_rank", half_even).alias("beats_pct"),
+        "is_reason",
+        utc_day("last_seen_at").alias("last_seen"),
     )
     explained = (
         scores.join(top_users, ACCOUNT_RUN, "left")
@@ -164,14 +164,12 @@ def _week_on_week(org_outcomes: DataFrame, run_date: date, previous_run_date: da
         org_outcomes.where(is_now | is_before)
         .groupBy("organization_id")
         .agg(
-            *named(
-                is_scored=F.bool_or(is_now),
-                is_listed=F.bool_or(is_now & F.col("is_pqa")),
-                was_listed=F.bool_or(was_listed),
-                was_called=F.bool_or(was_listed & F.col("was_called")),
-                had_meeting=F.bool_or(was_listed & F.col("meeting_booked")),
-                previous_outcome=or_else(F.max(F.when(is_before, F.col("outcome"))), NOT_CALLED),
-            )
+            F.bool_or(is_now).alias("is_scored"),
+            F.bool_or(is_now & F.col("is_pqa")).alias("is_listed"),
+            F.bool_or(was_listed).alias("was_listed"),
+            F.bool_or(was_listed & F.col("was_called")).alias("was_called"),
+            F.bool_or(was_listed & F.col("meeting_booked")).alias("had_meeting"),
+            F.coalesce(F.max(F.when(is_before, F.col("outcome"))), F.lit(NOT_CALLED)).alias("previous_outcome"),
         )
     )
 
@@ -198,12 +196,10 @@ def list_movement(org_outcomes: DataFrame, facts: ListFacts) -> DataFrame:
         .where(has_moved)
         .select(
             "organization_id",
-            *named(
-                run_date=facts.run_date,
-                previous_run_date=F.lit(facts.previous_run_date).cast("date"),
-                movement=F.when(F.col("is_listed"), "entered").otherwise("left"),
-                previous_outcome=F.col("previous_outcome"),
-            ),
+            F.lit(facts.run_date).alias("run_date"),
+            F.lit(facts.previous_run_date).cast("date").alias("previous_run_date"),
+            F.when(F.col("is_listed"), "entered").otherwise("left").alias("movement"),
+            "previous_outcome",
             *[
                 F.lit(getattr(facts, name)).cast("bigint").alias(name)
                 for name in ("previous_pqas", "previous_called", "previous_meetings")

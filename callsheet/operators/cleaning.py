@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named
 from callsheet.functions.ranking import number_rows
 from callsheet.functions.times import midnight
 from callsheet.run_calendar import DATA_CUTOFF
@@ -117,14 +116,14 @@ def flag_events(
         "organization_id",
         "organization_was_filled",
         "event_name",
-        *named(is_valid_event_name=has_valid_name()),
+        has_valid_name().alias("is_valid_event_name"),
         "event_timestamp",
-        *named(is_within_data_period=is_before(cutoff)),
+        is_before(cutoff).alias("is_within_data_period"),
         "project_id",
         "plan_type",
         "country",
         "device_type",
         "source",
         "user_event_occurrence",
-        *named(is_repeat_of_one_time_event=is_one_time() & (F.col("user_event_occurrence") > 1)),
+        (is_one_time() & (F.col("user_event_occurrence") > 1)).alias("is_repeat_of_one_time_event"),
     )

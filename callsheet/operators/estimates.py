@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import literal, named, record
+from callsheet.functions.frames import literal
 from callsheet.functions.times import utc_day
 from callsheet.operators.scoring import quadrant
 
@@ -60,7 +60,8 @@ def job_duration_percentiles(jobs: DataFrame) -> DataFrame:
         jobs.where(F.col("job_name").isNotNull() & (F.col("duration_seconds") >= 0))
         .groupBy("job_name", F.trunc(utc_day("started_at"), "month").alias("month_start"))
         .agg(
-            *named(job_count=F.count("*"), max_seconds=F.max("duration_seconds")),
+            F.count("*").alias("job_count"),
+            F.max("duration_seconds").alias("max_seconds"),
             *[
                 quantiles[index].alias(f"p{percentile}_seconds")
                 for index, percentile in enumerate(DURATION_PERCENTILES)
@@ -74,12 +75,12 @@ def column_profile(tables: Mapping[str, DataFrame], **figures: Callable[[Column]
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
         columns = [
-            record(
-                table_name=table,
-                column_name=column,
-                row_count=F.count("*"),
-                null_count=F.count_if(F.col(f"`{column}`").isNull()),
-                **{name: aggregate(F.col(f"`{column}`")) for name, aggregate in figures.items()},
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(f"`{column}`").isNull()).alias("null_count"),
+                *[aggregate(F.col(f"`{column}`")).alias(name) for name, aggregate in figures.items()],
             )
             for column in rows.columns
         ]

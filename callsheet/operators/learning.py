@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, record, rows_of, small_frame
+from callsheet.functions.frames import materialize, small_frame
 from callsheet.functions.ranking import number_rows
 from callsheet.operators.reasons import points_of
 from callsheet.operators.what_if import area_under_roc
@@ -95,7 +95,7 @@ def held_out_quality(predicted: DataFrame, called: DataFrame) -> dict[str, float
     """The area under the ROC curve of the model and of the expert score, on calls that the model has not seen."""
     scorers = ("meeting_probability", "intent_score")
     calls = predicted.join(called.select(*ACCOUNT_RUN, "meeting_booked"), ACCOUNT_RUN).select(
-        rows_of(record(scorer=name, score=F.col(name)) for name in scorers),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("scorer"), F.col(name).alias("score")) for name in scorers])),
         F.col("meeting_booked").cast("int").alias("meetings"),
         (~F.col("meeting_booked")).cast("int").alias("others"),
     )

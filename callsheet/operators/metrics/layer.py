@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
-from callsheet.functions.frames import all_of, record, rows_of, small_frame
+from callsheet.functions.frames import all_of, small_frame
 from callsheet.functions.skew import lookup
 from callsheet.functions.times import utc_day
 from callsheet.operators.metrics import catalog
@@ -70,7 +70,10 @@ class MetricLayer:
         """Event measures as a time series at several granularities, in a single pass over the events."""
         request = MetricRequest(measures, time_dimension=time_dimension, granularity="day")
         series = [replace(request, granularity=granularity) for granularity in granularities]
-        periods = [record(granularity=one.granularity, period_start=_period(F.col("cell"), one)) for one in series]
+        periods = [
+            F.struct(F.lit(one.granularity).alias("granularity"), _period(F.col("cell"), one).alias("period_start"))
+            for one in series
+        ]
         found = _count_overlapping(self._events(request), measures, _group(time_dimension, request), periods)
         return self._presented(found.select("label.*", *map(_slot, measures)), request)
 
@@ -188,10 +191,10 @@ def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, l
     """
     columns = {name: catalog.member(name).distinct_column for name in measures}
     values = [(F.col(column) if column else F.lit(None)).cast("string") for column in columns.values()]
-    counted = rows_of(record(counter=number, value=value) for number, value in enumerate(values))
+    counted = [F.struct(F.lit(number).alias("counter"), value.alias("value")) for number, value in enumerate(values)]
     per_value = (
         rows.select(cell.alias("cell"), *filter(None, columns.values()))
-        .select("cell", counted)
+        .select("cell", F.inline(F.array(*counted)))
         .groupBy("counter", "value", "cell")
         .agg(F.count("*").alias("rows"))
         .repartition("counter", "value")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named
 from callsheet.functions.skew import lookup
-from callsheet.functions.text import null_if_empty, or_else, replace_all, strip
+from callsheet.functions.text import null_if_empty, replace_all, strip
 from callsheet.operators.staging import is_test_call
 from callsheet.vocabulary import ACCOUNT_RUN, CALL_OUTCOMES, NOT_CALLED
 
@@ -45,14 +44,12 @@ def org_outcomes(org_scores: DataFrame, log: DataFrame) -> DataFrame:
         "is_pqa",
         "intent_score",
         "contact_user_id",
-        *named(
-            outcome=or_else(outcome, NOT_CALLED),
-            was_called=outcome.isNotNull(),
-            was_reached=outcome.isNotNull() & (outcome != "no_reply"),
-            meeting_booked=outcome.eqNullSafe("meeting_booked"),
-            outcome_logged_at_utc=F.col("logged_at_utc"),
-            n_times_logged=F.coalesce("n_times_logged", F.lit(0)),
-        ),
+        F.coalesce(outcome, F.lit(NOT_CALLED)).alias("outcome"),
+        outcome.isNotNull().alias("was_called"),
+        (outcome.isNotNull() & (outcome != "no_reply")).alias("was_reached"),
+        outcome.eqNullSafe("meeting_booked").alias("meeting_booked"),
+        F.col("logged_at_utc").alias("outcome_logged_at_utc"),
+        F.coalesce("n_times_logged", F.lit(0)).alias("n_times_logged"),
     )
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, named, record, rows_of, small_frame, total
+from callsheet.functions.frames import materialize, small_frame, total
 from callsheet.functions.skew import lookup
 from callsheet.operators.cleaning import USER_BEHAVIOR, has_valid_name, is_before, is_one_time
 from callsheet.session import concurrently
@@ -25,12 +25,10 @@ def cleaning_waterfall(raw: DataFrame, staged: DataFrame, cutoff: date) -> DataF
     # Of a user's one-time events one survives, so each such group leaves one row. All other events share a group.
     one_time_group = F.when(in_period & is_one_time(), F.struct(*USER_BEHAVIOR)).alias("one_time_group")
     groups = staged.groupBy(one_time_group).agg(
-        *named(
-            unique=F.count("*"),
-            unassigned=F.count_if(F.col("organization_id").isNull()),
-            valid=F.count_if(has_valid_name()),
-            in_period=F.count_if(in_period),
-        )
+        F.count("*").alias("unique"),
+        F.count_if(F.col("organization_id").isNull()).alias("unassigned"),
+        F.count_if(has_valid_name()).alias("valid"),
+        F.count_if(in_period).alias("in_period"),
     )
     survivors = F.when(F.col("one_time_group").isNull(), F.col("in_period")).otherwise(1)
     parts = groups.withColumn("clean", survivors).drop("one_time_group")
@@ -43,12 +41,16 @@ def cleaning_waterfall(raw: DataFrame, staged: DataFrame, cutoff: date) -> DataF
         ("data_period", F.col("valid") - F.col("in_period"), "in_period"),
         ("one_time_repeats", F.col("in_period") - F.col("clean"), "clean"),
     ]
-    return parts.agg(*[total(name).alias(name) for name in parts.columns]).select(
-        rows_of(
-            record(step_no=number, rule=rule, rows_affected=affected, rows_left=F.col(left))
-            for number, (rule, affected, left) in enumerate(steps)
+    rows = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(rule).alias("rule"),
+            affected.alias("rows_affected"),
+            F.col(left).alias("rows_left"),
         )
-    )
+        for number, (rule, affected, left) in enumerate(steps)
+    ]
+    return parts.agg(*[total(name).alias(name) for name in parts.columns]).select(F.inline(F.array(*rows)))
 
 
 def behavior_coverage(staged: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
@@ -56,15 +58,13 @@ def behavior_coverage(staged: DataFrame, users: DataFrame, cutoff: date) -> Data
     per_user = (
         staged.where(has_valid_name())
         .groupBy(*USER_BEHAVIOR)
-        .agg(*named(logged=F.count("*"), in_period=F.count_if(is_before(cutoff))))
+        .agg(F.count("*").alias("logged"), F.count_if(is_before(cutoff)).alias("in_period"))
         .join(users.select("user_id", F.lit(True).alias("is_known")), "user_id", "left")
     )
     per_behavior = per_user.groupBy("event_name").agg(
-        *named(
-            event_count=F.sum(F.when(is_one_time(), F.least("in_period", F.lit(1))).otherwise(F.col("in_period"))),
-            user_count=F.count_if(F.col("is_known") & (F.col("in_period") > 0)),
-            repeat_users=F.count_if(is_one_time() & F.col("is_known") & (F.col("logged") > 1)),
-        )
+        F.sum(F.when(is_one_time(), F.least("in_period", F.lit(1))).otherwise(F.col("in_period"))).alias("event_count"),
+        F.count_if(F.col("is_known") & (F.col("in_period") > 0)).alias("user_count"),
+        F.count_if(is_one_time() & F.col("is_known") & (F.col("logged") > 1)).alias("repeat_users"),
     )
     behaviors = small_frame(staged.sparkSession, [{"event_name": name} for name in EVENT_NAMES], "event_name string")
     share = F.try_divide("user_count", F.lit(users.count())).alias("user_share")
@@ -103,22 +103,25 @@ def event_field_reliability(staged: DataFrame, users: DataFrame, organizations:
             *events_where(verdicts("plan_type")),
         )
     )
-    fields = rows_of(
-        record(
-            field=field,
-            event_count=F.col("event_count"),
-            **{figure: F.col(f"{field}_{figure}") for figure in ("null_count", "compared", "mismatches")},
+    fields = [
+        F.struct(
+            F.lit(field).alias("field"),
+            "event_count",
+            *[F.col(f"{field}_{figure}").alias(figure) for figure in ("null_count", "compared", "mismatches")],
         )
         for field in (*USER_FIELDS, "plan_type")
-    )
+    ]
     matches = F.col("compared") - F.col("mismatches")
-    return totals.select(fields).withColumn("match_share", F.try_divide(matches, "compared"))
+    return totals.select(F.inline(F.array(*fields))).withColumn("match_share", F.try_divide(matches, "compared"))
 
 
 def _contradictions(rows: DataFrame, **rules: Column) -> DataFrame:
     """One row per rule. A rule is a condition that is null where it cannot be checked and true where it is broken."""
     counts = [
-        record(rule=rule, checked=F.count(broken), contradictions=F.count_if(broken)) for rule, broken in rules.items()
+        F.struct(
+            F.lit(rule).alias("rule"), F.count(broken).alias("checked"), F.count_if(broken).alias("contradictions")
+        )
+        for rule, broken in rules.items()
     ]
     return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import record, rows_of
 from callsheet.functions.ranking import with_percent_ranks
 from callsheet.functions.rounding import half_up, whole_percent
 from callsheet.operators.scoring import HIGH_RANK, per_user
@@ -28,17 +27,17 @@ def points_of(rule: WeightRule) -> Column:
 def signal_points(activity: DataFrame, weights: Weights) -> DataFrame:
     """One row per account, run and signal, zeros included. The points add up to the account's scores."""
     signals = [
-        record(
-            signal=rule.behavior,
-            family=rule.family,
-            weight=rule.weight,
-            event_count=F.col("counts")[rule.behavior],
-            points=points_of(rule),
-            last_seen_at=F.col("last_seen")[rule.behavior],
+        F.struct(
+            F.lit(rule.behavior).alias("signal"),
+            F.lit(rule.family).alias("family"),
+            F.lit(rule.weight).alias("weight"),
+            F.col("counts")[rule.behavior].alias("event_count"),
+            points_of(rule).alias("points"),
+            F.col("last_seen")[rule.behavior].alias("last_seen_at"),
         )
         for rule in weights.signals
     ]
-    return activity.select(*ACCOUNT_RUN, "n_users", rows_of(signals)).select(*_POINT_COLUMNS, "last_seen_at")
+    return activity.select(*ACCOUNT_RUN, "n_users", F.inline(F.array(*signals))).select(*_POINT_COLUMNS, "last_seen_at")
 
 
 def _reason_text(window_days: int) -> Column:

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import record, rows_of
 from callsheet.functions.json_values import unquoted, with_document
 from callsheet.functions.text import find_all, only_at, replace_all
 from callsheet.operators.runlogs.parsing import RUN
@@ -50,8 +49,8 @@ def answer_claims(runs: DataFrame) -> DataFrame:
     """One row per run and distinct claim in its answer; ``kind`` is number, date or short_date."""
     answer = F.col("answer")
     kinds = {"number": stated_numbers(answer), "date": stated_dates(answer), "short_date": stated_short_dates(answer)}
-    by_kind = runs.select(*RUN, rows_of(record(kind=kind, claims=claims) for kind, claims in kinds.items()))
-    return by_kind.select(*RUN, "kind", F.explode("claims").alias("claim"))
+    by_kind = runs.select(*RUN, F.explode(F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))))
+    return by_kind.select(*RUN, F.col("key").alias("kind"), F.explode("value").alias("claim"))
 
 
 def returned_values(steps: DataFrame) -> DataFrame:
@@ -76,8 +75,11 @@ def returned_values(steps: DataFrame) -> DataFrame:
         .when(F.col("role") == "key", find_all(text, DAYS_IN_KEY, 1))
         .otherwise(F.array(text))
     )
-    found = rows_of(
-        [record(is_date=False, found=numbers), record(is_date=True, found=F.when(is_prose, stated_dates(text)))]
+    found = F.inline(
+        F.array(
+            F.struct(F.lit(False).alias("is_date"), numbers.alias("found")),
+            F.struct(F.lit(True).alias("is_date"), F.when(is_prose, stated_dates(text)).alias("found")),
+        )
     )
     return (
         pieces.select(*RUN, role.alias("role"), content.alias("text"))

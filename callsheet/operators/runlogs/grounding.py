@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import named
 from callsheet.functions.rounding import quotient_half_even
 from callsheet.operators.runlogs.claims import stated_dates, stated_numbers, stated_short_dates
 from callsheet.operators.runlogs.parsing import RUN
@@ -74,7 +73,8 @@ def grounding_scores(runs: DataFrame, claims: DataFrame, values: DataFrame) -> D
         check_claims(claims, values)
         .groupBy(*RUN)
         .agg(
-            *named(total_claims=F.count("*"), found_claims=F.count_if("found")),
+            F.count("*").alias("total_claims"),
+            F.count_if("found").alias("found_claims"),
             F.sort_array(F.collect_list(F.when(~F.col("found"), order)))["claim"].alias("missing"),
         )
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions import json_values as J
-from callsheet.functions.frames import named, record, spread_over_cores
+from callsheet.functions.frames import spread_over_cores
 from callsheet.functions.parsing import parse_instant
-from callsheet.functions.text import null_if_empty, or_else, replace_all, strip
+from callsheet.functions.text import null_if_empty, replace_all, strip
 from callsheet.sources.log_files import RECORD_ENDING, SESSION_ENDING
 
 RUN = ["file_name", "run_no"]
@@ -53,17 +53,23 @@ def _of_type(blocks: Column | str, block_type: str) -> Column:
 
 def _texts_of(content: Column) -> Column:
     """The texts in message or result content, which is either one string or a list of typed blocks."""
-    from_blocks = F.transform(_of_type(J.as_list(content), "text"), lambda block: or_else(_text(block, "text"), ""))
-    return F.coalesce(from_blocks, F.array(or_else(J.as_text(content), "")))
+    from_blocks = F.transform(
+        _of_type(J.as_list(content), "text"), lambda block: F.coalesce(_text(block, "text"), F.lit(""))
+    )
+    return F.coalesce(from_blocks, F.array(F.coalesce(J.as_text(content), F.lit(""))))
 
 
 def _call(block: Column) -> Column:
-    return record(call_id=_text(block, "id"), name=or_else(_text(block, "name"), UNNAMED_TOOL))
+    return F.struct(
+        _text(block, "id").alias("call_id"), F.coalesce(_text(block, "name"), F.lit(UNNAMED_TOOL)).alias("name")
+    )
 
 
 def _reply(block: Column) -> Column:
     result = F.array_join(_texts_of(J.member(block, "content")), "\n")
-    return record(call_id=_text(block, "tool_use_id"), result=result, failed=_flag(block, "is_error"))
+    return F.struct(
+        _text(block, "tool_use_id").alias("call_id"), result.alias("result"), _flag(block, "is_error").alias("failed")
+    )
 
 
 def _own_words(content: Column) -> Column:
@@ -133,13 +139,13 @@ def session_lines(log: DataFrame) -> DataFrame:
 
 
 def _step(step: Column) -> Column:
-    return record(
-        name=or_else(_text(step, "name"), UNNAMED_TOOL),
-        started_at=_time(step, "start"),
-        ended_at=_time(step, "end"),
-        result=_text(step, "result"),
-        failed=_flag(step, "error"),
-        own_summary=null_if_empty(_text(step, "summary")),
+    return F.struct(
+        F.coalesce(_text(step, "name"), F.lit(UNNAMED_TOOL)).alias("name"),
+        _time(step, "start").alias("started_at"),
+        _time(step, "end").alias("ended_at"),
+        _text(step, "result").alias("result"),
+        _flag(step, "error").alias("failed"),
+        null_if_empty(_text(step, "summary")).alias("own_summary"),
     )
 
 
@@ -150,19 +156,17 @@ def run_records(log: DataFrame) -> DataFrame:
     records = _documents(log, RECORD_ENDING).where(J.is_object(document))
     return records.select(
         "file_name",
-        *named(
-            run_no=F.col("line_no"),
-            run_id=file_stem(),
-            session=or_else(_text(document, "name"), "workflow"),
-            question=F.coalesce(_text(document, "question"), file_stem()),
-            started_at=_time(document, "started_at"),
-            ended_at=_time(document, "ended_at"),
-            answer=or_else(_text(document, "answer"), ""),
-            openers=J.as_texts(J.member(document, "openers")),
-            models=F.sort_array(F.array_distinct(F.coalesce(J.as_texts(J.member(document, "models")), F.array()))),
-            writer=_text(document, "writer"),
-            cost_usd=J.as_number(J.member(document, "cost_usd")),
-            steps=F.coalesce(F.transform(J.as_list(J.member(document, "steps")), _step), F.array()),
-            usage=F.when(J.is_object(usage) & (J.entry_count(usage) > 0), _token_counts(usage)),
-        ),
+        F.col("line_no").alias("run_no"),
+        file_stem().alias("run_id"),
+        F.coalesce(_text(document, "name"), F.lit("workflow")).alias("session"),
+        F.coalesce(_text(document, "question"), file_stem()).alias("question"),
+        _time(document, "started_at").alias("started_at"),
+        _time(document, "ended_at").alias("ended_at"),
+        F.coalesce(_text(document, "answer"), F.lit("")).alias("answer"),
+        J.as_texts(J.member(document, "openers")).alias("openers"),
+        F.sort_array(F.array_distinct(F.coalesce(J.as_texts(J.member(document, "models")), F.array()))).alias("models"),
+        _text(document, "writer").alias("writer"),
+        J.as_number(J.member(document, "cost_usd")).alias("cost_usd"),
+        F.coalesce(F.transform(J.as_list(J.member(document, "steps")), _step), F.array()).alias("steps"),
+        F.when(J.is_object(usage) & (J.entry_count(usage) > 0), _token_counts(usage)).alias("usage"),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import computed_once, named, total
+from callsheet.functions.frames import computed_once, total
 from callsheet.functions.ranking import running_totals
 from callsheet.functions.text import strip
 from callsheet.functions.times import elapsed_seconds
@@ -55,7 +55,9 @@ def agent_runs(run_lines: DataFrame) -> DataFrame:
         slices.withColumn("texts", since_last_call)
         .groupBy(*RUN)
         .agg(
-            *named(first=F.min("first"), last=F.max("last"), last_call=F.max("last_call")),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("last_call").alias("last_call"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("models")))).alias("models"),
             total("thinking_blocks").alias("thinking_blocks"),
             F.sort_array(F.flatten(F.collect_list("texts"))).alias("texts"),
@@ -63,18 +65,16 @@ def agent_runs(run_lines: DataFrame) -> DataFrame:
     )
     return whole.select(
         *RUN,
-        *named(
-            run_id=F.format_string("%s-%02d", F.substring(file_stem(), 1, RUN_ID_CHARACTERS), "run_no"),
-            question=F.col("first.prompt"),
-            started_at=F.col("first.at"),
-            ended_at=F.coalesce("last.at", "first.at"),
-            models=F.col("models"),
-            thinking_blocks=F.col("thinking_blocks"),
-            answer=strip(F.array_join(F.flatten(since_last_call["closing_texts"]), "\n\n")),
-            kind="agent",
-            session=file_stem(),
-            prompt_line_no=F.col("first.line_no"),
-        ),
+        F.format_string("%s-%02d", F.substring(file_stem(), 1, RUN_ID_CHARACTERS), "run_no").alias("run_id"),
+        F.col("first.prompt").alias("question"),
+        F.col("first.at").alias("started_at"),
+        F.coalesce("last.at", "first.at").alias("ended_at"),
+        "models",
+        "thinking_blocks",
+        strip(F.array_join(F.flatten(since_last_call["closing_texts"]), "\n\n")).alias("answer"),
+        F.lit("agent").alias("kind"),
+        file_stem().alias("session"),
+        F.col("first.line_no").alias("prompt_line_no"),
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import literal, named
+from callsheet.functions.frames import literal
 from callsheet.functions.ranking import number_rows, with_percent_ranks
 from callsheet.operators.behavior import headcount
 from callsheet.operators.run_windows import RunWindows
@@ -134,7 +134,7 @@ def account_activity(accounts: DataFrame, actions: DataFrame, behaviors: list[st
     def by_behavior(columns: Sequence[str]) -> Column:
         return F.struct(*[F.col(column).alias(behavior) for column, behavior in zip(columns, behaviors)])
 
-    structs = named(counts=by_behavior(list(counts)), last_seen=by_behavior(list(last_seen)))
+    structs = [by_behavior(list(counts)).alias("counts"), by_behavior(list(last_seen)).alias("last_seen")]
     return totals.select(*accounts.columns, "run_date", *structs)
 
 

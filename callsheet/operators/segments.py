@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed
-from callsheet.functions.frames import collect_at_most, literal, materialize, named, small_frame
+from callsheet.functions.frames import collect_at_most, literal, materialize, small_frame
 from callsheet.operators.behavior import COUNT_COLUMNS
 
 SEGMENTS = 4
@@ -61,7 +61,7 @@ def account_segments(profiles: DataFrame, segments: int = SEGMENTS) -> tuple[Dat
 
     mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(COUNT_COLUMNS))])
     clusters = assigned.groupBy("cluster").agg(
-        *named(accounts=F.count("*"), first=F.min("organization_id"), centre=mean)
+        F.count("*").alias("accounts"), F.min("organization_id").alias("first"), mean.alias("centre")
     )
     by_size = sorted(collect_at_most(clusters, segments, "the segments"), key=lambda row: (-row.accounts, row.first))
     numbered = [{"segment": number, **row.asDict()} for number, row in enumerate(by_size, start=1)]

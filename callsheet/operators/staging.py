@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import computed_once, named, total
+from callsheet.functions.frames import computed_once, total
 from callsheet.functions.parsing import parse_boolean, parse_date, parse_instant, parse_int
 from callsheet.functions.skew import lookup
 from callsheet.functions.text import SPACE_SEPARATORS, null_if_empty, strip
@@ -93,16 +93,14 @@ def is_test_call() -> Column:
 def stage_outcomes(raw: DataFrame) -> DataFrame:
     """Type the outcome log. Test rows, corrections and invalid outcomes all stay."""
     return raw.select(
-        named(
-            outcome_id=log_field("outcome_id"),
-            logged_at_utc=parse_instant(log_field("logged_at_utc")),
-            organization_id=log_field("organization_id"),
-            run_date=parse_date(log_field("run_date")),
-            outcome=F.lower(log_field("outcome")),
-            note=null_if_empty(log_field("note")),
-            is_test=is_test_call(),
-            logged_by=log_field("logged_by"),
-        )
+        log_field("outcome_id").alias("outcome_id"),
+        parse_instant(log_field("logged_at_utc")).alias("logged_at_utc"),
+        log_field("organization_id").alias("organization_id"),
+        parse_date(log_field("run_date")).alias("run_date"),
+        F.lower(log_field("outcome")).alias("outcome"),
+        null_if_empty(log_field("note")).alias("note"),
+        is_test_call().alias("is_test"),
+        log_field("logged_by").alias("logged_by"),
     )
 
 
@@ -119,15 +117,15 @@ def staging_summary(table: str, raw: DataFrame) -> DataFrame:
         for column, parse in TYPED_COLUMNS[table].items()
     )
     time = parse_instant(F.col(record_time(table)))
-    kept = drop_copies(table, raw).select(named(staged_row=1, unreadable=unreadable, time=time))
-    rows = kept.unionByName(raw.select(named(raw_row=1)), allowMissingColumns=True)
+    kept = drop_copies(table, raw).select(
+        F.lit(1).alias("staged_row"), unreadable.alias("unreadable"), time.alias("time")
+    )
+    rows = kept.unionByName(raw.select(F.lit(1).alias("raw_row")), allowMissingColumns=True)
     return rows.select(
-        named(
-            table_name=table,
-            raw_rows=total("raw_row"),
-            staged_rows=total("staged_row"),
-            unreadable_values=total("unreadable"),
-            first_at=F.min("time"),
-            last_at=F.max("time"),
-        )
+        F.lit(table).alias("table_name"),
+        total("raw_row").alias("raw_rows"),
+        total("staged_row").alias("staged_rows"),
+        total("unreadable").alias("unreadable_values"),
+        F.min("time").alias("first_at"),
+        F.max("time").alias("last_at"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
-from callsheet.functions.frames import collect_at_most, materialize, named, small_frame
+from callsheet.functions.frames import collect_at_most, materialize, small_frame
 from callsheet.functions.ranking import running_totals, value_slice
 from callsheet.operators.scoring import rank_accounts, score_scenarios
 from callsheet.sources.weights import Weights
@@ -99,13 +99,15 @@ def area_under_roc(calls: DataFrame, by: str, max_groups: int) -> dict[object, F
     ``calls`` has a ``score`` and the counts ``meetings`` and ``others``. Ties count half. Pairs are never formed: each
     score meets the running total of the other calls below it. A group without both kinds of call is left out.
     """
-    per_score = calls.groupBy(by, "score").agg(*named(meetings=F.sum("meetings"), others=F.sum("others")))
+    per_score = calls.groupBy(by, "score").agg(F.sum("meetings").alias("meetings"), F.sum("others").alias("others"))
     ordered = running_totals(
         per_score, {"others_up_to": F.col("others")}, [by], ["score"], value_slice(F.col("score")), sized_by=calls
     )
     meetings, others = F.col("meetings"), F.col("others")
     half_wins = meetings.cast("decimal(18,0)") * (2 * F.col("others_up_to") - others)
-    totals = ordered.groupBy(by).agg(*named(half_wins=F.sum(half_wins), meetings=F.sum(meetings), others=F.sum(others)))
+    totals = ordered.groupBy(by).agg(
+        F.sum(half_wins).alias("half_wins"), F.sum(meetings).alias("meetings"), F.sum(others).alias("others")
+    )
     groups = collect_at_most(totals.where((meetings > 0) & (others > 0)), max_groups, "the table of compared scores")
     return {group[by]: Fraction(int(group.half_wins), 2 * group.meetings * group.others) for group in groups}
 

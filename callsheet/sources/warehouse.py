@@ -148,11 +148,11 @@ class Warehouse:
         return {"schema": rows.schema.toNullable().jsonValue(), "parts": parts}
 
     def _newest_manifest(self) -> tuple[int, Manifest]:
-        manifests = files.find(self.spark, self.root, "_manifests/*.json")
-        if not manifests:
+        path = files.find_last(self.spark, self.root, "_manifests/*.json")
+        if not path:
             return 0, {}
-        number = int(posixpath.basename(manifests[-1]).removesuffix(".json"))
-        return number, json.loads(files.read_text(self.spark, manifests[-1]))
+        number = int(posixpath.basename(path).removesuffix(".json"))
+        return number, json.loads(files.read_text(self.spark, path))
 
     def _tables(self) -> Manifest:
         return _merged(self._newest_manifest()[1], self._pending or {})

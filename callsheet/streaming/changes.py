@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import record, rows_of
 from callsheet.operators import staging
 from callsheet.operators.cleaning import USER_BEHAVIOR, is_one_time, trusted_events
 from callsheet.sources.keyed_table import DELETED, KeyedTable
@@ -39,8 +38,11 @@ class PreferredCopies:
             .agg(F.min("copy").alias("winner"), F.min("holder").alias("holder"))
             .where(~F.col("winner").eqNullSafe(F.col("holder")))
         )
-        swap = [record(copy=F.col(side), **{DELETED: side == "holder"}) for side in ("winner", "holder")]
-        changes = contest.select(key, rows_of(swap)).where(F.col("copy").isNotNull()).select(key, "copy.*", DELETED)
+        swap = F.array(
+            F.struct(F.col("winner").alias("copy"), F.lit(False).alias(DELETED)),
+            F.struct(F.col("holder").alias("copy"), F.lit(True).alias(DELETED)),
+        )
+        changes = contest.select(key, F.inline(swap)).where(F.col("copy").isNotNull()).select(key, "copy.*", DELETED)
         return staging.apply_types(self.source, self.stored.upsert(version, changes))
 
 

@@ -8,9 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, named, record, rows_of
+from callsheet.functions.frames import materialize
 from callsheet.functions.skew import lookup
-from callsheet.functions.text import or_else
 from callsheet.functions.times import utc_day
 from callsheet.operators.cleaning import has_valid_name, is_before
 from callsheet.operators.staging import apply_types
@@ -55,7 +54,7 @@ class EventQuality(EventFeedJob):
     keys = ("event_day",)
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        day = or_else(utc_day("event_timestamp").cast("string"), "unknown").alias("event_day")
+        day = F.coalesce(utc_day("event_timestamp").cast("string"), F.lit("unknown")).alias("event_day")
         faults = {
             "row_count": F.count("*"),
             "missing_org": F.count_if(F.isnull("organization_id")),
@@ -66,7 +65,7 @@ class EventQuality(EventFeedJob):
         increments = (
             apply_types("product_events", batch)
             .groupBy(day, "user_id")
-            .agg(*named(**faults))
+            .agg(*[count.alias(name) for name, count in faults.items()])
             .join(self.users.select("user_id", F.lit(True).alias("is_known")), "user_id", "left")
             .withColumn("bad_user", F.when(F.col("is_known"), 0).otherwise(F.col("row_count")))
             .groupBy("event_day")
@@ -113,7 +112,8 @@ class BuyingSignals(EventFeedJob):
             "trial_users": F.when(F.col("event_name") == "start_trial", F.col("user_id")),
             "people": F.col("user_id"),
         }
-        marks = signals.select(*self.keys, rows_of(record(counter=name, thing=thing) for name, thing in things.items()))
+        counted = [F.struct(F.lit(name).alias("counter"), thing.alias("thing")) for name, thing in things.items()]
+        marks = signals.select(*self.keys, F.inline(F.array(*counted)))
         same_days = key_ranges(signals, "signal_date")
         seen = self.counted.read(version, within=same_days)
         new = self.counted.upsert(version, marks.dropna().distinct().join(seen, marks.columns, "left_anti"))
