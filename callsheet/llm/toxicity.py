@@ -151,7 +151,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 500_0
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("draw"))
-    marked = texts.drop("text").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = texts.drop("text").join(verdicts, "doc_id")
     distinct = marked.groupBy("draw").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("label"))
     chosen = materialize(distinct.orderBy("draw").limit(max_examples))
     calibrates = F.pmod("draw", F.lit(4)) == 0
