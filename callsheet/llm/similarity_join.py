@@ -178,8 +178,12 @@ def _jaccard(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
 
 
-def _verified_links(members: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
-    """Compare the texts of each cluster. Rows of ``node``, a ``root`` that it is connected to, and ``links`` to add."""
+def _verified_links(members: DataFrame, width: int, threshold: float, core: float, block_size: int) -> DataFrame:
+    """Compare the texts of each cluster. Rows of ``node``, a ``root`` that it is connected to, and ``links`` to add.
+
+    In a large cluster, the texts with a similarity of ``core`` to its most central one are taken as linked to each
+    other, and are compared only with the rest.
+    """
 
     @F.arrow_udf("double")
     def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
@@ -214,19 +218,17 @@ def _verified_links(members: DataFrame, width: int, threshold: float, block_size
                     roots[rows] = nodes[rows[join_sets(np.arange(len(rows)), left[first], right[second])]]
             yield pa.record_batch({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
-    # Jaccard distance is a metric, so texts within half the allowed distance of a pivot are all linked to each other.
     load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_size)), F.lit(1.0))
-    # The text with the most exact copies is the likeliest original, and so the most central.
-    central = F.max_by("text", F.struct("copies", "node"))
+    central = F.max_by("text", F.struct("company", "copies", "node"))
     clusters = members.groupBy("group").agg(F.sum(load).alias("blocks"), central.alias("pivot_text"))
     pivots = clusters.where(F.col("blocks") > 1).drop("blocks")
-    settled = similarity("text", "pivot_text") >= (1 + threshold) / 2
+    settled = similarity("text", "pivot_text") >= core - _ROUNDING
     members = members.join(pivots, "group", "left").withColumns({"settled": settled, "load": load})
     members = materialize(members.drop("pivot_text"))
 
-    core = members.where(F.col("settled"))
-    core_sizes = core.groupBy("group").agg(F.sum("copies").alias("core_copies"), F.min("node").alias("root"))
-    within_core = core.join(core_sizes, "group").select(
+    in_core = members.where(F.col("settled"))
+    core_sizes = in_core.groupBy("group").agg(F.sum("copies").alias("core_copies"), F.min("node").alias("root"))
+    within_core = in_core.join(core_sizes, "group").select(
         "node", "root", (F.col("core_copies") - F.col("copies")).alias("links")
     )
     compared = tiles(members, "copies", "text").mapInArrow(brute_force, f"{EDGES}, links long")
@@ -240,6 +242,7 @@ def link_near_copies(
     recall: float = 0.99,
     splits: tuple[int, ...] = (4, 4),
     bucket_size: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Add ``class_id``, ``class_key`` and ``n_links`` to every document.
 
@@ -247,6 +250,7 @@ def link_near_copies(
     ``n_links`` counts the other rows that a row is linked to, and ``class_id`` is the lowest ``doc_id`` that can be
     reached over links. ``recall`` is the least chance of finding a link; one above the threshold, or outside crowded
     buckets, is all but certain. ``splits`` says on how many tokens each level splits buckets over ``bucket_size``.
+    Without ``count_links`` there is no ``n_links``, and a huge group of copies costs one comparison per text.
 
     A null text is an empty one. Texts too short for a shingle are linked if their words are the same, and repeated rows
     are linked as any exact copies are. Where ids repeat or are null, two classes can have one ``class_id``;
@@ -262,13 +266,17 @@ def link_near_copies(
     buckets = _split_into_buckets(texts, runs, splits, bucket_size)
     clusters = connected_components(_candidate_edges(buckets, texts, agreeing, bucket_size))
 
-    # Only the texts that are in a cluster are fetched, each once.
+    # Only the texts that are in a cluster are fetched. The more texts one met in its buckets, the more central it is.
+    company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
     wanted = clusters.withColumnRenamed("root", "group").join(texts.drop("tokens", "sketch"), "node")
-    wanted = materialize(wanted)
+    wanted = materialize(wanted.join(company, "node"))
     fetched = keyed.join(F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_TEXTS else wanted, "digest")
     fetched = fetched.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    members = materialize(fetched.select("group", "node", "copies", "n_shingles", "text").distinct())
-    links = _verified_links(members, shingle_words, threshold, bucket_size)
+    members = materialize(fetched.select("group", "node", "copies", "n_shingles", "company", "text").distinct())
+    # Jaccard distance is a metric, so texts within half the allowed distance of one text are all linked to each other.
+    # To be in one class, it is enough that each is linked to that text.
+    core = (1 + threshold) / 2 if count_links else threshold
+    links = _verified_links(members, shingle_words, threshold, core, bucket_size)
 
     classes = connected_components(links.where(F.col("node") != F.col("root")))
     classes = classes.join(wanted.select("node", "first_id"), "node")
@@ -282,15 +290,16 @@ def link_near_copies(
     )
     found = materialize(found.where(F.col("n_links") > 0))
     labelled = keyed.join(F.broadcast(found) if found.count() <= MAX_BROADCAST_TEXTS else found, "digest", "left")
-    class_id, n_links = F.coalesce("class_id", "doc_id"), F.coalesce("n_links", F.lit(0))
-    return labelled.select("row.*", class_id.alias("class_id"), "class_key", n_links.alias("n_links"))
+    counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return labelled.select("row.*", F.coalesce("class_id", "doc_id").alias("class_id"), "class_key", *counts)
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row of each class of ``link_near_copies``: that with the lowest ``doc_id``, and then the lowest text."""
-    linked = link_near_copies(docs.select("doc_id", "text", F.struct("*").alias("row")), threshold, shingle_words)
-    alone = linked.where(F.col("n_links") == 0).select("row")
-    lowest = linked.where((F.col("n_links") > 0) & F.col("doc_id").eqNullSafe(F.col("class_id")))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    linked = link_near_copies(rows, threshold, shingle_words, count_links=False)
+    alone = linked.where(F.col("class_key").isNull()).select("row")
+    lowest = linked.where(F.col("class_key").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id")))
     first = lowest.groupBy("class_key").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
     return alone.unionByName(first.select("row")).select("row.*")
 

@@ -65,6 +65,13 @@ def test_crowded_buckets_chains_and_shared_passages(strained, monkeypatch):
     assert joined(documents(strained, rows), bucket_size=12, recall=0.99999) == all_pairs_join(rows)
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    rng = random.Random(1)
+    rows = [(n, reworded(prose(1, 200), rng.randrange(7), rng)) for n in range(80)]
+    found = similarity_join.link_near_copies(documents(spark, rows), bucket_size=12, recall=0.99999, count_links=False)
+    assert sorted(found.select("doc_id", "class_id").collect()) == sorted(row[:2] for row in all_pairs_join(rows))
+
+
 def test_the_sample_with_default_settings(spark, tiny_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
     assert Counter(map(tuple, similarity_join.near_copy_classes(spark, tiny_dir).collect())) == all_pairs_join(rows)
