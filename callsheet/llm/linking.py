@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """For every ``node`` on an edge, the lowest node of its component as ``root``. Edges lead to the lower node.
 
     In each round, every task reduces its share of the edges to stars, and each root then hands its star on to its own
-    root. Edges are dealt out by their higher end, so the root of a huge component draws no load to one task.
+    root. The first round deals the edges out evenly, which leaves a node at most one edge per task. Later rounds deal
+    them out by that node, so neither a hub nor the root of a huge component draws its load to one task.
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +73,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     edges = materialize(edges.select("node", "root"))
     n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    dealt = edges.repartition(n_tasks)
     while True:
-        edges = materialize(edges.repartition(n_tasks, "node").mapInArrow(stars, EDGES))
+        edges = materialize(dealt.mapInArrow(stars, EDGES))
         # Done when the edges are stars: no node has two roots, and no root has one.
         ends = edges.select(F.posexplode(F.array("root", "node")).alias("outer", "end"))
         tangled = ends.groupBy("end").agg(((F.max("outer") == 1) & (F.count("*") > 1)).alias("tangled"))
@@ -81,3 +83,4 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
         above = edges.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
         edges = edges.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        dealt = edges.repartition(n_tasks, "node")
