@@ -141,7 +141,7 @@ def link_edited_copies(docs: DataFrame, max_edits: int = 8, band_digits: int = 8
     bands = [F.xxhash64(F.lit(at), F.substring("fingerprint", at, band_digits)) for at in starts]
     banded = texts.select("node", F.explode(F.array(*bands)).alias("group"))
     buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-    members = materialize(banded.join(buckets.where(F.col("size") > 1), "group"))
+    members = materialize(banded.join(materialize(buckets.where(F.col("size") > 1)), "group"))
 
     # Most members of a large bucket are close to its first. Only the others have to be held against everyone.
     to_first = materialize(verified(members.where(F.col("node") != F.col("root")).select("node", "root")))
@@ -154,5 +154,5 @@ def link_edited_copies(docs: DataFrame, max_edits: int = 8, band_digits: int = 8
 
     rooted = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     class_ids = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = rooted.join(class_ids, "root").select("digest", "class_id")
+    found = rooted.join(materialize(class_ids), "root").select("digest", "class_id")
     return docs.join(found, F.md5(text) == found["digest"]).drop(found["digest"])

@@ -1,6 +1,9 @@
 """What finding near copies needs whatever the measure: bounded tiles of candidates, and classes from links.
 
 A *node* is the number of a distinct text, so exact copies, however many, are compared once.
+
+Here and in the callers, an aggregate is stored before it is joined back to its own rows. Spark then knows its size and
+can split the rows of a huge group over tasks, which it cannot do when the join reads the aggregate directly.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def tiles(members: DataFrame, *carried: str) -> DataFrame:
     # Tiles are small but slow, so the number of tasks is fixed rather than left to shrink with their bytes.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.join(blocks.where(n_open > 0), "group")
+        members.join(materialize(blocks.where(n_open > 0)), "group")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -81,6 +84,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         tangled = ends.groupBy("end").agg(((F.max("outer") == 1) & (F.count("*") > 1)).alias("tangled"))
         if not tangled.where(F.col("tangled")).count():
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
-        above = edges.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
+        above = materialize(edges.groupBy("node").agg(F.min("root")).toDF("root", "above"))
         edges = edges.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
         dealt = edges.repartition(n_tasks, "node")

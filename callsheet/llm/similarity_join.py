@@ -110,7 +110,7 @@ def _split_into_buckets(texts: DataFrame, runs: int, splits: tuple[int, ...], bu
         sizes = paths.groupBy("group").agg(
             F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot")
         )
-        buckets = materialize(paths.join(sizes.where(F.col("size") > 1), "group"))
+        buckets = materialize(paths.join(materialize(sizes.where(F.col("size") > 1)), "group"))
         too_large = buckets.where(F.col("size") > bucket_size)
         if level == len(splits) or too_large.isEmpty():
             return reduce(DataFrame.unionByName, final, buckets)
@@ -221,14 +221,14 @@ def _verified_links(members: DataFrame, width: int, threshold: float, core: floa
     load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_size)), F.lit(1.0))
     central = F.max_by("text", F.struct("company", "copies", "node"))
     clusters = members.groupBy("group").agg(F.sum(load).alias("blocks"), central.alias("pivot_text"))
-    pivots = clusters.where(F.col("blocks") > 1).drop("blocks")
+    pivots = materialize(clusters.where(F.col("blocks") > 1).drop("blocks"))
     settled = similarity("text", "pivot_text") >= core - _ROUNDING
     members = members.join(pivots, "group", "left").withColumns({"settled": settled, "load": load})
     members = materialize(members.drop("pivot_text"))
 
     in_core = members.where(F.col("settled"))
     core_sizes = in_core.groupBy("group").agg(F.sum("copies").alias("core_copies"), F.min("node").alias("root"))
-    within_core = in_core.join(core_sizes, "group").select(
+    within_core = in_core.join(materialize(core_sizes), "group").select(
         "node", "root", (F.col("core_copies") - F.col("copies")).alias("links")
     )
     compared = tiles(members, "copies", "text").mapInArrow(brute_force, f"{EDGES}, links long")
@@ -280,7 +280,7 @@ def link_near_copies(
 
     classes = connected_components(links.where(F.col("node") != F.col("root")))
     classes = classes.join(wanted.select("node", "first_id"), "node")
-    class_ids = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    class_ids = materialize(classes.groupBy("root").agg(F.min("first_id").alias("class_id")))
     linked = classes.join(class_ids, "root").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
     found = texts.join(linked.drop("first_id"), "node", "left").select(
         "digest",
