@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import materialize
+
 PREFIX_BYTES = 4
 MAX_BROADCAST_RULES = 1_000_000
 # Where the rules are too many to broadcast, the expressions of a rule as wide as "com/" are spread over so many tasks.
@@ -90,7 +92,9 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
         hits = spread.join(salted, ["prefix", "salt"])
     confirmed = hits.where(F.col("digest") == F.col("rule_digest"))
     winners = confirmed.groupBy("host", "path").agg(F.max("precedence").alias("winner"))
-    judged = parsed.join(winners.select("host", "path", "winner.rule", "winner.verdict"), ["host", "path"], "left")
+    # Joined straight to the aggregate, the rows of one very common URL could not be split over tasks.
+    decided = materialize(winners.select("host", "path", "winner.rule", "winner.verdict"))
+    judged = parsed.join(decided, ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
