@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain, combinations
+from itertools import chain, combinations, groupby
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +27,8 @@ from callsheet.functions.frames import materialize
 from callsheet.llm.batches import text_slices
 
 SEQUENCE_TOKENS = 2048
-MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+REMEMBERED_BYTES = 6 * 2**20
+_WORDS_PER_CALL = 2048
 _ID = np.dtype("<u4")
 # Visible for certain are printable ASCII and the two-byte characters of UTF-8 whose first byte is over 0xC2.
 _JOINABLE = re.compile(rb"(?s)[ \n].*(?:[!-~]|[\xc3-\xdf].)")
@@ -53,20 +53,19 @@ class WordEncoder:
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(token.content.encode())
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        # A call costs more than a word does, so words with a cut at both ends are encoded many at a time.
-        inner, outer = [], []
-        for word in words:
-            (inner if _JOINABLE.fullmatch(word) else outer).append(word)
-        joined = [b"".join(inner[at : at + _WORDS_PER_CALL]) for at in range(0, len(inner), _WORDS_PER_CALL)]
-        encoded = self.tokenizer.encode_batch_fast([text.decode() for text in joined + outer], add_special_tokens=False)
+        # The words met first, which are the common ones, and their ids. As arrays they take a fifth of a dict's memory.
+        self.known_words, self.known_ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        # A call costs more than a word does, so neighbours with a cut at both ends are encoded together.
+        texts = []
+        for joinable, run in groupby(words, lambda word: bool(_JOINABLE.fullmatch(word))):
+            texts += [b"".join(run)] if joinable else run
+        encoded = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), _ID)
-        word_ends = np.cumsum([len(word) for word in inner + outer])
-        ends = (_ID.itemsize * np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, side="right")).tolist()
-        data = ids.tobytes()
-        return {word: data[start:end] for word, start, end in zip(inner + outer, [0, *ends], ends)}
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([0, *map(len, words)]), side="right")
+        offsets = (_ID.itemsize * ends).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
@@ -81,14 +80,17 @@ class WordEncoder:
         cut[text_starts] = True
         starts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-
-        distinct = words.dictionary.to_numpy(False)
-        found = list(map(self.known.get, distinct))
-        fresh = self._encode_words([word for word, ids in zip(distinct, found) if ids is None])
-        if len(self.known) < MAX_REMEMBERED_WORDS:
-            self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= 32)
-        per_word = pa.array([ids or fresh[word] for word, ids in zip(distinct, found)], pa.binary()).take(words.indices)
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+
+        # Known words come first, so they keep their numbers and the new ones are numbered after them.
+        n_known = len(self.known_words)
+        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        distinct, calls = numbered.dictionary, range(n_known, len(numbered.dictionary), _WORDS_PER_CALL)
+        fresh = [self._encode_words(list(distinct.slice(at, _WORDS_PER_CALL).to_numpy(False))) for at in calls]
+        ids = pa.concat_arrays([self.known_ids, *fresh])
+        if distinct.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self.known_words, self.known_ids = distinct, ids
+        per_word = ids.take(numbered.indices[n_known:])
         per_text = pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), per_word)
         return pc.binary_join(per_text, b"").to_pylist()
 
@@ -124,6 +126,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
                 columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), starts, lengths, contents]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
                 done += len(texts)
+            # The worker outlives its task, and Arrow's allocator would keep what the largest batch needed.
+            pa.default_memory_pool().release_unused()
 
     narrow = docs.select(F.col("doc_id").cast("long"), "text")
     return narrow.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
