@@ -20,10 +20,13 @@ from callsheet.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SHARE = 0.5
+# Texts go to Python in batches that are held several times over outside the heap, so the default of 64 MB is too much.
+ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short or repetitive, and those that the isolation forest sets apart as junk."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     judged = quality.apply_quality_rules(docs, quality.fit_forest(docs, labels))
     return judged.where(F.col("kept")).select(DOCUMENT_COLUMNS)
@@ -34,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own ``lang`` may be null or wrong; it is passed on as it is. With no label at all, nothing is dropped.
     """
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     model = languages.learn_languages(docs)
     if not model.languages:
         return docs.select(DOCUMENT_COLUMNS)
@@ -44,6 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, repeated rows included, keep the one with the lowest ``doc_id``."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return similarity_join.drop_near_copies(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -54,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. A null text is packed as an empty one."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return packing.packing_plan(docs)
 
 
