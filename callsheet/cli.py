@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed, Refused
 from callsheet.functions.frames import small_frame
-from callsheet.operators.call_list import account_changes, call_list, explain_accounts
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT
 from callsheet.operators.what_if import Proposal
-from callsheet.plans import ingest, live, refresh, reviews, run_logs, sales
+from callsheet.plans import briefs, ingest, live, refresh, reviews, run_logs, sales, weekly_sync
 from callsheet.plans.marts import StoredMarts
 from callsheet.run_calendar import HISTORY_WEEKS, LATEST_RUN, as_date, pick_run
 from callsheet.session import build_session
 from callsheet.sources.log_files import read_run_records, read_session_logs
 from callsheet.sources.tables import text_schema
 from callsheet.sources.warehouse import Warehouse
-from callsheet.vocabulary import ACCOUNT_RUN, SCORE_LABEL
+from callsheet.vocabulary import SCORE_LABEL
 
 Command = Callable[[SparkSession, Namespace], list[DataFrame]]
 
@@ -54,29 +53,49 @@ def _refresh(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     accounts = refresh.weekly_refresh(spark, options.data, out_dir=options.out, **settings)
     if not accounts.where(~F.col("published")).isEmpty():
         raise CheckFailed(f"run {options.run_date} was built but not published; see {options.out}/checks")
-    briefs = Warehouse(spark, options.out).folder(refresh.BRIEF_FOLDER)
-    verdict = briefs.read("brief_verdicts").where(F.col("run_date") == as_date(options.run_date)).first()
-    if missed := verdict.runs - verdict.goal_runs:
-        raise CheckFailed(f"run {options.run_date} is published, but {missed} pages of its brief missed their goal")
+    verdicts = Warehouse(spark, options.out).folder(refresh.BRIEF_FOLDER).read("brief_verdicts")
+    verdict = verdicts.where(F.col("run_date") == as_date(options.run_date)).first()
+    if not verdict.met_goal:
+        raise CheckFailed(f"run {options.run_date} is published, but the pages of its brief missed their goal")
     return [accounts.groupBy("run_date", "quadrant").count().orderBy("quadrant")]
 
 
+def _verify(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Prove that the published call list, explanations, metrics and review agree."""
+    export, results = _export(spark, options), Warehouse(spark, options.out).folder("checks")
+    run_date = pick_run(options.run_date, export.run_dates)
+    folders = {"history_dir": export.warehouse.root, "out_dir": results.root}
+    sales.reconcile_answers(spark, None, run_date, fail_on_error=True, **folders)
+    return [results.read("answer_checks").where(F.col("run_date") == run_date)]
+
+
+def _brief(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Publish the brief of a published run from checked drafts, and grade its record."""
+    export, out_dir = _export(spark, options), f"{options.out}/{refresh.BRIEF_FOLDER}"
+    run_date = pick_run(options.run_date, export.run_dates)
+    graded = briefs.graded_brief_runs(spark, options.data, run_date, history_dir=export.warehouse.root, out_dir=out_dir)
+    if not (verdict := graded.first()).met_goal:
+        raise CheckFailed(f"the brief of {run_date} missed its goal; failed checks: {verdict.failed_checks}")
+    return [graded]
+
+
+def _sync(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Deliver a run's accounts, call tasks and user properties, if its checks pass."""
+    report = weekly_sync.gated_weekly_sync(spark, options.data, {options.run_date: options.allowance}, options.to)
+    if not (run := report.first()).synced:
+        raise CheckFailed(f"run {run.run_date} was not delivered; the CRM shows {run.synced_through or 'no run yet'}")
+    return [report]
+
+
 def _call_list(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Show whom to call, best first."""
-    export = _export(spark, options)
-    run_date = pick_run(options.run_date, export.run_dates)
-    return [call_list(export.org_scores, export.signal_reasons, run_date).orderBy("position")]
+    return [sales.served_call_list(_export(spark, options), options.run_date).orderBy("position")]
 
 
 def _explain(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Show why accounts score where they do, and where they stood in their run before."""
-    export, run_date = _export(spark, options), options.run_date and as_date(options.run_date)
     asked = small_frame(spark, [{"organization_id": key.strip()} for key in options.accounts], "organization_id string")
-    marts = (export.org_scores, export.signal_reasons, export.user_scores)
-    scores, reasons, users = (mart.join(asked, "organization_id", "left_semi") for mart in marts)
-    earlier = ["previous_run_date", "previous_usage_beats_pct", "previous_buying_beats_pct"]
-    explained = explain_accounts(asked, scores, reasons, users, run_date)
-    return [explained.join(account_changes(scores).select(*ACCOUNT_RUN, *earlier), ACCOUNT_RUN, "left")]
+    return [sales.served_explanations(_export(spark, options), asked, options.run_date and as_date(options.run_date))]
 
 
 def _list_metrics(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -171,6 +190,15 @@ def _parser() -> ArgumentParser:
     option("--weeks", type=int, default=HISTORY_WEEKS, help="also build unpublished runs of this many weeks")
     option("--strict", action="store_true", help="also check the declared rules on every mart")
 
+    add("verify", _verify, "out")("--run-date")
+
+    add("brief", _brief, "data", "out")("--run-date")
+
+    option = add("sync", _sync, "data")
+    option("--to", required=True, help="folder of the account, task and user tables that are delivered to")
+    option("--run-date", default=LATEST_RUN)
+    option("--allowance", type=float, default=refresh.DEFAULT_ALLOWANCE, help="share of rows that may break a rule")
+
     add("call-list", _call_list, "out")("--run-date")
 
     option = add("explain", _explain, "out")

@@ -15,6 +15,8 @@ from callsheet.operators.run_windows import ONE_DAY, RunWindows
 from callsheet.vocabulary import ACCOUNT_RUN, QUADRANT_LABELS
 
 TASK_DUE_DAYS = 7
+# The account fields that Sales keeps. No sync writes them.
+SALES_FIELDS = ("account_name", "account_owner")
 NUDGED_COHORTS = ("pqa_teams", "heavy_free", "heavy_paid", "tyre_kickers")
 HOLDOUT_SHARE = 0.1
 _HOLDOUT_BUCKETS = 10_000

@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize, small_frame
+from callsheet.functions.frames import collect_at_most, materialize, small_frame
 from callsheet.operators import brief, drafting
-from callsheet.operators.call_list import ListFacts, call_list, list_facts, list_movement, run_totals
+from callsheet.operators.call_list import call_list, list_facts, list_movement, run_totals
 from callsheet.operators.runlogs import grading, runs
 from callsheet.operators.runlogs.parsing import run_records
 from callsheet.plans.marts import Marts, StoredMarts
-from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, previous_run, with_previous_run
-from callsheet.session import side_by_side
+from callsheet.plans.scores import keep_history
+from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, pick_run, previous_run, with_previous_run
+from callsheet.session import concurrently, side_by_side
 from callsheet.sources.log_files import read_run_records, write_run_records
-from callsheet.sources.tables import SCHEMAS
+from callsheet.sources.tables import SCHEMAS, read_table
 from callsheet.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 MODEL_COMMAND_SETTING = "spark.callsheet.modelCommand"
+_RECORDED_FIGURES = (
+    "run_date date, entered bigint, dropped bigint, drafted bigint, openers array<string>, "
+    "replaced array<struct<original string>>"
+)
+
+# Where drafted sentences come from: rows in the shape of the drafts table, or a model that is asked for them.
+Drafts = DataFrame | drafting.Model
 
 
 def template_lines(marts: Marts | StoredMarts, run_date: date) -> DataFrame:
@@ -31,60 +40,118 @@ def template_lines(marts: Marts | StoredMarts, run_date: date) -> DataFrame:
 
 
 def _check_and_store(
-    marts: Marts | StoredMarts, lines: DataFrame, drafts: DataFrame, run_date: date, warehouse: Warehouse
+    lines: DataFrame, totals: DataFrame, drafts: DataFrame, run_date: date, warehouse: Warehouse
 ) -> DataFrame:
     """Publish only checked text. What it replaced is kept apart, with the reasons, for whoever tunes the writer."""
-    in_run = F.col("run_date") == run_date
-    checked = materialize(brief.check_drafts(lines, run_totals(marts.org_scores.where(in_run)), drafts.where(in_run)))
+    checked = materialize(brief.check_drafts(lines, totals, drafts.where(F.col("run_date") == run_date)))
     dated = checked.withColumn("run_date", F.lit(run_date))
     tables = {"brief_sentences": dated.drop("draft", "problems"), "brief_replacements": dated.where(F.col("replaced"))}
     warehouse.replace_runs(tables, [run_date])
     return checked
 
 
-def publish_brief(
-    marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, model: drafting.Model | None = None
-) -> DataFrame:
-    """Publish a run's brief, replacing an earlier one, and return its lines.
-
-    The lines and the movement are stored as tables, and the pages as text under ``pages/<run date>``. Each page also
-    leaves a run record, which is graded at once, with the result in ``brief_verdicts``. If a model drafts, its calls
-    and their failures are kept in ``brief_model_calls``.
-    """
-    spark, started = warehouse.spark, datetime.now(UTC)
-    lines, authorship = template_lines(marts, run_date), None
-    if model:
-        replies = warehouse.replace_run("brief_model_calls", drafting.ask_model(lines, model), run_date)
-        checked = _check_and_store(marts, lines, drafting.drafts_of(replies), run_date, warehouse)
-        lines, authorship = brief.with_checked_text(lines, checked), brief.page_authorship(checked, replies)
-    outcomes = marts.org_outcomes
+def _write_brief(marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, drafts: Drafts | None) -> DataFrame:
+    """Write a run's lines, pages, movement and run records, and return the lines."""
+    spark, started, outcomes = warehouse.spark, datetime.now(UTC), marts.org_outcomes
     lines, facts = side_by_side(
         spark,
-        lambda: warehouse.replace_run("brief_lines", brief.with_logged_outcomes(lines, outcomes), run_date),
+        lambda: template_lines(marts, run_date),
         lambda: list_facts(outcomes, run_date, previous_run(run_date, marts.run_dates)),
     )
-    pages = brief.brief_pages(lines, facts)
+    totals = small_frame(spark, [asdict(facts)], "run_date date, eligible_orgs bigint, pqa_count bigint")
+    summary, replies, authorship = totals.select(brief.template_summary().alias("summary")), None, None
+    if callable(drafts):
+        replies = warehouse.replace_run("brief_model_calls", drafting.ask_model(lines, drafts), run_date)
+        drafts = drafting.drafts_of(replies)
+    if drafts is not None:
+        checked = _check_and_store(lines, totals, drafts, run_date, warehouse)
+        lines, authorship = brief.with_checked_text(lines, checked), brief.page_authorship(checked, replies)
+        summary = checked.where(F.col("field") == "summary").select(F.col("final_text").alias("summary"))
+
+    lines = warehouse.replace_run("brief_lines", brief.with_logged_outcomes(lines, outcomes), run_date)
+    pages = brief.brief_pages(lines, summary, facts)
     records = brief.page_records(pages, facts, authorship, started, datetime.now(UTC))
     page_texts = pages.orderBy("page").select(F.concat("text", F.lit("\n")))
     side_by_side(
         spark,
         lambda: page_texts.write.mode("overwrite").text(f"{warehouse.root}/pages/{run_date}"),
         lambda: warehouse.replace_run("brief_movement", list_movement(outcomes, facts), run_date),
-        lambda: _record_and_grade(records, facts, warehouse),
+        lambda: write_run_records(records, f"{warehouse.root}/run_records/{run_date}"),
     )
     return lines
 
 
-def _record_and_grade(records: DataFrame, facts: ListFacts, warehouse: Warehouse) -> None:
-    folder = f"{warehouse.root}/run_records/{facts.run_date}"
-    write_run_records(records, folder)
-    written = materialize(run_records(read_run_records(warehouse.spark, folder)))
-    checked = grading.check_runs(runs.workflow_runs(written), runs.workflow_steps(written))
-    verdict = warehouse.replace_run("brief_verdicts", grading.summary(checked), facts.run_date).first()
-    failed = ", ".join(check.check_name for check in verdict.failing_checks) or "none"
-    level = logging.INFO if verdict.goal_runs == verdict.runs else logging.WARNING
-    message = "Brief of %s: %d of %d pages met their goal; failed checks: %s"
-    log.log(level, message, facts.run_date, verdict.goal_runs, verdict.runs, failed)
+def grade_briefs(warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
+    """Read the records of these briefs as the scorecard does, and store one verdict on each in ``brief_verdicts``."""
+    spark = warehouse.spark
+    stored = read_run_records(spark, *[f"{warehouse.root}/run_records/{run_date}" for run_date in run_dates])
+    pages, whole_brief = materialize(run_records(stored)), F.substring_index("file_name", "-page-", 1)
+    grades = grading.grade_whole_runs(runs.workflow_runs(pages), runs.workflow_steps(pages), whole_brief)
+    replaced_drafts = F.filter("replaced", lambda sentence: sentence["original"].isNotNull())
+    figures = (
+        stored.select(whole_brief.alias("file_name"), F.from_json("content", _RECORDED_FIGURES).alias("record"))
+        .select("file_name", "record.*")
+        .groupBy("file_name", "run_date")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum(F.size("openers")).alias("accounts"),
+            F.max("entered").alias("entered"),
+            F.max("dropped").alias("dropped"),
+            F.sum("drafted").alias("drafted"),
+            F.sum(F.size(replaced_drafts)).alias("replaced"),
+        )
+        .withColumn("writer", F.when(F.col("drafted") > 0, "model").otherwise("template"))
+    )
+    warehouse.replace_runs({"brief_verdicts": figures.join(grades, "file_name").drop("file_name")}, run_dates)
+    verdicts = warehouse.read("brief_verdicts").where(F.col("run_date").isin(list(run_dates)))
+    for verdict in collect_at_most(verdicts, len(run_dates), "the verdicts on the briefs"):
+        if verdict.met_goal:
+            log.info("The brief of %s met its goal", verdict.run_date)
+        else:
+            log.warning("The brief of %s missed its goal; failed checks: %s", verdict.run_date, verdict.failed_checks)
+    return verdicts
+
+
+def publish_brief(
+    marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, drafts: Drafts | None = None
+) -> DataFrame:
+    """Publish a run's brief, replacing an earlier one, and return its lines. Without ``drafts``, templates write it.
+
+    The lines and the movement are stored as tables, and the pages as text under ``pages/<run date>``. Each page also
+    leaves its part of the run record, which is graded at once, with the result in ``brief_verdicts``. If a model
+    drafts, its calls and their failures are kept in ``brief_model_calls``.
+    """
+    lines = _write_brief(marts, run_date, warehouse, drafts)
+    grade_briefs(warehouse, [run_date])
+    return lines
+
+
+def graded_brief_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: DateLike | None = None,
+    drafts: Drafts | None = None,
+    run_dates: Sequence[DateLike] = SCORED_RUNS,
+    history_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the brief of one run, or of every scored run, from checked drafts, and grade the record that it leaves.
+
+    By default the drafts come from the configured model or, if there is none, from the ``brief_drafts`` table. The
+    scores come from the export in ``history_dir``, if one is named. Returns one row per brief, read from its stored
+    record: the size and movement of the list, how many sentences were drafted and replaced, and the verdict.
+    """
+    if history_dir:
+        marts = StoredMarts(Warehouse(spark, history_dir))
+    else:
+        needed = with_previous_run(run_date, run_dates) if run_date else run_dates
+        marts = keep_history(spark, data_dir, needed, None, ["org_scores", "signal_reasons", "org_outcomes"])
+    due = [pick_run(run_date, marts.run_dates)] if run_date or not marts.run_dates else marts.run_dates
+    if drafts is None:
+        drafts = configured_model(spark) or read_table(spark, data_dir, "brief_drafts")
+    warehouse = Warehouse(spark, out_dir)
+    concurrently(spark, lambda day: _write_brief(marts, day, warehouse, drafts), due)
+    return grade_briefs(warehouse, due).drop("pages")
 
 
 def monday_brief(
@@ -105,8 +172,8 @@ def brief_draft_checks(
 ) -> DataFrame:
     """Check the sentences in the drafts table, and replace each one that breaks a rule with its template."""
     marts = Marts(spark, data_dir, [run_date])
-    lines = template_lines(marts, marts.latest_run)
-    return _check_and_store(marts, lines, marts.raw("brief_drafts"), marts.latest_run, Warehouse(spark, out_dir))
+    lines, totals = template_lines(marts, marts.latest_run), run_totals(marts.org_scores)
+    return _check_and_store(lines, totals, marts.raw("brief_drafts"), marts.latest_run, Warehouse(spark, out_dir))
 
 
 def configured_model(spark: SparkSession) -> drafting.Model | None:

@@ -103,6 +103,28 @@ def mart_quality_report(spark: SparkSession, data_dir: str, run_date: DateLike =
     return check_marts(marts)
 
 
+def event_assertions(marts: Marts) -> list[Assertion]:
+    """The laws on all clean events, which are the same for every run."""
+    events = marts.trusted_events
+    return [
+        Assertion("user_totals", "error", "events", laws.behavior_total_gap(marts.user_behavior, events)),
+        Assertion("org_totals", "error", "events", laws.behavior_total_gap(marts.org_behavior, events)),
+        Assertion("weight_coverage", "error", "events", laws.unweighted_behaviors(events, marts.weights)),
+    ]
+
+
+def run_assertions(scores: DataFrame, reasons: DataFrame, fields: DataFrame, properties: DataFrame) -> list[Assertion]:
+    """The laws between the scores, reasons, CRM fields and user properties of one run."""
+    return [
+        Assertion("points_add_up", "error", "accounts", laws.points_not_adding_up(scores, reasons)),
+        Assertion("reason_rule", "error", "accounts", laws.reason_rule_breaches(reasons)),
+        Assertion("one_contact", "error", "accounts", laws.pqas_without_one_contact(scores, properties)),
+        Assertion("crm_sync", "error", "accounts", laws.crm_sync_gaps(scores, fields)),
+        Assertion("pqa_has_reason", "warn", "accounts", laws.pqas_without_reason(reasons)),
+        Assertion("pqa_share", "warn", "accounts", laws.excess_pqa_share(scores)),
+    ]
+
+
 def assert_marts(marts: Marts, scored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Check the laws between the marts of the latest run, and store the violating rows as ``assertion_violations``.
 
@@ -112,15 +134,8 @@ def assert_marts(marts: Marts, scored: DataFrame, warehouse: Warehouse) -> DataF
     events, scores, reasons = marts.trusted_events, marts.org_scores.where(in_run), marts.signal_reasons.where(in_run)
     checked = {"events": events, "accounts": scores, "outcomes": marts.outcome_log.where(~F.col("is_test"))}
     assertions = [
-        Assertion("user_totals", "error", "events", laws.behavior_total_gap(marts.user_behavior, events)),
-        Assertion("org_totals", "error", "events", laws.behavior_total_gap(marts.org_behavior, events)),
-        Assertion("weight_coverage", "error", "events", laws.unweighted_behaviors(events, marts.weights)),
-        Assertion("points_add_up", "error", "accounts", laws.points_not_adding_up(scores, reasons)),
-        Assertion("reason_rule", "error", "accounts", laws.reason_rule_breaches(reasons)),
-        Assertion("one_contact", "error", "accounts", laws.pqas_without_one_contact(scores, marts.user_properties)),
-        Assertion("crm_sync", "error", "accounts", laws.crm_sync_gaps(scores, marts.crm_account_fields)),
-        Assertion("pqa_has_reason", "warn", "accounts", laws.pqas_without_reason(reasons)),
-        Assertion("pqa_share", "warn", "accounts", laws.excess_pqa_share(scores)),
+        *event_assertions(marts),
+        *run_assertions(scores, reasons, marts.crm_account_fields, marts.user_properties),
         Assertion("orphan_outcomes", "warn", "outcomes", orphan_outcomes(marts.outcome_log, scored)),
     ]
     details = warehouse.replace_run("assertion_violations", laws.violation_details(assertions), marts.latest_run)

@@ -12,6 +12,8 @@ from callsheet.errors import Refused
 DateLike = date | str
 
 LATEST_RUN = date(2026, 8, 31)
+# The run of the default sync schedule in which no row at all may break a rule.
+AUDITED_RUN = date(2026, 8, 10)
 DATA_CUTOFF = date(2026, 9, 1)
 WINDOW_DAYS = 90
 HISTORY_WEEKS = 6

@@ -39,12 +39,12 @@ def read_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     return _numbered_lines(spark, folder, SESSION_ENDING)
 
 
-def read_run_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_run_records(spark: SparkSession, *folders: str) -> DataFrame:
     """One row per run record, whether a file holds one record over many lines or a record on each line.
 
     Files that Spark wrote have meaningless names, so a record that states a ``record_id`` is filed under that.
     """
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{RECORD_ENDING}")
+    documents = spark.read.text(list(folders), wholetext=True, pathGlobFilter=f"*{RECORD_ENDING}")
     contents = F.split(F.rtrim("value", F.lit("\r\n")), _BETWEEN_RECORDS)
     records = documents.select(_file_name(), F.posexplode(contents).alias("place", "content"))
     own_name = F.concat(F.get_json_object("content", "$.record_id"), F.lit(RECORD_ENDING))

@@ -20,11 +20,15 @@ from callsheet.plans import (
     sales,
     scores,
     syncs,
+    weekly_sync,
 )
 
+_MODULES = (
+    analyses, briefs, events, ingest, metrics, quality, refresh, reviews, run_logs, sales, scores, syncs, weekly_sync
+)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (analyses, briefs, events, ingest, metrics, quality, refresh, reviews, run_logs, sales, scores, syncs)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }

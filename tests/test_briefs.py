@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from callsheet.functions.frames import materialize
 from callsheet.operators import brief, drafting
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, MONEY
-from callsheet.operators.runlogs.parsing import run_records
-from callsheet.plans import briefs
+from callsheet.plans import briefs, run_logs
 from callsheet.plans.marts import Marts
 from callsheet.sources.log_files import read_run_records
 from callsheet.sources.warehouse import Warehouse
@@ -164,7 +163,7 @@ def test_a_first_brief_is_published_with_its_label_and_graded(spark, example, tm
         "Why: 3 runs.",
         "Open with: What are you building?",
     ]
-    assert tuples(warehouse.read("brief_verdicts"), "runs", "goal_runs", "avg_evidence_pct") == [(1, 1, 100)]
+    assert tuples(warehouse.read("brief_verdicts"), "pages", "met_goal", "evidence_pct") == [(1, True, 100)]
     used = {"models": ["lm-1"], "cost_usd": 0.5, "usage": {"input_tokens": 200, "output_tokens": 14}}
     assert only_record(tmp_path).items() >= {"writer": "model", "replaced": [], **used}.items()
 
@@ -177,6 +176,6 @@ def test_a_long_brief_is_split_into_pages_that_all_meet_their_goal(spark, small_
     assert headings == [line["heading"] for line in sorted(lines, key=lambda line: line["position"])]
     pages = -(-len(lines) // 10)
     assert text.count("Since 2026-08-24, ") == pages > 1
-    assert tuples(Warehouse(spark, str(tmp_path)).read("brief_verdicts"), "runs", "goal_runs") == [(pages, pages)]
-    records = run_records(read_run_records(spark, str(tmp_path / "run_records" / str(RUN))))
-    assert tuples(records, "run_id") == [(f"brief-{RUN}-page-{page}",) for page in range(1, pages + 1)]
+    assert tuples(Warehouse(spark, str(tmp_path)).read("brief_verdicts"), "pages", "met_goal") == [(pages, True)]
+    graded = run_logs.grade_logs(read_run_records(spark, str(tmp_path / "run_records" / str(RUN))), Warehouse(spark))
+    assert tuples(graded, "run_id", "met_goal") == [(f"brief-{RUN}-page-{page}", True) for page in range(1, pages + 1)]
