@@ -14,6 +14,7 @@ from callsheet.operators import brief, drafting
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, MONEY
 from callsheet.plans import briefs, run_logs
 from callsheet.plans.marts import Marts
+from callsheet.run_calendar import SCORED_RUNS
 from callsheet.sources.log_files import read_run_records
 from callsheet.sources.warehouse import Warehouse
 from tests import slow_grader
@@ -179,3 +180,51 @@ def test_a_long_brief_is_split_into_pages_that_all_meet_their_goal(spark, small_
     assert tuples(Warehouse(spark, str(tmp_path)).read("brief_verdicts"), "pages", "met_goal") == [(pages, True)]
     graded = run_logs.grade_logs(read_run_records(spark, str(tmp_path / "run_records" / str(RUN))), Warehouse(spark))
     assert tuples(graded, "run_id", "met_goal") == [(f"brief-{RUN}-page-{page}", True) for page in range(1, pages + 1)]
+
+
+def test_every_brief_is_graded_whole_and_its_record_tells_the_truth(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(brief, "ACCOUNTS_PER_PAGE", 10)
+    graded = by("run_date", briefs.graded_brief_runs(spark, small_dir, out_dir=str(tmp_path)))
+    scores, before = stated(small_dir, "weekly_org_scores"), None
+    assert sorted(graded) == list(SCORED_RUNS)
+    for day, row in sorted(graded.items()):
+        pqas = {score["organization_id"] for score in scores if score["run_date"] == day and score["is_pqa"]}
+        moved = (None, None) if before is None else (len(pqas - before), len(before - pqas))
+        assert (row["accounts"], row["entered"], row["dropped"]) == (len(pqas), *moved)
+        assert (row["finished"], row["met_goal"], row["failed_checks"], row["evidence_pct"]) == (True, True, "", 100)
+        assert row["writer"] == ("model" if day in SCORED_RUNS[-2:] else "template")
+        before = pqas
+
+    drafted = [sentence for sentence in expected_checks(small_dir) if sentence["draft"] is not None]
+    replaced = [sentence for sentence in drafted if sentence["replaced"]]
+    faulty = {(one["organization_id"], one["field"], one["draft"], *one["problems"]) for one in replaced}
+    assert (graded[RUN]["drafted"], graded[RUN]["replaced"]) == (len(drafted), len(faulty))
+    stored = read_run_records(spark, str(tmp_path / "run_records" / str(RUN)))
+    pages = [json.loads(content) for (content,) in tuples(stored, "content")]
+    recorded = [one for page in pages for one in page["replaced"] if "original" in one]
+    assert {(one.get("organization_id"), one["field"], one["original"], *one["problems"]) for one in recorded} == faulty
+    assert not any(page.keys() & {"usage", "cost_usd", "models"} for page in pages)
+
+
+def test_an_empty_list_still_has_its_checked_summary(spark, data_dir, tmp_path):
+    draft = dict(draft_id=1, run_date=RUN, field="summary", sentence="All 7 accounts are keen.")
+    folder = data_dir(organizations=EXAMPLE["organizations"], brief_drafts=[draft])
+    graded = briefs.graded_brief_runs(spark, folder, RUN, out_dir=str(tmp_path))
+    assert tuples(graded) == [(RUN, 0, 0, 0, 1, 1, "model", True, True, "", 100)]
+    assert "0 accounts to call from the 2026-08-31 list" in only_record(tmp_path)["answer"]
+
+
+def test_the_verdict_on_a_record_in_parts_is_that_on_the_whole(spark, tmp_path):
+    # The label stands on one page only, and the 12 of that page is backed on the other. Nothing backs the 99.
+    answers = {1: "v0, unvalidated: 12 accounts.", 2: "12 accounts, worth $99."}
+    results = {1: "{}", 2: '{"pqa_count": 12}'}
+    folder = tmp_path / "run_records" / str(RUN)
+    folder.mkdir(parents=True)
+    for page, answer in answers.items():
+        steps = [{"name": "mcp__scores__list_pqas", "result": results[page]}]
+        record = dict(run_date=str(RUN), answer=answer, steps=steps, openers=[], drafted=0, replaced=[])
+        (folder / f"brief-{RUN}-page-{page}.json").write_text(json.dumps(record))
+    verdict = briefs.grade_briefs(Warehouse(spark, str(tmp_path)), [RUN])
+    assert tuples(verdict, "finished", "met_goal", "failed_checks", "evidence_pct") == [
+        (True, False, "grounded; no_money", 50)
+    ]

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from callsheet.cli import EXIT_CHECK_FAILED, EXIT_REFUSED, main
 from callsheet.errors import CheckFailed
@@ -73,6 +74,38 @@ def test_the_scorecard_reads_the_record_that_the_brief_left(spark, out):
     assert tuples(read_csv(spark, str(out / "scorecard.csv")), "session", "met_goal") == [("monday-brief", "true")]
 
 
+def test_the_published_answers_agree(spark, out):
+    assert main(["verify", "--out", str(out)]) == 0
+    compared = Warehouse(spark, str(out / "checks")).read("answer_reconciliation")
+    shown = ("organization_id", "ready_to_call", "quadrant_change", "usage_change", "score_label")
+    assert tuples(compared, *shown) == [(A, True, "pqa -> pqa", "100 -> 100", "v0, unvalidated")]
+
+
+def test_an_explanation_says_when_there_is_no_earlier_run(out, capsys):
+    assert main(["explain", A, "--run-date", "2026-07-20", "--out", str(out)]) == 0
+    assert "no previous run" in capsys.readouterr().out
+
+
+def test_answers_that_disagree_fail_after_all_checks_are_made(spark, out, tmp_path, capsys):
+    export, copy = Warehouse(spark, str(out / "export")), Warehouse(spark, str(tmp_path / "export"))
+    copy.adopt(export, StoredMarts(export).names)
+    # The points are spoilt on purpose.
+    doubled = export.read("signal_reasons").withColumn("points", 2 * F.col("points"))
+    copy.replace_runs({"signal_reasons": doubled}, export.runs("signal_reasons"))
+    assert main(["verify", "--out", str(tmp_path)]) == EXIT_CHECK_FAILED
+    assert "disagree on points_match;" in capsys.readouterr().err
+    passed = dict(tuples(Warehouse(spark, str(tmp_path / "checks")).read("answer_checks"), "check_name", "passed"))
+    assert not passed.pop("points_match") and list(passed.values()) == 6 * [True]
+
+
+def test_the_brief_command_fails_when_the_brief_misses_its_goal(out, example_dir, monkeypatch, capsys):
+    command = ["brief", "--data", example_dir, "--out", str(out)]
+    with monkeypatch.context() as patched:
+        patched.setattr(brief, "SCORE_LABEL", "beyond doubt")
+        assert main(command) == EXIT_CHECK_FAILED
+    assert "labels_score" in capsys.readouterr().err and main(command) == 0
+
+
 def test_a_blocked_build_leaves_export_and_brief_untouched(spark, out, data_dir):
     broken = data_dir(**{**EXAMPLE, "org_users": [*EXAMPLE["org_users"], user("u7", "org_unknown")]})
     published = files_in(out / "export") | files_in(out / "brief")
