@@ -123,8 +123,12 @@ def test_a_restarted_refresh_adds_a_run_and_brings_logged_calls_to_earlier_ones(
     assert main(["log-outcome", A, "meeting_booked", "--by", "a caller", *log]) == 0
     assert main(["log-outcome", B, "meeting_booked", "--by", "a caller", "--test", *log]) == 0
 
-    def die_before_publishing(*arguments):
-        raise OSError("lost the machine")
+    verify_metrics = quality.verify_metrics
+
+    def die_before_publishing(built, served, *arguments):
+        if served.warehouse.root == export.warehouse.root:
+            raise OSError("lost the machine")
+        return verify_metrics(built, served, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost the machine"):
         patched.setattr(quality, "verify_metrics", die_before_publishing)
