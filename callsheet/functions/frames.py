@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Any
 
@@ -26,23 +26,31 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets readers skip columns and tells the optimizer its true size.
     """
+    return _store(_scoped_tables.get(), df)
+
+
+def _store(scope: list[str] | None, df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
     df.write.parquet(path)
-    if (made := _scoped_tables.get()) is None:
+    if scope is None:
         files.delete_on_exit(spark, path)
     else:
-        made.append(path)
+        scope.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materializes when it ends, not when the application does. For streams that never end."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what the block materializes when it ends, not when the application does.
+
+    The block is given a ``materialize`` for its results, which last as long as tables made outside it.
+    """
     made: list[str] = []
+    keep = partial(_store, _scoped_tables.get())
     outer = _scoped_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(outer)
         for path in made:
