@@ -40,6 +40,37 @@ def running_totals(
     return _sum_across_slices(materialize(df), totals, partition_by, order_by, slice_by)
 
 
+def last_before(
+    df: DataFrame,
+    name: str,
+    value: Column,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    slice_by: Column,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add the last ``value`` that is not null among the earlier rows of each group. Arguments as for running totals."""
+
+    def among_earlier(column: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    if _hot(df, partition_by, sized_by) is None:
+        return df.withColumn(name, among_earlier(value, partition_by, order_by))
+    keys = [*partition_by, "_slice"]
+    sliced = materialize(df.withColumns({"_slice": slice_by, "_value": value}))
+    carried = (
+        sliced.groupBy(*keys)
+        .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order_by))).alias("_value"))
+        .select(F.struct(*keys).alias("_key"), among_earlier("_value", partition_by, ["_slice"]).alias("_carry"))
+    )
+    return (
+        sliced.join(materialize(carried.dropna(subset="_carry")), F.struct(*keys) == F.col("_key"), "left")
+        .withColumn(name, F.coalesce(among_earlier("_value", keys, order_by), "_carry"))
+        .drop("_slice", "_value", "_key", "_carry")
+    )
+
+
 def with_standings(
     df: DataFrame, values: Mapping[str, str], partition_by: Sequence[str], sized_by: DataFrame | None = None
 ) -> DataFrame:

@@ -1,22 +1,25 @@
 """Headed CSV that survives a round trip: quotes are doubled, nothing is trimmed, and null is an empty field.
 
 Spark's own reader has to choose between quoted line breaks and splitting a file over tasks, and it rewrites the line
-ends inside quotes. So files are read here as plain lines, and those that end inside quotes are joined up again.
+ends inside quotes. So files are read here as numbered lines, and those that end inside quotes are joined up again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed
 from callsheet.functions.frames import computed_once, materialize
-from callsheet.functions.ranking import running_totals
+from callsheet.functions.ranking import last_before, running_totals
+from callsheet.sources.text_files import line_slice, read_lines
 
 # Spark escapes quotes with a backslash unless told otherwise.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+WRITING = {**DIALECT, "header": True, "emptyValue": ""}
 # For Spark's own reader, which serves streams of small files.
 STRICT_READING = {**DIALECT, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -25,75 +28,54 @@ _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of CSV files, each with a header."""
-    rows.write.options(**DIALECT, header=True, emptyValue="").csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
+    """Write a new folder of CSV files, each with a header, or add such files to a folder."""
+    rows.write.options(**WRITING).csv(path, mode="append" if append else "error")
 
 
 def _ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
-def _carry_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn what each step does to being inside quotes into what all steps up to it do.
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """For each line of a record that runs over several, the line at which that ``record`` starts.
 
-    A step first ``sets`` that state to 0 or 1, unless null, and then ``flips`` it so many times.
+    Only a line with a quote can change whether a field is open. It either flips that, or settles it whatever came
+    before. So the state at a line is what the last settling line left, turned by the flips since.
     """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    flipped = steps.withColumn("earlier", F.sum("flips").over(so_far) - F.col("flips"))
-    sets = F.last(F.col("sets") - F.col("earlier"), ignorenulls=True).over(so_far)
-    return flipped.withColumns({"sets": sets, "flips": F.col("earlier") + F.col("flips")}).drop("earlier")
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Lines to records. Each split is worked through by itself, and one row per split carries the state on."""
-    text, by_split = F.col("text"), Window.partitionBy("file").orderBy("split")
-    by_line = Window.partitionBy("file", "split").orderBy("order")
-    opens = _ends_inside_quotes(text)
-    stays = ~text.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), text))
-    effects = {"sets": F.when(opens == stays, opens.cast("int")), "flips": (opens & ~stays).cast("int")}
-    lines = materialize(_carry_quotes(lines.withColumns(effects), by_line))
-
-    splits = lines.groupBy("file", "split").agg(*[F.max_by(name, "order").alias(name) for name in effects])
-    leaving = F.pmod(F.coalesce("sets", F.lit(0)) + F.col("flips"), F.lit(2))
-    unclosed = (leaving == 1) & F.lead("split").over(by_split).isNull()
-    splits = _carry_quotes(splits, by_split).withColumns(
-        {"entering": F.lag(leaving, default=0).over(by_split), "unclosed": unclosed}
+    text, opens, stays = F.col("text"), F.col("opens"), F.col("stays")
+    along_file = {"partition_by": ["file"], "order_by": ["line_no"], "slice_by": line_slice()}
+    effects = {"opens": _ends_inside_quotes(text), "stays": _ends_inside_quotes(F.concat(F.lit('"'), text))}
+    quoted = materialize(lines.where(text.contains('"')).withColumns(effects).select("file", "line_no", *effects))
+
+    flip = (opens & ~stays).cast("int")
+    flipped = running_totals(quoted, {"flips": flip}, **along_file)
+    settles = F.when(opens == stays, opens.cast("int") - F.col("flips"))
+    settled = last_before(flipped, "settled", settles, **along_file, sized_by=quoted)
+    is_inside = F.pmod(F.coalesce("settled", F.lit(0)) + F.col("flips") - flip, F.lit(2)) == 1
+    opened = last_before(settled, "record", F.when(~is_inside & opens, F.col("line_no")), **along_file, sized_by=quoted)
+    each_line = F.explode(F.sequence("record", "line_no")).alias("line_no")
+    return materialize(opened.where(is_inside & ~stays).select("file", "record", each_line))
+
+
+def _join_continued(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = (
+        lines.join(continued, ["file", "line_no"])
+        .groupBy("file", F.col("record").alias("line_no"))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order["text"], "\n").alias("text"))
     )
-    splits = materialize(splits.drop(*effects))
-    if broken := splits.where(F.col("unclosed")).first():
-        raise CheckFailed(f"{broken.file} ends inside a quoted field")
-
-    after = F.pmod(F.coalesce("sets", "entering") + F.col("flips"), F.lit(2))
-    placed = lines.join(splits, ["file", "split"]).withColumn("after", after)
-    placed = placed.withColumn("before", F.coalesce(F.lag("after").over(by_line), "entering"))
-    is_whole = F.col("before") + F.col("after") == 0
-    starts = {"record": 1 - F.col("before")}
-    parts = running_totals(materialize(placed.where(~is_whole)), starts, ["file"], ["split", "order"], F.col("split"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "order", "text")))
-    records = parts.groupBy("file", "record").agg(in_order.alias("parts"))
-    first = F.col("parts")[0]
-    joined = records.select("file", first["split"], first["order"], F.array_join("parts.text", "\n"))
-    return placed.where(is_whole).select("file", "split", "order", "text").union(joined)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank records of a CSV file or folder: ``file``, ``is_header``, and ``fields``, null if misquoted."""
+    return lines.join(continued, ["file", "line_no"], "left_anti").unionByName(materialize(joined))
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank records: ``file``, ``line_no``, ``is_header``, ``text``, and ``fields``, null if misquoted."""
     text = F.col("text")
-    records = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("text"),
-    )
-    is_blank = text.isin("", "\r")
-    per_file = records.groupBy("file").agg(
-        F.min(F.when((F.col("split") == 0) & ~is_blank, F.col("order"))).alias("order"),
-        F.bool_or(_ends_inside_quotes(text)).alias("has_line_breaks"),
-    )
-    per_file = materialize(per_file)
-    if not per_file.where(F.col("has_line_breaks")).isEmpty():
-        records = _join_quoted_lines(records)
+    is_filled, has_line_breaks = ~text.isin("", "\r"), F.col("open.lines") > 0
+    lines, files = read_lines(spark, [path], {"filled": is_filled, "open": _ends_inside_quotes(text)}, lineSep="\n")
+    records = lines.select("file", "line_no", (F.col("line_no") == F.col("filled.first")).alias("is_header"), "text")
+    if not files.where(has_line_breaks).isEmpty():
+        records = _join_continued(records, _continued_lines(lines.where(has_line_breaks)))
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -101,26 +83,61 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})")), unquoted)
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
-    records = (
-        records.where(~is_blank)
-        .join(per_file.select("order", F.lit(True).alias("is_header")), "order", "left")
-        .withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
-    )
-    return computed_once(records, "fields", fields).select("file", "is_header", "fields").fillna({"is_header": False})
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return computed_once(records.where(is_filled).withColumn("text", without_return), "fields", fields)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a CSV file or folder, with all columns as text. Unless they are given, the header names them.
+class CsvFiles:
+    """A CSV file or folder, read once when this is created. All that is checked or loaded comes from that one read.
 
-    A file with another header, or a row with another number of fields, fails the read instead of shifting values.
+    Unless the ``columns`` are given, the header of the first file names them.
     """
-    records, fields, is_header = read_records(spark, path), F.col("fields"), F.col("is_header")
-    if columns is None:
-        header = records.where(is_header).first()
-        if not header or not header.fields or "\r" in "".join(header.fields):
-            raise CheckFailed(f"{path} has no header line")
-        columns = header.fields
-    fits = F.when(is_header, fields == F.lit(list(columns))).otherwise(F.size(fields) == len(columns))
-    complaint = F.concat("file", F.lit(f" has a row that does not fit the columns {','.join(columns)}"))
-    rows = records.where(F.when(fits, ~is_header).otherwise(F.raise_error(complaint)))
-    return rows.select(*[F.nullif(fields[place], F.lit("")).alias(name) for place, name in enumerate(columns)])
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> None:
+        self.records = _read_records(spark, path)
+        if columns is None:
+            columns = self.records.where(F.col("is_header")).agg(F.min_by("fields", "file")).first()[0]
+            if not columns or "\r" in "".join(columns):
+                raise CheckFailed(f"{path} has no header line")
+            if len({name.lower() for name in columns if name}) < len(columns):
+                raise CheckFailed(f"the header of {path} has an empty or repeated name")
+        self.columns = list(columns)
+
+    @property
+    def _problem(self) -> Column:
+        fields, wanted = F.col("fields"), len(self.columns)
+        return (
+            F.when(F.col("is_header") & ~fields.eqNullSafe(F.lit(self.columns)), "is another header")
+            .when(fields.isNull(), "has a quote that is out of place or never closed")
+            .when(F.size(fields) != wanted, F.format_string(f"has %d fields instead of {wanted}", F.size(fields)))
+        )
+
+    @property
+    def misfits(self) -> DataFrame:
+        """The ``file``, ``line_no``, ``problem`` and ``text`` of every record that does not fit the columns."""
+        return self.records.select("file", "line_no", self._problem.alias("problem"), "text").dropna(subset="problem")
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        """Per ``file``: whether its ``header_fits``, its ``row_count``, and how many of those rows are ``misfits``."""
+        is_header, fits = F.col("is_header"), self._problem.isNull()
+        counts = self.records.groupBy("file").agg(
+            F.bool_or(is_header & fits).alias("header_fits"),
+            F.count_if(~is_header).alias("row_count"),
+            F.count_if(~is_header & ~fits).alias("misfits"),
+        )
+        return materialize(counts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with all columns as text. A misfit fails the read, rather than shift values or be left out."""
+        problem, fields = self._problem, F.col("fields")
+        fault = F.format_string("line %d of %s %s", "line_no", "file", problem)
+        complaint = F.raise_error(F.concat(fault, F.lit(f", so it does not fit the columns {','.join(self.columns)}")))
+        rows = self.records.where(F.when(problem.isNull(), ~F.col("is_header")).otherwise(complaint))
+        return rows.select(*[F.nullif(fields[place], F.lit("")).alias(name) for place, name in enumerate(self.columns)])
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a CSV file or folder; see ``CsvFiles``."""
+    return CsvFiles(spark, path, columns).rows

@@ -57,6 +57,24 @@ def test_quotients_are_rounded_exactly(spark):
     assert evaluate(spark, lambda count: rounding.quotient_half_even(F.lit(1), count, 3), cases, "bigint") == cases
 
 
+@pytest.mark.parametrize("kind", ["spark", "strained"])
+def test_the_last_earlier_value_is_carried_over_empty_slices(request, kind):
+    listed = [{"key": key, "at": at, "value": at if at % 17 == 3 else None} for key in ("a", None) for at in range(50)]
+    table = small_frame(request.getfixturevalue(kind), listed, "key string, at int, value int")
+    found = ranking.last_before(materialize(table), "before", F.col("value"), ["key"], ["at"], F.floor(F.col("at") / 4))
+    assert_same_rows(found, [row | {"before": max(range(3, row["at"], 17), default=None)} for row in listed])
+
+
+def test_settings_are_put_back_and_only_kept_tables_outlive_a_scope(spark):
+    own, changed = spark.newSession(), {"spark.sql.shuffle.partitions": "2", "spark.callsheet.madeUp": "yes"}
+    with session.session_settings(own, changed), scratch_scope(own) as keep:
+        step = materialize(own.range(3))
+        result = keep(step)
+        assert {name: own.conf.get(name) for name in changed} == changed
+    assert [own.conf.get(name, None) for name in changed] == ["8", None]
+    assert result.count() == 3 and not Path(urlparse(step.inputFiles()[0]).path).exists()
+
+
 def test_json_must_make_up_the_whole_text(spark):
     cases = {
         **dict.fromkeys(['{"a": 1}', " [1, 2]\n", "3", "null", '"words"'], True),
