@@ -1,8 +1,9 @@
-"""A folder of named Parquet tables that change all at once or not at all."""
+"""A folder of named tables that change all at once or not at all."""
 
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import threading
 import uuid
@@ -17,28 +18,56 @@ from pyspark.sql.types import StructType
 
 from callsheet import files
 from callsheet.errors import CheckFailed
+from callsheet.functions.frames import materialize, scratch_scope
 from callsheet.functions.times import utc_day
 from callsheet.session import concurrently, scratch_folder
+from callsheet.sources import csv_files
+
+log = logging.getLogger(__name__)
 
 # Tables that are partitioned by the month of a time column and sorted by it, so that a period is cheap to read.
 BY_MONTH = {"clean_events": "event_timestamp"}
+# A table whose name has one of these endings is stored in that format, for people and other tools. All else is Parquet.
+_FORMATS = {
+    ".csv": {"format": "csv", "timeZone": "UTC", **csv_files.WRITING},
+    ".json": {"format": "json", "timeZone": "UTC"},
+    ".txt": {"format": "text"},
+}
 _WHOLE = "all"
+# The month of rows without a time.
+_UNDATED = "0001-01-01"
 
-# Per table, its "schema" and its "parts": the folder of each run, or of the whole table. A run without rows has none.
+# Per table, its "schema" and its "parts": the folder of each run or month, or of the whole table. A run without rows
+# may have none. A table by month also has the "digests" of its months.
 Manifest = dict[str, dict]
 
 _commit_lock = threading.RLock()
 
 
+def _has_runs(table: dict) -> bool:
+    return _WHOLE not in table["parts"] and "digests" not in table
+
+
 def _merged(old: Manifest, new: Manifest) -> Manifest:
     merged = dict(old)
     for name, table in new.items():
-        earlier = old[name]["parts"] if name in old else {}
-        kept = {} if _WHOLE in earlier or _WHOLE in table["parts"] else earlier
+        kept = old[name]["parts"] if name in old and _has_runs(old[name]) and _has_runs(table) else {}
         merged[name] = table | {"parts": kept | table["parts"]}
     return merged
 
 
+def _format_of(name: str) -> dict:
+    return _FORMATS.get(posixpath.splitext(name)[1], {"format": "parquet"})
+
+
+def _month_digests(dated: DataFrame) -> dict[str, str]:
+    """Per month, its row count and the sum of its rows' hashes, neither of which depends on their order."""
+    # The hash skips nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*dated.columns, *map(F.isnull, dated.columns)).cast("decimal(20,0)")
+    digest = F.concat_ws(":", F.count("*"), F.sum(row_hash))
+    return dict(dated.groupBy(F.col("month").cast("string")).agg(digest).collect())
+
+
 class Warehouse:
     """Tables under ``root``, some with one snapshot per run date. Without a root, a fresh shared folder is used.
 
@@ -50,6 +79,7 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self._pending: Manifest | None = None
+        self._pinned: Manifest | None = None
 
     def folder(self, name: str) -> Warehouse:
         """A warehouse nested in this one."""
@@ -66,6 +96,12 @@ class Warehouse:
         Warehouse(self.spark, self.root)._record(self._pending)
         self._pending = {}
 
+    def snapshot(self) -> Warehouse:
+        """A view of the tables as they are now, from which several can be read without a commit coming in between."""
+        snapshot = Warehouse(self.spark, self.root)
+        snapshot._pinned = self._tables()
+        return snapshot
+
     def has(self, name: str) -> bool:
         return name in self._tables()
 
@@ -73,6 +109,12 @@ class Warehouse:
         """The runs of a snapshot table, oldest first."""
         return sorted(map(date.fromisoformat, self._tables().get(name, {}).get("parts", ())))
 
+    def folders(self, name: str, run_dates: Collection[date] | None = None) -> list[str]:
+        """Where the files of a table, or of some of its runs, are now."""
+        parts = self._table(name)["parts"]
+        wanted = parts if run_dates is None else map(str, run_dates)
+        return [f"{self.root}/{parts[key]}" for key in sorted(wanted) if parts[key]]
+
     def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
         """A table as it is now; later writes do not disturb the frame.
 
@@ -83,10 +125,10 @@ class Warehouse:
         for part in filter(None, table["parts"].values()):
             by_home[part.rpartition("/version=")[0]].append(f"{self.root}/{part}")
         if not by_home:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
         stored = StructType(list(schema)).add("month", "date") if name in BY_MONTH else schema
         scans = [
-            self.spark.read.schema(stored).option("basePath", f"{self.root}/{home}").parquet(*folders)
+            self.spark.read.load(folders, schema=stored, basePath=f"{self.root}/{home}", **_format_of(name))
             for home, folders in by_home.items()
         ]
         rows = reduce(DataFrame.unionByName, scans)
@@ -116,6 +158,11 @@ class Warehouse:
         self.replace_runs({name: rows.withColumn("run_date", F.lit(run_date))}, [run_date])
         return self.read(name).where(F.col("run_date") == run_date).select(*rows.columns)
 
+    def empty_run(self, names: Iterable[str], run_date: date) -> None:
+        """Leave a run without rows in those of the named snapshot tables that exist."""
+        tables = self._tables()
+        self._record({name: tables[name] | {"parts": {str(run_date): None}} for name in names if name in tables})
+
     def adopt(self, source: Warehouse, names: Iterable[str], run_dates: Collection[date] | None = None) -> None:
         """Take over tables, or some runs of them, from a warehouse on the same file system. No file is copied."""
         adopted = {}
@@ -127,25 +174,66 @@ class Warehouse:
         self._record(adopted)
 
     def superseded(self, *adopters: Warehouse) -> list[str]:
-        """The version folders that neither this warehouse nor ``adopters`` read any more, for a retention job."""
+        """The folders that neither this warehouse nor ``adopters`` read any more, for a retention job.
+
+        These are whole versions, and the replaced runs or months of versions that are still partly in use.
+        """
         tables = [table for warehouse in (self, *adopters) for table in warehouse._tables().values()]
-        in_use = {step for table in tables for part in table["parts"].values() if part for step in part.split("/")}
-        versions = files.find(self.spark, self.root, "*/version=*")
-        return [folder for folder in versions if posixpath.basename(folder) not in in_use]
+        in_use = {part.rpartition("/version=")[2] for table in tables for part in table["parts"].values() if part}
+        partly_used, unused = {part.partition("/")[0] for part in in_use if "/" in part}, []
+        for folder in files.find(self.spark, self.root, "*/version=*"):
+            is_split = folder.rpartition("/version=")[2] in partly_used
+            unused += files.find(self.spark, folder, "*=*") if is_split else [folder]
+        return [folder for folder in unused if folder.rpartition("/version=")[2] not in in_use]
 
     def _write(self, name: str, rows: DataFrame, run_dates: Collection[date] | None = None) -> dict:
-        version = f"{name}/version=v{uuid.uuid4().hex}"
-        path, parts = f"{self.root}/{version}", {_WHOLE: version}
+        version, table = f"{name}/version=v{uuid.uuid4().hex}", {"schema": rows.schema.toNullable().jsonValue()}
         if run_dates is not None:
-            rows.write.partitionBy("run_date").parquet(path)
-            filled = {folder.rpartition("=")[2] for folder in files.find(self.spark, path, "run_date=*")}
-            parts = {day: f"{version}/run_date={day}" if day in filled else None for day in map(str, run_dates)}
-        elif name in BY_MONTH:
-            dated = rows.withColumn("month", F.trunc(utc_day(BY_MONTH[name]), "month"))
-            dated.sortWithinPartitions("month", BY_MONTH[name]).write.partitionBy("month").parquet(path)
+            return table | {"parts": self._write_runs(rows, run_dates, version, _format_of(name))}
+        if name in BY_MONTH:
+            earlier = self._tables().get(name, {})
+            is_comparable = earlier.get("schema") == table["schema"]
+            return table | self._write_months(name, rows, version, earlier if is_comparable else {})
+        rows.write.save(f"{self.root}/{version}", **_format_of(name))
+        return table | {"parts": {_WHOLE: version}}
+
+    def _write_runs(self, rows: DataFrame, run_dates: Collection[date], version: str, options: dict) -> dict:
+        path, parts = f"{self.root}/{version}", {str(day): f"{version}/run_date={day}" for day in run_dates}
+        if len(run_dates) == 1:
+            # Written straight into its folder, a run is not sorted again, so its rows keep their order.
+            (day,) = run_dates
+            of_run = rows.where(F.col("run_date") == day)
+            # JSON records are also read one by one, without their folder's name.
+            written = of_run if options["format"] == "json" else of_run.drop("run_date")
+            written.write.save(f"{path}/run_date={day}", **options)
+            return parts
+        rows.write.save(path, partitionBy="run_date", **options)
+        filled = {folder.rpartition("=")[2] for folder in files.find(self.spark, path, "run_date=*")}
+        return {day: part if day in filled else None for day, part in parts.items()}
+
+    def _write_months(self, name: str, rows: DataFrame, version: str, earlier: dict) -> dict:
+        """Write the months whose rows differ from the ``earlier`` table's. The others keep the files that they have."""
+        path, known = f"{self.root}/{version}", earlier.get("digests", {})
+        day = F.coalesce(utc_day(BY_MONTH[name]), F.lit(_UNDATED).cast("date"))
+        dated = rows.withColumn("month", F.trunc(day, "month"))
+
+        def write(months: DataFrame) -> None:
+            # Without rebalancing, every task would write a small file for each month.
+            in_order = months.hint("rebalance", "month").sortWithinPartitions("month", BY_MONTH[name])
+            in_order.write.partitionBy("month").parquet(path)
+
+        if known:
+            with scratch_scope(self.spark):
+                built = materialize(dated)
+                digests = _month_digests(built)
+                if changed := [month for month in digests if digests[month] != known.get(month)]:
+                    write(built.where(F.col("month").cast("string").isin(changed)))
         else:
-            rows.write.parquet(path)
-        return {"schema": rows.schema.toNullable().jsonValue(), "parts": parts}
+            write(dated)
+            changed = digests = _month_digests(self.spark.read.schema(dated.schema).parquet(path))
+        log.info("Wrote %d of the %d months of %s; the others are unchanged", len(changed), len(digests), name)
+        reused = {month: earlier["parts"][month] for month in digests if month not in changed}
+        return {"parts": reused | {month: f"{version}/month={month}" for month in changed}, "digests": digests}
 
     def _newest_manifest(self) -> tuple[int, Manifest]:
         path = files.find_last(self.spark, self.root, "_manifests/*.json")
@@ -155,7 +243,7 @@ class Warehouse:
         return number, json.loads(files.read_text(self.spark, path))
 
     def _tables(self) -> Manifest:
-        return _merged(self._newest_manifest()[1], self._pending or {})
+        return _merged(self._newest_manifest()[1] if self._pinned is None else self._pinned, self._pending or {})
 
     def _table(self, name: str) -> dict:
         if name not in (tables := self._tables()):
