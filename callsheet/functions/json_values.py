@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType, VariantVal
 
-from callsheet.functions.frames import computed_once
+from callsheet.functions.frames import computed_once, materialize
 
 _END_MARK = "callsheet:end-of-document"
-# Spark's parser gives up on very long numbers and strings and at 1,000 levels, and before that it can overflow the
-# stack. A text with no more characters than this is safe from all of that.
+# Spark's parser gives up on numbers of 1,000 characters, on keys of 50,000, on far longer strings and at 1,000 levels,
+# and before that it can overflow the stack. A text that stays under these figures is safe from all of that.
 _SAFE_DEPTH = 200
+_SAFE_DIGITS = 300
+_SAFE_BYTES = 50_000
 _KEPT_DEPTH = 100
 _TOKEN = re.compile(r'[ \t\n\r]*+("(?:[^"\\]++|\\.)*+"|[-+.\w]++|.|\Z)', re.DOTALL)
 _CLOSERS = {list: "]", dict: "}"}
@@ -101,7 +103,7 @@ def _parse_without_limits(texts: pa.Array) -> pa.Array:
         variant = VariantVal.parseJson(json.dumps(value, ensure_ascii=False).encode(errors="replace").decode())
         return {"value": variant.value, "metadata": variant.metadata}
 
-    parsed = [parse(text) if text else None for text in texts.to_pylist()]
+    parsed = list(map(parse, texts.to_pylist()))
     return pa.array(parsed, pa.struct({"value": pa.binary(), "metadata": pa.binary()}))
 
 
@@ -114,17 +116,29 @@ def _may_be_deep(text: Column) -> Column:
     return text.rlike(has_many_brackets) & brackets.rlike(has_many_brackets)
 
 
+def _is_beyond_spark(text: Column) -> Column:
+    """Whether a text may be too deep for Spark's parser, or was rejected by it and may merely be too long."""
+    size = F.octet_length(text)
+    may_be_overlong = (size > _SAFE_BYTES) | ((size > 3 * _SAFE_DIGITS) & text.rlike(f"[0-9]{{{_SAFE_DIGITS}}}"))
+    return F.when(_may_be_deep(text), True).when(may_be_overlong, parse_document(text).isNull()).otherwise(False)
+
+
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the JSON value that makes up the whole text, else null. Where a key is repeated, the last one counts.
 
-    Spark parses nearly everything. Only a text that may be very deep, or a long one that Spark rejects, is read in
-    Python, without limits. Should it not fit a variant, which holds 128 MB, the job fails rather than lose it.
+    Ordinary texts, broken ones included, never leave the JVM. A first pass over ``rows`` sets aside any that are beyond
+    Spark's parser, and only those are read in Python, without limits. Should one not fit a variant, which holds 128 MB,
+    the job fails rather than lose it.
+
+    This turns on ``spark.sql.variant.allowDuplicateKeys`` for good, since the result is parsed only when it is used.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = computed_once(rows, "_parsed", parse_document(F.when(~_may_be_deep(text), text)))
-    rejected = F.when(F.col("_parsed").isNull() & (F.octet_length(text) > _SAFE_DEPTH), text)
-    document = F.coalesce("_parsed", F.arrow_udf(_parse_without_limits, VariantType())(rejected))
-    return computed_once(parsed, name, document).drop("_parsed")
+    is_beyond = _is_beyond_spark(text)
+    set_aside = materialize(rows.where(is_beyond))
+    if not set_aside.count():
+        return computed_once(rows, name, parse_document(text))
+    in_python = materialize(set_aside.withColumn(name, F.arrow_udf(_parse_without_limits, VariantType())(text)))
+    return computed_once(rows.where(~is_beyond), name, parse_document(text)).unionByName(in_python)
 
 
 def unquoted(literal: Column) -> Column:

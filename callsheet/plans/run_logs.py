@@ -12,13 +12,15 @@ from callsheet.functions.frames import materialize
 from callsheet.operators.runlogs import claims, grading, grounding, openers, parsing, runs
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, HouseRules
 from callsheet.session import concurrently, side_by_side
-from callsheet.sources.csv_files import write_csv
 from callsheet.sources.log_files import RECORD_ENDING
 from callsheet.sources.tables import read_table
 from callsheet.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SCORECARD = "scorecard"
+SCORECARD_CSV = "scorecard.csv"
+
 
 class RunLogs:
     """Runs, steps and model turns of both kinds of log. The JSON is parsed once, when this is created."""
@@ -87,7 +89,7 @@ def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_summaries(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_RULES) -> DataFrame:
     """A one-line summary of every step."""
-    return grading.step_summaries(RunLogs(read_table(spark, data_dir, "run_logs")).steps, rules)
+    return grading.step_summaries(materialize(RunLogs(read_table(spark, data_dir, "run_logs")).steps), rules)
 
 
 def answer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +100,14 @@ def answer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number and date that each run's tools returned, at any depth of their JSON."""
     logs = RunLogs(read_table(spark, data_dir, "run_logs"))
-    return claims.evidence_pool(logs.keys, claims.returned_values(logs.steps))
+    return claims.evidence_pool(logs.keys, claims.returned_values(materialize(logs.steps)))
 
 
 def grounding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each answer's numbers and dates that its own tool results support."""
     logs = RunLogs(read_table(spark, data_dir, "run_logs"))
-    return grounding.grounding_scores(logs.keys, claims.answer_claims(logs.runs), claims.returned_values(logs.steps))
+    returned = claims.returned_values(materialize(logs.steps))
+    return grounding.grounding_scores(logs.keys, claims.answer_claims(logs.runs), returned)
 
 
 def answer_openers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +128,20 @@ def run_checks(spark: SparkSession, data_dir: str, rules: HouseRules = DEFAULT_R
 def grade_logs(
     raw: DataFrame, warehouse: Warehouse, grade_all: bool = False, rules: HouseRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Grade the runs in a table of log lines, write the grades to ``scorecard.csv``, and return them."""
-    logs = RunLogs(raw)
-    scorecard = materialize(grading.scorecard(logs.checked(rules, grade_all), logs.turns, grade_all))
+    """Grade the runs in a table of log lines, store the grades as a table and as headed CSV, and return them.
+
+    Both are new versions that show together, so until they are complete the earlier scorecard stays as it is.
+    """
+    logs, draft = RunLogs(raw), warehouse.draft()
+    scorecard = draft.replace(SCORECARD, grading.scorecard(logs.checked(rules, grade_all), logs.turns, grade_all))
     _, ungraded, unreadable = side_by_side(
         raw.sparkSession,
-        lambda: write_csv(scorecard, f"{warehouse.root}/scorecard.csv"),
+        lambda: draft.replace(SCORECARD_CSV, scorecard),
         lambda: logs.keys.count() - scorecard.count(),
         lambda: raw.where(F.col("file_name").endswith(RECORD_ENDING)).count() - logs.records.count(),
     )
+    draft.commit()
+    log.info("The scorecard is in %s", *warehouse.folders(SCORECARD_CSV))
     log.info("%d runs used no score tool and were not graded", ungraded)
     if unreadable:
         log.warning("%d run records are not JSON objects and were skipped", unreadable)

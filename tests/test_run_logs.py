@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from callsheet.functions import json_values
 from callsheet.functions.frames import materialize, small_frame
 from callsheet.operators.runlogs import claims, grading, grounding, openers, runs
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, HouseRules
-from callsheet.plans.run_logs import RunLogs
+from callsheet.plans.run_logs import SCORECARD, SCORECARD_CSV, RunLogs, grade_logs
 from callsheet.sources.tables import SCHEMAS
+from callsheet.sources.warehouse import Warehouse
 from tests.compare import rows, tuples
 from tests.made_up import log_file, said, text, tool_call, tool_reply
 
@@ -153,6 +155,34 @@ def test_json_means_the_same_at_any_depth_and_length(spark):
     assert [summary for _, summary in summaries] == ["None rows"] * 6 + ["[" * 60]
 
 
+def test_only_texts_beyond_the_limits_of_spark_reach_python(spark):
+    ordinary = [json.dumps(line) for line in SESSION] + [None, "", '{"cut off": "' + "x" * 5000, "not JSON " * 99]
+    ordinary += [json.dumps({"long": "x" * 99_000}), json.dumps([{"many": [n]} for n in range(900)])]
+    beyond = ["[" * 3000 + "]" * 3000, f"0.{'5' * 1500}", json.dumps({"k" * 60_000: 1})]
+    is_beyond = json_values._is_beyond_spark(F.col("text"))
+    texts = spark.createDataFrame(pa.table({"text": ordinary + beyond}))
+    assert [row.text for row in texts.where(is_beyond).collect()] == beyond
+    parsed = json_values.with_document(texts, "document", F.col("text"))
+    assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert tuples(parsed.agg(F.count("*"), F.count("document"))) == [(len(ordinary) + 3, len(ordinary) - 4 + 3)]
+
+
+def test_a_scorecard_that_fails_half_way_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    warehouse, write = Warehouse(spark, str(tmp_path)), Warehouse._write
+    earlier = small_frame(spark, [{"run_id": "earlier"}], "run_id string")
+    warehouse.replace_all({SCORECARD: earlier, SCORECARD_CSV: earlier})
+
+    def die_at_the_csv(self, name, *arguments):
+        if (self.root, name) == (warehouse.root, SCORECARD_CSV):
+            raise OSError("lost the machine")
+        return write(self, name, *arguments)
+
+    monkeypatch.setattr(Warehouse, "_write", die_at_the_csv)
+    with pytest.raises(OSError, match="lost the machine"):
+        grade_logs(small_frame(spark, log_file("a.jsonl", *SESSION), SCHEMAS["run_logs"]), warehouse)
+    assert tuples(warehouse.read(SCORECARD)) == tuples(warehouse.read(SCORECARD_CSV)) == [("earlier",)]
+
+
 def test_each_kind_of_step_summary(spark):
     scores = "mcp__scores__"
     expected = {
