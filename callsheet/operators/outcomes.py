@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.skew import lookup
@@ -14,16 +14,16 @@ MAX_NOTE_LENGTH = 300
 ORGANIZATION_ID = r"\Aorg_[0-9]{4,}\z"
 
 
-def latest_outcomes(log: DataFrame) -> DataFrame:
-    """The real outcome that stands for each account and run: the last one logged. Works on a stream too."""
+def latest_outcomes(log: DataFrame, *aggregates: Column) -> DataFrame:
+    """The real outcome that stands for each account and run: the last one logged. Works on a stream too.
+
+    Further ``aggregates`` are taken over all its real rows, the corrected ones included.
+    """
     last = F.max(F.struct("logged_at_utc", "outcome_id", "outcome"))
-    return (
-        log.where(~F.col("is_test"))
-        .dropna(subset=ACCOUNT_RUN)
-        .groupBy(*ACCOUNT_RUN)
-        .agg(last.alias("last"), F.count("*").alias("n_times_logged"))
-        .select(*ACCOUNT_RUN, "last.outcome_id", "last.outcome", "last.logged_at_utc", "n_times_logged")
-    )
+    real = log.where(~F.col("is_test")).dropna(subset=ACCOUNT_RUN)
+    logged = real.groupBy(*ACCOUNT_RUN).agg(last.alias("last"), F.count("*").alias("n_times_logged"), *aggregates)
+    figures = logged.drop(*ACCOUNT_RUN, "last").columns
+    return logged.select(*ACCOUNT_RUN, "last.outcome_id", "last.outcome", "last.logged_at_utc", *figures)
 
 
 def calls(log: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callsheet import files
 from callsheet.errors import Refused
 from callsheet.functions.frames import literal, materialize, small_frame
-from callsheet.operators import learning, review, what_if
+from callsheet.operators import buying_measures, learning, review, scoring, what_if
 from callsheet.plans.marts import SCORE_MARTS, Marts, StoredMarts
 from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, as_date, review_period
 from callsheet.sources.csv_files import write_csv
@@ -153,7 +153,7 @@ def _write_proposal(warehouse: Warehouse, name: str, weights: Weights, note: Seq
     """Leave a complete weights table and a note in a new folder, for a person to approve."""
     folders = (f"{warehouse.root}/proposals/{name}-{number}" for number in count(1))
     folder = next(folder for folder in folders if not files.exists(warehouse.spark, folder))
-    write_csv(weights.to_frame(warehouse.spark), f"{folder}/signal_weights.csv", mode="error")
+    write_csv(weights.to_frame(warehouse.spark), f"{folder}/signal_weights.csv")
     files.write_text(warehouse.spark, f"{folder}/note.md", "\n\n".join(note) + "\n")
     log.info("Wrote a weight proposal to %s", folder)
 
@@ -238,20 +238,37 @@ def learn_signal_weights(
     return Warehouse(spark, out_dir).replace("learned_weights", learning.learn_signal_weights(training, marts.weights))
 
 
+def buying_committee_review(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS
+) -> DataFrame:
+    """Whether buying interest is best measured as ``raw`` points, as points ``per_user``, or as ``people``.
+
+    Per run and definition: the PQAs that it would give, how many of them are on the live list, and how those that were
+    called fared. Over all called accounts, ``auc`` says how well it tells meetings from other calls, and over all
+    accounts ``users_corr`` how much it merely follows team size. Usage ranks stay, and no stored score changes.
+    """
+    marts = Marts(spark, data_dir, run_dates)
+    accounts, scored = marts.ranked_accounts, scoring.scored_events(marts.recent_events, marts.weights, marts.windows)
+    ranked = buying_measures.rank_by_each_measure(accounts, buying_measures.buying_people(scored, marts.windows))
+    return buying_measures.compare_measures(ranked, marts.calls)
+
+
 def meeting_propensity(
     spark: SparkSession, data_dir: str, run_dates: Sequence[DateLike] = SCORED_RUNS, out_dir: str | None = None
 ) -> DataFrame:
     """Each account's chance of a meeting if called from the latest run, by a stored model trained on earlier runs.
 
     The latest run's own calls are held out. How the model and the expert score do on them is stored beside the model.
+    Training a run again adds a numbered version and leaves the earlier models alone.
     """
     marts, warehouse = Marts(spark, data_dir, run_dates), Warehouse(spark, out_dir)
     features = learning.account_features(marts.account_scores, marts.weights)
     is_latest = F.col("run_date") == marts.latest_run
     training = learning.TrainingSet.of(features.where(~is_latest), marts.calls)
 
-    model_path = f"{warehouse.root}/propensity_models/{marts.latest_run}"
-    learning.fit_propensity(training, marts.weights).write().overwrite().save(model_path)
+    versions = (f"{warehouse.root}/propensity_models/{marts.latest_run}/{number}" for number in count(1))
+    model_path = next(path for path in versions if not files.exists(spark, path))
+    learning.fit_propensity(training, marts.weights).save(model_path)
     predicted = materialize(learning.predict_meetings(PipelineModel.load(model_path), features.where(is_latest)))
 
     quality = learning.held_out_quality(predicted, marts.calls)
