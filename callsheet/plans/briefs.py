@@ -1,11 +1,20 @@
-"""Writing, checking and publishing the Monday call brief."""
+"""Writing, checking and publishing the Monday call brief.
+
+A brief is one run in each of these tables of a warehouse, and all of them show in one step:
+
+- ``brief_lines`` and ``brief_movement``: the accounts to call, and those that entered or left the list,
+- ``pages.txt``: the text that Sales reads,
+- ``run_records.json`` and ``brief_verdicts``: the record of how it was written, and the grade of that record,
+- ``brief_sentences``, ``brief_replacements`` and ``brief_model_calls``: the drafting, if there was any.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +28,15 @@ from callsheet.plans.marts import Marts, StoredMarts
 from callsheet.plans.scores import keep_history
 from callsheet.run_calendar import LATEST_RUN, SCORED_RUNS, DateLike, pick_run, previous_run, with_previous_run
 from callsheet.session import concurrently, side_by_side
-from callsheet.sources.log_files import read_run_records, write_run_records
+from callsheet.sources.log_files import RUN_RECORDS, read_run_records
 from callsheet.sources.tables import SCHEMAS, read_table
 from callsheet.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 MODEL_COMMAND_SETTING = "spark.callsheet.modelCommand"
+PAGES = "pages.txt"
+_DRAFTING_TABLES = ("brief_sentences", "brief_replacements", "brief_model_calls")
 _RECORDED_FIGURES = (
     "run_date date, entered bigint, dropped bigint, drafted bigint, openers array<string>, "
     "replaced array<struct<original string>>"
@@ -35,6 +46,24 @@ _RECORDED_FIGURES = (
 Drafts = DataFrame | drafting.Model
 
 
+class PublishedBrief(NamedTuple):
+    run_date: date
+    lines: DataFrame
+    movement: DataFrame
+    verdict: DataFrame
+    pages_folder: str  # text files whose names are in the order of the pages
+    records_folder: str
+
+
+def read_brief(warehouse: Warehouse, run_date: DateLike | None = None) -> PublishedBrief:
+    """The brief of a run, by default the latest. All parts are of one publication, whatever is published meanwhile."""
+    published = warehouse.snapshot()
+    run_date = pick_run(run_date, published.runs(PAGES))
+    tables = [published.read(name) for name in ("brief_lines", "brief_movement", "brief_verdicts")]
+    folders = [folder for name in (PAGES, RUN_RECORDS) for folder in published.folders(name, [run_date])]
+    return PublishedBrief(run_date, *[table.where(F.col("run_date") == run_date) for table in tables], *folders)
+
+
 def template_lines(marts: Marts | StoredMarts, run_date: date) -> DataFrame:
     return brief.brief_lines(materialize(call_list(marts.org_scores, marts.signal_reasons, run_date)))
 
@@ -50,9 +79,12 @@ def _check_and_store(
     return checked
 
 
-def _write_brief(marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, drafts: Drafts | None) -> DataFrame:
-    """Write a run's lines, pages, movement and run records, and return the lines."""
+def _write_brief(
+    marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, drafts: Drafts | None, crm_note: str | None = None
+) -> None:
+    """Write all of a run's brief but its verdict."""
     spark, started, outcomes = warehouse.spark, datetime.now(UTC), marts.org_outcomes
+    warehouse.empty_run(_DRAFTING_TABLES, run_date)
     lines, facts = side_by_side(
         spark,
         lambda: template_lines(marts, run_date),
@@ -68,23 +100,21 @@ def _write_brief(marts: Marts | StoredMarts, run_date: date, warehouse: Warehous
         lines, authorship = brief.with_checked_text(lines, checked), brief.page_authorship(checked, replies)
         summary = checked.where(F.col("field") == "summary").select(F.col("final_text").alias("summary"))
 
-    lines = warehouse.replace_run("brief_lines", brief.with_logged_outcomes(lines, outcomes), run_date)
-    pages = brief.brief_pages(lines, summary, facts)
-    records = brief.page_records(pages, facts, authorship, started, datetime.now(UTC))
-    page_texts = pages.orderBy("page").select(F.concat("text", F.lit("\n")))
-    side_by_side(
-        spark,
-        lambda: page_texts.write.mode("overwrite").text(f"{warehouse.root}/pages/{run_date}"),
-        lambda: warehouse.replace_run("brief_movement", list_movement(outcomes, facts), run_date),
-        lambda: write_run_records(records, f"{warehouse.root}/run_records/{run_date}"),
-    )
-    return lines
+    noted = brief.with_logged_outcomes(lines, outcomes).withColumn("crm_note", F.lit(crm_note).cast("string"))
+    lines = warehouse.replace_run("brief_lines", noted, run_date)
+    pages = brief.brief_pages(lines, summary, facts, crm_note)
+    parts = {
+        PAGES: pages.orderBy("page").select(F.concat("text", F.lit("\n")), F.lit(run_date)).toDF("text", "run_date"),
+        "brief_movement": list_movement(outcomes, facts),
+        RUN_RECORDS: brief.page_records(pages, facts, authorship, started, datetime.now(UTC), crm_note),
+    }
+    warehouse.replace_runs(parts, [run_date])
 
 
 def grade_briefs(warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     """Read the records of these briefs as the scorecard does, and store one verdict on each in ``brief_verdicts``."""
     spark = warehouse.spark
-    stored = read_run_records(spark, *[f"{warehouse.root}/run_records/{run_date}" for run_date in run_dates])
+    stored = read_run_records(spark, *warehouse.folders(RUN_RECORDS, run_dates))
     pages, whole_brief = materialize(run_records(stored)), F.substring_index("file_name", "-page-", 1)
     grades = grading.grade_whole_runs(runs.workflow_runs(pages), runs.workflow_steps(pages), whole_brief)
     replaced_drafts = F.filter("replaced", lambda sentence: sentence["original"].isNotNull())
@@ -112,18 +142,33 @@ def grade_briefs(warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     return verdicts
 
 
+def prepare_brief(
+    marts: Marts | StoredMarts,
+    run_date: date,
+    warehouse: Warehouse,
+    drafts: Drafts | None = None,
+    crm_note: str | None = None,
+) -> Warehouse:
+    """Write and grade a run's brief where nobody sees it yet. Committing the returned draft publishes it."""
+    unpublished = warehouse.draft()
+    _write_brief(marts, run_date, unpublished, drafts, crm_note)
+    grade_briefs(unpublished, [run_date])
+    return unpublished
+
+
 def publish_brief(
-    marts: Marts | StoredMarts, run_date: date, warehouse: Warehouse, drafts: Drafts | None = None
+    marts: Marts | StoredMarts,
+    run_date: date,
+    warehouse: Warehouse,
+    drafts: Drafts | None = None,
+    crm_note: str | None = None,
 ) -> DataFrame:
-    """Publish a run's brief, replacing an earlier one, and return its lines. Without ``drafts``, templates write it.
+    """Publish a run's brief and return its lines. Without ``drafts``, templates write it.
 
-    The lines and the movement are stored as tables, and the pages as text under ``pages/<run date>``. Each page also
-    leaves its part of the run record, which is graded at once, with the result in ``brief_verdicts``. If a model
-    drafts, its calls and their failures are kept in ``brief_model_calls``.
+    It replaces an earlier brief of that run whole. After a stop at any step, readers still have all of the earlier one.
     """
-    lines = _write_brief(marts, run_date, warehouse, drafts)
-    grade_briefs(warehouse, [run_date])
-    return lines
+    prepare_brief(marts, run_date, warehouse, drafts, crm_note).commit()
+    return read_brief(warehouse, run_date).lines
 
 
 def graded_brief_runs(
@@ -134,6 +179,7 @@ def graded_brief_runs(
     run_dates: Sequence[DateLike] = SCORED_RUNS,
     history_dir: str | None = None,
     out_dir: str | None = None,
+    crm_notes: Mapping[date, str | None] | None = None,
 ) -> DataFrame:
     """Publish the brief of one run, or of every scored run, from checked drafts, and grade the record that it leaves.
 
@@ -149,9 +195,11 @@ def graded_brief_runs(
     due = [pick_run(run_date, marts.run_dates)] if run_date or not marts.run_dates else marts.run_dates
     if drafts is None:
         drafts = configured_model(spark) or read_table(spark, data_dir, "brief_drafts")
-    warehouse = Warehouse(spark, out_dir)
-    concurrently(spark, lambda day: _write_brief(marts, day, warehouse, drafts), due)
-    return grade_briefs(warehouse, due).drop("pages")
+    unpublished = Warehouse(spark, out_dir).draft()
+    concurrently(spark, lambda day: _write_brief(marts, day, unpublished, drafts, (crm_notes or {}).get(day)), due)
+    verdicts = grade_briefs(unpublished, due)
+    unpublished.commit()
+    return verdicts.drop("pages")
 
 
 def monday_brief(

@@ -6,52 +6,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
-from callsheet.functions.ranking import running_totals
+from callsheet.functions.ranking import last_before
+from callsheet.sources.text_files import line_slice, read_lines
+from callsheet.sources.warehouse import Warehouse
 
 SESSION_ENDING = ".jsonl"
 RECORD_ENDING = ".json"
-RECORDS_PER_FILE = 200
-# Inside a JSON document, an object can only come after a comma, a colon or an opening bracket.
-_BETWEEN_RECORDS = r"(?<=[^,:\[\s])\s*\n(?=\{)"
+# The table in which a warehouse keeps run records, one on each line.
+RUN_RECORDS = f"run_records{RECORD_ENDING}"
 
 
 def _file_name() -> Column:
     """The file's own name. Spark reports it percent-encoded, with plus signs left as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _numbered_lines(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """Number the lines of each file, although a long file is read in several splits by several tasks."""
-    lines = spark.read.text(folder, pathGlobFilter=f"*{ending}").select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("content"),
-    )
-    numbered = running_totals(
-        materialize(lines), {"line_no": F.lit(1)}, ["file_name"], ["split", "order"], F.col("split")
-    )
-    return numbered.select("file_name", "line_no", "content")
+    return F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def read_session_logs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of the folder's session files. Broken lines are left for the parser to skip."""
-    return _numbered_lines(spark, folder, SESSION_ENDING)
+    lines = read_lines(spark, [folder], pathGlobFilter=f"*{SESSION_ENDING}").lines
+    return lines.select(_file_name().alias("file_name"), "line_no", F.col("text").alias("content"))
+
+
+def _last_visible() -> Column:
+    return F.right(F.rtrim("text", F.lit(" \t\r")), F.lit(1))
+
+
+def _join_documents(lines: DataFrame) -> DataFrame:
+    """Lines to the records that they make up, each under the number of its first line.
+
+    Inside a JSON document, an object can only come after a comma, a colon or an opening bracket. Any other brace at
+    the start of a line begins the next record.
+    """
+    along_file = {"partition_by": ["file"], "order_by": ["line_no"], "slice_by": line_slice(), "sized_by": lines}
+    before = F.col("before")
+    start = F.when(before.isNull() | (F.col("text").startswith("{") & ~before.isin(",", ":", "[")), F.col("line_no"))
+    placed = last_before(last_before(lines, "before", _last_visible(), **along_file), "start", start, **along_file)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    return placed.groupBy("file", F.coalesce(start, "start").alias("line_no")).agg(text.alias("text"))
 
 
 def read_run_records(spark: SparkSession, *folders: str) -> DataFrame:
-    """One row per run record, whether a file holds one record over many lines or a record on each line.
+    """One row per run record in these folders. Of a warehouse, such as the brief's, the published records are read.
+
+    In a file most of whose lines are whole objects, every line is a record: many tasks read it, nothing is shuffled,
+    and a broken line costs no other. In any other file, records may run over many lines.
 
     Files that Spark wrote have meaningless names, so a record that states a ``record_id`` is filed under that.
     """
-    documents = spark.read.text(list(folders), wholetext=True, pathGlobFilter=f"*{RECORD_ENDING}")
-    contents = F.split(F.rtrim("value", F.lit("\r\n")), _BETWEEN_RECORDS)
-    records = documents.select(_file_name(), F.posexplode(contents).alias("place", "content"))
-    own_name = F.concat(F.get_json_object("content", "$.record_id"), F.lit(RECORD_ENDING))
-    line_no = F.col("place").cast("bigint") + 1
-    return records.select(F.coalesce(own_name, "file_name").alias("file_name"), line_no.alias("line_no"), "content")
-
+    warehouses = [Warehouse(spark, folder).snapshot() for folder in folders]
+    paths = [path for at in warehouses for path in (at.folders(RUN_RECORDS) if at.has(RUN_RECORDS) else [at.root])]
+    is_filled = _last_visible() != ""
+    marks = {"filled": is_filled, "whole": F.col("text").startswith("{") & (_last_visible() == "}")}
+    lines, files = read_lines(spark, paths, marks, pathGlobFilter=f"*{RECORD_ENDING}", lineSep="\n")
 
-def write_run_records(records: DataFrame, folder: str) -> None:
-    """Replace a folder of run records, written as JSON lines in files that are small enough to read whole."""
-    records.write.options(timeZone="UTC", maxRecordsPerFile=RECORDS_PER_FILE).json(folder, mode="overwrite")
+    by_line = 2 * F.col("whole.lines") > F.col("filled.lines")
+    records = lines.where(is_filled & by_line).drop(*marks)
+    if not files.where(~by_line).isEmpty():
+        spread_out = materialize(lines.where(is_filled & ~by_line).drop(*marks))
+        records = records.unionByName(materialize(_join_documents(spread_out)))
+    name = F.coalesce(F.concat(F.get_json_object("text", "$.record_id"), F.lit(RECORD_ENDING)), _file_name())
+    return records.select(name.alias("file_name"), "line_no", F.rtrim("text", F.lit("\r")).alias("content"))

@@ -4,18 +4,19 @@ import json
 import shlex
 import sys
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from callsheet.functions.frames import materialize
+from callsheet.functions.frames import materialize, small_frame
 from callsheet.operators import brief, drafting
 from callsheet.operators.runlogs.house_rules import DEFAULT_RULES, MONEY
 from callsheet.plans import briefs, run_logs
 from callsheet.plans.marts import Marts
 from callsheet.run_calendar import SCORED_RUNS
-from callsheet.sources.log_files import read_run_records
+from callsheet.sources.log_files import RUN_RECORDS, read_run_records
 from callsheet.sources.warehouse import Warehouse
 from tests import slow_grader
 from tests.compare import assert_same_rows, by, rows, stated, tuples
@@ -139,14 +140,21 @@ def test_the_summary_is_drafted_once_from_the_whole_list(example_lines):
     assert (facts["pqa_count"], facts["most_common_plan"], replies.count()) == (120, "scale", 4)
 
 
-def only_record(folder) -> dict:
-    (line,) = [line for path in folder.glob(f"run_records/{RUN}/*.json") for line in path.read_text().splitlines()]
-    return json.loads(line)
+def text_in(folder: str) -> str:
+    return "".join(path.read_text() for path in sorted(Path(folder).glob("part-*")))
+
+
+def published(spark, folder) -> briefs.PublishedBrief:
+    return briefs.read_brief(Warehouse(spark, str(folder)), RUN)
+
+
+def only_record(spark, folder) -> dict:
+    return json.loads(text_in(published(spark, folder).records_folder))
 
 
 def test_a_dead_model_is_reported_and_not_named_as_the_writer(spark, example, tmp_path, caplog):
     briefs.publish_brief(example, RUN, Warehouse(spark, str(tmp_path)), drafting.command_model("no-such-command"))
-    written = only_record(tmp_path)
+    written = only_record(spark, tmp_path)
     assert (written["writer"], len(written["replaced"])) == ("template", 3)
     assert "no-such-command" in written["model_failures"][0] and "2 of 2 model calls failed" in caplog.text
 
@@ -154,8 +162,7 @@ def test_a_dead_model_is_reported_and_not_named_as_the_writer(spark, example, tm
 def test_a_first_brief_is_published_with_its_label_and_graded(spark, example, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     briefs.publish_brief(example, RUN, warehouse, scripted_model(A, "What are you building?"))
-    (page,) = (tmp_path / "pages" / str(RUN)).glob("*.txt")
-    assert page.read_text().strip().splitlines() == [
+    assert text_in(published(spark, tmp_path).pages_folder).strip().splitlines() == [
         "Call brief for 2026-08-31 (scores v0, unvalidated), page 1",
         "One call.",
         "This is the first run, so there is no earlier list.",
@@ -166,19 +173,45 @@ def test_a_first_brief_is_published_with_its_label_and_graded(spark, example, tm
     ]
     assert tuples(warehouse.read("brief_verdicts"), "pages", "met_goal", "evidence_pct") == [(1, True, 100)]
     used = {"models": ["lm-1"], "cost_usd": 0.5, "usage": {"input_tokens": 200, "output_tokens": 14}}
-    assert only_record(tmp_path).items() >= {"writer": "model", "replaced": [], **used}.items()
+    assert only_record(spark, tmp_path).items() >= {"writer": "model", "replaced": [], **used}.items()
+
+
+def test_after_a_stop_at_any_step_readers_have_the_whole_old_brief(spark, example, tmp_path, monkeypatch):
+    warehouse, record = Warehouse(spark, str(tmp_path)), Warehouse._record
+
+    def seen() -> list:
+        whole = briefs.read_brief(warehouse)
+        files = [sorted(table.inputFiles()) for table in (whole.lines, whole.movement, whole.verdict)]
+        drafted = warehouse.folders("brief_sentences")
+        return [*files, text_in(whole.pages_folder), text_in(whole.records_folder), drafted]
+
+    briefs.publish_brief(example, RUN, warehouse, scripted_model(A, "What are you building?"))
+    old, after_each_step = seen(), []
+
+    def look_and_record(self, changes):
+        if self.root == warehouse.root:
+            after_each_step.append(seen())
+        record(self, changes)
+
+    monkeypatch.setattr(Warehouse, "_record", look_and_record)
+    briefs.publish_brief(example, RUN, warehouse, crm_note="CRM is behind: last synced 2026-08-03")
+    assert len(after_each_step) >= 5 and all(view == old for view in after_each_step)
+    *_, pages, _, drafted = new = seen()
+    assert all(part != before for part, before in zip(new, old)) and not drafted
+    assert brief.TRIAL_OPENER in pages and "CRM is behind: last synced 2026-08-03" in pages
+    assert tuples(briefs.read_brief(warehouse).verdict, "writer", "evidence_pct") == [("template", 100)]
 
 
 def test_a_long_brief_is_split_into_pages_that_all_meet_their_goal(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(brief, "ACCOUNTS_PER_PAGE", 10)
     lines = rows(briefs.monday_brief(spark, small_dir, out_dir=str(tmp_path)))
-    text = "".join(path.read_text() for path in sorted((tmp_path / "pages" / str(RUN)).glob("*.txt")))
+    text = text_in(published(spark, tmp_path).pages_folder)
     headings = [line for line in text.splitlines() if ", ask for " in line]
     assert headings == [line["heading"] for line in sorted(lines, key=lambda line: line["position"])]
     pages = -(-len(lines) // 10)
     assert text.count("Since 2026-08-24, ") == pages > 1
     assert tuples(Warehouse(spark, str(tmp_path)).read("brief_verdicts"), "pages", "met_goal") == [(pages, True)]
-    graded = run_logs.grade_logs(read_run_records(spark, str(tmp_path / "run_records" / str(RUN))), Warehouse(spark))
+    graded = run_logs.grade_logs(read_run_records(spark, str(tmp_path)), Warehouse(spark))
     assert tuples(graded, "run_id", "met_goal") == [(f"brief-{RUN}-page-{page}", True) for page in range(1, pages + 1)]
 
 
@@ -199,7 +232,7 @@ def test_every_brief_is_graded_whole_and_its_record_tells_the_truth(spark, small
     replaced = [sentence for sentence in drafted if sentence["replaced"]]
     faulty = {(one["organization_id"], one["field"], one["draft"], *one["problems"]) for one in replaced}
     assert (graded[RUN]["drafted"], graded[RUN]["replaced"]) == (len(drafted), len(faulty))
-    stored = read_run_records(spark, str(tmp_path / "run_records" / str(RUN)))
+    stored = read_run_records(spark, published(spark, tmp_path).records_folder)
     pages = [json.loads(content) for (content,) in tuples(stored, "content")]
     recorded = [one for page in pages for one in page["replaced"] if "original" in one]
     assert {(one.get("organization_id"), one["field"], one["original"], *one["problems"]) for one in recorded} == faulty
@@ -211,20 +244,23 @@ def test_an_empty_list_still_has_its_checked_summary(spark, data_dir, tmp_path):
     folder = data_dir(organizations=EXAMPLE["organizations"], brief_drafts=[draft])
     graded = briefs.graded_brief_runs(spark, folder, RUN, out_dir=str(tmp_path))
     assert tuples(graded) == [(RUN, 0, 0, 0, 1, 1, "model", True, True, "", 100)]
-    assert "0 accounts to call from the 2026-08-31 list" in only_record(tmp_path)["answer"]
+    assert "0 accounts to call from the 2026-08-31 list" in only_record(spark, tmp_path)["answer"]
 
 
 def test_the_verdict_on_a_record_in_parts_is_that_on_the_whole(spark, tmp_path):
     # The label stands on one page only, and the 12 of that page is backed on the other. Nothing backs the 99.
     answers = {1: "v0, unvalidated: 12 accounts.", 2: "12 accounts, worth $99."}
     results = {1: "{}", 2: '{"pqa_count": 12}'}
-    folder = tmp_path / "run_records" / str(RUN)
-    folder.mkdir(parents=True)
-    for page, answer in answers.items():
-        steps = [{"name": "mcp__scores__list_pqas", "result": results[page]}]
-        record = dict(run_date=str(RUN), answer=answer, steps=steps, openers=[], drafted=0, replaced=[])
-        (folder / f"brief-{RUN}-page-{page}.json").write_text(json.dumps(record))
-    verdict = briefs.grade_briefs(Warehouse(spark, str(tmp_path)), [RUN])
+    shared = dict(run_date=RUN, openers=[], drafted=0, replaced=[])
+    steps = {page: [{"name": "mcp__scores__list_pqas", "result": result}] for page, result in results.items()}
+    pages = [dict(shared, record_id=f"brief-{RUN}-page-{n}", answer=answers[n], steps=steps[n]) for n in answers]
+    schema = (
+        "record_id string, run_date date, answer string, steps array<struct<name string, result string>>, "
+        "openers array<string>, drafted int, replaced array<string>"
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace_runs({RUN_RECORDS: small_frame(spark, pages, schema)}, [RUN])
+    verdict = briefs.grade_briefs(warehouse, [RUN])
     assert tuples(verdict, "finished", "met_goal", "failed_checks", "evidence_pct") == [
         (True, False, "grounded; no_money", 50)
     ]

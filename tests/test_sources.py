@@ -1,20 +1,23 @@
 """Files in and out: exact round trips, refusals, and stored tables that survive a stop. All values are made up."""
 
 import csv
+import gzip
 import json
 import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from callsheet.errors import CheckFailed, Refused
 from callsheet.functions.frames import small_frame
-from callsheet.plans import ingest, sales
-from callsheet.sources import log_files
-from callsheet.sources.csv_files import read_csv, write_csv
+from callsheet.operators.runlogs import parsing, runs
+from callsheet.plans import ingest, run_logs, sales
+from callsheet.sources import csv_files, log_files, text_files
+from callsheet.sources.csv_files import CsvFiles, read_csv, write_csv
 from callsheet.sources.keyed_table import KeyedTable, key_ranges
 from callsheet.sources.tables import PRODUCT_TABLES, RAW_COLUMNS, read_table
 from callsheet.sources.warehouse import Warehouse
@@ -49,7 +52,8 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 
 
 @pytest.mark.parametrize("alphabet", [["a", "é", " ", ",", '"', "\\", "\r\n", "\n", "\r"], ["a", ",", '"']])
-def test_one_crlf_file_is_read_unchanged_by_many_tasks(strained, tmp_path, alphabet):
+def test_one_crlf_file_is_read_unchanged_by_many_tasks(strained, tmp_path, alphabet, monkeypatch):
+    monkeypatch.setattr(text_files, "LINES_PER_SLICE", 7)
     dice, session = random.Random(0), strained.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     table = [["".join(dice.choices(alphabet, k=dice.randint(0, 6))) for _ in range(3)] for _ in range(300)]
@@ -67,10 +71,67 @@ def test_one_crlf_file_is_read_unchanged_by_many_tasks(strained, tmp_path, alpha
 @pytest.mark.parametrize("row", ["1,2,3", "1", '"1"x,2', '1,"never closed'])
 def test_a_misshapen_row_fails_the_read(spark, tmp_path, row):
     (tmp_path / "table.csv").write_text(f"x,y\n{row}\n4,5\n")
-    with pytest.raises(Exception, match="does not fit the columns|ends inside a quoted field"):
+    with pytest.raises(Exception, match="line 2 of .*table.csv .* does not fit the columns x,y"):
         read_csv(spark, str(tmp_path / "table.csv")).select("x").collect()
 
 
+def test_misfits_are_named_by_the_lines_that_an_editor_shows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    # The header lies beyond the first split, and a row that reads like it is still a row.
+    lines = [*[""] * 70, "x,y", '1,"two', "", 'lines"', "x,y", "short", *["5,6"] * 50, '"a"b,7', '8,"9', '",10']
+    (tmp_path / "plain.csv").write_text("\n".join(lines))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\ufeffx,y\n1,2\n".encode()))
+    (tmp_path / "swapped.csv").write_text("y,x\n1,2\n")
+    found, name = CsvFiles(session, str(tmp_path)), F.substring_index("file", "/", -1)
+    assert tuples(found.misfits.withColumn("file", name)) == [
+        ("plain.csv", 76, "has 1 fields instead of 2", "short"),
+        ("plain.csv", 127, "has a quote that is out of place or never closed", '"a"b,7'),
+        ("plain.csv", 128, "has 3 fields instead of 2", '8,"9\n",10'),
+        ("swapped.csv", 1, "is another header", "y,x"),
+    ]
+    assert tuples(found.contents.withColumn("file", name)) == [
+        ("packed.csv.gz", True, 1, 0),
+        ("plain.csv", True, 55, 3),
+        ("swapped.csv", False, 1, 0),
+    ]
+
+
+@pytest.mark.parametrize("content, complaint", [("\n", "no header"), ("a,A\n", "repeated"), ("a,,b\n", "empty")])
+def test_a_header_must_name_every_column_once(spark, tmp_path, content, complaint):
+    (tmp_path / "table.csv").write_text(content)
+    with pytest.raises(CheckFailed, match=complaint):
+        CsvFiles(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("tables", [PRODUCT_TABLES, ["call_outcomes"]], ids=["raw files", "outcome log"])
+def test_a_load_gives_the_rows_that_it_read_though_cluster_and_files_change(spark, tmp_path, monkeypatch, tables):
+    session, read_lines = spark.newSession(), csv_files.read_lines
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    keys = [[f"{part}-{row}" for row in range(5)] for part in range(8)]
+    for table in tables:
+        (tmp_path / f"{table}.csv").mkdir()
+        for part, own in enumerate(keys):
+            lines = [",".join(RAW_COLUMNS[table]), *(key + "," * (len(RAW_COLUMNS[table]) - 1) for key in own), ""]
+            (tmp_path / f"{table}.csv" / f"{part}.csv").write_text("\n".join(lines))
+
+    def read_and_then_change(spark, paths, *arguments, **options):
+        found = read_lines(spark, paths, *arguments, **options)
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+        Path(paths[0], "0.csv").write_text("being written again")
+        return found
+
+    monkeypatch.setattr(csv_files, "read_lines", read_and_then_change)
+    if "call_outcomes" in tables:
+        loaded = [ingest.load_outcome_log(session, str(tmp_path / "call_outcomes.csv"))]
+    else:
+        out = Warehouse(session)
+        ingest.load_raw_files(session, str(tmp_path), out.root)
+        loaded = list(map(out.read, tables))
+        assert tuples(out.read("loaded_files"), "table_name", "row_count") == sorted(8 * [(name, 5) for name in tables])
+    assert all(tuples(table, table.columns[0]) == [(key,) for own in keys for key in own] for table in loaded)
+
+
 def test_raw_files_load_unchanged_and_can_be_loaded_again(spark, messy_dir, tmp_path):
     csv_dir, loaded_dir = str(tmp_path / "csv"), str(tmp_path / "loaded")
     ingest.write_raw_files(spark, messy_dir, csv_dir)
@@ -79,8 +140,10 @@ def test_raw_files_load_unchanged_and_can_be_loaded_again(spark, messy_dir, tmp_
     # A third load has one good and one bad file more. It must change no table.
     Path(csv_dir, "org_users.csv/more.csv").write_text(",".join(RAW_COLUMNS["org_users"]) + "\nnew,,,,,\n")
     Path(csv_dir, "product_events.csv/more.csv").write_text(",".join(RAW_COLUMNS["product_events"]) + "\ncut,off\n")
-    with pytest.raises(Exception, match="more.csv has a row that does not fit"):
+    with pytest.raises(CheckFailed, match="1 of product_events, first line 2 of .*more.csv, which has 2 fields"):
         ingest.load_raw_files(spark, csv_dir, loaded_dir)
+    rejects = Warehouse(spark, loaded_dir).folder(ingest.REJECTS_FOLDER)
+    assert tuples(rejects.read("product_events"), "line_no", "text") == [(2, "cut,off")]
     for table in PRODUCT_TABLES:
         assert_same_rows(read_table(spark, loaded_dir, table), read_table(spark, messy_dir, table).replace("", None))
 
@@ -112,7 +175,7 @@ def test_a_row_that_cannot_be_loaded_stops_the_load_and_keeps_the_stored_table(s
     path.write_text(f"{HEADER}\n1,,,,,,,\n")
     ingest.load_outcome_log(spark, str(path), out_dir)
     path.write_text(f"{HEADER}\n1,,,,,,,\n2,cut off\n")
-    with pytest.raises(CheckFailed, match="only 1 of the 2 rows"):
+    with pytest.raises(CheckFailed, match="1 of outcome_log, first line 3 of"):
         ingest.load_outcome_log(spark, str(path), out_dir)
     assert Warehouse(spark, out_dir).read("outcome_log").count() == 1
 
@@ -161,9 +224,9 @@ def test_weights_go_live_from_csv_only_if_they_keep_the_rules(spark, tmp_path):
     csv_path, data = str(tmp_path / "weights.csv"), str(tmp_path / "data")
     write_csv(weights.to_frame(spark), csv_path)
     ingest.load_weights(spark, csv_path, data)
-    write_csv(weights.with_weight("view_docs", -1).to_frame(spark), csv_path)
+    write_csv(weights.with_weight("view_docs", -1).to_frame(spark), str(tmp_path / "negative.csv"))
     with pytest.raises(CheckFailed, match="range"):
-        ingest.load_weights(spark, csv_path, data)
+        ingest.load_weights(spark, str(tmp_path / "negative.csv"), data)
     assert set(Weights.from_frame(read_table(spark, data, "signal_weights")).rules) == set(weights.rules)
 
 
@@ -180,15 +243,35 @@ def test_lines_of_a_session_file_keep_their_numbers_across_splits(strained, tmp_
     assert tuples(log_files.read_session_logs(session, str(tmp_path))) == expected
 
 
-def test_run_records_are_read_as_whole_files_or_as_lines(spark, tmp_path):
-    document = json.dumps({"name": "monday-brief", "steps": [{"name": "a"}, {"name": "b"}]}, indent=0)
-    (tmp_path / "brief-1.json").write_text(document)
-    assert tuples(log_files.read_run_records(spark, str(tmp_path))) == [("brief-1.json", 1, document)]
-    log_files.write_run_records(
-        small_frame(spark, [{"name": "a"}, {"name": "b"}], "name string"), str(tmp_path / "lines")
-    )
-    written = log_files.read_run_records(spark, str(tmp_path / "lines"))
-    assert tuples(written, "line_no", "content") == [(1, '{"name":"a"}'), (2, '{"name":"b"}')]
+def test_run_records_may_run_over_many_lines_and_splits(strained, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "LINES_PER_SLICE", 3)
+    session = strained.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    document = json.dumps({"name": "monday-brief", "steps": [{"name": "a"}, {"name": "b"}, {}]}, indent=0)
+    (tmp_path / "one.json").write_text(document.replace("[", "[\n"))
+    (tmp_path / "three.json").write_text(f'\n{document}\n{{"record_id": "own"}}\r\n{document}\n')
+    assert tuples(log_files.read_run_records(session, str(tmp_path))) == [
+        ("one.json", 1, document),
+        ("own.json", 14, '{"record_id": "own"}'),
+        ("three.json", 2, document),
+        ("three.json", 15, document),
+    ]
+
+
+def test_one_large_file_of_records_is_read_by_several_tasks_with_the_same_runs(spark, small_dir, tmp_path, capsys):
+    expected = sorted(rows(run_logs.workflow_runs(spark, small_dir)), key=lambda run: run["file_name"])
+    contents = {row["file_name"]: row["content"] for row in pq.read_table(f"{small_dir}/run_logs.parquet").to_pylist()}
+    lines = [json.dumps(json.loads(contents[run["file_name"]]) | {"record_id": run["run_id"]}) for run in expected]
+    # The first line is cut off on purpose, at a place where a record could go on.
+    (tmp_path / "all.json").write_text("\n".join(['{"steps": [', *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    records = log_files.read_run_records(session, str(tmp_path))
+    records.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+    renumbered = [run | {"run_no": line_no} for line_no, run in enumerate(expected, 2)]
+    assert_same_rows(runs.workflow_runs(parsing.run_records(records)).drop("kind"), renumbered)
 
 
 def snapshot(spark, value: int, *run_dates: date):
@@ -230,6 +313,23 @@ def test_a_draft_shows_only_once_committed_and_old_versions_can_be_listed(spark,
     assert len(built.superseded(export)) == 1
 
 
+@pytest.mark.parametrize("name", ["grades.csv", "records.json"])
+def test_a_failed_write_leaves_the_earlier_csv_and_json_files_readable(spark, tmp_path, name):
+    warehouse = Warehouse(spark, str(tmp_path))
+    old = snapshot(spark, 1, FIRST).withColumn("note", F.lit(' "a",\nb\\'))
+    warehouse.replace(name, old)
+    before = warehouse.snapshot()
+    with pytest.raises(Exception, match="stopped half way"):
+        warehouse.replace(name, failing(old))
+    (folder,) = warehouse.folders(name)
+    (file,) = Path(folder).glob(f"*{Path(name).suffix}")
+    with file.open(newline="") as text:
+        (row,) = csv.DictReader(text) if name.endswith(".csv") else map(json.loads, text)
+    assert (int(row["value"]), row["run_date"], row["note"]) == (1, str(FIRST), ' "a",\nb\\')
+    warehouse.replace(name, snapshot(spark, 2, SECOND))
+    assert tuples(warehouse.read(name)) == [(2, SECOND)] and tuples(before.read(name)) == tuples(old)
+
+
 def test_a_first_build_that_stopped_leaves_no_table(spark, tmp_path):
     warehouse, new = Warehouse(spark, str(tmp_path)), snapshot(spark, 1, FIRST)
     with pytest.raises(Exception, match="stopped half way"):
