@@ -17,14 +17,14 @@ from callsheet.functions.frames import small_frame
 from callsheet.operators.metrics import Filter, MetricLayer, MetricRequest, catalog
 from callsheet.operators.metrics.requests import DEFAULT_LIMIT
 from callsheet.operators.what_if import Proposal
-from callsheet.plans import briefs, ingest, live, refresh, reviews, run_logs, sales, weekly_sync
+from callsheet.plans import briefs, ingest, live, refresh, release, reviews, run_logs, sales, syncs, weekly_sync
 from callsheet.plans.marts import StoredMarts
 from callsheet.run_calendar import HISTORY_WEEKS, LATEST_RUN, as_date, pick_run
 from callsheet.session import build_session
 from callsheet.sources.log_files import read_run_records, read_session_logs
 from callsheet.sources.tables import text_schema
 from callsheet.sources.warehouse import Warehouse
-from callsheet.vocabulary import SCORE_LABEL
+from callsheet.vocabulary import OPENERS_RULE, SCORE_LABEL
 
 Command = Callable[[SparkSession, Namespace], list[DataFrame]]
 
@@ -37,6 +37,10 @@ def _export(spark: SparkSession, options: Namespace) -> StoredMarts:
     return StoredMarts(Warehouse(spark, options.out).folder(refresh.EXPORT_FOLDER))
 
 
+def _briefs(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.out).folder(refresh.BRIEF_FOLDER)
+
+
 def _load(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Load the seven CSV exports into the data folder."""
     return [ingest.load_raw_files(spark, options.csv, options.data).select("table_name", "row_count").distinct()]
@@ -51,42 +55,76 @@ def _refresh(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Build, check and publish a weekly run, and write its call brief."""
     settings = {name: getattr(options, name) for name in ("run_date", "allowance", "outcome_log", "weeks", "strict")}
     accounts = refresh.weekly_refresh(spark, options.data, out_dir=options.out, **settings)
+    _require_brief(accounts, options)
+    return [accounts.groupBy("run_date", "quadrant").count().orderBy("quadrant")]
+
+
+def _require_brief(accounts: DataFrame, options: Namespace) -> None:
     if not accounts.where(~F.col("published")).isEmpty():
         raise CheckFailed(f"run {options.run_date} was built but not published; see {options.out}/checks")
-    verdicts = Warehouse(spark, options.out).folder(refresh.BRIEF_FOLDER).read("brief_verdicts")
-    verdict = verdicts.where(F.col("run_date") == as_date(options.run_date)).first()
-    if not verdict.met_goal:
+    published = briefs.read_brief(_briefs(accounts.sparkSession, options), options.run_date)
+    if not published.verdict.first().met_goal:
         raise CheckFailed(f"run {options.run_date} is published, but the pages of its brief missed their goal")
-    return [accounts.groupBy("run_date", "quadrant").count().orderBy("quadrant")]
+    print(f"The brief is in {published.pages_folder}")
+
+
+def _release(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Publish a weekly run, check its answers, sync that build and write its call brief."""
+    settings = {name: getattr(options, name) for name in ("run_date", "allowance", "outcome_log", "weeks")}
+    accounts = release.monday_release(spark, options.data, out_dir=options.out, destination_dir=options.to, **settings)
+    _require_brief(accounts, options)
+    record = Warehouse(spark, options.out).folder(release.RELEASE_FOLDER)
+    if note := release.crm_note(release.last_synced(record), as_date(options.run_date)):
+        raise CheckFailed(f"the brief is out, but the sync failed. {note}; see sync_failures in {record.root}")
+    return [accounts.drop("published", "synced_through", "crm_note").orderBy("position")]
 
 
 def _verify(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Prove that the published call list, explanations, metrics and review agree."""
-    export, results = _export(spark, options), Warehouse(spark, options.out).folder("checks")
-    run_date = pick_run(options.run_date, export.run_dates)
-    folders = {"history_dir": export.warehouse.root, "out_dir": results.root}
-    sales.reconcile_answers(spark, None, run_date, fail_on_error=True, **folders)
-    return [results.read("answer_checks").where(F.col("run_date") == run_date)]
+    root, run_date = Warehouse(spark, options.out), pick_run(options.run_date, _export(spark, options).run_dates)
+    refresh.check_answers(root, run_date)
+    return [root.folder(refresh.CHECKS_FOLDER).read("answer_checks").where(F.col("run_date") == run_date)]
 
 
 def _brief(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Publish the brief of a published run from checked drafts, and grade its record."""
-    export, out_dir = _export(spark, options), f"{options.out}/{refresh.BRIEF_FOLDER}"
-    run_date = pick_run(options.run_date, export.run_dates)
-    graded = briefs.graded_brief_runs(spark, options.data, run_date, history_dir=export.warehouse.root, out_dir=out_dir)
+    export, record = _export(spark, options), Warehouse(spark, options.out).folder(release.RELEASE_FOLDER)
+    run_date, synced_through = pick_run(options.run_date, export.run_dates), release.last_synced(record)
+    notes = {day: release.crm_note(synced_through, day) for day in record.runs("released_accounts")}
+    folders = {"history_dir": export.warehouse.root, "out_dir": _briefs(spark, options).root}
+    graded = briefs.graded_brief_runs(spark, options.data, run_date, crm_notes=notes, **folders)
     if not (verdict := graded.first()).met_goal:
         raise CheckFailed(f"the brief of {run_date} missed its goal; failed checks: {verdict.failed_checks}")
     return [graded]
 
 
+def _show_brief(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Show a published brief, and where its pages and its run record are."""
+    published = briefs.read_brief(_briefs(spark, options), options.run_date)
+    print(f"Pages: {published.pages_folder}\nRun record: {published.records_folder}")
+    return [published.lines.orderBy("position").select("heading", "why", "opener", "logged_outcome", "crm_note")]
+
+
 def _sync(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    """Deliver a run's accounts, call tasks and user properties, if its checks pass."""
-    report = weekly_sync.gated_weekly_sync(spark, options.data, {options.run_date: options.allowance}, options.to)
+    """Deliver a run's accounts, call tasks and user properties: a published run, or else one built and checked here."""
+    if options.out:
+        export = _export(spark, options).warehouse.root
+        report = weekly_sync.sync_published_run(spark, options.data, export, options.run_date, options.to)
+    else:
+        allowances = {options.run_date or LATEST_RUN: options.allowance}
+        report = weekly_sync.gated_weekly_sync(spark, options.data, allowances, options.to)
     if not (run := report.first()).synced:
         raise CheckFailed(f"run {run.run_date} was not delivered; the CRM shows {run.synced_through or 'no run yet'}")
     return [report]
 
 
+def _tasks(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """Show which of the delivered call tasks were done, were late or are overdue."""
+    folders = {"history_dir": _export(spark, options).warehouse.root, "destination_dir": options.to}
+    tasks = syncs.call_task_outcomes(spark, options.data, out_dir=options.out, **folders)
+    return [tasks.orderBy(F.col("status") != "overdue", "due_date", "task_key")]
+
+
 def _call_list(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     """Show whom to call, best first."""
     return [sales.served_call_list(_export(spark, options), options.run_date).orderBy("position")]
@@ -169,7 +207,12 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--show", type=int, default=DEFAULT_LIMIT, help="rows to print; a longer result is also saved")
     parser.add_argument("--save", help="a new folder for the whole result as Parquet; by default one in <out>/answers")
     commands = parser.add_subparsers(required=True)
-    folders = {"data": "folder of the input tables", "out": "folder of marts, checks, export and brief"}
+    folders = {
+        "data": "folder of the input tables",
+        "out": "folder of marts, checks, export and brief",
+        "to": "folder of the account, task and user tables that are delivered to",
+    }
+    allowance = {"type": float, "default": refresh.DEFAULT_ALLOWANCE, "help": "share of rows that may break a rule"}
 
     def add(name: str, run: Command, *needs: str) -> Callable[..., object]:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -183,21 +226,26 @@ def _parser() -> ArgumentParser:
 
     add("load-weights", _load_weights, "data")("csv", help=f"a CSV file or folder, or '{STARTING}' for those of v0")
 
-    option = add("refresh", _refresh, "data", "out")
-    option("--run-date", default=LATEST_RUN)
-    option("--allowance", type=float, default=refresh.DEFAULT_ALLOWANCE, help="share of rows that may break a rule")
-    option("--outcome-log", help="CSV outcome log; by default the call_outcomes table")
-    option("--weeks", type=int, default=HISTORY_WEEKS, help="also build unpublished runs of this many weeks")
-    option("--strict", action="store_true", help="also check the declared rules on every mart")
+    building = add("refresh", _refresh, "data", "out"), add("release", _release, "data", "out", "to")
+    for option in building:
+        option("--run-date", default=LATEST_RUN)
+        option("--allowance", **allowance)
+        option("--outcome-log", help="CSV outcome log; by default the call_outcomes table")
+        option("--weeks", type=int, default=HISTORY_WEEKS, help="also build unpublished runs of this many weeks")
+    building[0]("--strict", action="store_true", help="also check the declared rules on every mart")
 
     add("verify", _verify, "out")("--run-date")
 
     add("brief", _brief, "data", "out")("--run-date")
 
-    option = add("sync", _sync, "data")
-    option("--to", required=True, help="folder of the account, task and user tables that are delivered to")
-    option("--run-date", default=LATEST_RUN)
-    option("--allowance", type=float, default=refresh.DEFAULT_ALLOWANCE, help="share of rows that may break a rule")
+    add("show-brief", _show_brief, "out")("--run-date")
+
+    option = add("sync", _sync, "data", "to")
+    option("--out", help="folder of a refresh, whose published run is delivered without building it again")
+    option("--run-date")
+    option("--allowance", **allowance)
+
+    add("tasks", _tasks, "data", "out", "to")
 
     add("call-list", _call_list, "out")("--run-date")
 
@@ -234,7 +282,7 @@ def _parser() -> ArgumentParser:
 
     option = add("scorecard", _scorecard, "out")
     option("--sessions", nargs="+", default=[], help="folders of .jsonl session logs")
-    option("--records", nargs="+", default=[], help="folders of .json run records, one per file or one per line")
+    option("--records", nargs="+", default=[], help="folders of .json run records, or <out>/brief")
     option("--all", action="store_true", help="also grade runs that used no score tool")
 
     option = add("follow", _follow, "data", "out")
@@ -251,13 +299,16 @@ def _present(results: list[DataFrame], options: Namespace) -> None:
     folder = options.save or (out and f"{out}/answers/{uuid.uuid4().hex}")
     for number, result in enumerate(results, 1):
         # A command without an output folder reports on the tables, weights or metrics that exist: a few dozen rows.
-        preview = result.limit(options.show + 1).toArrow() if folder else result.toArrow()
+        shown = result.drop("openers_rule")
+        preview = shown.limit(options.show + 1).toArrow() if folder else shown.toArrow()
         result.sparkSession.createDataFrame(preview).show(options.show if folder else len(preview), truncate=False)
         if options.save or (folder and len(preview) > options.show):
             result.write.parquet(path := f"{folder}/{number}" if len(results) > 1 else folder)
             print(f"All rows are in {path}")
-    if options.run in (_refresh, _call_list, _explain, _metric, _review, _propose):
+    if options.run in (_refresh, _release, _show_brief, _call_list, _explain, _metric, _review, _propose):
         print(f"Scores are {SCORE_LABEL}.")
+    if any("openers_rule" in result.columns for result in results):
+        print(OPENERS_RULE)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

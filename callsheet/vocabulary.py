@@ -35,5 +35,12 @@ NOT_CALLED = "not_called"
 SCORE_VERSION = "v0"
 SCORE_LABEL = f"{SCORE_VERSION}, unvalidated"
 
+# Shown beside every list and explanation, since those reveal what a caller knows but must not say.
+OPENERS_RULE = (
+    "Open by asking about the buyer's goals, without presuming a need. "
+    "Never mention page visits, docs reading, activity counts or dates. "
+    "Only a trial that they started themselves may come up."
+)
+
 # One account on one weekly list: the grain of every snapshot mart.
 ACCOUNT_RUN = ["organization_id", "run_date"]

@@ -15,6 +15,7 @@ from callsheet.plans import (
     metrics,
     quality,
     refresh,
+    release,
     reviews,
     run_logs,
     sales,
@@ -23,12 +24,11 @@ from callsheet.plans import (
     weekly_sync,
 )
 
-_MODULES = (
-    analyses, briefs, events, ingest, metrics, quality, refresh, reviews, run_logs, sales, scores, syncs, weekly_sync
-)
+_REPORTS = (analyses, metrics, quality, reviews, run_logs, sales)
+_BUILDS = (briefs, events, ingest, refresh, release, scores, syncs, weekly_sync)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_REPORTS, *_BUILDS)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }

@@ -44,12 +44,14 @@ def synced_runs(export: StoredMarts) -> list[tuple]:
             "scale",
         ),
         (["review"], "enough_evidence"),
+        (["show-brief"], "You started a trial with us."),
     ],
 )
 def test_questions_are_answered_from_the_export(out, capsys, command, shown):
     assert main([*command, "--out", str(out)]) == 0
     printed = capsys.readouterr().out
     assert shown in printed and "v0, unvalidated" in printed
+    assert ("Never mention page visits" in printed) == (command[0] in ("call-list", "explain"))
 
 
 def test_a_result_that_is_too_long_to_print_is_saved_whole(spark, out, capsys):
@@ -70,11 +72,13 @@ def test_bad_requests_are_refused(out, example_dir):
 
 
 def test_the_scorecard_reads_the_record_that_the_brief_left(spark, out):
-    assert main(["scorecard", "--records", str(out / "brief/run_records/2026-08-24"), "--out", str(out)]) == 0
-    assert tuples(read_csv(spark, str(out / "scorecard.csv")), "session", "met_goal") == [("monday-brief", "true")]
+    assert main(["scorecard", "--records", str(out / "brief"), "--out", str(out)]) == 0
+    (written,) = Warehouse(spark, str(out)).folders("scorecard.csv")
+    assert tuples(read_csv(spark, written), "session", "met_goal") == [("monday-brief", "true")]
 
 
 def test_the_published_answers_agree(spark, out):
+    assert Warehouse(spark, str(out / "checks")).runs("answer_checks") == [date(2026, 8, 24)]
     assert main(["verify", "--out", str(out)]) == 0
     compared = Warehouse(spark, str(out / "checks")).read("answer_reconciliation")
     shown = ("organization_id", "ready_to_call", "quadrant_change", "usage_change", "score_label")
