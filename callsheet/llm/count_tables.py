@@ -10,13 +10,14 @@ text is a hot key: however frequent it is, it adds one entry per block to one sh
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from functools import cache, reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -24,9 +25,12 @@ from callsheet.functions.frames import materialize
 
 BLOCKS = "block long, entries binary"
 _PARCELS = f"{BLOCKS}, sender long"
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 6
+_NO_SENDER = -1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+Entries = Sequence[np.ndarray]
+
 
 class Layout(NamedTuple):
     n_keys: int
@@ -39,69 +43,129 @@ class CountTable(NamedTuple):
     layout: Layout
 
 
-class Lookup(NamedTuple):
-    """The keys that a block wants from a table, as a function of the block's entries."""
-
-    table: CountTable
-    keys_of: Callable[[np.ndarray], np.ndarray]
+class Answers(NamedTuple):
+    """Stored parcels with a table's values for the keys that each of so many blocks sent, in the order it sent them."""
 
+    parcels: DataFrame
+    keys_of: Callable[[np.ndarray], Entries]
+    layout: Layout
+    n_blocks: int
 
-def pack(entries: np.ndarray) -> bytes:
-    """Compress entries. Like bytes of a row go together, and the high bytes that it never uses are left out."""
-    widths = [(int(largest).bit_length() + 7) // 8 for largest in entries.max(axis=1, initial=0)]
-    digits = np.ascontiguousarray(entries, "<i8").view(np.uint8).reshape(*entries.shape, 8)
-    body = b"".join(row[:, :width].T.tobytes() for row, width in zip(digits, widths))
-    return entries.shape[1].to_bytes(4) + bytes([len(widths), *widths]) + pa.compress(body, "zstd", asbytes=True)
 
+def pack(entries: Entries, starts: Sequence[int] = (0,)) -> pa.Array:
+    """Compress entries, none of them negative, into one value for each run that begins at one of ``starts``.
 
-def unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_py()
-    size, widths = int.from_bytes(data[:4]), data[5 : 5 + data[4]]
-    body = pa.decompress(data[5 + len(widths) :], size * sum(widths), "zstd", asbytes=True)
-    planes = iter(np.frombuffer(body, np.uint8).reshape(sum(widths), size))
-    digits = np.zeros((len(widths), size, 8), np.uint8)
-    for row, width in zip(digits, widths):
-        for place in range(width):
-            row[:, place] = next(planes)
-    return digits.view("<i8")[:, :, 0]
+    The like bytes of a row go together, without those that it never uses, and a sorted row goes as its steps.
+    """
+    formats, planes, starts = bytearray([len(entries)]), [], list(starts)
+    restarts = starts if len(entries[0]) else []
+    for row in entries:
+        steps = np.diff(row, prepend=0)
+        steps[restarts] = row[restarts]
+        is_sorted = bool(steps.min(initial=0) == 0)
+        numbers = np.ascontiguousarray(steps if is_sorted else row, "<i8")
+        width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+        formats.append(2 * width + is_sorted)
+        planes += [numbers.view(np.uint8)[place::8] for place in range(width)]
+    planes = np.array(planes, np.uint8).reshape(len(planes), len(entries[0]))
+    runs, compress = pairwise([*starts, len(entries[0])]), zstandard.ZstdCompressor(1).compress
+    packs = [(end - start).to_bytes(4) + formats + compress(planes[:, start:end].tobytes()) for start, end in runs]
+    return pa.array(packs, pa.binary())
+
+
+def _ends(packs: list[bytes]) -> list[int]:
+    return list(accumulate((int.from_bytes(packed[:4]) for packed in packs), initial=0))
+
+
+@cache
+def _planes_and_sorted_rows(formats: bytes) -> tuple[list[int], list[int]]:
+    planes = [8 * row + place for row, number in enumerate(formats) for place in range(number // 2)]
+    return planes, [row for row, number in enumerate(formats) if number % 2]
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, n_rows: int = 0) -> np.ndarray:
+    """The entries in a column of packed ones, side by side. ``n_rows`` gives an empty column its shape."""
+    packs, decompress = column.to_pylist(), zstandard.ZstdDecompressor().decompress
+    n_rows, ends = packs[0][4] if packs else n_rows, _ends(packs)
+    planes, filled, stepped = np.zeros((8 * n_rows, ends[-1]), np.uint8), set(), []
+    for packed, (start, end) in zip(packs, pairwise(ends)):
+        used, sorted_rows = _planes_and_sorted_rows(packed[5 : 5 + n_rows])
+        body = np.frombuffer(decompress(packed[5 + n_rows :]), np.uint8)
+        planes[used, start:end] = body.reshape(len(used), end - start)
+        filled.update(used)
+        stepped += [(row, slice(start, end)) for row in sorted_rows]
+    entries = np.zeros((n_rows, ends[-1]), "<i8")
+    for plane in filled:
+        entries.view(np.uint8)[plane // 8, plane % 8 :: 8] = planes[plane]
+    for run in stepped:
+        entries[run].cumsum(out=entries[run])
+    return entries
+
+
+def _digits(keys: Entries, bits: int) -> Iterator[np.ndarray]:
+    """The keys as long numbers, in digits of so many bits, the lowest digit first."""
+    digit, used = 0, 0
+    for row in keys[::-1]:
+        width = int(row.max(initial=0)).bit_length()
+        digit, used = (row << used | digit) if used else row, used + width
+        if used > bits:
+            yield digit & (1 << bits) - 1
+            used -= bits
+            digit = row >> width - used
+    yield digit
 
 
-def _group(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _group(keys: Entries) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, equal ones staying as they are, and whether each is the first of its kind.
 
-    Sorting numbers that carry their place in the low bits is several times faster than ``np.lexsort``.
+    Sorting digits that carry their place in the low bits is several times faster than ``np.lexsort``.
     """
-    places = order = np.arange(len(keys[0]))
+    places, order = np.arange(len(keys[0]), dtype=np.int32), None
     bits = len(places).bit_length()
-    for row in keys[::-1]:
-        marked = row[order] << bits | places
+    digits = list(_digits(keys, 63 - bits))
+    for digit in digits:
+        marked = digit.copy() if order is None else digit.take(order)
+        marked <<= bits
+        marked |= places
         marked.sort()
-        order = order[marked & (1 << bits) - 1]
+        moves = marked & (1 << bits) - 1
+        order = moves if order is None else order.take(moves)
     is_first = places == 0
-    for row in keys:
-        ordered = row[order]
+    for ordered in [marked >> bits, *(digit.take(order) for digit in digits[:-1])]:
         is_first[1:] |= ordered[1:] != ordered[:-1]
     return order, is_first
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    mixed = reduce(lambda before, row: (before + row.view(np.uint64)) * _ODD, keys, np.uint64(0))
+def _group_numbers(order: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_first) - 1
+    return numbers
+
+
+def _shard_of(keys: Entries, n_shards: int) -> np.ndarray:
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for row in keys:
+        mixed += row.view(np.uint64)
+        mixed *= _ODD
     return ((mixed >> 32) * n_shards >> 32).view(np.int64)
 
 
-def _summed(entries: np.ndarray, order: np.ndarray, is_first: np.ndarray, n_keys: int) -> np.ndarray:
-    starts = np.flatnonzero(is_first)
-    sums = [np.add.reduceat(row[order], starts) if row.any() else row[: len(starts)] for row in entries[n_keys:]]
-    return np.vstack([entries[:n_keys].take(order[starts], axis=1), *sums])
+def _summed(entries: Entries, order: np.ndarray, is_first: np.ndarray, n_keys: int) -> Entries:
+    """One entry per key. Most keys occur once, so only the others' values are added to those of the first."""
+    firsts, repeats = order.compress(is_first), np.flatnonzero(~is_first)
+    distinct = [row.take(firsts) for row in entries]
+    for sums, row in zip(distinct[n_keys:], entries[n_keys:]):
+        np.add.at(sums, repeats - np.arange(1, len(repeats) + 1), row.take(order.take(repeats)))
+    return distinct
 
 
-def _deal(sender: int, entries: np.ndarray, layout: Layout) -> pa.Table:
+def _deal(sender: int, entries: Entries, layout: Layout) -> pa.Table:
     """A parcel for each shard, with the distinct keys that belong there in sorted order, and their summed values."""
     keys = entries[: layout.n_keys]
     distinct = _summed(entries, *_group([_shard_of(keys, layout.n_shards), *keys]), layout.n_keys)
     shards = _shard_of(distinct[: layout.n_keys], layout.n_shards)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    parcels = pa.array([pack(distinct[:, start:end]) for start, end in pairwise([*starts, len(shards)])], pa.binary())
+    parcels = pack(distinct, starts.tolist())
     return pa.table({"block": shards[starts], "entries": parcels, "sender": np.full(len(starts), sender)})
 
 
@@ -111,84 +175,100 @@ def _grouped(rows: DataFrame, n_blocks: int, *keys: str) -> GroupedData:
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
-def _replies(blocks: DataFrame, n_blocks: int, lookup: Lookup) -> DataFrame:
-    """For each parcel of keys that a block sends to a shard, a parcel with just their values, in the same order."""
-    (shards, layout), keys_of = lookup
-
-    def ask(block: pa.Table, entries: np.ndarray) -> pa.Table:
-        return _deal(block["block"][0].as_py(), keys_of(entries), layout)
-
-    def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
-        # The last entry is no real one. Its values, all 0, are those of any key that the table lacks.
-        nothing = np.zeros((layout.n_keys + layout.n_values, 1), np.int64)
-        keys, values = np.split(np.hstack([*map(unpack, shard["entries"]), nothing]), [layout.n_keys])
-        asked = [keys, *map(unpack, requests["entries"])]
-        order, is_first = _group(np.hstack(asked))
-        places = np.empty_like(order)
-        places[order] = order[is_first][np.cumsum(is_first) - 1]
-        ends = np.cumsum([parcel.shape[1] for parcel in asked])
-        found = [pack(values.take(places[start:end], axis=1, mode="clip")) for start, end in pairwise(ends)]
-        return pa.table(
-            {"block": requests["sender"], "entries": pa.array(found, pa.binary()), "sender": requests["block"]}
-        )
-
-    # A table that is small beside those who ask is repeated, so that no copy of a shard gets over two blocks of keys.
-    copies = max(1, n_blocks // layout.n_shards)
-    repeated = shards.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
-    requests = map_blocks(blocks, ask, _PARCELS).withColumn("copy", F.pmod(F.xxhash64("sender"), F.lit(copies)))
-    sides = [_grouped(side, copies * layout.n_shards, "block", "copy") for side in (repeated, requests)]
-    return materialize(sides[0].cogroup(sides[1]).applyInArrow(answer, _PARCELS))
+def _reply(parcels: pa.Table, values: Entries) -> pa.Table:
+    """To the sender of each parcel, the values of its keys."""
+    replies = pack(values, _ends(parcels["entries"].to_pylist())[:-1])
+    return pa.table({"block": parcels["sender"], "entries": replies, "sender": parcels["block"]})
 
 
 def map_blocks(
-    blocks: DataFrame, work: Callable[..., pa.Table], schema: str, lookups: Sequence[Lookup] = ()
+    blocks: DataFrame, work: Callable[..., pa.Table], schema: str, answers: Sequence[Answers] = ()
 ) -> DataFrame:
-    """Call ``work`` on each stored block: with its row, its entries, and per lookup the values of the keys it wants."""
+    """Call ``work`` on each stored block: with its row, its entries, and from each answer the values of its keys."""
+    asked = [(answer.keys_of, answer.layout) for answer in answers]
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, packed in enumerate(batch["entries"]):
-                yield from work(pa.table(batch.slice(row, 1)), unpack(packed)).to_batches()
-
-    if not lookups:
-        return blocks.mapInArrow(each_block, schema)
-    wanted, n_blocks = [(keys_of, table.layout.n_shards) for table, keys_of in lookups], blocks.count()
+            for block in (pa.table(batch.slice(row, 1)) for row in range(len(batch))):
+                yield from work(block, unpack(block["entries"])).to_batches()
 
     def with_values(block: pa.Table, replies: pa.Table) -> pa.Table:
-        entries, found = unpack(block["entries"][0]), []
-        for number, (keys_of, n_shards) in enumerate(wanted):
-            keys = keys_of(entries)
-            order, is_first = _group([_shard_of(keys, n_shards), *keys])
-            places = np.empty_like(order)
-            places[order] = np.cumsum(is_first) - 1
-            parcels = replies.filter(pc.equal(replies["lookup"], number)).sort_by("sender")["entries"]
-            found.append(np.hstack(list(map(unpack, parcels))).take(places, axis=1))
+        entries, found = unpack(block["entries"]), []
+        for number, (keys_of, layout) in enumerate(asked):
+            keys = keys_of(entries)[: layout.n_keys]
+            places = _group_numbers(*_group([_shard_of(keys, layout.n_shards), *keys]))
+            parcels = replies.filter(pc.equal(replies["answer"], number)).sort_by("sender")
+            found.append(unpack(parcels["entries"], layout.n_values).take(places, axis=1))
         return work(block, entries, *found)
 
-    replies = [_replies(blocks, n_blocks, lookup).withColumn("lookup", F.lit(n)) for n, lookup in enumerate(lookups)]
-    sides = [_grouped(side, n_blocks, "block") for side in (blocks, reduce(DataFrame.union, replies))]
+    if not answers:
+        return blocks.mapInArrow(each_block, schema)
+    replies = [answer.parcels.withColumn("answer", F.lit(number)) for number, answer in enumerate(answers)]
+    sides = [_grouped(side, answers[0].n_blocks, "block") for side in (blocks, reduce(DataFrame.union, replies))]
     return sides[0].cogroup(sides[1]).applyInArrow(with_values, schema)
 
 
-def tally(
-    blocks: DataFrame,
-    entries_of: Callable[..., np.ndarray],
-    layout: Layout,
-    lookups: Sequence[Lookup] = (),
-    onto: DataFrame | None = None,
+def _send(
+    blocks: DataFrame, entries_of: Callable[..., Entries], layout: Layout, answers: Sequence[Answers] = ()
 ) -> DataFrame:
-    """The shards of a table that sums, by key, what ``entries_of`` makes of each block's entries and looked-up values.
+    def deal(block: pa.Table, *given: np.ndarray) -> pa.Table:
+        return _deal(block["block"][0].as_py(), entries_of(*given), layout)
 
-    ``onto`` are shards of the same layout, to which the sums are added.
-    """
+    return map_blocks(blocks, deal, _PARCELS, answers)
 
-    def send(block: pa.Table, *given: np.ndarray) -> pa.Table:
-        return _deal(block["block"][0].as_py(), entries_of(*given), layout)
+
+def look_up(blocks: DataFrame, keys_of: Callable[[np.ndarray], Entries], table: CountTable) -> Answers:
+    """Find the keys that ``keys_of`` makes of each stored block's entries. A key that the table lacks has zeros."""
+    layout, n_keys, n_blocks = table.layout, table.layout.n_keys, blocks.count()
+
+    def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
+        stored = unpack(shard["entries"], n_keys + layout.n_values)
+        numbers = _group_numbers(*_group(np.hstack([stored[:n_keys], unpack(requests["entries"], n_keys)])))
+        values = np.zeros((layout.n_values, len(numbers)), np.int64)
+        values[:, numbers[: stored.shape[1]]] = stored[n_keys:]
+        return _reply(requests, values.take(numbers[stored.shape[1] :], axis=1))
+
+    # A table that is small beside those who ask is repeated, so that a copy of a shard gets about one block of keys.
+    copies = max(1, n_blocks // layout.n_shards)
+    repeated = table.shards.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
+    requests = _send(blocks, keys_of, layout).withColumn("copy", F.pmod(F.xxhash64("sender"), F.lit(copies)))
+    sides = [_grouped(side, copies * layout.n_shards, "block", "copy") for side in (repeated, requests)]
+    return Answers(materialize(sides[0].cogroup(sides[1]).applyInArrow(answer, _PARCELS)), keys_of, layout, n_blocks)
+
+
+def tally(blocks: DataFrame, entries_of: Callable[..., Entries], layout: Layout, *answers: Answers) -> DataFrame:
+    """The shards of a table that sums, by key, what ``entries_of`` makes of each block's entries and answers."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        entries = np.hstack(list(map(unpack, parcels["entries"])))
+        entries = unpack(parcels["entries"])
         summed = _summed(entries, *_group(entries[: layout.n_keys]), layout.n_keys)
-        return pa.table({"block": parcels["block"][:1], "entries": [pack(summed)]})
+        return pa.table({"block": parcels["block"][:1], "entries": pack(summed)})
+
+    return _grouped(_send(blocks, entries_of, layout, answers), layout.n_shards, "block").applyInArrow(add_up, BLOCKS)
+
 
-    parcels = map_blocks(blocks, send, _PARCELS, lookups).drop("sender")
-    return _grouped(parcels.union(onto) if onto else parcels, layout.n_shards, "block").applyInArrow(add_up, BLOCKS)
+def count_and_tell(
+    blocks: DataFrame,
+    entries_of: Callable[[np.ndarray], Entries],
+    n_keys: int,
+    store: Callable[[DataFrame], DataFrame],
+    recode: Callable[[np.ndarray, int, int], np.ndarray] | None = None,
+) -> tuple[CountTable, Answers]:
+    """Sum one value by key into a table with a shard per block, and in the same pass tell the blocks their keys' sums.
+
+    Keys whose sum is 0 are not stored. ``recode`` may replace a shard's sums, given its number and that of all shards.
+    """
+    layout = Layout(n_keys, n_values=1, n_shards=max(1, blocks.count()))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        entries, shard = unpack(parcels["entries"]), parcels["block"][0].as_py()
+        groups = _group(entries[:n_keys])
+        *keys, sums = _summed(entries, *groups, n_keys)
+        sums = recode(sums, shard, layout.n_shards) if recode else sums
+        stored = {"block": [shard], "entries": pack([row[sums > 0] for row in (*keys, sums)]), "sender": [_NO_SENDER]}
+        return pa.concat_tables([pa.table(stored), _reply(parcels, [sums.take(_group_numbers(*groups))])])
+
+    rows = store(_grouped(_send(blocks, entries_of, layout), layout.n_shards, "block").applyInArrow(add_up, _PARCELS))
+    is_shard = F.col("sender") == _NO_SENDER
+    answers = Answers(rows.where(~is_shard), entries_of, layout, layout.n_shards)
+    return CountTable(rows.where(is_shard).drop("sender"), layout), answers

@@ -12,19 +12,31 @@ stored as one partitioned table per length, and is never broadcast.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize, scratch_scope
 from callsheet.llm.batches import split_words, text_slices
-from callsheet.llm.count_tables import BLOCKS, CountTable, Layout, Lookup, map_blocks, pack, tally, unpack
+from callsheet.llm.count_tables import (
+    BLOCKS,
+    Answers,
+    CountTable,
+    Entries,
+    Layout,
+    count_and_tell,
+    look_up,
+    map_blocks,
+    pack,
+    tally,
+    unpack,
+)
 from callsheet.session import session_settings
 
 UNKNOWN, END, FIRST_WORD = range(3)
@@ -32,11 +44,14 @@ UNKNOWN, END, FIRST_WORD = range(3)
 HIGHEST_DISCOUNTED = 5
 # Discounts are whole numbers of these parts of a count, so that their sums are exact in any order.
 PARTS = 2**10
-# A task needs about 40 times this much memory. Larger blocks make fewer and fuller parcels.
+# A task needs about 40 times this much memory. Every block sends every shard a parcel, so for terabytes of text
+# choose the largest blocks that the executors can hold.
 BLOCK_BYTES = 6 * 2**20
 # Every step ends in a stored table, so its shuffle files can go at once.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TEXT_BLOCKS = f"{BLOCKS}, doc_ids array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_MATCHED_BLOCKS = f"{BLOCKS}, scores array<struct<{_SCORES}>>"
 
 
 class Discounts(NamedTuple):
@@ -54,15 +69,16 @@ class Discounts(NamedTuple):
 
 
 class KatzModel(NamedTuple):
-    """``vocabulary`` gives each word a number, and ``tables`` holds the n-grams of length 1, 2 and so on.
+    """``vocabulary`` gives each word a number, and the lists hold what is known of lengths 1, 2 and so on.
 
-    An n-gram has three values: its count, and its backoff weight as two exact sums over the tokens seen after it.
-    These are the parts that they freed, and the parts that they keep after the next shorter context.
+    A context's backoff weight is stored as two exact sums over the tokens seen after it: the parts that they freed, and
+    the parts that they keep after the next shorter context.
     """
 
     vocabulary: CountTable
-    tables: list[CountTable]
-    discounts: list[Discounts]
+    counts: Sequence[CountTable]
+    discounts: Sequence[Discounts]
+    backoffs: Sequence[CountTable]
 
 
 def good_turing(n_with_count: Sequence[int]) -> np.ndarray:
@@ -80,15 +96,18 @@ def good_turing(n_with_count: Sequence[int]) -> np.ndarray:
     return np.array([0, *np.clip(np.rint(freed * PARTS), 1, counts * PARTS - 1), 1], np.int64)
 
 
-def _split_texts(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Stored blocks of whole texts. The entries are their distinct words, and ``codes`` says which stands where."""
+def _split_texts(docs: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
+    """Stored blocks of whole texts, whose entries are their distinct words.
+
+    ``codes`` says which word stands where, and whether it is learned from.
+    """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             done = 0
             for texts in text_slices(batch["text"], block_bytes // 8):
-                held.append(pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(texts)), "text": texts}))
+                held.append(batch.slice(done, len(texts)).set_column(0, "text", texts))
                 done += len(texts)
                 if sum(part.nbytes for part in held) >= block_bytes:
                     yield pa.concat_batches(held)
@@ -102,52 +121,44 @@ def _split_texts(docs: DataFrame, block_bytes: int) -> DataFrame:
             # The end has the code 0, and is spelt as no word is.
             spellings = [b"", *words.vocabulary.cast(pa.binary()).to_numpy(False)]
             codes = np.insert(words.codes + 1, np.cumsum(words.counts), 0)
+            learned = np.repeat(block["learned"].to_numpy(), words.counts + 1)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), "<u8").view("<u4").reshape(-1, 2).T
-            entries = np.vstack([hashes, np.bincount(codes)])
+            entries = [*hashes.astype(np.int64), np.bincount(codes)]
             doc_ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
-            yield pa.record_batch({"entries": [pack(entries)], "codes": [pack(codes[None])], "doc_ids": doc_ids})
+            yield pa.record_batch({"entries": pack(entries), "codes": pack([codes, learned]), "doc_ids": doc_ids})
             pa.default_memory_pool().release_unused()
 
-    narrow = docs.select(F.col("doc_id").cast("long"), "text")
+    narrow = docs.select("text", F.col("doc_id").cast("long"), F.when(learn_from, 1).otherwise(0).alias("learned"))
     blocks = narrow.mapInArrow(split, "entries binary, codes binary, doc_ids array<long>")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _number_words(texts: DataFrame, layout: Layout) -> DataFrame:
-    """The shards of the vocabulary. Each numbers its words by falling count, so frequent words take few bytes."""
-
-    def number(shard: pa.Table, entries: np.ndarray) -> pa.Table:
-        ranks = np.argsort(np.argsort(-entries[-1], kind="stable"))
-        entries[-1] = FIRST_WORD + ranks * layout.n_shards + shard["block"][0].as_py()
-        return pa.table({"block": shard["block"], "entries": [pack(entries)]})
-
-    return map_blocks(materialize(tally(texts, lambda words: words, layout)), number, BLOCKS)
+def _word_numbers(counts: np.ndarray, shard: int, n_shards: int) -> np.ndarray:
+    """Each shard of the vocabulary numbers its words by falling count, so that frequent words take few bytes."""
+    return FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * n_shards + shard
 
 
-def _tokens(texts: DataFrame, vocabulary: CountTable) -> DataFrame:
-    """The same blocks, with their tokens in reading order as entries."""
+def _tokens(texts: DataFrame, numbers: Answers) -> DataFrame:
+    """The same blocks with two rows of entries: their tokens in reading order, and whether each is learned from."""
 
-    def spell_out(block: pa.Table, words: np.ndarray, numbers: np.ndarray) -> pa.Table:
-        numbers[0, 0] = END
-        tokens = numbers.take(unpack(block["codes"][0]))
-        return pa.table({"block": block["block"], "entries": [pack(tokens)], "doc_ids": block["doc_ids"]})
+    def spell_out(block: pa.Table, words: np.ndarray, found: np.ndarray) -> pa.Table:
+        codes, learned = unpack(block["codes"])
+        tokens = np.append(END, found[0, 1:]).take(codes)
+        return pa.table({"block": block["block"], "entries": pack([tokens, learned]), "doc_ids": block["doc_ids"]})
 
-    return map_blocks(texts, spell_out, f"{BLOCKS}, doc_ids array<long>", [Lookup(vocabulary, lambda words: words[:2])])
+    return map_blocks(texts, spell_out, _TEXT_BLOCKS, [numbers])
 
 
-def _ngrams(length: int, tokens: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each token. Before the first text comes the end of the last."""
-    return np.vstack([np.roll(tokens, back) for back in reversed(range(length))])
+def _ngrams(length: int, entries: np.ndarray) -> Entries:
+    """The n-gram that ends at each token of a block. Before the first text comes the end of the last."""
+    tokens = np.pad(entries[0], (length - 1, 0), "wrap")
+    return [tokens[start : start + entries.shape[1]] for start in range(length)]
 
 
-def _count(blocks: DataFrame, layout: Layout) -> DataFrame:
-    def within_texts(tokens: np.ndarray) -> np.ndarray:
-        ngrams = _ngrams(layout.n_keys, tokens)
-        entries = np.pad(ngrams.compress((ngrams[1:-1] != END).all(axis=0), axis=1), ((0, layout.n_values), (0, 0)))
-        entries[layout.n_keys] = 1
-        return entries
-
-    return tally(blocks, within_texts, layout)
+def _occurrences(length: int, entries: np.ndarray) -> Entries:
+    """Those n-grams, each counting 1 if it lies within one text that is learned from."""
+    ngrams = _ngrams(length, entries)
+    return [*ngrams, reduce(lambda counted, inner: counted * (inner != END), ngrams[1:-1], entries[1])]
 
 
 def _discounts(table: CountTable) -> Discounts:
@@ -166,64 +177,112 @@ def _discounts(table: CountTable) -> Discounts:
     return Discounts(freed, int(n.sum()), int(totals.sum()), int(n @ freed.take(range(n_classes), mode="clip")))
 
 
-def _add_backoff(contexts: CountTable, longer: CountTable, of_contexts: Discounts, of_longer: Discounts) -> DataFrame:
-    """The shards of ``contexts`` with the two sums of their backoff weights, taken over the ``longer`` n-grams."""
-    length = longer.layout.n_keys
+def _backoff_sums(ngrams: CountTable, shorter: CountTable, of_ngrams: Discounts, of_shorter: Discounts) -> CountTable:
+    """The stored sums behind the backoff weight of every context of the ``ngrams``."""
+    length = ngrams.layout.n_keys
+    layout = Layout(length - 1, n_values=2, n_shards=ngrams.layout.n_shards)
+
+    def terms(entries: np.ndarray, suffixes: np.ndarray) -> Entries:
+        return [*entries[: length - 1], of_ngrams.split(entries[length])[1], of_shorter.split(suffixes[0])[0]]
+
+    with scratch_scope(ngrams.shards.sparkSession) as keep:
+        suffix_counts = look_up(ngrams.shards, lambda entries: entries[1:length], shorter)
+        return CountTable(keep(tally(ngrams.shards, terms, layout, suffix_counts)), layout)
+
+
+def _longest_match(counts: Sequence[np.ndarray], discounts: Sequence[Discounts]) -> np.ndarray:
+    """Each token's discounted share of the longest context that it was seen after.
+
+    ``counts`` are those of the n-grams that end at the tokens, from length 1 up. So a context's is one token back.
+    """
+    is_seen, kept, of_length = counts[-1] > 0, discounts[-1].split(counts[-1])[0], discounts[-1]
+    if len(counts) > 1:
+        shorter = _longest_match(counts[:-1], discounts[:-1])
+        return np.divide(kept, PARTS * np.roll(counts[-2], 1), out=shorter, where=is_seen)
+    if not of_length.n_total:
+        return np.ones(len(is_seen))
+    return np.where(is_seen, kept, of_length.freed_total) / (PARTS * of_length.n_total)
+
+
+def _match(blocks: DataFrame, counts: Sequence[Answers], discounts: Sequence[Discounts]) -> DataFrame:
+    """Per block, its ``scores`` before any backoff weight, and as entries the tokens that had to back off.
 
-    def sums(entries: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-        freed, covered = of_longer.split(entries[length])[1], of_contexts.split(suffixes[0])[0]
-        return np.vstack([entries[: length - 1], np.zeros_like(freed), freed, covered])
+    Their rows are: the context, its counts from length 1 up, the length of the longest match, and the text.
+    """
 
-    suffixes = Lookup(contexts, lambda entries: entries[1:length])
-    return tally(longer.shards, sums, contexts.layout, [suffixes], onto=contexts.shards)
+    def match(block: pa.Table, entries: np.ndarray, *found: np.ndarray) -> pa.Table:
+        seen, starts = [values[0] for values in found], np.flatnonzero(np.roll(entries[0], 1) == END)
+        per_token = {
+            "n_tokens": np.ones_like(seen[0]),
+            "n_known": np.sign(seen[0]),
+            "base_score": np.log10((seen[0] + 1) / (discounts[0].n_total + discounts[0].n_distinct + 1)),
+            "score": np.log10(_longest_match(seen, discounts)),
+        }
+        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+        per_text = pa.record_batch({"doc_id": block["doc_ids"][0].values, **sums}).to_struct_array()
+        missed = np.flatnonzero(seen[-1] == 0)
+        pending = [
+            *(words[missed] for words in _ngrams(len(seen), entries)[:-1]),
+            *(of_length[missed - 1] for of_length in seen[:-1]),
+            sum(np.sign(of_length[missed]) for of_length in seen),
+            starts.searchsorted(missed, "right") - 1,
+        ]
+        scores = pa.ListArray.from_arrays([0, len(starts)], per_text)
+        return pa.table({"block": block["block"], "entries": pack(pending), "scores": scores})
+
+    return map_blocks(blocks, match, _MATCHED_BLOCKS, counts)
+
+
+def _back_off(matched: DataFrame, model: KatzModel) -> DataFrame:
+    """The stored scores, after each token has paid the weight of every context that it was not seen after."""
+    longest, n_total = len(model.backoffs), model.discounts[0].n_total
+
+    def context(length: int, pending: np.ndarray) -> Entries:
+        return pending[longest - length : longest]
+
+    def finish(block: pa.Table, pending: np.ndarray, *sums: np.ndarray) -> pa.Table:
+        *context_counts, longest_match, text = pending[longest:]
+        totals, log_weights = [np.full(len(text), n_total), *context_counts], np.zeros(len(text))
+        for length, (freed, covered) in enumerate(sums, 1):
+            # A context that nothing ever followed has the weight 1.
+            at = np.flatnonzero((longest_match <= length) & (freed > 0))
+            left_by_shorter = (PARTS * totals[length - 1][at] - covered[at]) / totals[length - 1][at]
+            log_weights[at] += np.log10(freed[at] / totals[length][at] / left_by_shorter)
+        scores = pa.Table.from_struct_array(block["scores"][0].values)
+        score = scores["score"].to_numpy() + np.bincount(text, log_weights, len(scores))
+        return scores.drop_columns("score").append_column("score", [score])
+
+    with scratch_scope(matched.sparkSession) as keep:
+        sums = [look_up(matched, partial(context, length), table) for length, table in enumerate(model.backoffs, 1)]
+        scores = keep(map_blocks(matched, finish, _SCORES, sums))
+    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def train_katz(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> KatzModel:
-    """Count all n-grams of up to ``order`` tokens in every whole ``text``, and store them with their backoff weights.
+def train_and_score(
+    docs: DataFrame, learn_from: Column | None = None, order: int = 3, block_bytes: int = BLOCK_BYTES
+) -> tuple[KatzModel, DataFrame]:
+    """A model of the whole texts for which ``learn_from`` is true, by default all, and ``score_texts`` of every row.
 
-    A null text is an empty one, which is an end alone. Repeated rows count as often as they occur. Without any row, the
-    model knows no token and gives every text the probability 1. The result does not depend on how rows are partitioned.
+    All n-grams of up to ``order`` tokens are counted, in the same shuffle that tells each text their counts. Repeated
+    rows count as often as they occur. With nothing to learn from, the model knows no token and gives every text the
+    probability 1. The result does not depend on how rows are partitioned.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark = docs.sparkSession
-    with session_settings(spark, _SETTINGS), scratch_scope(spark) as keep_in_model:
+    spark, lengths = docs.sparkSession, range(1, order + 1)
+    with session_settings(spark, _SETTINGS):
         with scratch_scope(spark) as keep:
-            texts = _split_texts(docs, block_bytes)
-            words = Layout(n_keys=2, n_values=1, n_shards=max(1, texts.count()))
-            vocabulary = CountTable(keep_in_model(_number_words(texts, words)), words)
-            blocks = keep(_tokens(texts, vocabulary).drop("doc_ids"))
-
-        # The longest n-grams are nobody's context, so they have a count only.
-        longest = Layout(order, 1, words.n_shards)
-        tables = [CountTable(keep_in_model(_count(blocks, longest)), longest)]
-        discounts = [_discounts(tables[0])]
-        for length in range(order - 1, 0, -1):
-            layout = Layout(length, 3, words.n_shards)
-            with scratch_scope(spark):
-                counted = CountTable(materialize(_count(blocks, layout)), layout)
-                discounts.insert(0, _discounts(counted))
-                tables.insert(0, CountTable(keep_in_model(_add_backoff(counted, tables[0], *discounts[:2])), layout))
-    return KatzModel(vocabulary, tables, discounts)
-
-
-def _probabilities(found: Sequence[np.ndarray], discounts: Sequence[Discounts]) -> np.ndarray:
-    """Each token's probability, given for each length from 1 up the values of the n-gram that ends at it."""
-    counts, unigrams = found[-1][0], discounts[0]
-    kept = discounts[-1].split(counts)[0]
-    if not unigrams.n_total:
-        return np.ones(len(counts))
-    if len(found) == 1:
-        return np.where(counts > 0, kept, unigrams.freed_total) / (PARTS * unigrams.n_total)
-
-    # A token's context is the shorter n-gram that ends just before it. One that nothing ever followed has the weight 1.
-    probabilities = _probabilities(found[:-1], discounts[:-1])
-    total, freed, covered = np.roll(found[-2], 1, axis=1)
-    unseen = np.flatnonzero((counts == 0) & (freed > 0))
-    shorter_total = found[-3][0, unseen - 1] if len(found) > 2 else unigrams.n_total
-    left_by_shorter = (PARTS * shorter_total - covered[unseen]) / shorter_total
-    probabilities[unseen] *= freed[unseen] / total[unseen] / left_by_shorter
-    return np.divide(kept, PARTS * total, out=probabilities, where=counts > 0)
+            with scratch_scope(spark) as keep_tokens:
+                texts = _split_texts(docs, F.lit(True) if learn_from is None else learn_from, block_bytes)
+                vocabulary, numbers = count_and_tell(texts, lambda words: words, 2, keep, _word_numbers)
+                blocks = keep_tokens(_tokens(texts, numbers))
+            counts, told = zip(*[count_and_tell(blocks, partial(_occurrences, n), n, keep) for n in lengths])
+            discounts = list(map(_discounts, counts))
+            matched = keep(_match(blocks, told, discounts))
+        # The longest contexts go first, as they need the most room on the way.
+        backoffs = [_backoff_sums(counts[n], counts[n - 1], discounts[n], discounts[n - 1]) for n in lengths[-2::-1]]
+        model = KatzModel(vocabulary, counts, discounts, backoffs[::-1])
+        return model, _back_off(matched, model)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -232,36 +291,26 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     ``score`` is that under the model, in which all unknown words are one token, and ``perplexity`` is its mean per
     token as a number of choices. ``base_score`` is that under word counts plus one, to compare with.
 
-    A null text is an empty one. Repeated rows and null ids each get their row, an empty table gives none, and other
-    columns are not read. A text is never cut, so one that is longer than ``block_bytes`` makes a block that large.
+    A null text is an empty one, which is an end alone. Repeated rows and null ids each get their row, an empty table
+    gives none, and other columns are not read. A text is never cut, so one over ``block_bytes`` makes a larger block.
     """
-    spark, discounts = docs.sparkSession, model.discounts
-
-    def score(block: pa.Table, tokens: np.ndarray, *found: np.ndarray) -> pa.Table:
-        counts, starts = found[0][0], np.flatnonzero(np.roll(tokens, 1) == END)
-        per_token = {
-            "n_tokens": np.ones_like(counts),
-            "n_known": np.sign(counts),
-            "base_score": np.log10((counts + 1) / (discounts[0].n_total + discounts[0].n_distinct + 1)),
-            "score": np.log10(_probabilities(found, discounts)),
-        }
-        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-        return pa.table({"doc_id": block["doc_ids"][0].values, **sums})
-
-    lookups = [Lookup(table, partial(_ngrams, table.layout.n_keys)) for table in model.tables]
-    with session_settings(spark, _SETTINGS), scratch_scope(spark) as keep_scores:
+    spark = docs.sparkSession
+    with session_settings(spark, _SETTINGS):
         with scratch_scope(spark) as keep:
-            blocks = keep(_tokens(_split_texts(docs, block_bytes), model.vocabulary))
-        scores = keep_scores(map_blocks(blocks, score, _SCORES, lookups))
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+            with scratch_scope(spark) as keep_tokens:
+                texts = _split_texts(docs, F.lit(False), block_bytes)
+                blocks = keep_tokens(_tokens(texts, look_up(texts, lambda words: words[:2], model.vocabulary)))
+            found = [look_up(blocks, partial(_ngrams, table.layout.n_keys), table) for table in model.counts]
+            matched = keep(_match(blocks, found, model.discounts))
+        return _back_off(matched, model)
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its scores under a trigram model. A seventh of the documents are ``held_out`` from learning."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = train_katz(docs.where(~held_out))
+    model, scores = train_and_score(docs, ~held_out)
     train_tokens = F.lit(model.discounts[0].n_total).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )

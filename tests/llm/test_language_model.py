@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from callsheet.llm import count_tables, language_model
 from callsheet.llm.language_model import PARTS
@@ -85,17 +86,29 @@ def test_discounts_by_hand_free_the_mass_of_the_singletons():
     assert list(language_model.good_turing([0, 0, 9, 0, 0, 0, 0])[1:6]) == 5 * [PARTS // 2]
 
 
-@pytest.mark.parametrize("entries", [[[0, 255, 256], [0, 0, 0], [2**62, 1, 2**32]], [[], []]])
-def test_entries_survive_packing(entries):
-    packed = count_tables.pack(np.array(entries, np.int64))
-    assert count_tables.unpack(pa.scalar(packed)).tolist() == entries
+@pytest.mark.parametrize("starts", [[0], [0, 1], [0, 1, 2]])
+def test_entries_survive_packing(starts):
+    entries = np.array([[0, 255, 256], [0, 0, 0], [2**62, 1, 2**32]])
+    packs = pa.concat_arrays([count_tables.pack(entries, starts), count_tables.pack(0 * entries)])
+    assert np.array_equal(count_tables.unpack(packs), np.hstack([entries, 0 * entries]))
+
+
+@pytest.mark.parametrize("bits", [0, 3, 17, 26, 36])
+def test_keys_of_any_width_are_grouped_as_by_a_plain_sort(bits):
+    rng = np.random.default_rng(bits)
+    keys = rng.choice(rng.integers(2**bits, size=6), (4, 3000))
+    order, is_first = count_tables._group(keys)
+    assert np.array_equal(order, np.lexsort(keys[::-1]))
+    assert np.array_equal(keys[:, order[is_first]], np.unique(keys, axis=1))
 
 
 @pytest.mark.parametrize("order", [1, 4])
 def test_scores_over_many_shards_equal_a_plain_model_that_sums_to_one(strained, order):
     training = chatter(1, 150) + [(7, "w1 w2 w3")] * 80
     rows, plain = training + chatter(2, 400), PlainKatz([text for _, text in training], order)
-    model = language_model.train_katz(documents(strained, training), order, block_bytes=3_000)
+    own = training + chatter(3, 20)
+    model, scores = language_model.train_and_score(documents(strained, own), F.col("doc_id") < 3000, order, 3_000)
+    assert_scored_as(scores.collect(), plain, own)
     assert model.vocabulary.layout.n_shards > 3
     assert_scored_as(language_model.score_texts(documents(strained, rows), model, 1_500).collect(), plain, rows)
     everything = [*plain.followers[()], b"unknown"]
@@ -115,16 +128,16 @@ def test_the_sample_with_a_seventh_held_out(spark, tiny_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainKatz([text for doc_id, text in rows if doc_id not in held_out], 3)
-    found = language_model.document_likelihoods(spark.newSession(), tiny_dir).collect()
+    found = language_model.document_likelihoods(spark, tiny_dir).collect()
     assert_scored_as(found, plain, rows)
     assert {row.doc_id for row in found if row.held_out} == held_out
     assert {row.train_tokens for row in found} == {plain.totals[()]}
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    model = language_model.train_katz(odd_docs, order=2)
-    plain = PlainKatz([row[1] for row in ODD_ROWS], 2)
-    assert_scored_as(language_model.score_texts(odd_docs, model).collect(), plain, ODD_ROWS)
-    assert language_model.score_texts(no_docs, model).collect() == []
-    untaught = language_model.score_texts(odd_docs, language_model.train_katz(no_docs, order=2)).collect()
+    model, scores = language_model.train_and_score(odd_docs, F.col("doc_id") < 8, order=2)
+    plain = PlainKatz([text for doc_id, text, *_ in ODD_ROWS if doc_id in range(8)], 2)
+    assert_scored_as(scores.collect(), plain, ODD_ROWS)
+    assert language_model.score_texts(no_docs, model).isEmpty() and language_model.train_and_score(no_docs)[1].isEmpty()
+    untaught = language_model.train_and_score(odd_docs, F.lit(False), order=2)[1].collect()
     assert [(row.n_known, row.base_score, row.score, row.perplexity) for row in untaught] == [(0, 0, 0, 1)] * 12
