@@ -50,6 +50,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes, owners, np.bincount(owners, minlength=len(texts)))
 
 
+def split_further(words: Words, parts: pa.ListArray) -> Words:
+    """The same texts with each word replaced by its ``parts``, which are given once per distinct word."""
+    filled = pc.greater(pc.binary_length(parts.flatten()), 0)
+    encoded = parts.flatten().filter(filled).dictionary_encode()
+    per_distinct = np.bincount(pc.list_parent_indices(parts).filter(filled).to_numpy(), minlength=len(parts))
+    n_parts = per_distinct[words.codes]
+    places = np.repeat(np.cumsum(per_distinct)[words.codes] - np.cumsum(n_parts), n_parts) + np.arange(n_parts.sum())
+    codes, owners = encoded.indices.to_numpy().astype(np.int64)[places], np.repeat(words.owners, n_parts)
+    return Words(encoded.dictionary, codes, owners, np.bincount(owners, minlength=len(words.counts)))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the words, each word followed by a space, and for each character the number of its word."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py() + " "

@@ -8,6 +8,7 @@ name does not make a text bilingual.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from callsheet.llm.batches import LETTER, SLICE_BYTES, character_kinds, code_points, split_words, text_slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 LONGEST_NGRAM = 3
 BUCKET_BITS = 17
-EM_STEPS = 10
+# A model has at most 2 to the power of this many cells. From 512 languages on, they get fewer buckets each.
+MODEL_BITS = 26
+# A document's shares have converged once none of them moves by this much in a step.
+TOLERANCE = 1e-5
+_LANGUAGES_HELD = 32
 # A language gives this much of its probability evenly to all n-grams, seen or not.
 SMOOTHING = 0.01
 # No word counts as less likely than this under one language, relative to the language that suits it best.
@@ -39,7 +43,7 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
 
 
-def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bucket of each n-gram of the words, the word that it is from, and each word's number of letters.
 
     Letters are lower-cased, and all else reads as a space.
@@ -53,29 +57,37 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         earlier = np.where(inside, spaced[ends + (LONGEST_NGRAM - back)], np.uint32(ord(" ")))
         inside = (earlier != ord(" ")) | (back == 0)
         hashes = (hashes ^ hashes >> 15 ^ earlier) * np.uint32(0x9E3779B1)
-        buckets.append(hashes >> 32 - BUCKET_BITS)
+        buckets.append(hashes >> 33 - n_buckets.bit_length())
     return np.array(buckets, np.int64), word_of[ends], np.bincount(word_of[is_letter], minlength=len(vocabulary))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams of all whole texts that have a ``lang``. Repeated rows count as often as they occur."""
+    """Count the n-grams of all whole texts that have a ``lang``, of which there may be any number.
+
+    Repeated rows count as often as they occur. An empty table gives a model without languages.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED)).select("lang", "text")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    shape = len(languages), 2**BUCKET_BITS
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    n_buckets = 2 ** min(BUCKET_BITS, MODEL_BITS - len(languages).bit_length())
+    shape, first_cells = (len(languages), n_buckets), {name: row * n_buckets for row, name in enumerate(languages)}
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        held = defaultdict(lambda: np.zeros(n_buckets))
+
+        def hand_on(language: str) -> pa.RecordBatch:
+            counts = held.pop(language).astype(np.int64)
+            return pa.record_batch({"cell": first_cells[language] + np.flatnonzero(counts), "n": counts[counts > 0]})
+
         for batch in batches:
-            for language in pc.unique(batch["lang"]):
+            for language in pc.unique(batch["lang"]).to_pylist():
                 for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
                     words = split_words(texts)
-                    buckets, word_of, _ = _ngrams(words.vocabulary)
+                    buckets, word_of, _ = _ngrams(words.vocabulary, n_buckets)
                     occurrences = np.tile(np.bincount(words.codes)[word_of], LONGEST_NGRAM)
-                    counts[languages.index(language.as_py())] += np.bincount(buckets.ravel(), occurrences, shape[1])
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells].astype(np.int64)})
+                    held[language] += np.bincount(buckets.ravel(), occurrences, n_buckets)
+                if len(held) > _LANGUAGES_HELD:
+                    yield hand_on(language)
+        yield from map(hand_on, list(held))
 
     summed = labelled.mapInArrow(count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(shape, np.float32)
@@ -93,24 +105,34 @@ def _maximise(
     """Expectation-maximisation for many documents at once: their language shares, and their log-likelihoods.
 
     ``likelihoods`` is by language and word, with ``sizes`` words for one document after the other. ``shares``, by
-    language and document, is where to start; a language that starts at 0 stays there.
+    language and document, is where to start; a language that starts at 0 stays there. Each document takes as many
+    steps as it needs to converge, and then leaves the others to go on.
     """
-    starts = np.cumsum(sizes) - sizes
-    for _ in range(EM_STEPS):
-        joint = np.repeat((shares / shares.sum(axis=0)).astype(np.float32), sizes, axis=1)
+    found, fits, going = shares / shares.sum(axis=0), np.zeros(len(sizes)), np.arange(len(sizes))
+    while len(going):
+        starts = np.cumsum(sizes) - sizes
+        joint = np.repeat(found[:, going].astype(np.float32), sizes, axis=1)
         joint *= likelihoods
         mixed = joint.sum(axis=0)
         joint *= weights / mixed
         shares = np.add.reduceat(joint, starts, axis=1)
         shares[shares < 1e-9] = 0
-    return shares / shares.sum(axis=0), np.add.reduceat(weights * np.log(mixed), starts, dtype=np.float64)
+        shares /= shares.sum(axis=0)
+        moving = np.abs(shares - found[:, going]).max(axis=0) >= TOLERANCE
+        found[:, going] = shares
+        if not moving.all():
+            fits[going] = np.add.reduceat(weights * np.log(mixed), starts, dtype=np.float64)
+            kept = np.repeat(moving, sizes)
+            likelihoods, weights = likelihoods.compress(kept, axis=1), weights[kept]
+            sizes, going = sizes[moving], going[moving]
+    return found, fits
 
 
 def language_shares(texts: pa.Array, model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The shares of the model's rows in each text, and the known language that leads it; -1 if it has no letter."""
     words, n_rows = split_words(texts), len(model.log_probabilities)
     shares, leading = np.zeros((n_rows, len(texts))), np.full(len(texts), -1)
-    buckets, word_of, letters = _ngrams(words.vocabulary)
+    buckets, word_of, letters = _ngrams(words.vocabulary, model.log_probabilities.shape[1])
     if not model.languages or not letters.any():
         return shares, leading
     # N-grams overlap, so each character would otherwise be counted once for every length.
@@ -153,6 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
     in no known language has the share of "und"; a document of nothing else gets the nearest language with a score of
     0. One that is null or has no letter, or any under a model without languages, is "und" with a score of 0. Ties go to
     the first language in the alphabet. Each row is judged by its text alone, and columns with these names are replaced.
+    A text of any length is read whole, in memory of its words times the languages. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

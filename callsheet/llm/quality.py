@@ -6,6 +6,7 @@ few steps, so a short mean path is a high anomaly score. All labels then fix the
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
 from callsheet.llm.batches import CAPITAL, DIGIT, LETTER, character_kinds, code_points, split_words, text_slices
+from callsheet.llm.sampling import lowest_draws
+
+log = logging.getLogger(__name__)
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -38,8 +42,6 @@ COUNTS = (
 TREES = 64
 ROWS_PER_TREE = 256
 TREE_DEPTH = 8
-# With fewer good examples the forest says nothing, and only the fixed rules apply.
-MIN_FIT_ROWS = 20
 MAX_BROADCAST_LABELS = 5_000_000
 _SCORE_STEPS = 1000
 
@@ -174,12 +176,15 @@ def _fails_fixed_rules(counts: Column) -> Column:
 def fit_forest(
     docs: DataFrame, labels: DataFrame, max_fit_rows: int = TREES * ROWS_PER_TREE, loss_ratio: float = 2, seed: int = 0
 ) -> IsolationForest | None:
-    """A forest and its threshold, from ``labels`` (``doc_id``, ``quality`` 0 or 1). None if they are too few.
+    """A forest and its threshold, from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     The trees are grown on a sample of at most ``max_fit_rows`` good documents, in which copies count once. The
     threshold is the one with the least loss over all labelled documents that pass the fixed rules, where rejecting a
     good one costs ``loss_ratio`` times as much as keeping a bad one. Null labels are ignored, and of two labels for one
     document the better counts.
+
+    A split takes two good documents that differ; without them there is no forest. If no threshold does better than
+    keeping everything, as when no bad document is labelled, the forest rejects nothing. Both cases are logged.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     if labels.count() <= MAX_BROADCAST_LABELS:
@@ -189,8 +194,9 @@ def fit_forest(
     labelled = materialize(labelled).where(~_fails_fixed_rules(F.col("counts")))
 
     good = labelled.where(F.col("good")).select("counts").distinct()
-    sample = good.orderBy(F.xxhash64(F.lit(seed), "counts")).limit(max_fit_rows).toArrow()
-    if len(sample) < MIN_FIT_ROWS:
+    sample = lowest_draws(good, F.xxhash64(F.lit(seed), "counts"), max_fit_rows).toArrow()
+    if len(sample) < 2:
+        log.warning("No two good documents to grow a forest from: only the fixed rules apply")
         return None
     forest = IsolationForest.grow(_rates(sample["counts"].combine_chunks()), seed)
 
@@ -203,8 +209,11 @@ def fit_forest(
     for step, is_good, documents in labelled.groupBy(score_step("counts"), "good").count().collect():
         at_step[step] += documents * (loss_ratio if is_good else -1)
     loss = np.cumsum(at_step[::-1])[::-1]
+    if loss.min() >= 0:
+        log.warning("The labels support no anomaly threshold: only the fixed rules reject documents")
+        return forest
     best = np.flatnonzero(loss == loss.min())
-    return replace(forest, threshold=best[len(best) // 2] / _SCORE_STEPS) if loss.min() < 0 else forest
+    return replace(forest, threshold=best[len(best) // 2] / _SCORE_STEPS)
 
 
 def apply_quality_rules(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
@@ -212,7 +221,8 @@ def apply_quality_rules(docs: DataFrame, forest: IsolationForest | None) -> Data
 
     A document fails the fixed rules with under 50 words, as null and empty texts do, or with over half of its words in
     repeated runs. Others are kept while their anomaly is below the threshold; without a forest it is 0. Each row is
-    judged by itself and nothing is shuffled. Columns with the names of the results are replaced.
+    judged by itself, in time and memory in proportion to its text, and nothing is shuffled. An empty table stays empty.
+    Columns with the names of the results are replaced.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS) + ", anomaly double")

@@ -11,6 +11,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,16 +23,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
-from callsheet.llm.batches import CAPITAL, LETTER, character_kinds, code_points, split_words, text_slices
+from callsheet.llm.batches import (
+    CAPITAL,
+    LETTER,
+    Words,
+    character_kinds,
+    code_points,
+    split_further,
+    split_words,
+    text_slices,
+)
+from callsheet.llm.sampling import lowest_draws
 
 # Ways to say "you" and "your" in English, German, French and Spanish.
-SECOND_PERSON = "you your you're yours yourself u ur du dich dir dein deine tu toi ton vous votre tú tus usted".split()
+SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi ton vous votre tú tus usted".split()
 # Characters that are written for letters to slip past filters.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 STEM_LETTERS = 5
-LONGEST_TERM = 40
+# A longer run of letters is taken for words without spaces, any of which may start at any letter.
+LONGEST_WORD = 30
 NEAR_WORDS = 5
-MAX_LEXICON_TERMS = 100_000
 # A term's strength is the toxic share of the documents that hold it, with a few clean ones added against chance.
 PRIOR_CLEAN = 3
 STRENGTH_TIERS = (0.4, 0.6, 0.75, 0.9)
@@ -46,6 +57,26 @@ class ToxicityModel(NamedTuple):
     calibration: IsotonicRegressionModel | None = None
 
 
+def _split_at_punctuation(words: Words) -> Words:
+    """Split at every character that is no letter, unless it may stand for one or be wedged into a word to hide it."""
+    apart = pc.replace_substring_regex(words.vocabulary, r"(\pL{3})[!*._]+(\pL{3})", r"\1 \2")
+    return split_further(words, pc.split_pattern_regex(apart, r"[^\pL\pM0-9@$!*._]+"))
+
+
+def _with_terms_inside_runs(words: Words, lexicon: pa.Table) -> Words:
+    """After each overlong run of letters, add as words the terms that stand anywhere inside it."""
+    is_run = pc.greater(pc.utf8_length(words.vocabulary), LONGEST_WORD)
+    runs = pc.utf8_lower(words.vocabulary.filter(is_run)).to_pylist()
+    if not runs or not len(lexicon):
+        return words
+    finder = ahocorasick.Automaton()
+    for term in lexicon["term"].to_pylist():
+        finder.add_word(term, term)
+    finder.make_automaton()
+    spaced = [" ".join([run, *(term for _, term in finder.iter(run) if term != run)]) for run in runs]
+    return split_further(words, pc.split_pattern(pc.replace_with_mask(words.vocabulary, is_run, pa.array(spaced)), " "))
+
+
 def _terms(vocabulary: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
     """Each word as two terms, its plain form and its stem (which ends in a space), and whether it was disguised."""
     plain = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation + "¡¿«»“”„‘’…")
@@ -57,7 +88,7 @@ def _terms(vocabulary: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
     disguised[odd.to_numpy(False)] = pc.match_substring_regex(suspects, r"\pL[0-9@$!*._]+\pL").to_numpy(False)
     plain = pc.replace_with_mask(plain, odd, pc.replace_substring_regex(restored, r"[*._]", ""))
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), "", " ")
-    return [pc.utf8_slice_codeunits(plain, 0, LONGEST_TERM), stems], disguised
+    return [plain, stems], disguised
 
 
 def dense_features(texts: pa.Array, own_labels: np.ndarray, lexicon: pa.Table) -> np.ndarray:
@@ -66,17 +97,19 @@ def dense_features(texts: pa.Array, own_labels: np.ndarray, lexicon: pa.Table) -
     ``own_labels`` is -1, or the label under which the text was counted into the lexicon. That count is taken out
     again, so that the trees learn from features like those of a text that the lexicon has never seen.
     """
-    words, n_texts = split_words(texts), len(texts)
+    written, n_texts = split_words(texts), len(texts)
+    words = _with_terms_inside_runs(_split_at_punctuation(written), lexicon)
     n_words = np.maximum(words.counts, 1)
     terms, disguised = _terms(words.vocabulary)
-    points, word_of = code_points(words.vocabulary)
+    points, word_of = code_points(written.vocabulary)
     kinds = character_kinds()[points]
 
     def per_text(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners, per_word[words.codes], n_texts)
 
     def characters(chosen: np.ndarray) -> np.ndarray:
-        return per_text(np.bincount(word_of[chosen], minlength=len(words.vocabulary)))
+        per_word = np.bincount(word_of[chosen], minlength=len(written.vocabulary))
+        return np.bincount(written.owners, per_word[written.codes], n_texts)
 
     is_you = pc.is_in(terms[0], pa.array(SECOND_PERSON)).to_numpy(False)
     yous, addressed = np.flatnonzero(is_you[words.codes]), np.zeros(len(words.codes), bool)
@@ -122,13 +155,16 @@ def _feature_vector(spark: SparkSession, lexicon: pa.Table, own_label: Column) -
 
 
 def _learn_lexicon(examples: DataFrame) -> pa.Table:
-    """The terms that are strong enough for the lowest tier, or would be without one clean example."""
+    """All terms that are strong enough for the lowest tier, or would be without one clean example.
+
+    Each is in at least two toxic examples, so the bound on the examples also bounds the lexicon.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
                 for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    words = split_words(texts)
+                    words = _split_at_punctuation(split_words(texts))
                     for forms in _terms(words.vocabulary)[0]:
                         terms = forms.dictionary_encode()
                         held = pd.unique(terms.indices.to_numpy()[words.codes] * np.int64(len(texts)) + words.owners)
@@ -139,8 +175,7 @@ def _learn_lexicon(examples: DataFrame) -> pa.Table:
     counts = examples.mapInArrow(count_terms, "term string, toxic long, clean long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     strength = F.col("toxic") / (F.col("toxic") + F.greatest(F.col("clean") - 1, F.lit(0)) + PRIOR_CLEAN)
-    strongest = totals.where(strength >= STRENGTH_TIERS[0]).orderBy(strength.desc(), "term").limit(MAX_LEXICON_TERMS)
-    return strongest.toArrow().combine_chunks()
+    return totals.where(strength >= STRENGTH_TIERS[0]).toArrow().combine_chunks()
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, n_trees: int = 30) -> ToxicityModel:
@@ -154,7 +189,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 500_0
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marked = texts.drop("text").join(verdicts, "doc_id")
     distinct = marked.groupBy("draw").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("label"))
-    chosen = materialize(distinct.orderBy("draw").limit(max_examples))
+    chosen = materialize(lowest_draws(distinct, F.col("draw"), max_examples))
     calibrates = F.pmod("draw", F.lit(4)) == 0
     base_rate, kinds = chosen.agg(F.avg("label"), F.count_distinct(F.when(~calibrates, F.col("label")))).first()
     if kinds < 2:
@@ -179,7 +214,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the whole ``text`` would be labelled toxic, and ``predicted``: 1 from 0.5 on.
 
     Only the text counts, so repeated rows score alike, and a null text scores as an empty one. Nothing is shuffled.
-    Columns with the names of the two results are replaced.
+    A text of any length is read whole, in time and memory in proportion to it, and an empty table stays empty. Columns
+    with the names of the two results are replaced.
     """
     docs = docs.drop("score", "predicted")
     if model.trees is None:

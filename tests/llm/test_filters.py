@@ -3,13 +3,15 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from callsheet.llm import languages, quality, toxicity, url_rules
+from callsheet.llm import languages, quality, sampling, toxicity, url_rules
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
 # Addresses made up for the test, each with its host, path, winning rule and verdict.
@@ -108,9 +110,44 @@ def test_forest_rejects_held_out_junk_and_keeps_good_documents(spark, small_dir,
     assert all(row.kept == (row.n_words >= 50) and 0 < row.anomaly <= 1 and row.note == "extra" for row in judged)
 
 
-def test_with_too_few_labels_only_the_fixed_rules_apply(spark, odd_docs, no_docs):
+def test_a_handful_of_good_labels_still_rejects_junk(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    few = labels.where("quality = 1").orderBy("doc_id").limit(19).union(labels.where("quality = 0"))
+    judged = quality.apply_quality_rules(docs, quality.fit_forest(docs, few)).join(labels, "doc_id")
+    kept = dict(judged.where(~F.col("base_failed")).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.9 and kept[0] == 0
+
+
+def test_forest_scores_equal_a_recursive_walk():
+    rng = np.random.default_rng(0)
+    forest = quality.IsolationForest.grow(rng.random((90, 3), np.float32), seed=0)
+
+    def mean_path(rows):
+        return 2 * sum(1 / n for n in range(2, rows + 1))
+
+    def path(row, tree, node):
+        at = tree, node
+        if forest.feature[at] < 0:
+            return mean_path(forest.rows[at])
+        outside = sum(max(low - rate, rate - high, 0) for rate, low, high in zip(row, forest.low[at], forest.high[at]))
+        stays = 1 - outside / (outside + sum(forest.high[at] - forest.low[at]))
+        return 1 + stays * path(row, tree, 2 * node + (row[forest.feature[at]] > forest.split[at]))
+
+    rows = 2 * rng.random((20, 3), np.float32)
+    paths = np.array([np.mean([path(row, tree, 1) for tree in range(quality.TREES)]) for row in rows])
+    assert forest.score(rows) == pytest.approx(2 ** (-paths / mean_path(90)), rel=1e-5)
+
+
+@pytest.mark.parametrize("bound", [1, 300, 9000])
+def test_a_bounded_sample_is_that_of_a_plain_limit(spark, bound):
+    rows, draw = spark.range(5000), F.xxhash64("id")
+    assert sampling.lowest_draws(rows, draw, bound).collect() == rows.orderBy(draw).limit(bound).collect()
+
+
+def test_with_too_few_labels_only_the_fixed_rules_apply(spark, odd_docs, no_docs, caplog):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (6, None)], "doc_id long, quality int")
     assert quality.fit_forest(odd_docs, labels) is None and quality.fit_forest(no_docs, labels) is None
+    assert "only the fixed rules apply" in caplog.text
     words = [f"w{n}" for n in range(50)]
     texts = [" ".join(some) for some in (words, words[:49], words + ["x"] * 50, words + ["x"] * 51)]
     judged = quality.apply_quality_rules(documents(spark, list(enumerate(texts))), None).collect()
@@ -139,6 +176,27 @@ def test_shares_of_mixed_documents_and_the_penalty(spark):
     assert (digits.lang_pred, digits.score, digits.languages) == ("und", 0, {})
 
 
+def test_close_languages_converge_to_the_shares_of_a_plain_loop():
+    rng, sizes = np.random.default_rng(0), np.array([400, 1, 300])
+    likelihoods, weights = rng.uniform(0.4, 1, (3, sizes.sum())).astype(np.float32), np.ones(sizes.sum(), np.float32)
+    found, fits = languages._maximise(likelihoods, weights, sizes, np.ones((3, 3)))
+    for words, own, fit in zip(np.split(likelihoods.T, sizes.cumsum()[:-1]), found.T, fits):
+        steps = [np.full(3, 1 / 3)]
+        for _ in range(3000):
+            steps.append((steps[-1] * words / (words @ steps[-1])[:, None]).mean(axis=0))
+        assert own == pytest.approx(steps[-1], abs=0.01) and steps[10] != pytest.approx(steps[-1], abs=0.01)
+        assert fit == pytest.approx(np.log(words @ steps[-1]).sum(), abs=0.01)
+
+
+def test_three_hundred_languages_and_a_tie(spark):
+    # Each made-up language has five letters of its own, and the last is labelled twice.
+    alphabets = {f"l{n:03d}": " ".join(chr(0x4E00 + 5 * n + k) for k in range(5)) for n in range(300)}
+    rows = [(n, prose(1, 60, letters), lang) for n, (lang, letters) in enumerate(alphabets.items())]
+    model = languages.learn_languages(documents(spark, [*rows, (300, rows[-1][1], "twin")]).coalesce(1))
+    unseen = documents(spark, [(n, prose(2, 20, letters)) for n, letters in enumerate(alphabets.values())])
+    assert [row.lang_pred for row in languages.identify_languages(unseen.coalesce(1), model).collect()] == [*alphabets]
+
+
 def test_languages_of_odd_rows_and_no_rows(odd_docs, no_docs):
     model, blank = languages.learn_languages(odd_docs), languages.learn_languages(no_docs)
     for row in languages.identify_languages(odd_docs, model).collect():
@@ -147,11 +205,29 @@ def test_languages_of_odd_rows_and_no_rows(odd_docs, no_docs):
     assert languages.identify_languages(no_docs, model).collect() == []
 
 
-def test_toxicity_of_held_out_documents(spark, small_dir):
-    found = toxicity.document_toxicity(spark, small_dir).where(F.col("held_out"))
-    rows = found.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").collect()
+def test_each_toxicity_feature_by_hand():
+    # "Gronkle" is an insult made up for the test. With three clean examples added, its strength is 0.7.
+    lexicon = pa.table({"term": ["gronkle"], "toxic": [7], "clean": [0]})
+    texts = ["you a b c d gronkle", "you a b c d e gronkle", "STOP it!? sooo", "well,gr0nkle", ""]
+    features = toxicity.dense_features(pa.array(texts), np.full(5, -1), lexicon)
+    _, yous, capitals, marks, stretched, disguised, strongest, addressed, _, density = features.T[:10].tolist()
+    assert (yous, addressed) == ([1 / 6, 1 / 7, 0, 0, 0], [1, 0, 0, 0, 0])
+    assert (capitals, marks, stretched) == ([0, 0, 0.4, 0, 0], [0, 0, 2 / 3, 0, 0], [0, 0, 1 / 3, 0, 0])
+    assert disguised == [0, 0, 0, 0.5, 0]
+    assert (strongest, density) == ([0.7, 0.7, 0, 0.7, 0], [1 / 6, 1 / 7, 0, 0.5, 0])
+
+
+def test_the_lexicon_keeps_every_term_that_qualifies(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=5)]
+    examples = spark.createDataFrame(pa.table({"text": 2 * [" ".join(words)], "label": [1, 1]}))
+    assert len(toxicity._learn_lexicon(examples)) == 2 * len(words) > 300_000
+
+
+def test_toxicity_of_held_out_documents(spark, large_dir):
+    found = toxicity.document_toxicity(spark, large_dir).where(F.col("held_out"))
+    rows = found.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").collect()
     cells = Counter((row.toxic, row.predicted) for row in rows)
-    assert cells[1, 1] > cells[1, 0] and cells[0, 1] <= 0.03 * cells[0, 0]
+    assert cells[1, 1] > 0.85 * (cells[1, 1] + cells[1, 0]) and cells[0, 1] <= 0.01 * cells[0, 0]
 
 
 def test_a_learned_insult_is_found_in_disguise_and_at_the_end_of_a_long_text(spark, odd_docs, no_docs):
@@ -161,8 +237,9 @@ def test_a_learned_insult_is_found_in_disguise_and_at_the_end_of_a_long_text(spa
     docs = documents(spark, rows).unionByName(odd_docs, allowMissingColumns=True)
     model = toxicity.train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), n_trees=3)
     texts = [prose(1, 60) + " you GR0NKL3!!!", prose(2, 20_000) + " you gronkle.", prose(3, 60) + " you there"]
+    texts += [f"{prose(4, 60)} you {start}{end}" for start in ("so,", "now.", "x" * 40) for end in ("gronkle", "rose")]
     scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).collect()
-    assert [row.predicted for row in scored] == [1, 1, 0]
+    assert [row.predicted for row in scored] == [1, 1, 0] + 3 * [1, 0]
     scored = toxicity.score_toxicity(odd_docs, model).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score < 0.5 and row.note == "extra" for row in scored)
     assert toxicity.score_toxicity(no_docs, model).collect() == []
