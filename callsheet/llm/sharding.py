@@ -22,6 +22,8 @@ PROBES_PER_BORDER = 32
 # A shard is sorted as many key ranges, each by one task. Ranges grow beyond their usual size rather than their number.
 RANGE_BYTES = 64 * 2**20
 MAX_RANGES = 2**17
+# The rows of one key stay in one shard, unless they are more than this share of a shard or too many for one task.
+LARGE_GROUP_SHARE = 0.05
 
 
 def _with_range(keyed: DataFrame, probes: set[float]) -> DataFrame:
@@ -60,7 +62,8 @@ def _refine_ranges(keyed: DataFrame, shards: int, tolerance: float) -> tuple[lis
         coarse = [(ranges[n], parts) for n, parts in wanted.items()]
         new = [np.linspace(found.low, found.high, parts + 1) for found, parts in coarse if found.low < found.high]
         if not new:
-            return ranges, [found.low for found, _ in coarse if found.rows > 1]
+            too_large = min(LARGE_GROUP_SHARE * total / shards, max(RANGE_BYTES, total / MAX_RANGES))
+            return ranges, [found.low for found, _ in coarse if found.rows > 1 and found.size > too_large]
         probes = {found.low for found in ranges}.union(np.concatenate(new).tolist())
 
 
@@ -68,16 +71,16 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard``, and ``slot``: the place in the shard, gapless from 0.
 
     Rows are in the order of ``key``, a finite number that a double can hold, where null counts as 0. By default it is a
-    hash of the text and then of ``doc_id``: that shuffles the corpus and keeps equal texts together, yet lets a border
-    run through a huge group of copies. Every border is within ``tolerance`` of a shard's bytes from its ideal place,
-    or else at the nearest end of a document. Rows of one key, as repeated rows are, go by ``doc_id``, unless they lie
-    on a border or are too many for one task: then they go in random order.
+    hash of the text, which shuffles the corpus and keeps equal texts together. Every border is within ``tolerance`` of
+    a shard's bytes from its ideal place, or else at the nearest end of a key. Rows of one key, as repeated rows are, go
+    by ``doc_id`` and into one shard. Only if they are over a twentieth of a shard, or too many for one task, may they
+    go in random order, with a border through them.
 
-    A null text has size 1. With few or very uneven documents, some shards are empty. Columns with the names of the
-    three results are replaced.
+    A null text has size 1, and no text is cut. With few or very uneven documents some shards are empty, and an empty
+    table stays empty. Columns with the names of the three results are replaced.
     """
     if key is None:
-        key = F.shiftrightunsigned(F.xxhash64("text"), 31) * 2**20 + F.pmod(F.xxhash64("doc_id"), F.lit(2**20))
+        key = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 11)
     keyed = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("row"),
         F.coalesce(key.cast("double"), F.lit(0.0)).alias("key"),

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,17 @@ def test_shards_are_even_though_a_third_of_the_rows_have_one_text(spark, skewed_
     assert max(abs(size - sum(sizes) / 8) for size in sizes) <= max(len(row[1]) + 1 for row in rows)
 
 
+def test_borders_are_those_of_a_plain_sort_and_split_no_small_group(spark, large_dir):
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet")
+    # Every text is there three times, so each border falls on a group.
+    copies = docs.withColumn("copy", F.explode(F.lit([0, 1, 2])))
+    key = F.shiftrightunsigned(F.xxhash64("text"), 11)
+    groups = sharding.assign_shards(copies, 8, tolerance=0).groupBy(key).agg(F.sum("size"), F.collect_set("shard"))
+    _, sizes, found = zip(*sorted(groups.collect()))
+    middles = [end - size / 2 for size, end in zip(sizes, accumulate(sizes))]
+    assert list(found) == [[int(middle // (sum(sizes) / 8))] for middle in middles]
+
+
 def test_shards_follow_a_given_key(strained, skewed_rows):
     placed = sharding.assign_shards(documents(strained, skewed_rows), 5, key=-F.pow("doc_id", 4), tolerance=0.05)
     shards = shards_of(placed.collect())
