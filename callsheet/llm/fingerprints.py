@@ -9,7 +9,7 @@ back into step, so edit distance becomes Hamming distance. A fingerprint is a sa
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cache
 
 import numpy as np
@@ -26,6 +26,8 @@ BITS_PER_WALK = 128
 HEX_DIGITS = WALKS * BITS_PER_WALK // 4
 # Texts are walked side by side, so the more there are at once, the less a step costs each of them.
 _WALK_BYTES = 12 * 2**20
+# Where fewer texts than this are left to walk, a plain loop over each is faster than a step for all.
+_FEW_TEXTS = 8
 _MAX_TICKS = 2**36
 
 
@@ -58,6 +60,12 @@ def _sampled_ticks() -> tuple[np.ndarray, np.ndarray]:
     return changes, np.column_stack([ticks[ticks.searchsorted(changes, "right") - 1] for ticks in moves])
 
 
+def _walk_alone(leads: np.ndarray, clock: int, stay: bytes) -> Iterator[int]:
+    for lead in memoryview(leads):
+        clock += (ticks := stay[clock + lead & 0xFFFF])
+        yield ticks
+
+
 def fingerprint_texts(texts: list[str]) -> list[str]:
     """The fingerprint of each text, as hexadecimal digits. That of the empty text is all zeros."""
     (tape, starts, lead_of), (changes, ticks_at) = _coins(), _sampled_ticks()
@@ -76,10 +84,15 @@ def fingerprint_texts(texts: list[str]) -> list[str]:
 
     # For how many ticks each walk stays on each character. The 16-bit clocks wrap around with the tape.
     stays, clocks, at = np.empty((len(leads), WALKS), np.uint8), np.tile(starts, (len(texts), 1)), 0
-    for n_texts in reaching.tolist():
+    side_by_side = int((reaching >= _FEW_TEXTS).sum())
+    for n_texts in reaching[:side_by_side].tolist():
         clocks = clocks[:n_texts]
         clocks += stay.take(clocks + leads[at : at + n_texts], out=stays[at : at + n_texts], mode="wrap")
         at += n_texts
+    for rank, row in enumerate(order[: reaching[side_by_side:].max(initial=0)]):
+        rest = firsts[side_by_side : len(texts[row])] + rank
+        for walk, clock in enumerate(clocks[rank].tolist()):
+            stays[rest, walk] = np.fromiter(_walk_alone(leads[rest, 0], clock, stay.tobytes()), np.uint8, len(rest))
 
     bits = np.zeros((len(texts), WALKS, BITS_PER_WALK), np.uint8)
     for rank, row in enumerate(order):
@@ -96,7 +109,8 @@ def add_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None)
     """Add the ``fingerprint`` of each whole ``text``, or for each text column in ``columns`` one under the given name.
 
     A null text counts as empty. A fingerprint depends on the text alone, so equal texts have equal ones, in any run.
-    Every row is kept and nothing is shuffled. Columns with the names of the results are replaced.
+    Every row is kept and nothing is shuffled. A text of any length is walked whole, in time and memory in proportion to
+    it, and an empty table stays empty. Columns with the names of the results are replaced.
     """
     columns = columns or {"text": "fingerprint"}
 

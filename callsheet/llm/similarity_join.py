@@ -6,9 +6,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 2. A run splits the texts into buckets on a few of those tokens. A bucket that is still crowded draws tokens of its own
    and is split again. There are as many runs as the target recall takes.
 3. The final buckets are searched by brute force on short sketches. Texts that may be similar form clusters.
-4. Within each cluster the real shingle sets are compared, so no link is false and none is counted twice.
-
-Pairs never become rows. Each step hands on one row per text: its root, and how many links it has.
+4. The real shingle sets are compared, so no link is false and none is counted twice. A dense cluster is compared in
+   tiles, and its pairs never become rows. In a thin one, such as a chain of revisions, only the texts that met are.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
@@ -33,6 +32,8 @@ TOKENS = 128
 # A sketch keeps four bits of each token, as eight 64-bit numbers: for each half of the tokens, one per bit.
 SKETCH_BITS = 4
 BLOCK_SHINGLES = 500_000
+# Tiles hold a text against every block of its cluster. That is wasted if its buckets have under so many texts a block.
+THIN_BUCKET_PER_BLOCK = 4
 MAX_BROADCAST_TEXTS = 2_000_000
 
 _MULTIPLIERS = np.array([xxhash.xxh32_intdigest(bytes([n])) | 1 for n in range(TOKENS)], np.uint32)[:, None]
@@ -118,6 +119,24 @@ def _split_into_buckets(texts: DataFrame, runs: int, splits: tuple[int, ...], bu
         crowded = too_large.select("group", "node").join(tokens, "node")
 
 
+def _sketches_agree(one: Column, other: Column, agreeing: int) -> Column:
+    planes = [one[n].bitwiseXOR(other[n]) for n in range(2 * SKETCH_BITS)]
+    halves = planes[:SKETCH_BITS], planes[SKETCH_BITS:]
+    return sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), half)) for half in halves) <= TOKENS - agreeing
+
+
+def _candidate_pairs(buckets: DataFrame, texts: DataFrame, agreeing: int, bucket_size: int) -> DataFrame:
+    """Every ``node`` and lower ``root`` that share a bucket and at least ``agreeing`` sketch tokens, each pair once."""
+    unsettled = buckets.withColumns({"settled": F.lit(False), "load": F.lit(1 / bucket_size)})
+    laid_out, one = tiles(materialize(unsettled.join(texts.select("node", "sketch"), "node")), "sketch"), F.col("one")
+
+    def is_candidate(other: Column) -> Column:
+        return (other["node"] < one["node"]) & _sketches_agree(one["sketch"], other["sketch"], agreeing)
+
+    each = laid_out.select("members", F.explode("members").alias("one"))
+    return each.select("one.node", F.explode(F.filter("members", is_candidate)["node"]).alias("root")).distinct()
+
+
 def _candidate_edges(buckets: DataFrame, texts: DataFrame, agreeing: int, bucket_size: int) -> DataFrame:
     """Edges that connect all texts that share a bucket and at least ``agreeing`` sketch tokens."""
 
@@ -143,10 +162,8 @@ def _candidate_edges(buckets: DataFrame, texts: DataFrame, agreeing: int, bucket
     sketches = texts.select("node", "sketch")
     pivot_sketches = sketches.toDF("pivot", "pivot_sketch")
     crowded = buckets.where(F.col("size") > bucket_size).join(sketches, "node").join(pivot_sketches, "pivot")
-    planes = [F.col("sketch")[n].bitwiseXOR(F.col("pivot_sketch")[n]) for n in range(2 * SKETCH_BITS)]
-    halves = planes[:SKETCH_BITS], planes[SKETCH_BITS:]
-    differing = sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), half)) for half in halves)
-    crowded = crowded.select("group", "node", "pivot", "sketch", (differing <= TOKENS - agreeing).alias("settled"))
+    settled = _sketches_agree(F.col("sketch"), F.col("pivot_sketch"), agreeing)
+    crowded = crowded.select("group", "node", "pivot", "sketch", settled.alias("settled"))
     small = buckets.where(F.col("size") <= bucket_size).join(sketches, "node").withColumn("settled", F.lit(False))
     members = materialize(crowded.unionByName(small.drop("size")))
 
@@ -178,12 +195,8 @@ def _jaccard(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
 
 
-def _verified_links(members: DataFrame, width: int, threshold: float, core: float, block_size: int) -> DataFrame:
-    """Compare the texts of each cluster. Rows of ``node``, a ``root`` that it is connected to, and ``links`` to add.
-
-    In a large cluster, the texts with a similarity of ``core`` to its most central one are taken as linked to each
-    other, and are compared only with the rest.
-    """
+def _similarity(text: str, pivot_text: str, width: int) -> Column:
+    """The exact similarity of two text columns; 0 where the second is null."""
 
     @F.arrow_udf("double")
     def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
@@ -197,6 +210,30 @@ def _verified_links(members: DataFrame, width: int, threshold: float, core: floa
             found[row] = common / (len(own) + len(other) - common)
         return pa.array(found)
 
+    return similarity(text, pivot_text)
+
+
+def _verified_pairs(pairs: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Compare just these pairs, and give rows as ``_verified_links`` does."""
+    sides = members.select("node", "text", "copies")
+    both = pairs.join(sides, "node").join(sides.toDF("root", "root_text", "root_copies"), "root")
+    linked = both.where(_similarity("text", "root_text", width) >= threshold - _ROUNDING)
+    linked = materialize(linked.select("node", "root", "copies", F.col("root_copies").alias("links")))
+    return linked.drop("copies").union(linked.select("root", "root", "copies"))
+
+
+def _block_load(block_size: int) -> Column:
+    """The share of a block that a text fills."""
+    return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_size)), F.lit(1.0))
+
+
+def _verified_links(members: DataFrame, width: int, threshold: float, core: float, block_size: int) -> DataFrame:
+    """Compare the texts of each cluster. Rows of ``node``, a ``root`` that it is connected to, and ``links`` to add.
+
+    In a large cluster, the texts with a similarity of ``core`` to its most central one are taken as linked to each
+    other, and are compared only with the rest.
+    """
+
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, sizes = batch["members"].flatten(), pc.list_value_length(batch["members"]).to_numpy()
@@ -218,11 +255,11 @@ def _verified_links(members: DataFrame, width: int, threshold: float, core: floa
                     roots[rows] = nodes[rows[join_sets(np.arange(len(rows)), left[first], right[second])]]
             yield pa.record_batch({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
-    load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_size)), F.lit(1.0))
+    load = _block_load(block_size)
     central = F.max_by("text", F.struct("company", "copies", "node"))
     clusters = members.groupBy("group").agg(F.sum(load).alias("blocks"), central.alias("pivot_text"))
     pivots = materialize(clusters.where(F.col("blocks") > 1).drop("blocks"))
-    settled = similarity("text", "pivot_text") >= core - _ROUNDING
+    settled = _similarity("text", "pivot_text", width) >= core - _ROUNDING
     members = members.join(pivots, "group", "left").withColumns({"settled": settled, "load": load})
     members = materialize(members.drop("pivot_text"))
 
@@ -255,6 +292,7 @@ def link_near_copies(
     A null text is an empty one. Texts too short for a shingle are linked if their words are the same, and repeated rows
     are linked as any exact copies are. Where ids repeat or are null, two classes can have one ``class_id``;
     ``class_key``, which is null for a row without links, tells them apart. Columns with these names are replaced.
+    A text of any length is shingled whole, and a very long one fills a block by itself. An empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.drop("class_id", "class_key", "n_links").select(
@@ -276,7 +314,17 @@ def link_near_copies(
     # Jaccard distance is a metric, so texts within half the allowed distance of one text are all linked to each other.
     # To be in one class, it is enough that each is linked to that text.
     core = (1 + threshold) / 2 if count_links else threshold
-    links = _verified_links(members, shingle_words, threshold, core, bucket_size)
+    blocks = F.sum(_block_load(bucket_size))
+    is_thin = (blocks > 1) & (F.avg("company") / runs < THIN_BUCKET_PER_BLOCK * blocks)
+    thin = materialize(wanted.groupBy("group").agg(is_thin.alias("is_thin")).where(F.col("is_thin")))
+    if thin.count():
+        met = buckets.join(wanted.join(thin, "group").select("node"), "node")
+        pairs = _candidate_pairs(met, texts, agreeing, bucket_size)
+        dense = materialize(members.join(thin, "group", "left_anti"))
+        links = _verified_links(dense, shingle_words, threshold, core, bucket_size)
+        links = links.unionByName(_verified_pairs(pairs, members, shingle_words, threshold))
+    else:
+        links = _verified_links(members, shingle_words, threshold, core, bucket_size)
 
     classes = connected_components(links.where(F.col("node") != F.col("root")))
     classes = classes.join(wanted.select("node", "first_id"), "node")

@@ -65,6 +65,21 @@ def test_crowded_buckets_chains_and_shared_passages(strained, monkeypatch):
     assert joined(documents(strained, rows), bucket_size=12, recall=0.99999) == all_pairs_join(rows)
 
 
+def test_the_work_on_a_chain_of_revisions_follows_its_links(spark, monkeypatch):
+    words, length, verify, compared = prose(7, 13_000).split(), 1_500, similarity_join._verified_pairs, []
+
+    def count_and_verify(pairs, *arguments):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    # Of 196 shingles, a revision shares 188 with the next, 180 with the one after, and too few with the third.
+    rows = [(n, " ".join(words[8 * n : 8 * n + 200])) for n in range(length)]
+    monkeypatch.setattr(similarity_join, "_verified_pairs", count_and_verify)
+    expected = Counter((n, 0, min(n, 2) + min(length - 1 - n, 2)) for n in range(length))
+    assert joined(documents(spark, rows), recall=0.9999) == expected
+    assert 2 * length < sum(compared) < 8 * length
+
+
 def test_classes_are_the_same_without_counting_links(spark):
     rng = random.Random(1)
     rows = [(n, reworded(prose(1, 200), rng.randrange(7), rng)) for n in range(80)]
@@ -124,6 +139,11 @@ def test_fingerprints_of_odd_rows_equal_plain_walks(odd_docs, no_docs):
     assert fingerprints.fingerprint_texts([""]) == ["0" * 128]
 
 
+def test_a_long_text_that_is_left_to_walk_alone_keeps_its_fingerprint():
+    texts = [prose(n, 5 * n * n) for n in range(1, 20)]
+    assert fingerprints.fingerprint_texts(texts) == list(map(walked_tick_by_tick, texts))
+
+
 def test_likeness_follows_the_share_of_text_that_is_kept(spark):
     text, other = prose(1, 20_000), prose(2, 20_000)
     versions = [text, "x" + text, text[:60_000] + other[60_000:], other]
