@@ -4,12 +4,16 @@
 
 Each stage takes all that the one before it kept. Stages are stored as Parquet in between, so a lost executor repeats
 no earlier stage. All but the last return the columns of ``documents`` and leave any others behind; an empty input
-gives an empty result.
+gives an empty result. ``run`` returns the packing plan, and the command writes the sequences with their token ids.
+
+Stages return frames that are computed later, so they lower the session's Arrow batch limit to 4 MB for good.
 """
 
 from __future__ import annotations
 
+import os
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,10 @@ ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short or repetitive, and those that the isolation forest sets apart as junk."""
+    """Drop texts that are null, short or repetitive, and those that the isolation forest sets apart as junk.
+
+    Each row is judged by its own text, so repeated rows stay or go together.
+    """
     spark.conf.set(*ARROW_BATCH_LIMIT)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     judged = quality.apply_quality_rules(docs, quality.fit_forest(docs, labels))
@@ -36,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a letter, and those of which less than half is in languages that the corpus has labels for.
 
     A document's own ``lang`` may be null or wrong; it is passed on as it is. With no label at all, nothing is dropped.
+    Repeated rows stay or go together, and a text of which exactly half is known stays.
     """
     spark.conf.set(*ARROW_BATCH_LIMIT)
     model = languages.learn_languages(docs)
@@ -53,7 +61,10 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, at the same total size. A document read twice is two rows."""
+    """Thin out large sources and repeat small ones, at the same total size. A document read twice is two rows.
+
+    Repeated rows are read equally often, and sources of equal size get equal weights. Sizes are in words.
+    """
     return mixing.mix_sources(docs).select(DOCUMENT_COLUMNS)
 
 
@@ -72,14 +83,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, and return the packing plan."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents, and return the packing plan."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``run``, but the last stage keeps the token ids, and gives one row per sequence as a trainer reads it."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.cut_pieces(_apply(spark, sf_dir, STAGES[:-1]), tokenizer_file)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 if __name__ == "__main__":
     data_dir, out_dir = sys.argv[1:]
-    run(build_session(), data_dir).write.parquet(out_dir)
+    training_sequences(build_session(), data_dir).write.parquet(out_dir)
