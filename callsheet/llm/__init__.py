@@ -1,6 +1,7 @@
 """Turning a raw text corpus into training data for language models.
 
-Filtering: ``url_rules``, ``quality``, ``languages``, ``toxicity``. Copies: ``similarity_join``, ``fingerprints``.
-Assembly: ``token_counts``, ``mixing``, ``packing``, ``sharding``. ``batches`` and ``linking`` hold what several of
-them share. Nothing else in the library depends on this package.
+Filtering: ``url_rules``, ``quality``, ``languages``, ``toxicity``, ``language_model``, and ``filter_audit`` for how
+filters overlap. Copies: ``similarity_join``, ``fingerprints``. Chat data: ``conversation_repair``. Assembly:
+``token_counts``, ``mixing``, ``packing``, ``sharding``. ``batches``, ``count_tables``, ``linking`` and ``sampling`` are
+their helpers. Nothing else in the library depends on this package.
 """

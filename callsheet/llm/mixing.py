@@ -66,7 +66,9 @@ def mix_sources(
     Every source gets its weight of the budget to within half a document, and its documents differ by at most one read.
 
     A null source is a source of its own. A null text has no tokens; a source without any is read once. Rows with the
-    same id and text are read or left together. Columns with the names of the five results are replaced.
+    same id and text are read or left together. Columns with the names of the five results are replaced. No document
+    is cut, however long, and an empty table stays empty. A source of over ``MAX_BLOCKS`` times ``block_tokens`` gets
+    larger blocks, which changes no budget.
     """
     tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
     measured = docs.withColumn("n_tokens", F.coalesce(tokens.cast("long"), F.lit(0)))

@@ -106,7 +106,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian 32-bit numbers). Only a document's first piece can be shorter than ``capacity``. A null or empty
-    text is ``end_id`` alone. Repeated rows and null ids get pieces like any other; other columns are not read.
+    text is ``end_id`` alone. Repeated rows and null ids get pieces like any other; other columns are not read. A very
+    long text is tokenized at once, in memory in proportion to it, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     closing, width = np.array([end_id], _ID).tobytes(), _ID.itemsize

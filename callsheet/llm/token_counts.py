@@ -247,7 +247,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer gives for the whole ``text``, without begin or end tokens.
 
     A null or empty text has 0 tokens. Every row is kept, repeated ones too, and nothing is shuffled. A column that is
-    already called ``n_tokens`` is replaced. Only Spark's driver needs to see ``tokenizer_file``.
+    already called ``n_tokens`` is replaced. Only Spark's driver needs to see ``tokenizer_file``. A text of any length
+    is counted whole, in time and memory in proportion to it, and an empty table stays empty.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 

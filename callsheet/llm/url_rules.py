@@ -55,7 +55,7 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
 
     The host is all that stands between the first "://" and the path, query or fragment, with A to Z lower-cased. A URL
     that is null or has no "://" has an empty host and path. Every row is kept, repeated ones too. Columns with the
-    names of the four results are replaced.
+    names of the four results are replaced. A URL may be of any length, and an empty table stays empty.
     """
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)", part) for part in (1, 2))

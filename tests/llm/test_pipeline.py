@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,7 +37,19 @@ def test_every_stage_takes_effect(spark, small_dir, odd_docs, tokenizer_file, tm
     assert len(results[4]["sequence_id"].unique()) <= math.ceil(n_tokens / 2048) + 1
 
 
-def test_the_filters_pass_an_empty_table_on(spark, small_dir):
-    empty = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
-    for _, stage in corpus_pipeline.STAGES[:3]:
-        assert stage(spark, empty, small_dir).collect() == []
+def test_all_stages_pass_empty_tables_on(spark, tiny_dir, tmp_path):
+    for table in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/{table}")[:0], tmp_path / table)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_training_sequences_decode_to_the_texts_of_their_documents(spark, tiny_dir, tokenizer_file):
+    texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()}
+    tokenizer, sequences = Tokenizer.from_file(tokenizer_file), corpus_pipeline.training_sequences(spark, tiny_dir)
+    assert (found := sequences.collect())
+    for sequence in found:
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) == sequence.n_tokens <= 2048
+        for doc_id, piece in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:])):
+            # A cut may fall inside a character.
+            assert tokenizer.decode(np.trim_zeros(piece, "b").tolist()).strip("\ufffd") in texts[doc_id]

@@ -131,3 +131,20 @@ def test_the_sample_is_packed_without_gaps_into_the_fewest_sequences(spark, smal
 
 def test_no_documents_give_no_pieces(no_docs):
     assert packing.packing_plan(no_docs).collect() == []
+
+
+def fewest_by_trying_all(lengths, rooms, capacity):
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    options = [(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate(rooms) if room >= first]
+    options.append((*rooms, capacity - first))
+    return min(fewest_by_trying_all(rest, option, capacity) for option in options)
+
+
+def test_the_search_nearly_always_meets_the_exhaustive_optimum():
+    rng, excess = random.Random(0), Counter()
+    for _ in range(300):
+        lengths = [rng.randint(15, 60) for _ in range(8)]
+        excess[len(packing.fewest_bins(lengths, 100)) - fewest_by_trying_all(lengths, (), 100)] += 1
+    assert excess.keys() <= {0, 1} and excess[1] <= 6
