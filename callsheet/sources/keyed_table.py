@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,19 @@ ROWS_PER_PAGE = 1_000
 # A search tells the scan at most so many ranges of keys. A range is all keys that differ only in their last characters.
 MAX_RANGES = 128
 _DROPPED_CHARACTERS = (0, 1, 2, 3, 4, 6, 8)
+_FOLDER_NAME = re.compile(r"/(\d+)-from-(\d+)(?:-try-(\d+))?(?:/_SUCCESS)?$")
 
-# The first and the last version that a folder holds.
-Span = tuple[int, int]
+
+class Span(NamedTuple):
+    """A folder: the first and the last version that it holds, and how often they were written before."""
+
+    first: int
+    last: int
+    attempt: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:08d}-from-{self.first:08d}" + (f"-try-{self.attempt}" if self.attempt else "")
 
 
 def key_ranges(wanted: DataFrame, key: str) -> Column:
@@ -61,8 +72,9 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
 class KeyedTable:
     """Each write is a numbered folder of changed rows, and a read keeps the newest row per key.
 
-    A folder counts once Spark has marked it complete, and writing a number again replaces it. So a writer that
-    derives version N only from ``read(before=N)`` can be stopped and repeated at any point.
+    A folder counts once Spark has marked it complete. Writing a number again makes a new folder, which takes over only
+    when it is complete. So a writer that derives version N only from ``read(before=N)`` can be stopped and repeated at
+    any point, and a repeat that fails takes nothing away from readers.
 
     Files are sorted by key, and Parquet's page index lets a search by the first key read just the pages it needs.
     Every ``compact_every`` folders of one size are merged into one, so a row is rewritten only a few times in its
@@ -81,7 +93,7 @@ class KeyedTable:
         self._written: set[Span] = set()
 
     def next_version(self) -> int:
-        return max((last for _, last in self._spans()), default=-1) + 1
+        return max((span.last for span in self._spans()), default=-1) + 1
 
     def read(
         self,
@@ -113,43 +125,48 @@ class KeyedTable:
 
         A row whose optional ``_deleted`` column is true removes its key, unless the same version also writes it.
         """
-        self._write((version, version), self._stamp(changes, version))
+        stored = self._write(version, version, self._stamp(changes, version))
         self._tidy(version)
         size = 1
         while version and version % (size * self._compact_every) == 0:
             size *= self._compact_every
         first = version - size
-        if len(merging := [span for span in self._in_force(version) if span[1] >= first]) > 1:
+        if len(merging := [span for span in self._in_force(version) if span.last >= first]) > 1:
             merged = self._newest(self._scan(merging).repartitionByRange(*self.keys))
-            self._write((first, version - 1), merged if first else merged.where(~F.col(DELETED)))
-        return self._scan([(version, version)]).drop("_version")
+            self._write(first, version - 1, merged if first else merged.where(~F.col(DELETED)))
+        return self._scan([stored]).drop("_version")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store a version that is the whole table."""
-        self._write((0, version), self._stamp(rows, version))
+        self._write(0, version, self._stamp(rows, version))
         self._tidy(version)
 
     def superseded(self) -> list[str]:
-        """The folders that no read and no repeat of the last write needs any more, for a retention job."""
-        return [self._folder(span) for span in sorted(self._unneeded(self.next_version() - 1))]
+        """The folders that no read and no repeat of the last write needs any more, for a retention job.
+
+        An unfinished folder is listed once the table has moved on so far that no writer can still be filling it.
+        """
+        latest = self.next_version() - 1
+        abandoned = {span for span in self._spans("*") if span.last < latest - 1}.difference(self._spans())
+        return [self._folder(span) for span in sorted(self._unneeded(latest) | abandoned)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in self.columns if column not in self.keys]
         newest = F.max(F.struct("_version", (~F.col(DELETED)).alias("_live"), DELETED, *values)).alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").drop("_live")
 
-    def _spans(self) -> list[Span]:
-        markers = files.find(self.spark, self.path, "*/_SUCCESS")
-        names = [re.search(r"/(\d+)-from-(\d+)/_SUCCESS$", marker) for marker in markers]
-        return [(int(name[2]), int(name[1])) for name in names if name]
+    def _spans(self, pattern: str = "*/_SUCCESS") -> list[Span]:
+        """The folders that match, by default the complete ones."""
+        names = map(_FOLDER_NAME.search, files.find(self.spark, self.path, pattern))
+        return [Span(int(name[2]), int(name[1]), int(name[3] or 0)) for name in names if name]
 
     def _in_force(self, before: int | None) -> list[Span]:
         """The fewest folders that hold all versions before the given one."""
         chosen = []
-        for first, last in sorted(self._spans(), key=lambda span: (-span[1], span[0])):
-            if before is None or last < before:
-                chosen.append((first, last))
-                before = first
+        for span in sorted(self._spans(), key=lambda span: (-span.last, span.first, -span.attempt)):
+            if before is None or span.last < before:
+                chosen.append(span)
+                before = span.first
         return chosen
 
     def _unneeded(self, version: int) -> set[Span]:
@@ -161,7 +178,7 @@ class KeyedTable:
             self._written.remove(span)
 
     def _folder(self, span: Span) -> str:
-        return f"{self.path}/{span[1]:08d}-from-{span[0]:08d}"
+        return f"{self.path}/{span.name}"
 
     def _scan(self, spans: Sequence[Span]) -> DataFrame:
         if not spans:
@@ -172,7 +189,10 @@ class KeyedTable:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         return rows.select(*self.columns, deleted.alias(DELETED), F.lit(version).cast("bigint").alias("_version"))
 
-    def _write(self, span: Span, rows: DataFrame) -> None:
+    def _write(self, first: int, last: int, rows: DataFrame) -> Span:
+        earlier = self._spans(f"{Span(first, last).name}*")
+        span = Span(first, last, max((tried.attempt + 1 for tried in earlier), default=0))
         writer = rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-        writer.parquet(self._folder(span), mode="overwrite")
+        writer.parquet(self._folder(span))
         self._written.add(span)
+        return span

@@ -390,3 +390,22 @@ def test_an_unfinished_version_is_ignored_and_written_again(spark, tmp_path):
     assert table.next_version() == 1 and tuples(table.read()) == [("a", 1)]
     table.upsert(1, changes(spark, b=3))
     assert tuples(table.read()) == [("a", 1), ("b", 3)]
+
+
+def test_a_repeated_version_leaves_the_files_of_earlier_runs_alone_even_if_it_fails(spark, tmp_path):
+    def restarted():
+        return KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
+
+    restarted().upsert(0, changes(spark, a=1))
+    reader, earlier_files = restarted().read(), set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="stopped"):
+        restarted().upsert(0, changes(spark, a=2).withColumn("value", F.raise_error("stopped").cast("int")))
+    assert tuples(restarted().read()) == [("a", 1)] and restarted().superseded() == []
+
+    assert tuples(restarted().upsert(0, changes(spark, b=3)).drop("_deleted")) == [("b", 3)]
+    assert tuples(restarted().read()) == [("b", 3)] and tuples(reader) == [("a", 1)]
+    for version in (1, 2):
+        restarted().upsert(version, changes(spark, c=version))
+    assert earlier_files <= set(tmp_path.rglob("*"))
+    listed = [Path(folder).name for folder in restarted().superseded()]
+    assert listed == ["00000000-from-00000000", "00000000-from-00000000-try-1"]
