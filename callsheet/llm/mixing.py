@@ -22,6 +22,15 @@ MAX_BLOCKS = 2**17
 MAX_BROADCAST_SOURCES = 1_000_000
 # The default target: this far from the entropy of the corpus to that of equal sources.
 EVENING = 0.75
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+
+
+def rough_tokens(text: Column) -> Column:
+    """A token count that needs no tokenizer: one per word, and one per character of a script without spaces."""
+    by_character = F.regexp_count(text, F.lit(rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"))
+    # One range is tested several times faster than five, and most texts have nothing in it.
+    return F.when(text.rlike(r"[\u0E00-\u9FFF]"), by_character).otherwise(F.regexp_count(text, F.lit(r"\S+")))
 
 
 def solve_exponent(sizes: dict[int, int], budget: int, target_entropy: float | None, max_epochs: float) -> float:
@@ -62,7 +71,7 @@ def mix_sources(
 
     Adds ``n_tokens``, the source's ``weight``, the ``epoch`` (from 0), the ``block``, and ``progress``: where from 0 to
     1 in training the block is read, so that sorting by it interleaves the sources. ``target_entropy`` is in bits,
-    ``budget`` is by default the tokens of the corpus, and ``tokens`` counts a document's tokens, by default its words.
+    ``budget`` is by default the tokens of the corpus, and ``tokens`` counts a document's, by default ``rough_tokens``.
     Every source gets its weight of the budget to within half a document, and its documents differ by at most one read.
 
     A null source is a source of its own. A null text has no tokens; a source without any is read once. Rows with the
@@ -70,7 +79,7 @@ def mix_sources(
     is cut, however long, and an empty table stays empty. A source of over ``MAX_BLOCKS`` times ``block_tokens`` gets
     larger blocks, which changes no budget.
     """
-    tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    tokens = rough_tokens(F.col("text")) if tokens is None else tokens
     measured = docs.withColumn("n_tokens", F.coalesce(tokens.cast("long"), F.lit(0)))
     measured = measured.drop("weight", "epoch", "block", "progress")
     # A source is a struct here, so that null joins and groups like any other name.

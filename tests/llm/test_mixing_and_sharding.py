@@ -3,9 +3,10 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from callsheet.llm import mixing, sharding
@@ -43,6 +44,52 @@ def test_a_mix_meets_its_entropy_and_every_budget(spark, skewed_rows):
         assert max(counts) - min(counts) <= 1 and max(counts) <= 4
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of the seed 0 and then these longs and strings."""
+    state = xxhash.xxh64_intdigest(bytes(4), 42)
+    for value in values:
+        if value is not None:
+            encoded = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+            state = xxhash.xxh64_intdigest(encoded, state)
+    return state - (state >> 63 << 64)
+
+
+def read_until_spent(source, texts, quota, block_tokens):
+    """The id and epoch of each read, going through the blocks one document at a time."""
+    n_blocks = sum(len(text.split()) for text in texts.values()) // block_tokens + 1
+    draws = {doc_id: spark_hash(doc_id, text) for doc_id, text in texts.items()}
+    for epoch in count():
+        queue = [(spark_hash(source, epoch, draw % n_blocks) % 2**64, draw, doc_id) for doc_id, draw in draws.items()]
+        for *_, doc_id in sorted(queue):
+            n_words = len(texts[doc_id].split())
+            if n_words / 2 > quota:
+                return
+            quota -= n_words
+            yield doc_id, epoch
+
+
+def test_a_mix_equals_a_plain_reading_list(spark, skewed_rows):
+    by_source = {source: {row[0]: row[1] for row in skewed_rows if row[3] == source} for source in SOURCE_ROWS}
+    roots = {source: math.sqrt(len(" ".join(texts.values()).split())) for source, texts in by_source.items()}
+    weights = {source: root / sum(roots.values()) for source, root in roots.items()}
+    expected = [
+        read
+        for source, texts in by_source.items()
+        for read in read_until_spent(source, texts, round(weights[source] * 40_000), 500)
+    ]
+    entropy = -sum(weight * math.log2(weight) for weight in weights.values())
+    mix = mixing.mix_sources(documents(spark, skewed_rows), entropy, budget=40_000, block_tokens=500)
+    assert sorted(mix.select("doc_id", "epoch").collect()) == sorted(expected)
+
+
+def test_a_script_without_spaces_is_measured_in_characters(spark):
+    # Made up for the test: three sources of 900 tokens each.
+    texts = {"japanese": "これは日本語の文章" * 100, "spaced": prose(0, 900), "both": "naïve—word 日本 " * 300}
+    docs = documents(spark, [(n, text, None, source) for n, (source, text) in enumerate(texts.items())])
+    found = mixing.mix_sources(docs).select("n_tokens", "epoch", "weight").collect()
+    assert found == 3 * [(900, 0, pytest.approx(1 / 3))]
+
+
 def test_a_mix_depends_on_its_seed_but_not_on_the_layout(spark, strained, skewed_rows, monkeypatch):
     def reading_list(docs, seed):
         return sorted(mixing.mix_sources(docs, max_epochs=2, seed=seed).select("doc_id", "epoch", "progress").collect())
