@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
+from callsheet.functions.ranking import number_rows
 from callsheet.llm import languages, mixing, packing, quality, similarity_join
 from callsheet.session import build_session
 
@@ -63,15 +64,22 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones, at the same total size. A document read twice is two rows.
 
-    Repeated rows are read equally often, and sources of equal size get equal weights. Sizes are in words.
+    Repeated rows are read equally often, and sources of equal size get equal weights. Sizes are in words, or in
+    characters where a script has no spaces.
     """
     return mixing.mix_sources(docs).select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text is packed as an empty one."""
+    """Give every piece of every row its place in a sequence. A null text is packed as an empty one.
+
+    The mix gives a document one equal row per epoch, so ``epoch`` numbers the repeats of a piece from 0, in the order
+    of their places. With it, ``doc_id`` and ``piece`` name one row. Rows with a null id count as one document.
+    """
     spark.conf.set(*ARROW_BATCH_LIMIT)
-    return packing.packing_plan(docs)
+    plan = materialize(packing.packing_plan(docs))
+    numbered = number_rows(plan, "epoch", ["doc_id", "piece"], ["sequence_id", "offset"])
+    return numbered.select(*plan.columns, (F.col("epoch") - 1).alias("epoch"))
 
 
 STAGES = [
