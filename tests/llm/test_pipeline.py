@@ -31,6 +31,8 @@ def test_every_stage_takes_effect(spark, small_dir, odd_docs, tokenizer_file, tm
     assert good - known == Counter([90_000])
     assert distinct < known and len(set(results[2]["text"].to_pylist())) == distinct.total() > 0.85 * known.total()
     assert mixed.keys() < distinct.keys() and 1 < max(mixed.values()) <= 4 and packed.keys() == mixed.keys()
+    places = Counter((row["doc_id"], row["piece"], row["epoch"]) for row in results[4].to_pylist())
+    assert places == {(doc_id, piece, epoch): 1 for doc_id, piece, _ in places for epoch in range(mixed[doc_id])}
     encoded = Tokenizer.from_file(tokenizer_file).encode_batch(results[3]["text"].to_pylist())
     n_tokens = sum(len(encoding.ids) + 1 for encoding in encoded)
     assert sum(results[4]["length"].to_pylist()) == n_tokens
