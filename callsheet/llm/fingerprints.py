@@ -4,6 +4,9 @@ After Chakraborty, Goldenberg and Koucky (2016) and Zhang and Zhang, "EmbedJoin"
 clock: at each tick it writes out the character under it, and a coin that depends on the tick and that character says
 whether to move on. All texts use the same coins. After an edit two walks drift, but they drift at random and soon fall
 back into step, so edit distance becomes Hamming distance. A fingerprint is a sample of bits from several such walks.
+
+Texts that agree on a band of sampled bits are candidates, and their real edit distance decides. In a short text the
+edits lie so close that a walk is in step only for stretches, so it gets more walks, with bands from single stretches.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
 from callsheet.llm.batches import text_slices
+from callsheet.llm.edit_distance import edits_within
 from callsheet.llm.linking import connected_components, tiles
 
 WALKS = 4
@@ -29,6 +33,13 @@ _WALK_BYTES = 12 * 2**20
 # Where fewer texts than this are left to walk, a plain loop over each is faster than a step for all.
 _FEW_TEXTS = 8
 _MAX_TICKS = 2**36
+BAND_BITS = 32
+# A text is short if it has fewer characters than this for each edit that is allowed.
+SHORT_CHARACTERS_PER_EDIT = 128
+SHORT_WALKS = 16
+# Unrelated texts would too often agree on a stretch of fewer characters. A walk takes about two ticks for each.
+_LEAST_STRETCH = 10
+_PARITY_LONGS = 4
 
 
 def _shared_randomness(purpose: str, count: int, dtype: str) -> np.ndarray:
@@ -43,6 +54,14 @@ def _coins() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tape, _shared_randomness("starts", WALKS, "<u2"), _shared_randomness("characters", 0x110000, "<u2")
 
 
+@cache
+def _stays() -> np.ndarray:
+    """For each place on the tape, the ticks until a coin says to move on."""
+    tape = _coins()[0]
+    heads, places = np.flatnonzero(np.tile(tape, 2)), np.arange(len(tape))
+    return (heads[heads.searchsorted(places)] - places + 1).astype(np.uint8)
+
+
 @cache
 def _sampled_ticks() -> tuple[np.ndarray, np.ndarray]:
     """The walk lengths at which the sample changes, and for each of them the tick that each bit is taken from.
@@ -68,9 +87,7 @@ def _walk_alone(leads: np.ndarray, clock: int, stay: bytes) -> Iterator[int]:
 
 def fingerprint_texts(texts: list[str]) -> list[str]:
     """The fingerprint of each text, as hexadecimal digits. That of the empty text is all zeros."""
-    (tape, starts, lead_of), (changes, ticks_at) = _coins(), _sampled_ticks()
-    heads = np.flatnonzero(np.tile(tape, 2))
-    stay = (heads[heads.searchsorted(np.arange(len(tape)))] - np.arange(len(tape)) + 1).astype(np.uint8)
+    (_, starts, lead_of), (changes, ticks_at), stay = _coins(), _sampled_ticks(), _stays()
     bit_pickers = _shared_randomness("bits", WALKS * BITS_PER_WALK, "<u4").reshape(WALKS, -1) | 1
 
     # Lay the characters out by position, longest text first: the texts that reach a position are then a prefix.
@@ -134,37 +151,109 @@ def likeness(one: Column, other: Column) -> Column:
     return F.greatest(1 - 2 * differing / (4 * HEX_DIGITS), F.lit(0.0))
 
 
-def link_edited_copies(docs: DataFrame, max_edits: int = 8, band_digits: int = 8, block_size: int = 64) -> DataFrame:
+def stretch_bands(text: str, max_edits: int, walks: int = SHORT_WALKS) -> np.ndarray:
+    """The bands of a short text, each from one stretch of one walk. A long or empty text has none.
+
+    A stretch is about as long as the mean gap between edits. Its length goes by powers of two, and a text that edits
+    could lift into the next power takes the bands of both.
+    """
+    if not 0 < len(text) < (SHORT_CHARACTERS_PER_EDIT + 1) * max_edits:
+        return np.zeros(0, np.int64)
+    leads, stay = _coins()[2][np.frombuffer(text.encode("utf-32-le"), np.uint32)], _stays().tobytes()
+    powers = range(len(text).bit_length(), (len(text) + max_edits).bit_length() + 1)
+    widths, bands = {max(2**power // max_edits, 2 * _LEAST_STRETCH) for power in powers}, []
+    bit_pickers = _shared_randomness("stretch bits", BAND_BITS, "<u4") | 1
+    for walk, start in enumerate(_shared_randomness("stretch starts", walks, "<u2").tolist()):
+        places = np.repeat(np.arange(len(leads)), np.fromiter(_walk_alone(leads, start, stay), np.int64, len(leads)))
+        for width in widths:
+            firsts = np.arange(0, len(places) - width + 1, width)
+            firsts = firsts[places[firsts + width - 1] - places[firsts] + 1 >= _LEAST_STRETCH]
+            sampled = leads[places[firsts[:, None] + np.arange(BAND_BITS) * width // BAND_BITS]]
+            bits = (sampled * bit_pickers >> 31).astype(np.int64) @ (1 << np.arange(BAND_BITS))
+            bands.append((firsts * walks + walk) << BAND_BITS | bits)
+    return np.unique(np.concatenate(bands))
+
+
+def pair_parities(text: str) -> np.ndarray:
+    """Bits that say which hashes of neighbouring characters occur an odd number of times. An edit flips at most 4."""
+    leads = _coins()[2][np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    counts = np.bincount((leads[:-1] ^ leads[1:] >> 8) % (64 * _PARITY_LONGS), minlength=64 * _PARITY_LONGS)
+    return np.packbits(counts & 1).view("<i8")
+
+
+def _bands(fingerprint: Column) -> Column:
+    starts = range(1, HEX_DIGITS, BAND_BITS // 4)
+    return F.array(*[F.xxhash64(F.lit(at), F.substring(fingerprint, at, BAND_BITS // 4)) for at in starts])
+
+
+def verified_edits(texts: tuple[str, str], fingerprints: tuple[str, str], max_edits: int = 8) -> Column:
+    """The edit distance of two text columns, if they are copies within ``max_edits``, and otherwise null.
+
+    Long texts are read only if their ``fingerprints`` share a band. Short ones are compared at once, which for a given
+    pair costs less than more walks. A null text counts as empty.
+    """
+    one, other = (F.coalesce(name, F.lit("")) for name in texts)
+    is_short = F.length(one) < SHORT_CHARACTERS_PER_EDIT * max_edits
+    share_a_band = F.arrays_overlap(*[_bands(F.col(name)) for name in fingerprints])
+    is_candidate = (F.abs(F.length(one) - F.length(other)) <= max_edits) & (is_short | share_a_band)
+    return edits_within(F.when(is_candidate, one), F.when(is_candidate, other), max_edits)
+
+
+def _pairs_in_reach(members: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``node`` and lower ``root`` in one bucket, unless their lengths or parities prove them too far apart."""
+    one = F.col("one")
+
+    def in_reach(other: Column) -> Column:
+        flips = sum(F.bit_count(one["parities"][n].bitwiseXOR(other["parities"][n])) for n in range(_PARITY_LONGS))
+        meet_here = (other["node"] < one["node"]) & (one["block"] + other["block"] == F.col("low") + F.col("high"))
+        return meet_here & (F.abs(one["length"] - other["length"]) <= max_edits) & (flips <= 4 * max_edits)
+
+    each = tiles(members, "length", "parities").withColumn("one", F.explode("members"))
+    return each.select("one.node", F.explode(F.filter("members", in_reach)["node"]).alias("root"))
+
+
+def link_edited_copies(
+    docs: DataFrame, max_edits: int = 8, short_walks: int = SHORT_WALKS, block_size: int = 64
+) -> DataFrame:
     """Add ``class_id``: the lowest ``doc_id`` reached over texts that are at most ``max_edits`` character edits apart.
 
-    Texts whose fingerprints agree on a band of ``band_digits`` are candidates, and their real edit distance decides, so
-    no link is false. A link is missed if the walks are out of step in every band; shorter bands miss fewer. A null text
-    counts as empty, repeated rows share a class, and a column that is already called ``class_id`` is replaced.
+    Texts that share a band are candidates, and their real edit distance decides, so no link is false. With the default
+    settings, over nine in ten links are found from 80 characters on; more ``short_walks`` find more. Texts of only a
+    few characters per edit need have nothing in common, and may be missed. Texts that share a long passage at the same
+    place share buckets, whose pairs are sifted in tiles of ``block_size`` without their texts.
+
+    A null text counts as empty, repeated rows share a class, and a column that is already called ``class_id`` is
+    replaced. A text of any length is compared whole, and an empty table stays empty.
     """
+
+    @F.arrow_udf("stretches array<long>, parities array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        found = [(stretch_bands(text, max_edits, short_walks), pair_parities(text)) for text in texts.to_pylist()]
+        return pa.array(found, pa.struct(dict.fromkeys(["stretches", "parities"], pa.list_(pa.int64()))))
+
     docs = docs.drop("class_id")
     text = F.coalesce(docs["text"], F.lit(""))
     distinct = add_fingerprints(docs.groupBy(text.alias("text")).agg(F.min("doc_id").alias("first_id")))
-    texts = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": F.md5("text")}))
+    added = {"node": F.monotonically_increasing_id(), "digest": F.md5("text"), "length": F.length("text")}
+    texts = materialize(distinct.withColumn("sketch", sketch("text")).withColumns(added))
 
     def verified(pairs: DataFrame) -> DataFrame:
         sides = texts.select("node", "text")
         both = pairs.distinct().join(sides, "node").join(sides.toDF("root", "root_text"), "root")
-        return both.where(F.levenshtein("text", "root_text", max_edits) >= 0).select("node", "root")
+        return both.where(edits_within(F.col("text"), F.col("root_text"), max_edits).isNotNull()).select("node", "root")
 
-    starts = range(1, HEX_DIGITS - band_digits + 2, band_digits)
-    bands = [F.xxhash64(F.lit(at), F.substring("fingerprint", at, band_digits)) for at in starts]
-    banded = texts.select("node", F.explode(F.array(*bands)).alias("group"))
+    banded = texts.select("node", F.explode(F.concat(_bands(F.col("fingerprint")), "sketch.stretches")).alias("group"))
     buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("root"))
     members = materialize(banded.join(materialize(buckets.where(F.col("size") > 1)), "group"))
 
     # Most members of a large bucket are close to its first. Only the others have to be held against everyone.
-    to_first = materialize(verified(members.where(F.col("node") != F.col("root")).select("node", "root")))
+    crowded = members.where((F.col("size") > block_size) & (F.col("node") != F.col("root")))
+    to_first = materialize(verified(crowded.select("node", "root")))
     members = members.join(to_first.withColumn("close", F.lit(True)), ["node", "root"], "left").withColumns(
         {"settled": F.col("close").isNotNull() | (F.col("node") == F.col("root")), "load": F.lit(1 / block_size)}
     )
-    nodes = F.col("members.node")
-    pairs = tiles(members).withColumn("node", F.explode(nodes)).select("node", F.explode(nodes).alias("root"))
-    classes = connected_components(to_first.unionByName(verified(pairs.where(F.col("node") > F.col("root")))))
+    members = materialize(members.join(texts.select("node", "length", "sketch.parities"), "node"))
+    classes = connected_components(to_first.unionByName(verified(_pairs_in_reach(members, max_edits))))
 
     rooted = texts.join(classes, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     class_ids = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from callsheet.llm import fingerprints, linking, similarity_join
+from callsheet.llm import edit_distance, fingerprints, linking, similarity_join
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
 
@@ -170,6 +170,66 @@ def test_edited_copies_are_found_and_verified(strained):
     assert [row.class_id for row in found.orderBy("doc_id").collect()] == expected
 
 
+def whole_edit_table(one, other):
+    letters, places = np.array(list(map(ord, other))), np.arange(len(other) + 1)
+    row = places
+    for number, letter in enumerate(one, 1):
+        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter))))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row[-1])
+
+
+def mistyped(text, edits, rng):
+    for _ in range(edits):
+        at, (added, removed) = rng.randrange(len(text)), rng.choice([("", 1), ("x", 1), ("😀", 0)])
+        text = text[:at] + added + text[at + removed :]
+    return text
+
+
+def test_few_edits_equal_the_whole_edit_table_and_bound_the_parities():
+    rng, tiny = random.Random(4), ["".join(letters) for n in range(5) for letters in product("ab", repeat=n)]
+    pairs = [*product(tiny, tiny), *((prose(n, 9), mistyped(prose(n, 9), n % 12, rng)) for n in range(300))]
+    for one, other in pairs:
+        edits = whole_edit_table(one, other)
+        for limit in (0, 2, 8):
+            assert edit_distance.few_edits(one, other, limit) == (edits if edits <= limit else None)
+        flipped = fingerprints.pair_parities(one) ^ fingerprints.pair_parities(other)
+        assert np.bitwise_count(flipped.view(np.uint64)).sum() <= 4 * edits
+    assert edit_distance.few_edits("ab" * 10**6, "ba" * 10**6, 8) == 2
+
+
+@pytest.mark.parametrize("shortest, longest", [(80, 120), (120, 300), (300, 1_000), (1_000, 2_000), (2_000, 6_000)])
+def test_nine_in_ten_copies_with_eight_edits_share_a_band(shortest, longest):
+    rng = random.Random(5)
+    originals = [prose(n, longest // 4)[: rng.randint(shortest, longest)] for n in range(200)]
+    texts = [*originals, *(mistyped(text, 8, rng) for text in originals)]
+    bands = [
+        {*fingerprints.stretch_bands(text, 8).tolist(), *((at, digits[at : at + 8]) for at in range(0, 128, 8))}
+        for text, digits in zip(texts, fingerprints.fingerprint_texts(texts))
+    ]
+    assert sum(bool(bands[n] & bands[n + 200]) for n in range(200)) >= 180
+    assert sum(bool(bands[n] & bands[n + 1]) for n in range(199)) <= 4
+
+
+def test_short_edited_copies_against_the_distance_of_all_pairs(spark):
+    rng, originals = random.Random(6), [prose(n, 60)[: 80 + 3 * n] for n in range(50)]
+    texts = [*originals, *(mistyped(text, 8 if n % 5 else 16, rng) for n, text in enumerate(originals))]
+    reachable = [(i, j) for i, j in combinations(range(100), 2) if abs(len(texts[i]) - len(texts[j])) <= 8]
+    links = {(i, j) for i, j in reachable if whole_edit_table(texts[i], texts[j]) <= 8}
+    rows = fingerprints.link_edited_copies(documents(spark, list(enumerate(texts)))).collect()
+    found = {(row.class_id, row.doc_id) for row in rows if row.class_id != row.doc_id}
+    assert found <= links and len(found) >= 0.9 * len(links) >= 36
+
+
+def test_given_pairs_are_banded_and_verified(spark):
+    long = prose(1, 2_000)
+    pairs = [(long, long[:900] + long[902:]), (long, long[:-9] + "q" * 9), (long, long[::-1]), ("ab", None), (None, "")]
+    both = spark.createDataFrame(pairs, "one string, other string")
+    both = fingerprints.add_fingerprints(both, {"one": "of_one", "other": "of_other"})
+    found = both.select(fingerprints.verified_edits(("one", "other"), ("of_one", "of_other"))).collect()
+    assert [row[0] for row in found] == [2, None, None, 2, 0]
+
+
 def test_edited_copies_among_odd_rows_and_no_rows(odd_docs, no_docs):
     found = Counter((row.doc_id, row.class_id) for row in fingerprints.link_edited_copies(odd_docs, 2).collect())
     alone = [(5, 5), (6, 6), (7, 7), (8, 8), (8, 8), (None, None)]
