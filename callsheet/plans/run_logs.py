@@ -65,10 +65,13 @@ def session_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assistant sessions split into runs, each from one question to its final answer."""
+    """Assistant sessions split into runs, each from one question to its final answer.
+
+    Unless a session is too long for one task, the shuffle that numbers its runs also serves to sum them up.
+    """
     raw = read_table(spark, data_dir, "run_logs")
     lines = runs.sessionize(parsing.session_lines(raw).drop("replies", "usage", "turn_id"), sized_by=raw)
-    return runs.agent_runs(materialize(lines)).drop("kind", "session", "prompt_line_no")
+    return runs.agent_runs(lines).drop("kind", "session", "prompt_line_no")
 
 
 def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
