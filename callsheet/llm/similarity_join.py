@@ -4,10 +4,12 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 
 1. Every distinct text gets 128 sampled tokens, its min-hashes. Two texts share each with a chance of their similarity.
 2. A run splits the texts into buckets on a few of those tokens. A bucket that is still crowded draws tokens of its own
-   and is split again. There are as many runs as the target recall takes.
+   and is split again, recursively, until it is small or its texts are so alike that a split would save no comparisons.
+   Deep splits branch, so that a similar pair is not lost on the way. There are as many runs as the target recall takes.
 3. The final buckets are searched by brute force on short sketches. Texts that may be similar form clusters.
 4. The real shingle sets are compared, so no link is false and none is counted twice. A dense cluster is compared in
-   tiles, and its pairs never become rows. In a thin one, such as a chain of revisions, only the texts that met are.
+   tiles, and its pairs never become rows. A text that met few others, as in a chain of revisions, is compared with
+   just those.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ TOKENS = 128
 # A sketch keeps four bits of each token, as eight 64-bit numbers: for each half of the tokens, one per bit.
 SKETCH_BITS = 4
 BLOCK_SHINGLES = 500_000
+# Below the planned levels, a crowded bucket is split in so many independent ways at once.
+BRANCHES = 6
+_MOST_BRANCH_TOKENS = 8
 # Tiles hold a text against every block of its cluster. That is wasted if its buckets have under so many texts a block.
 THIN_BUCKET_PER_BLOCK = 4
 MAX_BROADCAST_TEXTS = 2_000_000
@@ -60,16 +65,31 @@ def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield shingles[start : end - width + 1]
 
 
-def plan_runs(threshold: float, recall: float, depth: int) -> tuple[int, int]:
-    """How many runs, and how few agreeing sketch tokens, find a pair on the threshold with the chance ``recall``.
+def _outlasts_all_splits(chance: float) -> float:
+    """The chance that a pair still shares a bucket at any depth, if each branch keeps it together with ``chance``."""
+    parted = 0.0
+    while (next_level := (1 - chance * (1 - parted)) ** BRANCHES) - parted > 1e-9:
+        parted = next_level
+    return 1 - next_level
 
-    This assumes the worst: that the pair's bucket is crowded in every run, and is split on all ``depth`` tokens.
+
+def plan_runs(threshold: float, recall: float, depth: int) -> tuple[int, int, int]:
+    """What finds a pair on the threshold with the chance ``recall``: how many runs, how few agreeing sketch tokens, and
+    how many tokens in a branching split. The last is 0 if the threshold is too low for such splits.
+
+    This assumes the worst: that the pair's bucket is crowded in every run, is split on all ``depth`` tokens, and then
+    branches without end.
     """
     chances = [math.comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)]
     agreeing = next(k for k, below in enumerate(accumulate(chances)) if below > (1 - recall) / 10)
+    # Even the least similar candidates must stay together in clearly more than one branch on average.
+    step = sum(BRANCHES * (agreeing / TOKENS) ** n > 1.25 for n in range(1, _MOST_BRANCH_TOKENS + 1))
+    per_run = {
+        k: (k / TOKENS) ** depth * _outlasts_all_splits((k / TOKENS) ** step) for k in range(agreeing, TOKENS + 1)
+    }
     for runs in range(1, 10_000):
-        if sum(chances[k] * (1 - (1 - (k / TOKENS) ** depth) ** runs) for k in range(agreeing, TOKENS + 1)) >= recall:
-            return runs, agreeing
+        if sum(chances[k] * (1 - (1 - meets) ** runs) for k, meets in per_run.items()) >= recall:
+            return runs, agreeing, step
     raise ValueError(f"a recall of {recall} is out of reach; split on fewer tokens")
 
 
@@ -97,26 +117,61 @@ def _sample_tokens(docs: DataFrame, width: int) -> DataFrame:
     return materialize(distinct.select(node, "digest", "first_id", "copies", "sample.*"))
 
 
-def _split_into_buckets(texts: DataFrame, runs: int, splits: tuple[int, ...], bucket_size: int) -> DataFrame:
+def _follow_paths(members: DataFrame, n_tokens: int) -> DataFrame:
+    """Move texts down by some tokens. A bucket is named by a hash of its path, and its name draws the next token."""
+    for _ in range(n_tokens):
+        position = 2 * F.pmod("group", F.lit(TOKENS)).cast("int") + 1
+        members = members.withColumn("group", F.xxhash64("group", F.substring("tokens", position, F.lit(2))))
+    return members.drop("tokens")
+
+
+def _shared_buckets(paths: DataFrame, *carried: str) -> DataFrame:
+    """One stored row per bucket of two texts or more, with its ``size`` and a ``pivot`` node."""
+    sizes = paths.groupBy("group", *carried).agg(
+        F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot")
+    )
+    return materialize(sizes.where(F.col("size") > 1))
+
+
+def _branch_out(crowded: DataFrame, tokens: DataFrame, n_tokens: int, bucket_size: int) -> list[DataFrame]:
+    """The final buckets that come of crowded ones, each split for as long as that halves its pairs.
+
+    A split is first tried on counts alone, so the texts of a group of copies, which it would only multiply, stay put.
+    """
+    branches = F.array(*[F.xxhash64("group", F.lit(branch)) for branch in range(BRANCHES)])
+    parents = F.col("group").alias("parent"), F.col("size").alias("parent_size")
+    branched = crowded.join(tokens, "node").select("node", "tokens", *parents, F.explode(branches).alias("group"))
+    paths = _follow_paths(branched, n_tokens)
+    children = _shared_buckets(paths, "parent", "parent_size")
+    share_left = children.groupBy("parent").agg(F.sum((F.col("size") / F.col("parent_size")) ** 2).alias("left"))
+    inseparable = materialize(share_left.where(F.col("left") > 0.5).select("parent"))
+    unsplit = crowded.join(inseparable.toDF("group"), "group", "left_semi")
+    children = materialize(children.join(inseparable, "parent", "left_anti").select("group", "size", "pivot"))
+    if not children.count():
+        return [unsplit]
+    buckets = materialize(paths.select("group", "node").join(children, "group"))
+    too_large = buckets.where(F.col("size") > bucket_size)
+    deeper = [] if too_large.isEmpty() else _branch_out(too_large, tokens, n_tokens, bucket_size)
+    return [unsplit, buckets.where(F.col("size") <= bucket_size), *deeper]
+
+
+def _split_into_buckets(
+    texts: DataFrame, runs: int, splits: tuple[int, ...], branch_tokens: int, bucket_size: int
+) -> DataFrame:
     """The final buckets of all runs that hold two texts or more: ``group``, ``node``, ``size`` and a ``pivot`` node."""
     tokens = texts.select("node", "tokens")
     crowded = tokens.withColumn("group", F.explode(F.array(*[F.xxhash64(F.lit(run)) for run in range(runs)])))
     final = []
-    for level, n_tokens in enumerate(splits, 1):
-        # A bucket is named by a hash of the path that leads to it, and its name draws the next token.
-        for _ in range(n_tokens):
-            position = 2 * F.pmod("group", F.lit(TOKENS)).cast("int") + 1
-            crowded = crowded.withColumn("group", F.xxhash64("group", F.substring("tokens", position, F.lit(2))))
-        paths = crowded.select("group", "node")
-        sizes = paths.groupBy("group").agg(
-            F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot")
-        )
-        buckets = materialize(paths.join(materialize(sizes.where(F.col("size") > 1)), "group"))
+    for n_tokens in splits:
+        paths = _follow_paths(crowded, n_tokens)
+        buckets = materialize(paths.join(_shared_buckets(paths), "group"))
         too_large = buckets.where(F.col("size") > bucket_size)
-        if level == len(splits) or too_large.isEmpty():
+        if too_large.isEmpty():
             return reduce(DataFrame.unionByName, final, buckets)
         final.append(buckets.where(F.col("size") <= bucket_size))
         crowded = too_large.select("group", "node").join(tokens, "node")
+    deep = _branch_out(too_large, tokens, branch_tokens, bucket_size) if branch_tokens else [too_large]
+    return reduce(DataFrame.unionByName, final, materialize(reduce(DataFrame.unionByName, deep)))
 
 
 def _sketches_agree(one: Column, other: Column, agreeing: int) -> Column:
@@ -125,13 +180,34 @@ def _sketches_agree(one: Column, other: Column, agreeing: int) -> Column:
     return sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), half)) for half in halves) <= TOKENS - agreeing
 
 
-def _candidate_pairs(buckets: DataFrame, texts: DataFrame, agreeing: int, bucket_size: int) -> DataFrame:
-    """Every ``node`` and lower ``root`` that share a bucket and at least ``agreeing`` sketch tokens, each pair once."""
-    unsettled = buckets.withColumns({"settled": F.lit(False), "load": F.lit(1 / bucket_size)})
-    laid_out, one = tiles(materialize(unsettled.join(texts.select("node", "sketch"), "node")), "sketch"), F.col("one")
+def _thin_texts(clustered: DataFrame, runs: int, block_size: int) -> DataFrame:
+    """The ``node`` of each text that is cheaper to compare with the texts that it met than with its whole cluster.
+
+    These are all texts of a cluster with small buckets, and those on the fringe of a dense one.
+    """
+    blocks, company = F.col("blocks"), F.col("company")
+    clusters = clustered.groupBy("group").agg(
+        F.sum(_block_load(block_size)).alias("blocks"), (F.avg(company) / runs).alias("mean_bucket")
+    )
+    in_large = clustered.join(materialize(clusters.where(blocks > 1)), "group")
+    return materialize(in_large.where(F.least("mean_bucket", company) < THIN_BUCKET_PER_BLOCK * blocks).select("node"))
+
+
+def _candidate_pairs(
+    buckets: DataFrame, thin: DataFrame, texts: DataFrame, agreeing: int, bucket_size: int
+) -> DataFrame:
+    """Every ``node`` and lower ``root`` that share a bucket and at least ``agreeing`` sketch tokens, each pair once.
+
+    Pairs without a ``thin`` text are left to the tiles.
+    """
+    met = buckets.join(materialize(buckets.join(thin, "node").select("group").distinct()), "group")
+    met = met.join(thin.withColumn("is_thin", F.lit(True)), "node", "left").join(texts.select("node", "sketch"), "node")
+    met = met.withColumns({"settled": F.isnull("is_thin"), "load": F.lit(1 / bucket_size)})
+    laid_out, one = tiles(materialize(met), "sketch", "settled"), F.col("one")
 
     def is_candidate(other: Column) -> Column:
-        return (other["node"] < one["node"]) & _sketches_agree(one["sketch"], other["sketch"], agreeing)
+        is_due = (other["node"] < one["node"]) & ~(one["settled"] & other["settled"])
+        return is_due & _sketches_agree(one["sketch"], other["sketch"], agreeing)
 
     each = laid_out.select("members", F.explode("members").alias("one"))
     return each.select("one.node", F.explode(F.filter("members", is_candidate)["node"]).alias("root")).distinct()
@@ -286,7 +362,8 @@ def link_near_copies(
     Two rows are linked if the shingles of their whole texts have a Jaccard similarity of at least ``threshold``.
     ``n_links`` counts the other rows that a row is linked to, and ``class_id`` is the lowest ``doc_id`` that can be
     reached over links. ``recall`` is the least chance of finding a link; one above the threshold, or outside crowded
-    buckets, is all but certain. ``splits`` says on how many tokens each level splits buckets over ``bucket_size``.
+    buckets, is all but certain. ``splits`` says on how many tokens the first levels split buckets over
+    ``bucket_size``; those that are still larger branch out to any depth.
     Without ``count_links`` there is no ``n_links``, and a huge group of copies costs one comparison per text.
 
     A null text is an empty one. Texts too short for a shingle are linked if their words are the same, and repeated rows
@@ -300,8 +377,8 @@ def link_near_copies(
     )
     texts = _sample_tokens(keyed, shingle_words)
 
-    runs, agreeing = plan_runs(threshold, recall, sum(splits))
-    buckets = _split_into_buckets(texts, runs, splits, bucket_size)
+    runs, agreeing, branch_tokens = plan_runs(threshold, recall, sum(splits))
+    buckets = _split_into_buckets(texts, runs, splits, branch_tokens, bucket_size)
     clusters = connected_components(_candidate_edges(buckets, texts, agreeing, bucket_size))
 
     # Only the texts that are in a cluster are fetched. The more texts one met in its buckets, the more central it is.
@@ -314,13 +391,10 @@ def link_near_copies(
     # Jaccard distance is a metric, so texts within half the allowed distance of one text are all linked to each other.
     # To be in one class, it is enough that each is linked to that text.
     core = (1 + threshold) / 2 if count_links else threshold
-    blocks = F.sum(_block_load(bucket_size))
-    is_thin = (blocks > 1) & (F.avg("company") / runs < THIN_BUCKET_PER_BLOCK * blocks)
-    thin = materialize(wanted.groupBy("group").agg(is_thin.alias("is_thin")).where(F.col("is_thin")))
+    thin = _thin_texts(wanted, runs, bucket_size)
     if thin.count():
-        met = buckets.join(wanted.join(thin, "group").select("node"), "node")
-        pairs = _candidate_pairs(met, texts, agreeing, bucket_size)
-        dense = materialize(members.join(thin, "group", "left_anti"))
+        pairs = _candidate_pairs(buckets, thin, texts, agreeing, bucket_size)
+        dense = materialize(members.join(thin, "node", "left_anti"))
         links = _verified_links(dense, shingle_words, threshold, core, bucket_size)
         links = links.unionByName(_verified_pairs(pairs, members, shingle_words, threshold))
     else:
