@@ -28,6 +28,7 @@ def tiles(members: DataFrame, *carried: str) -> DataFrame:
     ``members`` has ``group``, ``node``, ``load`` (the share of a block that the member fills) and ``settled``. Settled
     members are known to be linked to each other, so they only meet the open ones: a huge group of close copies costs
     next to nothing. A tile holds the ``members`` of its blocks ``low`` and ``high``, with their ``carried`` columns.
+    A group's tiles are dealt to the tasks in turn, so no task gets two more of them than another.
     """
     settled, n_open, n_settled = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
     blocks = members.groupBy("group").agg(
@@ -39,14 +40,19 @@ def tiles(members: DataFrame, *carried: str) -> DataFrame:
     last_partner = F.when(settled, n_open).otherwise(n_open + n_settled) - 1
     # Tiles are small but slow, so the number of tasks is fixed rather than left to shrink with their bytes.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Block b closes a tile with each open block up to itself, which numbers a group's tiles without gaps.
+    corner = F.least("high", n_open)
+    tile_number = F.shiftright(corner * (corner + 1), 1) + (F.col("high") - corner) * n_open + F.col("low")
     return (
         members.join(materialize(blocks.where(n_open > 0)), "group")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(n_tasks, "group", "low", "high")
-        .groupBy("group", "low", "high")
+        .withColumn("task", F.pmod(F.hash("group") + tile_number, F.lit(n_tasks)).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "group", "low", "high")
         .agg(F.collect_list(F.struct("node", "block", *carried)).alias("members"))
+        .drop("task")
     )
 
 
