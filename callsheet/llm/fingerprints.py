@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from callsheet.functions.frames import materialize
 from callsheet.llm.batches import text_slices
-from callsheet.llm.edit_distance import edits_within
+from callsheet.llm.edit_distance import edits_within, few_edits
 from callsheet.llm.linking import connected_components, tiles
 
 WALKS = 4
@@ -122,6 +122,14 @@ def fingerprint_texts(texts: list[str]) -> list[str]:
     return [row.tobytes().hex() for row in np.packbits(bits, axis=2)]
 
 
+def _fingerprint_rows(rows: pa.ListArray, width: int) -> pa.ListArray:
+    """The fingerprints of ``width`` texts a row. A text that the batch holds several times is walked once."""
+    distinct = rows.flatten().dictionary_encode()
+    parts = text_slices(distinct.dictionary, _WALK_BYTES)
+    found = pa.array([digits for part in parts for digits in fingerprint_texts(part.to_pylist())])
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, found.take(distinct.indices))
+
+
 def add_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Add the ``fingerprint`` of each whole ``text``, or for each text column in ``columns`` one under the given name.
 
@@ -133,10 +141,7 @@ def add_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None)
 
     @F.arrow_udf("array<string>")
     def fingerprints(rows: pa.Array) -> pa.Array:
-        distinct = rows.flatten().dictionary_encode()
-        parts = text_slices(distinct.dictionary, _WALK_BYTES)
-        found = pa.array([digits for part in parts for digits in fingerprint_texts(part.to_pylist())])
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(columns), found.take(distinct.indices))
+        return _fingerprint_rows(rows, len(columns))
 
     results = fingerprints(F.array(*[F.coalesce(name, F.lit("")) for name in columns]))
     return docs.withColumns({name: results[place] for place, name in enumerate(columns.values())})
@@ -186,17 +191,30 @@ def _bands(fingerprint: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(at), F.substring(fingerprint, at, BAND_BITS // 4)) for at in starts])
 
 
-def verified_edits(texts: tuple[str, str], fingerprints: tuple[str, str], max_edits: int = 8) -> Column:
-    """The edit distance of two text columns, if they are copies within ``max_edits``, and otherwise null.
+def _verified_edits(one: str, other: str, fingerprints: list[str], max_edits: int) -> int | None:
+    bands = np.frombuffer("".join(fingerprints[:2]).encode(), f"S{BAND_BITS // 4}").reshape(2, -1)
+    is_candidate = len(one) < SHORT_CHARACTERS_PER_EDIT * max_edits or (bands[0] == bands[1]).any()
+    return few_edits(one, other, max_edits) if is_candidate else None
+
 
-    Long texts are read only if their ``fingerprints`` share a band. Short ones are compared at once, which for a given
-    pair costs less than more walks. A null text counts as empty.
+def compare_versions(docs: DataFrame, columns: Mapping[str, str], max_edits: int = 8) -> DataFrame:
+    """Like ``add_fingerprints``, and add ``edits``: the edit distance of the first two text ``columns`` of each row, if
+    they are copies within ``max_edits``, and otherwise null.
+
+    Long texts are verified only if their fingerprints share a band. Short ones are compared at once, which for a given
+    pair costs less than more walks. Walks, bands and verification are one step, so the texts go to Python once.
     """
-    one, other = (F.coalesce(name, F.lit("")) for name in texts)
-    is_short = F.length(one) < SHORT_CHARACTERS_PER_EDIT * max_edits
-    share_a_band = F.arrays_overlap(*[_bands(F.col(name)) for name in fingerprints])
-    is_candidate = (F.abs(F.length(one) - F.length(other)) <= max_edits) & (is_short | share_a_band)
-    return edits_within(F.when(is_candidate, one), F.when(is_candidate, other), max_edits)
+
+    @F.arrow_udf("fingerprints array<string>, edits int")
+    def compare(rows: pa.Array) -> pa.Array:
+        found = _fingerprint_rows(rows, len(columns))
+        pairs = ((texts[0].as_py(), texts[1].as_py()) for texts in rows)
+        edits = [_verified_edits(*pair, digits, max_edits) for pair, digits in zip(pairs, found.to_pylist())]
+        return pa.StructArray.from_arrays([found, pa.array(edits, pa.int32())], ["fingerprints", "edits"])
+
+    results = compare(F.array(*[F.coalesce(name, F.lit("")) for name in columns]))
+    fingerprints = {name: results["fingerprints"][place] for place, name in enumerate(columns.values())}
+    return docs.withColumns(fingerprints | {"edits": results["edits"]})
 
 
 def _pairs_in_reach(members: DataFrame, max_edits: int) -> DataFrame:
