@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import materialize
 from callsheet.llm import edit_distance, fingerprints, linking, similarity_join
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
@@ -80,6 +81,49 @@ def test_the_work_on_a_chain_of_revisions_follows_its_links(spark, monkeypatch):
     assert 2 * length < sum(compared) < 8 * length
 
 
+def test_a_chain_that_hangs_on_a_dense_group_stays_out_of_its_tiles(spark, monkeypatch):
+    rng, words, verify, tiled = random.Random(3), prose(7, 2_600).split(), similarity_join._verified_links, []
+
+    def count_and_verify(members, *arguments):
+        tiled.append(members.count())
+        return verify(members, *arguments)
+
+    chain = [" ".join(words[8 * n : 8 * n + 200]) for n in range(300)]
+    rows = list(enumerate(chain + [f"{chain[0]} new{rng.random()}" for _ in range(800)]))
+    monkeypatch.setattr(similarity_join, "_verified_links", count_and_verify)
+    # Small blocks stand in for a large cluster: with few blocks, tiles are cheap and are used for the chain too.
+    assert joined(documents(spark, rows), bucket_size=12) == all_pairs_join(rows)
+    assert 800 <= sum(tiled) < 830
+
+
+def test_branching_thins_out_a_crowd_but_keeps_its_pairs_and_leaves_copies_alone(spark):
+    # Made up for the test: 3,000 texts with two thirds of their tokens from one passage, 50 of which have a partner
+    # that agrees on 80% of its tokens, and 40 copies.
+    rng, n_tokens = np.random.default_rng(0), similarity_join.TOKENS
+
+    def like(tokens, size, share):
+        return np.where(rng.random((size, n_tokens)) < share, tokens, rng.integers(0, 2**16, (size, n_tokens)))
+
+    crowd = like(1, 3_000, 2 / 3)
+    tokens = np.vstack([crowd, like(crowd[:50], 50, 0.8), like(2, 40, 1)]).astype("<u2")
+    texts = spark.createDataFrame([(n, row.tobytes()) for n, row in enumerate(tokens)], "node long, tokens binary")
+    runs, _, branch_tokens = similarity_join.plan_runs(0.8, 0.99, 2)
+    found = similarity_join._split_into_buckets(materialize(texts), runs, (2,), branch_tokens, 30)
+    buckets = [set(row.nodes) for row in found.groupBy("group").agg(F.collect_list("node").alias("nodes")).collect()]
+    assert [nodes for nodes in buckets if 3_050 in nodes] == runs * [set(range(3_050, 3_090))]
+    # The planned split alone leaves four ninths of the crowd in one bucket of each run.
+    assert sum(len(nodes) ** 2 for nodes in buckets) < runs * (3_000 * 4 / 9) ** 2 / 10
+    assert len({node for nodes in buckets for node in nodes if node < 50 and node + 3_000 in nodes}) >= 49
+
+
+def test_the_tiles_of_a_group_are_dealt_evenly_in_one_shuffle(spark):
+    members = spark.range(400).selectExpr("0L AS group", "id AS node", "id >= 160 AS settled", "1 / 32 AS load")
+    laid_out = linking.tiles(members)
+    per_task = Counter(row[0] for row in laid_out.select(F.spark_partition_id()).collect())
+    # Five open blocks meet each other in 15 tiles, and the eight settled ones in 40.
+    assert per_task.total() == 55 and set(per_task.values()) == {6, 7}
+
+
 def test_classes_are_the_same_without_counting_links(spark):
     rng = random.Random(1)
     rows = [(n, reworded(prose(1, 200), rng.randrange(7), rng)) for n in range(80)]
@@ -225,9 +269,12 @@ def test_given_pairs_are_banded_and_verified(spark):
     long = prose(1, 2_000)
     pairs = [(long, long[:900] + long[902:]), (long, long[:-9] + "q" * 9), (long, long[::-1]), ("ab", None), (None, "")]
     both = spark.createDataFrame(pairs, "one string, other string")
-    both = fingerprints.add_fingerprints(both, {"one": "of_one", "other": "of_other"})
-    found = both.select(fingerprints.verified_edits(("one", "other"), ("of_one", "of_other"))).collect()
-    assert [row[0] for row in found] == [2, None, None, 2, 0]
+    names = {"one": "of_one", "other": "of_other"}
+    compared = fingerprints.compare_versions(both, names)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    found = compared.collect()
+    assert [row.edits for row in found] == [2, None, None, 2, 0]
+    assert [row[:-1] for row in found] == fingerprints.add_fingerprints(both, names).collect()
 
 
 def test_edited_copies_among_odd_rows_and_no_rows(odd_docs, no_docs):
