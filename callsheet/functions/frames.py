@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 from callsheet import files
 from callsheet.errors import CheckFailed
-from callsheet.session import scratch_folder
+from callsheet.session import scratch_folder, session_with
 
+TASK_BYTES_SETTING = "spark.callsheet.taskBytes"
+DEFAULT_TASK_BYTES = 8 * 2**20
+# What the optimizer reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 _BYTES_PER_SPLIT = 128 * 2**20
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -29,10 +34,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(_scoped_tables.get(), df)
 
 
-def _store(scope: list[str] | None, df: DataFrame) -> DataFrame:
+def materialize_in_small_tasks(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for work that takes far more memory than its compressed input or shuffle suggests.
+
+    Spark would give each task more rows as the input grows, and hash tables or sorts of narrow rows are dozens of
+    times their stored size. Here every shuffle gets a partition per ``spark.callsheet.taskBytes`` of input, and small
+    ones are merged only up to that size. Unlike ``repartition``, that still lets a hot key shrink before the shuffle.
+    """
+    spark = df.sparkSession
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    tasks = _scanned_bytes(df) // task_bytes
+    if tasks <= 1:
+        return materialize(df)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+    }
+    # A global view is how a frame gets from one session into another.
+    view, database = f"frame_{uuid.uuid4().hex}", spark.conf.get("spark.sql.globalTempDatabase")
+    df.createGlobalTempView(view)
+    try:
+        return _store(_scoped_tables.get(), df, session_with(spark, settings).table(f"{database}.{view}"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _store(scope: list[str] | None, df: DataFrame, computed_as: DataFrame | None = None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
-    df.write.parquet(path)
+    (df if computed_as is None else computed_as).write.parquet(path)
     if scope is None:
         files.delete_on_exit(spark, path)
     else:
@@ -62,6 +92,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _scanned_bytes(df: DataFrame) -> int:
+    """The size of all that a frame reads. Unlike ``estimated_bytes``, it is not multiplied by joins."""
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan that is too small to fill the cluster out to all cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.errors import Refused
-from callsheet.functions.frames import all_of, small_frame
+from callsheet.functions.frames import all_of, materialize_in_small_tasks, small_frame
 from callsheet.functions.skew import lookup
 from callsheet.functions.times import utc_day
 from callsheet.operators.metrics import catalog
@@ -187,7 +187,7 @@ def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, l
     """Count rows and distinct values per ``label``, where a row has several labels that all follow from its ``cell``.
 
     Rows are reduced to one per cell and counted value before they are repeated per label. All cells of a value then
-    meet in one task, so the repeated rows are never shuffled.
+    meet in one task, so the repeated rows are never shuffled. They are held in memory, so tasks are kept small.
     """
     columns = {name: catalog.member(name).distinct_column for name in measures}
     values = [(F.col(column) if column else F.lit(None)).cast("string") for column in columns.values()]
@@ -208,7 +208,7 @@ def _count_overlapping(rows: DataFrame, measures: Sequence[str], cell: Column, l
         own = F.col("counter") == number
         count = F.count(F.when(own, F.col("value"))) if column else F.sum(F.when(own, F.col("rows")))
         counts.append(count.alias(_slot(name)))
-    return per_value.groupBy("label").agg(*counts)
+    return materialize_in_small_tasks(per_value.groupBy("label").agg(*counts))
 
 
 def _first_rows(answer: DataFrame, request: MetricRequest) -> DataFrame:
