@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import materialize_in_small_tasks
 from callsheet.functions.rounding import quotient_half_even
 from callsheet.operators.runlogs.claims import stated_dates, stated_numbers, stated_short_dates
 from callsheet.operators.runlogs.parsing import RUN
@@ -69,7 +70,8 @@ def grounding_scores(runs: DataFrame, claims: DataFrame, values: DataFrame) -> D
     """Add to every run how many of its claims its own tool results support, and which they do not."""
     # Numbers by value come first, then dates, then short dates.
     order = F.struct(F.col("kind") != "number", "kind", F.col("claim").try_cast("double").alias("value"), "claim")
-    counts = (
+    # A result unfolds into a row per value and band, and all of those are sorted.
+    counts = materialize_in_small_tasks(
         check_claims(claims, values)
         .groupBy(*RUN)
         .agg(
