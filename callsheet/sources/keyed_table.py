@@ -36,6 +36,13 @@ class Span(NamedTuple):
         return f"{self.last:08d}-from-{self.first:08d}" + (f"-try-{self.attempt}" if self.attempt else "")
 
 
+def _prefixes(wanted: DataFrame, key: str, levels: Sequence[int]) -> DataFrame:
+    """Each key's ``prefix`` for each number of ``dropped`` characters."""
+    text = F.col(key).cast("string")
+    repeated = wanted.select(key, F.explode(F.lit(list(levels))).alias("dropped"))
+    return repeated.select("dropped", F.left(text, F.length(text) - F.col("dropped")).alias("prefix"))
+
+
 def key_ranges(wanted: DataFrame, key: str) -> Column:
     """A condition that a scan can use, and that holds for all of ``wanted``'s keys and for few others.
 
@@ -44,9 +51,13 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
     """
     value, data_type = F.col(key), wanted.schema[key].dataType
     levels = _DROPPED_CHARACTERS if data_type == StringType() else (0,)
-    text = value.cast("string")
-    prefixes = wanted.select(key, F.explode(F.lit(list(levels))).alias("dropped"))
-    prefixes = prefixes.select("dropped", F.left(text, F.length(text) - F.col("dropped")).alias("prefix")).distinct()
+    # The finest levels have about a range per key. A sketch rules those out without shuffling the keys.
+    estimate = F.approx_count_distinct("prefix", rsd=0.1)
+    sizes = dict(_prefixes(wanted, key, levels).groupBy("dropped").agg(estimate).collect())
+    levels = [dropped for dropped in levels if sizes.get(dropped, 0) <= 2 * MAX_RANGES]
+    if not levels:
+        return F.lit(True)
+    prefixes = _prefixes(wanted, key, levels).distinct()
     # Widest ranges first, so that the limit cuts only into levels that have too many ranges anyway.
     found = prefixes.orderBy(F.desc("dropped")).take(len(levels) * MAX_RANGES + 1)
     chosen = None
