@@ -204,6 +204,7 @@ class KeyedTable:
         earlier = self._spans(f"{Span(first, last).name}*")
         span = Span(first, last, max((tried.attempt + 1 for tried in earlier), default=0))
         writer = rows.sortWithinPartitions(*self.keys).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
-        writer.parquet(self._folder(span))
+        # Sorted keys differ only in their last characters, which zstd packs far tighter than the default codec.
+        writer.parquet(self._folder(span), compression="zstd")
         self._written.add(span)
         return span
