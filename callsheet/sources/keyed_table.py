@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 
 from callsheet import files
 from callsheet.functions.frames import small_frame
+from callsheet.functions.repeats import RepeatedKeys
 from callsheet.functions.skew import lookup
 
 DELETED = "_deleted"
@@ -131,6 +132,19 @@ class KeyedTable:
             rows = lookup(rows, *search) if crowded else rows.join(*search)
         return self._newest(rows).where(~F.col(DELETED)).select(*self.columns)
 
+    def read_contested(self, before: int, arriving: DataFrame) -> tuple[DataFrame, RepeatedKeys]:
+        """The current rows that share their first key with ``arriving`` rows, and a few others.
+
+        The bitmap beside them marks every arriving key that is stored already or arrives twice. Of the stored rows
+        that it does not mark, only a hash is shuffled.
+        """
+        key, spans = self.keys[0], self._in_force(before)
+        rows = self._scan(spans)
+        if spans:
+            rows = rows.where(key_ranges(arriving, key))
+        repeated = RepeatedKeys(arriving.select(key).union(rows.select(key)), key)
+        return self._newest(repeated.marked(rows)).where(~F.col(DELETED)).select(*self.columns), repeated
+
     def upsert(self, version: int, changes: DataFrame) -> DataFrame:
         """Store changed rows and return them as stored.
 

@@ -28,11 +28,16 @@ class PreferredCopies:
         self.stored = KeyedTable(spark, f"{folder}/{table}", text_schema(self.columns), self.columns)
 
     def merge(self, raw: DataFrame, version: int) -> DataFrame:
-        """Take in raw rows and return the typed changes. Rows that were seen before change nothing."""
+        """Take in raw rows and return the typed changes. Rows that were seen before change nothing.
+
+        Most rows are the first and only copy of their id. They are stored as they come, without a shuffle.
+        """
         key, order = key_of(self.source), staging.copy_order(self.source, self.columns)
-        holders = self.stored.read(version, matching=raw.select(key))
+        raw = raw.select(*self.columns)
+        holders, repeated = self.stored.read_contested(version, raw)
         contest = (
-            raw.select(key, order.alias("copy"))
+            repeated.marked(raw)
+            .select(key, order.alias("copy"))
             .unionByName(holders.select(key, order.alias("copy"), order.alias("holder")), allowMissingColumns=True)
             .groupBy(key)
             .agg(F.min("copy").alias("winner"), F.min("holder").alias("holder"))
@@ -43,7 +48,9 @@ class PreferredCopies:
             F.struct(F.col("holder").alias("copy"), F.lit(True).alias(DELETED)),
         )
         changes = contest.select(key, F.inline(swap)).where(F.col("copy").isNotNull()).select(key, "copy.*", DELETED)
-        return staging.apply_types(self.source, self.stored.upsert(version, changes))
+        unrivalled = repeated.unmarked(raw).withColumn(DELETED, F.lit(False))
+        stored = self.stored.upsert(version, unrivalled.unionByName(changes.select(*unrivalled.columns)))
+        return staging.apply_types(self.source, stored)
 
 
 class EventHistory:
