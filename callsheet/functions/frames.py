incremental_behavior_merge: read a delivery's changes once

Symptom: Each delivery's net changes were written twice and read up to five times, and all stored moments were sampled and shuffled for a few users.
Evidence: On the large input, scans of the net changes read 9.2M rows and scans of the moments 7.7M; writing the tallies of the last two deliveries shuffled 78 MB.
Fix: The net changes are stored once, as the moments, and later steps start from one row per user. The few users who lost a first or last event are written out first, so Spark broadcasts them when they fit. Moments stored earlier stay readable.
Effect: at 1 GB of input CPU 1910 -> 1709 s, shuffle 3.08 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 5.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 306 -> 312 MB; at 6 GB of input CPU 9786 -> 6492 s, shuffle 25.31 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 37.19 -> 32.57 GB, longest task 105 -> 26 s, peak JVM execution memory of a task 886 -> 886 MB; with hot keys, at 1 GB of input CPU 1953 -> 1682 s, shuffle 2.89 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 5.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 304 -> 312 MB.

@@ -100,6 +100,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would send this side of a join to every executor, which spares the other side its shuffle."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _scanned_bytes(df: DataFrame) -> int:
     """The size of all that a frame reads. Unlike ``estimated_bytes``, it is not multiplied by joins."""
     scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -10,18 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet import files
-from callsheet.functions.frames import materialize, scratch_scope
+from callsheet.functions.frames import fits_broadcast, materialize, scratch_scope
 from callsheet.operators.behavior import COUNT_COLUMNS, merged_tallies, users_with_tallies
 from callsheet.run_calendar import DATA_CUTOFF
 from callsheet.session import side_by_side
-from callsheet.sources.keyed_table import DELETED, KeyedTable
+from callsheet.sources.keyed_table import DELETED, KeyedTable, key_ranges
 from callsheet.streaming.changes import EventHistory
 from callsheet.vocabulary import EVENT_NAMES
 
 _TALLY_SCHEMA = "user_id string, first_event_at timestamp, last_event_at timestamp, " + ", ".join(
     f"{count} bigint" for count in COUNT_COLUMNS
 )
-_MOMENT_SCHEMA = "user_id string, at timestamp, delivery int, times bigint"
+_MOMENT_SCHEMA = "user_id string, at timestamp, delivery int, event_name string, times bigint"
+
+
+def _tally_changes(net: DataFrame) -> DataFrame:
+    """One row per affected user: how the counts change, and the span of all changed events and of the lost ones."""
+    times, lost = F.col("times"), F.when(F.col("times") < 0, F.col("at"))
+    counts = {name: F.sum(F.when(F.col("event_name") == name, times).otherwise(0)) for name in EVENT_NAMES}
+    return net.groupBy("user_id").agg(
+        F.min("at").alias("first_event_at"),
+        F.max("at").alias("last_event_at"),
+        F.min(lost).alias("first_lost"),
+        F.max(lost).alias("last_lost"),
+        *[count.alias(f"{name}_count") for name, count in counts.items()],
+    )
 
 
 class IncrementalBehavior:
@@ -33,57 +46,56 @@ class IncrementalBehavior:
         self.users = users
         self.history = EventHistory(spark, folder, users, cutoff)
         self.tallies = KeyedTable(spark, f"{folder}/table", _TALLY_SCHEMA, ["user_id"])
-        # How many clean events each delivery added or took back at each moment, sorted by user.
-        self.moments = KeyedTable(spark, f"{folder}/moments", _MOMENT_SCHEMA, ["user_id", "at", "delivery"])
+        # How many clean events of each name a delivery added or took back at each moment, sorted by user.
+        moment_keys = ["user_id", "at", "delivery", "event_name"]
+        self.moments = KeyedTable(spark, f"{folder}/moments", _MOMENT_SCHEMA, moment_keys)
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge raw events, writing only the users they affect. Rows that were delivered before change nothing."""
-        version, times = self.tallies.next_version(), F.col("times")
+        version = self.tallies.next_version()
         with scratch_scope(self.spark):
             # An event that counted before and still does cancels out here.
-            net = materialize(
+            net = (
                 self.history.changes(delivery, version)
                 .where(F.col("user_id").isNotNull())
                 .groupBy("user_id", "event_name", F.col("event_timestamp").alias("at"))
-                .agg(F.sum(F.when(F.col(DELETED), -1).otherwise(1)).alias("times"))
-                .where(times != 0)
+                .agg(F.sum(F.when(F.col(DELETED), -1).otherwise(1)).alias("times"), F.lit(version).alias("delivery"))
+                .where(F.col("times") != 0)
             )
-            moments = net.groupBy("user_id", "at").agg(F.sum(times).alias("times"), F.lit(version).alias("delivery"))
-            merged, _ = side_by_side(
+            increments = materialize(_tally_changes(self.moments.upsert(version, net)))
+            merged, lost_nothing = side_by_side(
                 self.spark,
-                lambda: materialize(self._add_changes(net, version)),
-                lambda: self.moments.upsert(version, moments),
+                lambda: self._add_changes(increments, version),
+                increments.where(F.col("first_lost").isNotNull()).isEmpty,
             )
-            # A count can be taken back, but a first or last time cannot. For those few users it is looked up again.
-            stale = merged.where(F.col("is_stale")).drop("first_event_at", "last_event_at")
-            if not stale.isEmpty():
-                spans = (
-                    self.moments.read(version + 1, matching=stale.select("user_id"), crowded=True)
-                    .groupBy("user_id", "at")
-                    .agg(F.sum(times).alias("times"))
-                    .where(times > 0)
-                    .groupBy("user_id")
-                    .agg(F.min("at").alias("first_event_at"), F.max("at").alias("last_event_at"))
-                )
-                merged = merged.where(~F.col("is_stale")).unionByName(stale.join(spans, "user_id", "left"))
-            self.tallies.upsert(version, merged)
-
-    def _add_changes(self, net: DataFrame, version: int) -> DataFrame:
+            self.tallies.upsert(version, merged if lost_nothing else self._renew_spans(merged, version))
+
+    def _add_changes(self, increments: DataFrame, version: int) -> DataFrame:
         """The stored tallies of affected users plus their changes; ``is_stale`` if they lost a first or last event."""
-        times, lost = F.col("times"), F.when(F.col("times") < 0, F.col("at"))
-        counts = {name: F.sum(F.when(F.col("event_name") == name, times).otherwise(0)) for name in EVENT_NAMES}
-        increments = net.groupBy("user_id").agg(
-            F.min("at").alias("first_event_at"),
-            F.max("at").alias("last_event_at"),
-            F.min(lost).alias("first_lost"),
-            F.max(lost).alias("last_lost"),
-            *[count.alias(f"{name}_count") for name, count in counts.items()],
-        )
-        stored = self.tallies.read(version, matching=net.select("user_id"))
+        nearby = self.tallies.read(version, within=key_ranges(increments, "user_id") if version else None)
+        stored = nearby.join(increments.select("user_id"), "user_id", "left_semi")
         lost_an_end = (F.min("first_lost") == F.min("first_event_at")) | (F.max("last_lost") == F.max("last_event_at"))
         both = increments.unionByName(stored, allowMissingColumns=True)
         return both.groupBy("user_id").agg(*merged_tallies(), lost_an_end.eqNullSafe(True).alias("is_stale"))
 
+    def _renew_spans(self, merged: DataFrame, version: int) -> DataFrame:
+        """A count can be taken back, but a first or last time cannot. For those few users it is looked up again.
+
+        They are written out first, so that Spark knows how few they are and can spare the moments a shuffle.
+        """
+        merged = materialize(merged)
+        stale = materialize(merged.where(F.col("is_stale")).drop("first_event_at", "last_event_at"))
+        wanted = stale.select("user_id")
+        spans = (
+            self.moments.read(version + 1, matching=wanted, crowded=not fits_broadcast(wanted))
+            .groupBy("user_id", "at")
+            .agg(F.sum("times").alias("times"))
+            .where(F.col("times") > 0)
+            .groupBy("user_id")
+            .agg(F.min("at").alias("first_event_at"), F.max("at").alias("last_event_at"))
+        )
+        return merged.where(~F.col("is_stale")).unionByName(stale.join(spans, "user_id", "left"))
+
     def catch_up(self, deliveries: Mapping[str, DataFrame]) -> DataFrame:
         """Apply the named deliveries that have not been finished before, and return the mart."""
         for name, delivery in deliveries.items():
