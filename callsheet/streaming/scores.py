@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsheet.functions.frames import materialize
+from callsheet.functions.skew import hot_groups
 from callsheet.functions.times import midnight
 from callsheet.operators import scoring
 from callsheet.operators.run_windows import RunWindows
@@ -49,7 +52,9 @@ class LiveScores(FeedJob):
         cutoff: date = DATA_CUTOFF,
     ) -> None:
         super().__init__(spark, folder)
-        self.accounts = scoring.eligible_accounts(organizations, users)
+        self.accounts = materialize(scoring.eligible_accounts(organizations, users))
+        self.run_accounts = self.accounts.withColumn("run_date", F.lit(run_date))
+        self.is_crowded = hot_groups(self.run_accounts, ["run_date"]) is not None
         self.weights = weights
         self.run_date = run_date
         self.windows = RunWindows((run_date,))
@@ -62,16 +67,32 @@ class LiveScores(FeedJob):
         actions = self.counts.read(before=version + 1).withColumn("occurred_at", midnight(self.run_date))
         activity = scoring.account_activity(self.accounts, actions, self.weights.account_behaviors, self.windows)
         scores = scoring.score_accounts(activity, self.weights)
-        sized_by = self.accounts.withColumn("run_date", F.lit(self.run_date))
-        self.table.replace(version, scoring.rank_accounts(scores, sized_by=sized_by))
+        if self.is_crowded:
+            # Accounts that are too many for one task are ranked in several passes.
+            scores = materialize(scores.drop("counts", "last_seen"))
+        self.table.replace(version, scoring.rank_accounts(scores, sized_by=self.run_accounts))
+
+    def _take_in(self, batch: DataFrame, version: int) -> list[DataFrame]:
+        """Store a batch's raw rows, and return how the trusted events and the CI runs change.
+
+        That takes several passes per feed, and Spark would read every column of both feeds' files for each. So the
+        columns that count are read once and kept on the executors' disks meanwhile.
+        """
+        columns = dict.fromkeys([*self.events.copies.columns, *self.pipelines.columns])
+        raw = batch.select(*columns).persist(StorageLevel.DISK_ONLY)
+        try:
+            # Filled now, or else both feeds would start to fill it.
+            raw.select("event_id").write.save(format="noop", mode="append")
+            return side_by_side(
+                self.spark,
+                lambda: self.events.changes(raw.where(F.isnotnull("event_id")), version),
+                lambda: self.pipelines.merge(raw.where(F.isnotnull("pipeline_id")), version),
+            )
+        finally:
+            raw.unpersist()
 
     def _count_changes(self, batch: DataFrame, version: int) -> DataFrame:
-        raw_events, raw_runs = batch.dropna(subset="event_id"), batch.dropna(subset="pipeline_id")
-        events, runs = side_by_side(
-            self.spark,
-            lambda: self.events.changes(raw_events, version),
-            lambda: self.pipelines.merge(raw_runs, version),
-        )
+        events, runs = self._take_in(batch, version)
         return (
             scoring.account_actions(events, runs, times=F.when(F.col(DELETED), -1).otherwise(1))
             .where(self.windows.spans("occurred_at"))
